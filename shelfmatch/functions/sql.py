@@ -1,6 +1,6 @@
 """Small helpers for writing DataFrame steps as SQL expressions."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,12 @@ def pick(numbers: Iterable[int], index: str) -> str:
     return f"array({', '.join(f'{int(number)}L' for number in numbers)})[int({index})]"
 
 
+def array_of(records: Iterable[Mapping[str, str]]) -> str:
+    """An array with one struct per record of named expressions."""
+    structs = (", ".join(f"{text(name)}, {sql}" for name, sql in record.items()) for record in records)
+    return f"array({', '.join(f'named_struct({fields})' for fields in structs)})"
+
+
 def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute one named aggregate per keyword."""
     return rows.groupBy(*keys).agg(*(F.expr(f"{sql} AS {column(name)}") for name, sql in measures.items()))
@@ -36,3 +42,8 @@ def summarize(rows: DataFrame, keys: Iterable[str], /, **measures: str) -> DataF
 def extend(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace one column per keyword."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
+
+
+def extend_once(rows: DataFrame, /, **columns: str) -> DataFrame:
+    """Add costly columns through a generator, so that later filters read them instead of repeating them."""
+    return rows.selectExpr("*", f"inline_outer({array_of([columns])})")

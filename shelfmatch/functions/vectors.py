@@ -4,19 +4,26 @@ Inside the library a vector is two parallel arrays, ``names`` (sorted) and ``val
 an item lacks has no entry. That differs from a zero, which counts toward the mean.
 """
 
-from shelfmatch.functions.sql import is_finite
+from shelfmatch.functions.sql import INFINITY
 
 
 def defect(features: str) -> str:
     """Why a list of (feature, feature_value) entries is unusable, or null if it is sound."""
+    names = f"array_except({features}.feature, array(string(NULL)))"
     return f"""CASE
         WHEN {features} IS NULL OR size({features}) = 0 THEN 'no_features'
-        WHEN exists({features}, e -> e.feature IS NULL) THEN 'unnamed_feature'
-        WHEN size(array_distinct({features}.feature)) < size({features}) THEN 'repeated_feature'
-        WHEN NOT forall({features}, e -> {is_finite("e.feature_value")}) THEN 'bad_value'
+        WHEN size({names}) < size({features}) THEN 'missing_or_repeated_name'
+        WHEN NOT {all_finite(f"{features}.feature_value")} THEN 'bad_value'
     END"""
 
 
+def all_finite(vals: str) -> str:
+    """Whether a non-empty array is free of nulls, NaNs and infinities."""
+    # array_contains gives null instead of false for an array that holds a null.
+    no_null_or_nan = f"array_contains({vals}, double('nan')) <=> false"
+    return f"({no_null_or_nan} AND array_min({vals}) > -{INFINITY} AND array_max({vals}) < {INFINITY})"
+
+
 def entries(names: str = "names", vals: str = "vals") -> str:
     """The stored form of a vector: a list of (feature, feature_value) entries."""
     return f"zip_with({names}, {vals}, (n, x) -> named_struct('feature', n, 'feature_value', x))"

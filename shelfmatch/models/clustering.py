@@ -41,7 +41,7 @@ def cluster(units: Staged, k: int) -> Clustering:
     start = _cosines(extend(units.df, cluster="0"), _sample_centres(units, k), k)
     assigned = start.selectExpr("item_id", "best AS cluster")
     for _ in range(MAX_PASSES):
-        members = lookup(units.df, assigned, "item_id")
+        members = lookup(units.df, assigned, "item_id", skewed=False)
         sums = stage(summarize(explode_features(members), ["cluster", "feature"], value="sum(value)"))
         fits = stage(
             _cosines(members, sums, k),

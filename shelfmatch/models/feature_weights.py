@@ -83,4 +83,4 @@ def agreement(pairs: DataFrame, units: DataFrame, weights: DataFrame) -> DataFra
 def _both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
     first = stage(items)
     names = ["other_id", *(f"other_{name}" for name in items.columns[1:])]
-    return lookup(lookup(pairs, first, "item_id"), Staged(first.df.toDF(*names), first.rows, first.nbytes), "other_id")
+    return lookup(lookup(pairs, first, "item_id"), first.view(first.df.toDF(*names)), "other_id")

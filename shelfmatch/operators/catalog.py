@@ -1,11 +1,11 @@
 """Cleaning and profiling of a typed product catalog."""
 
 from collections.abc import Iterable, Sequence
-from itertools import permutations
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
-from shelfmatch.functions.sql import column, extend, summarize, text
+from shelfmatch.functions.sql import array_of, column, extend, summarize, text
 
 # A HyperLogLog sketch with 2^15 registers has a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -39,22 +39,17 @@ def value_counts(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
 
 def attribute_agreement(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """For each ordered pair of attributes, how often the first one's label predicts the second's."""
+    names = list(combinations(attributes, 2))
     pairs = _rows_of(
         products,
-        (
-            {"pair": str(number), "given": f"string({column(given)})", "other": f"string({column(other)})"}
-            for number, (given, other) in enumerate(permutations(attributes, 2))
-        ),
-    )
-    combinations = summarize(pairs, ["pair", "given", "other"], n="count(*)")
-    labels = summarize(combinations, ["pair", "given"], kinds="count(*)", commonest="max(n)", n="sum(n)")
-    given_names, other_names = (", ".join(map(text, side)) for side in zip(*permutations(attributes, 2)))
-    return summarize(labels, ["pair"], n_combinations="sum(kinds)", agreement="sum(commonest) / sum(n)").selectExpr(
-        f"array({given_names})[pair] AS given_attribute",
-        f"array({other_names})[pair] AS other_attribute",
-        "n_combinations",
-        "agreement",
+        ({"pair": str(pair), "a": f"string({column(a)})", "b": f"string({column(b)})"} for pair, (a, b) in enumerate(names)),
     )
+    counted = summarize(pairs, ["pair", "a", "b"], n="count(*)")
+    name_a, name_b = (f"array({', '.join(map(text, side))})[pair]" for side in zip(*names))
+    direction = ["given_attribute", "other_attribute"]
+    both_ways = counted.selectExpr("n", f"stack(2, {name_a}, {name_b}, a, {name_b}, {name_a}, b) AS ({', '.join(direction)}, given)")
+    labels = summarize(both_ways, [*direction, "given"], kinds="count(*)", commonest="max(n)", n="sum(n)")
+    return summarize(labels, direction, n_combinations="sum(kinds)", agreement="sum(commonest) / sum(n)")
 
 
 def missing_values(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
@@ -87,6 +82,4 @@ def estimate_cardinality(products: DataFrame, attributes: Sequence[str]) -> Data
 
 def _rows_of(rows: DataFrame, records: Iterable[dict[str, str]]) -> DataFrame:
     """Turn each row, or the table's aggregates, into one row per record of expressions."""
-    structs = (", ".join(f"{sql} AS {name}" for name, sql in record.items()) for record in records)
-    listed = ", ".join(f"struct({fields})" for fields in structs)
-    return rows.selectExpr(f"array({listed}) AS records").selectExpr("inline_outer(records)")
+    return rows.selectExpr(f"{array_of(records)} AS records").selectExpr("inline_outer(records)")

@@ -6,18 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, extend
-from shelfmatch.operators.staging import Rows, Staged, frame, stage
+from shelfmatch.operators.staging import Rows, Staged, frame, stage, stage_as_files
 from shelfmatch.session import parallelism
 
 MAX_HOT_KEYS = 10_000
+MAX_BROADCAST_FACTS = 250_000
 
 
-def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to ``details``, which has few rows per key.
 
     A side is broadcast only after its size was measured. Otherwise the frequent keys of ``facts``
-    are salted: their rows are dealt over many tasks by a hash of the whole row, and their details
-    are copied to each. ``how`` is inner, left, left_semi or left_anti.
+    are salted: their rows are dealt over many tasks, and their details are copied to each of those.
+    Pass ``skewed=False`` where no key can be frequent, to save looking for them.
+    ``how`` is inner, left, left_semi or left_anti.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
@@ -27,11 +29,14 @@ def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inne
     details = stage(details)
     if details.is_small:
         return frame(facts).join(F.broadcast(details.df), keys, how)
-    return _salted_join(frame(facts), details.df, keys, how)
+    if not skewed:
+        return frame(facts).join(details.df.hint("merge"), keys, how)
+    return _salted_join(frame(facts if isinstance(facts, Staged) else stage_as_files(facts)), details.df, keys, how)
 
 
 def _is_smaller_side(facts: Rows, details: Rows) -> bool:
-    if not isinstance(facts, Staged) or not facts.is_small:
+    """Whether to broadcast the facts. All rows of a hot key then meet in one task, so they must be few."""
+    if not isinstance(facts, Staged) or not facts.is_small or facts.rows > MAX_BROADCAST_FACTS:
         return False
     return not isinstance(details, Staged) or facts.nbytes < details.nbytes
 
@@ -43,7 +48,7 @@ def _salted_join(facts: DataFrame, details: DataFrame, keys: list[str], how: str
     share = 1 / min(4 * salts, MAX_HOT_KEYS)
     hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()[0]
     is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes) or 'NULL'})"
-    row_hash = f"xxhash64({', '.join(map(column, facts.columns))})"
-    dealt = extend(facts, _salt=f"if({is_hot}, int(pmod({row_hash}, {salts})), 0)")
+    # Staged rows are read in the same order on every attempt, so a retried task deals them alike.
+    dealt = extend(facts, _salt=f"if({is_hot}, int(pmod(xxhash64(monotonically_increasing_id()), {salts})), 0)")
     copied = extend(details, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

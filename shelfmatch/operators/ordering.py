@@ -38,7 +38,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
         shifts[index] = first - start
         first += size
     numbered = extend(local.df, **{name: f"_local + {pick(shifts, '_range')}"}).drop("_range", "_local")
-    return Staged(numbered, local.rows, local.nbytes)
+    return local.view(numbered)
 
 
 def total_before(rows: DataFrame, by: Sequence[str], order: str, amount: str, name: str) -> DataFrame:

@@ -10,21 +10,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from shelfmatch.functions.sql import extend, summarize
+from shelfmatch.functions import vectors as V
+from shelfmatch.functions.sql import array_of, extend, summarize, text
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.staging import Rows
-from shelfmatch.operators.vectors import explode_features
+from shelfmatch.operators.staging import Rows, Staged, frame, stage
+from shelfmatch.operators.vectors import explode_features, without_features
 
 USER = ("user_id",)
 
+# What the ratings of one item add to each term, for a feature with the value x.
 TERMS = {
     "product": {
-        "n_factors": "n_ratings",
-        "n_negative": "if(value < 0, n_ratings, 0)",
-        "n_zero": "if(value = 0, n_ratings, 0)",
-        "log_sum": "if(value = 0, 0, n_ratings * ln(abs(value)) + log_rating_sum)",
+        "n_factors": "if({x} IS NULL, 0, n_ratings)",
+        "n_negative": "if({x} < 0, n_ratings, 0)",
+        "n_zero": "if({x} = 0, n_ratings, 0)",
+        "log_sum": "if({x} = 0, 0, n_ratings * {log_x} + log_rating_sum)",
     },
-    "sum": {"n_factors": "n_ratings", "total": "value * rating_sum", "magnitude": "abs(value) * rating_sum"},
+    "sum": {"n_factors": "if({x} IS NULL, 0, n_ratings)", "total": "{x} * rating_sum", "magnitude": "abs({x}) * rating_sum"},
 }
 
 SIGN = "CASE WHEN n_zero > 0 THEN 0 WHEN n_negative % 2 = 1 THEN -1 ELSE 1 END"
@@ -38,19 +40,36 @@ MAX_RAW_LOG = 700
 _CANCELLED = 1e-13
 
 
-def profile_terms(history: Rows, vectors: Rows, combine: str = "product", keys: Sequence[str] = USER) -> DataFrame:
-    """The terms of each owner and feature. Ratings of items without a vector contribute nothing."""
+def profile_terms(
+    history: Rows, vectors: Rows, combine: str = "product", keys: Sequence[str] = USER, common: Sequence[str] = ()
+) -> DataFrame:
+    """The terms of each owner and feature. Ratings of items without a vector contribute nothing.
+
+    ``common`` may name features that most items have. They are then summed side by side in one row
+    per rating instead of one row each, which changes the cost and not the result.
+    """
     if combine not in TERMS:
         raise ValueError(f"A profile is one of {list(TERMS)}, not {combine!r}.")
-    factors = explode_features(lookup(history, vectors, "item_id"))
-    return summarize(factors, [*keys, "feature"], **{name: f"sum({sql})" for name, sql in TERMS[combine].items()})
+
+    def sums(x: str, log_x: str) -> dict[str, str]:
+        return {name: f"sum({sql.format(x=x, log_x=log_x)})" for name, sql in TERMS[combine].items()}
+
+    def one_by_one(rated: DataFrame) -> DataFrame:
+        return summarize(explode_features(rated), [*keys, "feature"], **sums("value", "ln(abs(value))"))
+
+    if not common:
+        return one_by_one(lookup(history, vectors, "item_id"))
+    items = extend(frame(vectors), xs=f"array({', '.join(V.value_of(text(name)) for name in common)})")
+    rated = lookup(history, without_features(extend(items, logs="transform(xs, x -> ln(abs(x)))"), common), "item_id")
+    records = ({"feature": text(name), **sums(f"xs[{place}]", f"logs[{place}]")} for place, name in enumerate(common))
+    side_by_side = summarize(rated, keys, terms=array_of(records)).selectExpr(*keys, "inline_outer(terms)")
+    return side_by_side.where("n_factors > 0").unionByName(one_by_one(rated))
 
 
-def add_terms(first: DataFrame, second: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
-    """The terms of two histories taken together."""
+def add_terms(terms: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
+    """Add up the terms of several parts of the same histories."""
     group = [*keys, "feature"]
-    sums = {name: f"sum({name})" for name in second.columns if name not in group}
-    return summarize(first.select(*second.columns).unionByName(second), group, **sums)
+    return summarize(terms, group, **{name: f"sum({name})" for name in terms.columns if name not in group})
 
 
 def with_weights(terms: DataFrame, combine: str = "product", keys: Sequence[str] = USER) -> DataFrame:
@@ -69,8 +88,8 @@ def with_weights(terms: DataFrame, combine: str = "product", keys: Sequence[str]
     return extend(scaled, weight=f"if(abs(weight) >= {SMALLEST_WEIGHT}D, weight, 0)")
 
 
-def user_profiles(history: Rows, vectors: Rows, combine: str = "product") -> DataFrame:
-    return with_weights(profile_terms(history, vectors, combine), combine)
+def user_profiles(history: Rows, vectors: Rows, combine: str = "product", common: Sequence[str] = ()) -> DataFrame:
+    return with_weights(profile_terms(history, vectors, combine, common=common), combine)
 
 
 def describe_products(profiles: DataFrame) -> DataFrame:
@@ -95,3 +114,18 @@ def profile_sizes(terms: DataFrame) -> DataFrame:
         n_erased="count_if(n_zero > 0)",
         n_overflowing=f"count_if({LOG_ABS} > ln({LARGEST_PRODUCT}D))",
     )
+
+
+def unserved_users(users: DataFrame, history: Staged, vectors: Staged) -> DataFrame:
+    """The ``users`` whose product profile is missing or all zeros, with that ``reason``.
+
+    A profile can be all zeros only if its items hold as many zeros as the widest has features, so
+    just those few profiles are built.
+    """
+    widths = vectors.df.selectExpr("item_id", "size(vals) AS width", "size(filter(vals, x -> x = 0)) AS zeros")
+    rated = lookup(history, vectors.part(widths), "item_id")
+    raters = stage(summarize(rated, USER, doubtful="sum(zeros) >= max(width)"))
+    doubtful = lookup(history, raters.part(raters.df.where("doubtful")), "user_id", "left_semi")
+    erased = profile_sizes(profile_terms(doubtful, vectors)).where("n_erased = n_features")
+    without_profile = users.join(raters.df, "user_id", "left_anti").selectExpr("user_id", "'no_profile' AS reason")
+    return without_profile.unionByName(users.join(erased, "user_id").selectExpr("user_id", "'zero_profile' AS reason"))

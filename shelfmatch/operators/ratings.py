@@ -37,14 +37,15 @@ def append_rating(ratings: DataFrame, user_id: int, item_id: int, rating: float)
     return ratings.select(*PAIR, "rating").unionByName(ratings.sparkSession.range(0, 1, 1, 1).selectExpr(*values))
 
 
-def histories(ratings: DataFrame, *also_by: str) -> DataFrame:
-    """Fold sound ratings into one row per user and item, with the sums that profiles are made of."""
+def rating_rows(ratings: DataFrame) -> DataFrame:
+    """Sound ratings with the amounts that profiles add up. Needs no shuffle, and pairs may repeat."""
+    return extend(sound_ratings(ratings), n_ratings="1L", rating_sum="rating", log_rating_sum="ln(rating)").drop("rating")
+
+
+def histories(ratings: DataFrame) -> DataFrame:
+    """The same amounts as ``rating_rows``, folded into one row per user and item."""
     return summarize(
-        sound_ratings(ratings),
-        [*also_by, *PAIR],
-        n_ratings="count(*)",
-        rating_sum="sum(rating)",
-        log_rating_sum="sum(ln(rating))",
+        rating_rows(ratings), PAIR, n_ratings="count(*)", rating_sum="sum(rating_sum)", log_rating_sum="sum(log_rating_sum)"
     )
 
 

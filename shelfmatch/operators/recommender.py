@@ -14,7 +14,7 @@ from shelfmatch.operators import similarity
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.profiles import USER, add_terms, profile_terms, user_profiles, with_weights
-from shelfmatch.operators.ratings import PAIR, histories
+from shelfmatch.operators.ratings import PAIR, histories, rating_rows
 from shelfmatch.operators.search import Criteria, dot_products, find_matches
 from shelfmatch.operators.similarity import BEST_FIRST, as_targets
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
@@ -29,16 +29,17 @@ PACKED_FEATURES_SETTING = "spark.shelfmatch.search.maxPackedFeatures"
 DEFAULT_PACKED_FEATURES = 4096
 
 
-def history_of(ratings: DataFrame, users: Rows) -> Staged:
-    """The staged histories of the users that a table names."""
-    return stage(histories(lookup(ratings, frame(users).select("user_id").distinct(), "user_id", "left_semi")))
+def history_of(ratings: DataFrame, named: Staged, key: str = "user_id") -> Staged:
+    """The staged histories of the users, or the items, that a table names."""
+    ids = named.df.select(key)
+    return stage(histories(lookup(ratings, named.view(ids) if named.is_small else ids.distinct(), key, "left_semi")))
 
 
 def recommend_for_user(vectors: DataFrame, ratings: DataFrame, user_id: int, k: int, combine: str = "product") -> DataFrame:
     """One user's ``k`` best unrated items, from normalized vectors. Runs without Python workers."""
     history = stage(histories(ratings.where(f"user_id = {int(user_id)}")))
     scores = _scores_by_join(user_profiles(history, vectors, combine), vectors, USER)
-    return top_k(lookup(scores, history, PAIR, "left_anti"), USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
+    return top_k(lookup(scores, history, PAIR, "left_anti", skewed=False), USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
 
 
 def recommend(
@@ -58,7 +59,7 @@ def recommend(
 
 
 def best_unrated(
-    tastes: DataFrame, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, slack: float = 0.0
+    tastes: Rows, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, slack: float = 0.0
 ) -> DataFrame:
     """Like ``recommend``, for profiles that are given as vectors."""
     queries = _with_barred(tastes, history, "user_id", extra=int("request_item" in keys))
@@ -67,28 +68,33 @@ def best_unrated(
     return lists.withColumnRenamed("target_id", "item_id").select(*keys, *LIST_COLUMNS)
 
 
-def request_profiles(requests: DataFrame, vectors: Rows, history: Staged, combine: str = "product") -> DataFrame:
+def request_profiles(
+    requests: Staged, vectors: Rows, history: Staged, combine: str = "product", also_before: bool = False
+) -> DataFrame:
     """One profile per request: the user's stored history plus that request's own rating.
 
-    A history is reduced to terms once, however many requests its user has sent.
+    A history is reduced to terms once, however many requests its user has sent. With ``also_before``
+    each user gets one more profile, from the history alone, whose request columns are null.
     """
-    requests = requests.selectExpr("request_id", *PAIR, "rating", "item_id AS request_item")
-    own = stage(histories(requests, "request_id", "request_item"))
-    stored = lookup(own.part(own.df.select(*REQUEST)), profile_terms(history, vectors, combine), "user_id")
-    return with_weights(add_terms(stored, profile_terms(own, vectors, combine, REQUEST), REQUEST), combine, REQUEST)
+    own = requests.view(rating_rows(extend(requests.df, request_item="item_id")))
+    stored = profile_terms(history, vectors, combine)
+    terms = lookup(own.view(own.df.select(*REQUEST)), stored, "user_id").unionByName(profile_terms(own, vectors, combine, REQUEST))
+    if also_before:
+        terms = terms.unionByName(stored, allowMissingColumns=True)
+    return with_weights(add_terms(terms, REQUEST), combine, REQUEST)
 
 
-def audiences(items: DataFrame, profiles: DataFrame, history: Staged, k: int) -> DataFrame:
+def audiences(items: DataFrame, profiles: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """For each item vector, the ``k`` users who score it highest and have not rated it."""
     items = stage(items)
-    raters = stage(lookup(history.df.select(*PAIR), items.part(items.df.select("item_id")), "item_id", "left_semi"))
+    raters = history_of(ratings, items, "item_id")
     seen = _seen_pairs(raters, "user_id")
 
     def not_raters(pairs: DataFrame) -> DataFrame:
-        return lookup(pairs, seen, ["item_id", "target_id"], "left_anti")
+        return lookup(pairs, seen, ["item_id", "target_id"], "left_anti", skewed=False)
 
     packed, wide = _split_by_width(profiles, USER)
-    queries = _with_barred(items.df, raters, "item_id")
+    queries = _with_barred(items, raters, "item_id")
     lists = find_matches(queries, as_targets(packed, "user_id"), ["item_id"], Criteria(DIGITS, k), not_raters)
     if wide is not None:
         scores = not_raters(_scores_by_join(wide, items.df, USER).withColumnRenamed("user_id", "target_id"))
@@ -115,18 +121,18 @@ def strongest_reasons(lists: DataFrame, profiles: DataFrame, vectors: Rows, keys
     return top_k(terms, [*keys, "item_id"], "abs(contribution) DESC, feature", n, "reason_rank")
 
 
-def similar_unrated(requests: DataFrame, units: Rows, history: Staged, k: int) -> DataFrame:
+def similar_unrated(requests: Staged, units: Rows, history: Staged, k: int) -> DataFrame:
     """For each request, the ``k`` items most like its item that its user has not rated."""
-    queries = lookup(stage(requests.select("request_id", *PAIR)), units, "item_id")
+    queries = lookup(requests, units, "item_id")
     queries = _with_barred(queries.withColumnRenamed("item_id", "request_item"), history, "user_id", extra=1)
     criteria = Criteria(similarity.DIGITS, k)
     lists = find_matches(queries, as_targets(units), REQUEST, criteria, lambda pairs: _unrated(pairs, history))
     return lists.selectExpr("request_id", "user_id", "request_item AS query_id", "rank", "target_id AS item_id", "score")
 
 
-def predict_from_neighbors(requests: DataFrame, units: Rows, history: Staged, k: int) -> DataFrame:
+def predict_from_neighbors(requests: Staged, units: Rows, history: Staged, k: int) -> DataFrame:
     """Estimate each request's stars as the weighted mean of the user's ``k`` most similar rated items."""
-    asked = lookup(stage(requests.select("request_id", *PAIR)), units, "item_id").selectExpr(
+    asked = lookup(requests, units, "item_id").selectExpr(
         "request_id", "user_id", "item_id AS query_id", "names AS query_names", "vals AS query_vals"
     )
     pairs = lookup(lookup(history, units, "item_id"), asked, "user_id").where("item_id <> query_id")
@@ -138,7 +144,7 @@ def predict_from_neighbors(requests: DataFrame, units: Rows, history: Staged, k:
     )
     nearest = top_k(scored, ["request_id"], BEST_FIRST, k).where("score > 0")
     estimates = summarize(nearest, ["request_id"], n_neighbors="int(count(*))", predicted="sum(score * stars) / sum(score)")
-    return requests.join(estimates, "request_id", "left").fillna({"n_neighbors": 0})
+    return requests.df.join(estimates, "request_id", "left").fillna({"n_neighbors": 0})
 
 
 def _scores_by_join(profiles: DataFrame, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -146,25 +152,26 @@ def _scores_by_join(profiles: DataFrame, vectors: DataFrame, keys: Sequence[str]
     return extend(pairs, score=f"round(dot, {DIGITS})").drop("dot")
 
 
-def _split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def _split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[Staged, DataFrame | None]:
     """Pack ordinary profiles into vectors. Return the others as they are, or None if there are none."""
     limit = int(profiles.sparkSession.conf.get(PACKED_FEATURES_SETTING, str(DEFAULT_PACKED_FEATURES)))
     # Every feature of a wide profile forms a group of its own.
     entries = profiles.selectExpr(*keys, "feature", "weight AS value", f"if(n_features > {limit}, feature, NULL) AS apart")
     packed = stage(pack_features(entries, [*keys, "apart"]), n_apart="count(apart)")
     wide = packed.df.where("apart IS NOT NULL").selectExpr(*keys, "apart AS feature", "vals[0] AS weight")
-    return packed.df.where("apart IS NULL").drop("apart"), wide if packed.figures["n_apart"] else None
+    return packed.view(packed.df.where("apart IS NULL").drop("apart")), wide if packed.figures["n_apart"] else None
 
 
 def _unrated(pairs: DataFrame, history: Staged) -> DataFrame:
-    pairs = pairs.where("target_id <> request_item") if "request_item" in pairs.columns else pairs
-    return lookup(pairs, _seen_pairs(history, "item_id"), ["user_id", "target_id"], "left_anti")
+    pairs = pairs.where("target_id IS DISTINCT FROM request_item") if "request_item" in pairs.columns else pairs
+    return lookup(pairs, _seen_pairs(history, "item_id"), ["user_id", "target_id"], "left_anti", skewed=False)
 
 
 def _seen_pairs(history: Staged, target: str) -> Staged:
-    return Staged(history.df.select(*PAIR).withColumnRenamed(target, "target_id"), history.rows, history.nbytes)
+    return history.view(history.df.select(*PAIR).withColumnRenamed(target, "target_id"))
 
 
-def _with_barred(queries: DataFrame, history: Staged, key: str, extra: int = 0) -> DataFrame:
+def _with_barred(queries: Rows, history: Staged, key: str, extra: int = 0) -> Rows:
     counts = summarize(history.df, [key], n_barred="count(*)")
-    return extend(lookup(queries, history.part(counts), key, "left"), n_barred=f"coalesce(n_barred, 0) + {extra}")
+    barred = extend(lookup(queries, history.part(counts), key, "left"), n_barred=f"coalesce(n_barred, 0) + {extra}")
+    return queries.part(barred) if isinstance(queries, Staged) else barred

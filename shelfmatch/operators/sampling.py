@@ -33,7 +33,7 @@ def sample_items_per_user(quotas: DataFrame, items: DataFrame, seed: int) -> Dat
     positions = distinct_positions("quota", largest, max(catalog.rows, 1), seed, "user_id")
     spread = quotas.repartition(parallelism(quotas.sparkSession), "user_id")
     drawn = spread.selectExpr("user_id", f"explode({positions}) AS position")
-    return lookup(drawn, catalog, "position").select("user_id", "item_id")
+    return lookup(drawn, catalog, "position", skewed=False).select("user_id", "item_id")
 
 
 def assign_ratings(pairs: DataFrame, seed: int) -> DataFrame:

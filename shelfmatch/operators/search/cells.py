@@ -6,7 +6,7 @@ allows a score above its floor, so the sample affects speed and never the result
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -44,34 +44,30 @@ def result_schema(queries: DataFrame, keys: list[str]) -> T.StructType:
 class Cells:
     """Targets (``target_id``, ``names``, ``vals``, ``scope``), staged with the cell of each."""
 
-    def __init__(self, targets: Staged):
-        self.spark = targets.df.sparkSession
+    def __init__(self, targets: Staged, criteria: Criteria):
+        self.spark, self.criteria = targets.df.sparkSession, criteria
         cell_rows = int(self.spark.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
         # Cells and their size both grow with the root of the table, to balance routing and scoring.
         n_cells = max(1, min(targets.rows // cell_rows, int(8 * math.sqrt(targets.rows / cell_rows)), MAX_CELLS))
         sample = bounded_sample(targets, "target_id", SAMPLE_ROWS_PER_CELL * n_cells)
         self.axes = geometry.common_features(sample)
-        placed = stage(_place(targets.df, self.axes, Splits.fit(points(sample, self.axes), n_cells))).df
+        located = points(sample, self.axes)
+        if criteria.across_scopes:
+            located[:, geometry.SCOPE] = 0
+        placed = stage(_place(targets.df, self.axes, Splits.fit(located, n_cells))).df
         self.targets = placed.drop("axes", "coordinates")
         self.boxes = _measure(placed)
 
-    def scout(self, queries: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
+    def scout(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         """Match every query against its few most promising cells."""
-        boxes = self.boxes
-        return self._match(queries, keys, criteria, lambda _, sketches, top: boxes.promising(sketches, top, criteria.k))
+        return self._match(_route(queries, self.axes, self.boxes, self.criteria, scouting=True), keys)
 
-    def search(self, queries: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
+    def search(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         """Match every query against all cells that can reach its floor."""
-        boxes = self.boxes
+        return self._match(_route(queries, self.axes, self.boxes, self.criteria, scouting=False), keys)
 
-        def choose(some: pa.Table, sketches: np.ndarray, top: np.ndarray) -> np.ndarray:
-            chosen = boxes.reachable(top, some["floor"].to_numpy(), some["floor_id"].to_numpy(), criteria)
-            return chosen | boxes.promising(sketches, top, criteria.k) if criteria.slack and criteria.k else chosen
-
-        return self._match(queries, keys, criteria, choose)
-
-    def _match(self, queries: DataFrame, keys: list[str], criteria: Criteria, choose: Callable) -> DataFrame:
-        routed = stage(_route(queries, self.axes, self.boxes, choose)).df
+    def _match(self, queries: DataFrame, keys: list[str]) -> DataFrame:
+        criteria, routed = self.criteria, stage(queries).df
         visits = extend(routed, cell="explode(cells)").drop("cells")
         demand = summarize(visits, ["cell"], n="count(*)").toArrow()
 
@@ -134,16 +130,23 @@ def _measure(placed: DataFrame) -> Boxes:
     return Boxes(*(values[by_first_id] for values in (cells, size[:, 0], low, high, mean, variance)))
 
 
-def _route(queries: DataFrame, axes: list[str], boxes: Boxes, choose: Callable) -> DataFrame:
-    """Add ``cells``, the list of cells that ``choose`` marks for each query."""
+def _route(queries: DataFrame, axes: list[str], boxes: Boxes, criteria: Criteria, scouting: bool) -> DataFrame:
+    """Add ``cells``, the list of cells that each query is to visit."""
+
+    def visits(some: pa.Table, sketches: np.ndarray) -> np.ndarray:
+        ceilings = boxes.ceilings(sketches, some["scope"].to_numpy(), criteria.across_scopes)
+        if scouting:
+            return boxes.promising(sketches, ceilings, criteria)
+        needed = boxes.reachable(ceilings, some["floor"].to_numpy(), some["floor_id"].to_numpy(), criteria)
+        # Slack may rule out the very cells that supplied the floor.
+        return needed | boxes.promising(sketches, ceilings, criteria) if criteria.slack and criteria.k else needed
 
     @F.arrow_udf("array<bigint>")
     def route(rows: pa.Array) -> pa.Array:
         table, step, lists = pa.Table.from_struct_array(rows), max(1, _BOUNDS_PER_STEP // len(boxes.cell)), []
         sketches = sketch(table, axes)
         for first in range(0, len(table), step):
-            some, their_sketches = table.slice(first, step), sketches[first : first + step]
-            chosen = choose(some, their_sketches, boxes.ceilings(their_sketches, some["scope"].to_numpy()))
+            chosen = visits(table.slice(first, step), sketches[first : first + step])
             lists.append(_lists(chosen, boxes.cell[np.nonzero(chosen)[1]]))
         return pa.concat_arrays(lists)
 

@@ -19,7 +19,10 @@ BUCKETS = 16
 WIDTH = AXES + BUCKETS
 
 # A target's point is its sketch followed by these coordinates.
-SCOPE, ID, LENGTH, ONE = range(WIDTH, WIDTH + 4)
+LENGTH, SCOPE, ID, ONE = range(WIDTH, WIDTH + 4)
+
+# Long targets score highest in any direction, so keeping them apart is worth more than other cuts.
+_SPLIT_WORTH = np.append(np.ones(WIDTH), 16.0)
 
 SCOUTED_CELLS = 3
 
@@ -44,7 +47,7 @@ def sketch(vectors: pa.Table, axes: list[str]) -> np.ndarray:
 def points(targets: pa.Table, axes: list[str]) -> np.ndarray:
     sketches = sketch(targets, axes)
     scopes, ids = targets["scope"].to_numpy(), targets["target_id"].to_numpy()
-    return np.column_stack([sketches, scopes, ids, np.linalg.norm(sketches, axis=1), np.ones(len(targets))])
+    return np.column_stack([sketches, np.linalg.norm(sketches, axis=1), scopes, ids, np.ones(len(targets))])
 
 
 class Splits(NamedTuple):
@@ -65,7 +68,7 @@ class Splits(NamedTuple):
                 continue
             part = sample[rows]
             varies = part.min(axis=0) < part.max(axis=0)
-            widest = np.where(varies[:WIDTH], part[:, :WIDTH].var(axis=0), -1).argmax()
+            widest = np.where(varies[:SCOPE], part[:, :SCOPE].var(axis=0) * _SPLIT_WORTH, -1).argmax()
             axis = SCOPE if varies[SCOPE] else widest if varies[widest] else ID
             cut = part[:, axis].mean()
             above = part[:, axis] > cut
@@ -91,7 +94,7 @@ class Boxes(NamedTuple):
     mean: np.ndarray
     variance: np.ndarray
 
-    def ceilings(self, sketches: np.ndarray, scopes: np.ndarray) -> np.ndarray:
+    def ceilings(self, sketches: np.ndarray, scopes: np.ndarray, across_scopes: bool) -> np.ndarray:
         """For each query and cell, a score that no target in the cell exceeds."""
         low, high, reach = self.low[:, :WIDTH], self.high[:, :WIDTH], self.high[:, LENGTH]
         lengths = np.linalg.norm(sketches, axis=1)
@@ -100,18 +103,19 @@ class Boxes(NamedTuple):
         gaps = _squared_gaps(_divided(sketches, lengths), _divided(low, reach), _divided(high, reach))
         scale = np.outer(lengths, reach)
         ceilings = np.fmin(best_corner, scale * (1 - gaps / 2)) + 10 * NOISE * scale
-        in_scope = (self.low[:, SCOPE] <= scopes[:, None]) & (scopes[:, None] <= self.high[:, SCOPE])
+        first, own, last = self.low[:, SCOPE], scopes[:, None], self.high[:, SCOPE]
+        in_scope = (first != own) | (own != last) if across_scopes else (first <= own) & (own <= last)
         return np.where(in_scope, np.where(np.isnan(ceilings), np.inf, ceilings), -np.inf)
 
-    def promising(self, sketches: np.ndarray, ceilings: np.ndarray, k: int) -> np.ndarray:
+    def promising(self, sketches: np.ndarray, ceilings: np.ndarray, criteria: Criteria) -> np.ndarray:
         """Mark the few cells where each query's best matches most likely are."""
         likely = sketches @ self.mean[:, :WIDTH].T + 3 * np.sqrt(sketches**2 @ self.variance[:, :WIDTH].T)
         order = np.argsort(-np.fmin(ceilings, likely).astype(np.float32), axis=1, kind="stable")
         # A nearly empty cell uses up only part of the allowance.
-        worth = np.minimum(self.size / (4 * k), 1)[order]
+        worth = np.minimum(self.size / (4 * criteria.k), 1)[order]
         chosen = np.zeros(ceilings.shape, dtype=bool)
         np.put_along_axis(chosen, order, np.cumsum(worth, axis=1) - worth < SCOUTED_CELLS, axis=1)
-        return chosen & (ceilings > -np.inf)
+        return chosen & (ceilings > criteria.min_score - 10.0**-criteria.digits)
 
     def reachable(self, ceilings: np.ndarray, floor: np.ndarray, floor_id: np.ndarray, criteria: Criteria) -> np.ndarray:
         """Mark every cell that may hold a target ranking as high as (``floor``, ``floor_id``)."""

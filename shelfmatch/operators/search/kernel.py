@@ -21,7 +21,8 @@ class Criteria(NamedTuple):
     """What counts as a match. Scores are rounded to ``digits`` before they are compared.
 
     ``k`` keeps each query's best matches, ties going to the smaller target id; None keeps all.
-    A ``slack`` between 0 and 1 trades recall for speed, and 0 is exact.
+    A ``slack`` between 0 and 1 trades recall for speed, and 0 is exact. Matches come from the
+    query's own scope, or with ``across_scopes`` from any other.
     """
 
     digits: int
@@ -29,6 +30,7 @@ class Criteria(NamedTuple):
     min_score: float = -math.inf
     min_overlap: int = 1
     slack: float = 0.0
+    across_scopes: bool = False
 
 
 class Entries(NamedTuple):
@@ -62,8 +64,7 @@ def rounded(values: np.ndarray, digits: int) -> np.ndarray:
 def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria: Criteria) -> Iterator[pa.RecordBatch]:
     """Yield each query's ``keys`` with the ``target_id``, ``score`` and ``overlap`` of its matches.
 
-    A query gets the best ``depth`` targets of its own ``scope`` that rank no lower than the pair
-    (``floor``, ``floor_id``).
+    A query gets the best ``depth`` targets that rank no lower than the pair (``floor``, ``floor_id``).
     """
     if not len(queries) or not len(targets):
         return
@@ -85,8 +86,8 @@ def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria:
         if criteria.min_overlap > 1 or ((floor[some] <= 0).any() and not dots.all()):
             overlaps = overlaps or _Products(left.as_ones(), right.as_ones(), len(vocabulary))
             dots[overlaps.matrix(some) < criteria.min_overlap] = -np.inf
-        if mixed_scopes:
-            dots[scope[some, None] != target_scopes] = -np.inf
+        if mixed_scopes or criteria.across_scopes:
+            dots[(scope[some, None] == target_scopes) == criteria.across_scopes] = -np.inf
         rows, columns = _best(dots, depth[some], floor[some], floor_id[some], noise[some], ids, criteria.digits)
         if len(rows):
             dot, overlap = products.exact(rows + first, columns)

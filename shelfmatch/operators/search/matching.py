@@ -39,7 +39,7 @@ def find_matches(
     """Return ``keys``, ``target_id``, ``score``, ``overlap`` and, if ``criteria.k`` is set, ``rank``.
 
     Queries are identified by ``keys`` and targets by ``target_id``; both have ``names`` and ``vals``.
-    If both have a numeric ``scope``, only equal scopes match. ``allowed`` may remove pairs before
+    Both may have a numeric ``scope`` (see ``Criteria``). ``allowed`` may remove pairs before
     they are ranked, provided that the queries' column ``n_barred`` says how many at most.
     """
     keys, queries = list(keys), stage(queries)
@@ -57,20 +57,23 @@ def find_matches(
     few = int(asked.sparkSession.conf.get(SCAN_QUERIES_SETTING, str(DEFAULT_SCAN_QUERIES)))
     if queries.rows == 0 or (queries.rows <= few and queries.is_small):
         return ranked(_scan(asked, offered, keys, criteria))
-    targets = Staged(offered, targets.rows, targets.nbytes) if isinstance(targets, Staged) else stage(offered)
+    targets = targets.view(offered) if isinstance(targets, Staged) else stage(offered)
     if targets.rows == 0:
         return ranked(asked.sparkSession.createDataFrame([], result_schema(asked, keys)))
-    cells = Cells(targets)
+    cells = Cells(targets, criteria)
     if criteria.k and len(cells.boxes.cell) > SCOUTED_CELLS:
         # Any k allowed matches prove that nothing below the last of them belongs in the list.
         scouts = extend(asked, depth=f"least(depth, {criteria.k} + ceil(sqrt(depth - {criteria.k})))")
-        last = ranked(cells.scout(scouts, keys, criteria)).where(f"rank = {criteria.k}")
-        asked = extend(
-            asked.join(last.select(*keys, "score", "target_id").hint("shuffle_hash"), keys, "left"),
-            floor="coalesce(score, floor)",
-            floor_id="coalesce(target_id, floor_id)",
-        ).drop("score", "target_id")
-    return ranked(cells.search(asked, keys, criteria))
+        asked = _with_floors(asked, ranked(cells.scout(scouts, keys)).where(f"rank = {criteria.k}"), keys)
+    return ranked(cells.search(asked, keys))
+
+
+def _with_floors(queries: DataFrame, last_matches: DataFrame, keys: list[str]) -> DataFrame:
+    # Joined as one struct, in which null keys are equal.
+    key = f"struct({', '.join(keys)})"
+    floors = last_matches.selectExpr(f"{key} AS _key", "score", "target_id")
+    joined = extend(queries, _key=key).join(floors.hint("shuffle_hash"), "_key", "left")
+    return extend(joined, floor="coalesce(score, floor)", floor_id="coalesce(target_id, floor_id)").select(*queries.columns)
 
 
 def _scan(queries: DataFrame, targets: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:

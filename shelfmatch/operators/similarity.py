@@ -4,8 +4,6 @@ The dot product covers the features that two items share, and each norm all feat
 item. Items that share nothing are not compared, and ties go to the smaller id.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions import vectors as V
@@ -39,33 +37,26 @@ def similar_to_item(vectors: DataFrame, query_id: int | str, k: int, center: boo
     return top_k(pair_stats(vectors, query_id, center), ["query_id"], BEST_FIRST, k).select(*NEIGHBOR_COLUMNS)
 
 
-def neighbors(
-    units: Rows,
-    k: int | None,
-    of: DataFrame | None = None,
-    min_score: float = -math.inf,
-    min_overlap: int = 1,
-    slack: float = 0.0,
-) -> DataFrame:
+def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteria) -> DataFrame:
     """The ``k`` best other items for each of the unit vectors, or for those whose ids ``of`` lists.
 
-    If the vectors have a ``scope`` column, neighbours come from the same scope.
+    The vectors may have a ``scope`` column. Keywords are further fields of ``Criteria``.
     """
     units = stage(units)
-    chosen = units.df if of is None else lookup(units.df, of.select("item_id").distinct(), "item_id", "left_semi")
+    chosen = units.df if of is None else units.df.join(of.select("item_id").distinct(), "item_id", "left_semi")
     queries = extend(chosen.withColumnRenamed("item_id", "query_id"), n_barred="1")
     return find_matches(
-        Staged(queries, units.rows, units.nbytes) if of is None else queries,
+        units.view(queries) if of is None else queries,
         as_targets(units),
         [name for name in ("query_id", "scope") if name in queries.columns],
-        Criteria(DIGITS, k, min_score, min_overlap, slack),
+        Criteria(DIGITS, k, **criteria),
         lambda pairs: pairs.where("query_id <> target_id"),
     ).withColumnRenamed("target_id", "item_id")
 
 
 def as_targets(vectors: Rows, id_column: str = "item_id") -> Rows:
     renamed = frame(vectors).withColumnRenamed(id_column, "target_id")
-    return Staged(renamed, vectors.rows, vectors.nbytes) if isinstance(vectors, Staged) else renamed
+    return vectors.view(renamed) if isinstance(vectors, Staged) else renamed
 
 
 def co_rated_neighbors(history: DataFrame, of: DataFrame, k: int, min_overlap: int = 2) -> DataFrame:

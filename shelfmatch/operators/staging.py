@@ -33,9 +33,13 @@ class Staged:
         """Whether the measured size allows a broadcast."""
         return self.nbytes <= int(self.df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
-    def part(self, narrowed: DataFrame) -> "Staged | DataFrame":
-        """Pass the proof of smallness on to a filter or projection of this table, if there is one."""
-        return Staged(narrowed, self.rows, self.nbytes) if self.is_small else narrowed
+    def view(self, narrowed: DataFrame) -> "Staged":
+        """A filter or projection of this table: as cheap to read again, and no larger."""
+        return Staged(narrowed, self.rows, self.nbytes)
+
+    def part(self, reduced: DataFrame) -> "Staged | DataFrame":
+        """A smaller table derived from this one: small if this one is, and otherwise yet to be measured."""
+        return self.view(reduced) if self.is_small else reduced
 
 
 Rows = DataFrame | Staged

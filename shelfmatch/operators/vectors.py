@@ -5,14 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions import vectors as V
-from shelfmatch.functions.sql import column, extend, is_finite, summarize, text
+from shelfmatch.functions.sql import column, extend, extend_once, summarize, text
 from shelfmatch.operators.joins import lookup
 
 
 def check_vectors(stored: DataFrame) -> DataFrame:
     """Turn stored ``features`` lists into vectors, with a ``reason`` on those that are unusable."""
-    checked = stored.selectExpr("item_id", "sort_array(features) AS features", f"{V.defect('features')} AS reason")
-    return checked.selectExpr("item_id", "features.feature AS names", "features.feature_value AS vals", "reason")
+    by_name = stored.selectExpr("item_id", "sort_array(features) AS features")
+    checked = extend_once(by_name, names="features.feature", vals="features.feature_value", reason=V.defect("features"))
+    return checked.drop("features")
 
 
 def sound(checked: DataFrame) -> DataFrame:
@@ -33,7 +34,7 @@ def sound_vectors(stored: DataFrame) -> DataFrame:
 
 def from_embeddings(embeddings: DataFrame) -> DataFrame:
     """Read dense arrays as vectors whose features are their positions, skipping unusable ones."""
-    usable = embeddings.where(f"array_size(embedding) > 0 AND forall(embedding, x -> {is_finite('x')})")
+    usable = embeddings.where(f"array_size(embedding) > 0 AND {V.all_finite('embedding')}")
     return usable.selectExpr(
         "vec_id AS item_id",
         "transform(embedding, (x, position) -> lpad(string(position), 8, '0')) AS names",
@@ -62,8 +63,9 @@ def to_columns(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
 def explode_features(vectors: DataFrame) -> DataFrame:
     """The long form: one row per ``feature`` and ``value``, with all other columns repeated."""
     others = [column(name) for name in vectors.columns if name not in ("names", "vals")]
-    # The outer form stops Spark from computing both arrays again for an emptiness filter.
-    return vectors.selectExpr(*others, "inline_outer(arrays_zip(names, vals)) AS (feature, value)")
+    # The outer form stops Spark from computing the names again for an emptiness filter.
+    entries = vectors.selectExpr(*others, "vals", "posexplode_outer(names) AS (_place, feature)")
+    return entries.where("_place IS NOT NULL").selectExpr(*others, "feature", "vals[_place] AS value")
 
 
 def pack_features(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,6 +74,12 @@ def pack_features(entries: DataFrame, keys: Sequence[str]) -> DataFrame:
     return packed.selectExpr(*keys, "features.feature AS names", "features.value AS vals")
 
 
+def without_features(vectors: DataFrame, features: Sequence[str]) -> DataFrame:
+    """What is left of each vector without the given features, which may be nothing."""
+    others = extend(vectors, _others=f"array_except(names, array({', '.join(map(text, features))}))")
+    return extend(others, names="_others", vals=f"transform(_others, n -> {V.value_of('n')})").drop("_others")
+
+
 def mean_center(vectors: DataFrame) -> DataFrame:
     """Subtract each vector's own mean from its values."""
     return extend(vectors, vals=V.centered())

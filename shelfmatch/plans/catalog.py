@@ -9,6 +9,7 @@ from shelfmatch.operators import catalog, encoding
 from shelfmatch.operators.staging import stage
 from shelfmatch.operators.vectors import from_columns
 from shelfmatch.plans.shop import ENCODED_COLUMNS, Shop
+from shelfmatch.session import concurrently
 from shelfmatch.sources.catalog_csv import IS_MALFORMED, RECORD_NO, parse_records, read_records, rejected_records
 from shelfmatch.sources.files import Paths, fingerprint
 from shelfmatch.sources.replay import replay_catalog
@@ -36,13 +37,18 @@ def prepare_catalog_files(
         catalog.kept_columns(schema, drop)
     outputs = Outputs(spark, out_dir)
     products, attributes = _complete_records(read_records(spark, csv_path, schema, line_sep), drop, outputs)
-    items = encoding.assign_item_ids(products, RECORD_NO).drop(RECORD_NO)
-    outputs.table("items").replace(items, load)
-    dictionary = outputs.publish("dictionary", encoding.label_dictionary(products, attributes))
-    encoded = stage(encoding.label_encode(items, attributes, dictionary)).df
-
-    outputs.table("codes", "text").replace(columns_as_lines(encoded, attributes, with_id=False), load)
-    vectors = outputs.table("item_vectors", "text")
+    items, dictionary = concurrently(
+        spark,
+        lambda: encoding.assign_item_ids(products, RECORD_NO).drop(RECORD_NO),
+        lambda: stage(encoding.label_dictionary(products, attributes)),
+    )
+    encoded, vectors = stage(encoding.label_encode(items, attributes, dictionary)).df, outputs.table("item_vectors", "text")
+    concurrently(
+        spark,
+        lambda: outputs.table("items").replace(items, load),
+        lambda: outputs.table("dictionary").replace(dictionary.df, load),
+        lambda: outputs.table("codes", "text").replace(columns_as_lines(encoded, attributes, with_id=False), load),
+    )
     vectors.replace(columns_as_lines(encoded, attributes), load)
     layout = ", ".join([f"{ID_KEY} bigint", *(f"{column(name)} int" for name in attributes)])
     return spark.read.json(vectors.folders(), layout, mode="FAILFAST").withColumnRenamed(ID_KEY, "item_id")
@@ -140,7 +146,7 @@ def value_counts(spark: SparkSession, data_dir: str, attributes: Sequence[str] =
 
 def redundant_columns(spark: SparkSession, data_dir: str, attributes: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Measure how far each attribute determines each other one. An agreement near 1 marks a column to drop."""
-    return catalog.attribute_agreement(Shop(spark, data_dir).complete_products(), attributes)
+    return catalog.attribute_agreement(catalog.drop_incomplete(read_spread(spark, data_dir, "products"), CATALOG_COLUMNS), attributes)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from shelfmatch.sources.files import Paths
 from shelfmatch.sources.ratings import read_ratings
 from shelfmatch.sources.replay import replay_vector_lines
 from shelfmatch.sources.store import Outputs
-from shelfmatch.sources.tables import table_path
+from shelfmatch.sources.tables import CORE_FEATURES, table_path
 from shelfmatch.sources.vector_lines import latest_vectors, read_vectors
 
 
@@ -86,17 +86,17 @@ def recommend_ratio(
 def user_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every user's product profile in a form that no length of history can overflow."""
     shop = Shop(spark, data_dir)
-    weights = profiles.user_profiles(shop.history(), shop.centered_vectors())
+    weights = profiles.user_profiles(shop.rating_rows(), vectors.mean_center(shop.vectors()), common=CORE_FEATURES)
     return Outputs(spark, out_dir).publish("user_profiles", profiles.describe_products(weights))
 
 
 def profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each shopper's profile features, and those that a zero erased or a long history blew up."""
     shop = Shop(spark, data_dir)
-    history, catalog = stage(shop.history()), shop.centered_vectors()
-    usable = lookup(history.df, catalog.part(catalog.df.select("item_id")), "item_id", "left_semi")
-    counts = summarize(usable, ["user_id"], n_ratings="sum(n_ratings)")
-    sizes = counts.join(profiles.profile_sizes(profiles.profile_terms(history, catalog)), "user_id")
+    ratings, catalog = shop.rating_rows(), shop.centered_vectors()
+    usable = lookup(ratings, catalog.part(catalog.df.select("item_id")), "item_id", "left_semi")
+    counts = summarize(usable, ["user_id"], n_ratings="count(*)")
+    sizes = counts.join(profiles.profile_sizes(profiles.profile_terms(ratings, catalog, common=CORE_FEATURES)), "user_id")
     return shop.table("shoppers").select("user_id").join(sizes, "user_id", "left").fillna(0)
 
 
@@ -106,8 +106,8 @@ def recommend_batch(
     """Answer all recommendation requests in one run, each with its own new rating and no other's."""
     shop = Shop(spark, data_dir)
     Outputs(spark, out_dir).set_aside("invalid_requests", unsound_ratings(shop.table("rec_requests")))
-    catalog, history = shop.centered_vectors(), _requesters_history(shop)
-    weights = recommender.request_profiles(shop.requests(), catalog, history, combine)
+    requests, catalog, history = shop.request_batch(vectors.mean_center)
+    weights = recommender.request_profiles(requests, catalog, history, combine)
     return recommender.recommend(weights, catalog, history, k, REQUEST).drop("request_item")
 
 
@@ -120,15 +120,14 @@ def recommend_ratio_batch(spark: SparkSession, data_dir: str, k: int = LIST_LENG
     """Recommend to every requesting user from stored ratings alone, on vectors divided by their means."""
     shop = Shop(spark, data_dir)
     catalog = stage(vectors.mean_ratio(shop.vectors()))
-    history = recommender.history_of(shop.table("ratings"), shop.table("rec_requests"))
+    history = recommender.history_of(shop.table("ratings"), stage(shop.table("rec_requests").select("user_id")))
     return recommender.recommend(profiles.user_profiles(history, catalog), catalog, history, k)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, n_reasons: int = 3) -> DataFrame:
     """Name the features that contribute most to each item recommended for a request."""
-    shop = Shop(spark, data_dir)
-    catalog, history = shop.centered_vectors(), _requesters_history(shop)
-    weights = stage(recommender.request_profiles(shop.requests(), catalog, history)).df
+    requests, catalog, history = Shop(spark, data_dir).request_batch(vectors.mean_center)
+    weights = stage(recommender.request_profiles(requests, catalog, history)).df
     lists = recommender.recommend(weights, catalog, history, k, REQUEST)
     reasons = recommender.strongest_reasons(lists, weights, catalog, REQUEST, n_reasons)
     return reasons.select("request_id", "rank", "item_id", "score", "reason_rank", "feature", "contribution")
@@ -136,46 +135,43 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LE
 
 def new_rating_impact(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Show how each request's rating changes its user's list: every item's rank before and after."""
-    shop = Shop(spark, data_dir)
-    catalog, history, requests = shop.centered_vectors(), _requesters_history(shop), shop.requests()
-    by_user = recommender.recommend(profiles.user_profiles(history, catalog), catalog, history, k)
-    before = lookup(requests.select("request_id", "user_id"), by_user, "user_id")
-    after = recommender.recommend(recommender.request_profiles(requests, catalog, history), catalog, history, k, REQUEST)
-    keys = ["request_id", *PAIR]
-    return before.selectExpr(*keys, "rank AS rank_before").join(after.selectExpr(*keys, "rank AS rank_after"), keys, "full")
+    requests, catalog, history = Shop(spark, data_dir).request_batch(vectors.mean_center)
+    weights = recommender.request_profiles(requests, catalog, history, also_before=True)
+    lists = stage(recommender.recommend(weights, catalog, history, k, REQUEST))
+    by_user = lists.df.where("request_id IS NULL").selectExpr(*PAIR, "rank AS rank_before")
+    before = lookup(requests.view(requests.df.select("request_id", "user_id")), lists.part(by_user), "user_id")
+    after = lists.df.where("request_id IS NOT NULL").selectExpr("request_id", *PAIR, "rank AS rank_after")
+    return before.join(after, ["request_id", *PAIR], "full")
 
 
 def similar_unseen_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """After a user rates an item, offer the items most like it that they have not rated yet."""
-    shop = Shop(spark, data_dir)
-    return recommender.similar_unrated(shop.requests(), shop.unit_vectors(), _requesters_history(shop), k)
+    return recommender.similar_unrated(*Shop(spark, data_dir).request_batch(vectors.unit_vectors), k)
 
 
 def predict_rating_from_neighbors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Predict each request's stars from its user's ratings of the most similar items."""
-    shop = Shop(spark, data_dir)
-    return recommender.predict_from_neighbors(shop.requests(), shop.unit_vectors(), _requesters_history(shop), k)
+    return recommender.predict_from_neighbors(*Shop(spark, data_dir).request_batch(vectors.unit_vectors), k)
 
 
 def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
     """Publish every user's exact ``k`` best unrated items. Readers see the old lists or the new ones."""
-    shop = Shop(spark, data_dir)
-    return Outputs(spark, out_dir).publish("recommendations", _all_lists(shop, shop.centered_vectors(), k))
+    lists = _all_lists(*Shop(spark, data_dir).history_and_catalog(), k)
+    return Outputs(spark, out_dir).publish("recommendations", lists)
 
 
 def approx_recommend_all_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, slack: float = 0.15
 ) -> DataFrame:
     """Publish nearly exact lists with true scores, skipping cells that could improve a list only a little."""
-    shop = Shop(spark, data_dir)
-    return Outputs(spark, out_dir).publish("approx_recommendations", _all_lists(shop, shop.centered_vectors(), k, slack))
+    lists = _all_lists(*Shop(spark, data_dir).history_and_catalog(), k, slack)
+    return Outputs(spark, out_dir).publish("approx_recommendations", lists)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Count the lists that hold each item, to show which items dominate and which are never offered."""
-    shop = Shop(spark, data_dir)
-    catalog = shop.centered_vectors()
-    lists = _all_lists(shop, catalog, k)
+    history, catalog = Shop(spark, data_dir).history_and_catalog()
+    lists = _all_lists(history, catalog, k)
     counts = summarize(lists, ["item_id"], n_lists="count(*)", n_first="count_if(rank = 1)", best_rank="min(rank)")
     return catalog.df.select("item_id").join(counts, "item_id", "left").fillna(0, ["n_lists", "n_first"])
 
@@ -183,37 +179,29 @@ def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = LIST_LE
 def cold_start_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Offer the most rated items to shoppers who have no profile, or only zeros in it."""
     shop = Shop(spark, data_dir)
-    history, catalog = stage(shop.history()), shop.centered_vectors()
-    sizes = profiles.profile_sizes(profiles.profile_terms(history, catalog))
-    unserved = shop.table("shoppers").join(sizes, "user_id", "left").where("n_erased <=> n_features")
-    cold = stage(unserved.selectExpr("user_id", "if(n_features IS NULL, 'no_profile', 'zero_profile') AS reason"))
-    chart = lookup(item_summary(history.df), catalog.part(catalog.df.select("item_id")), "item_id", "left_semi")
-    offers = lookup(popular_unrated(cold.df, chart, history.df, k), cold, "user_id")
+    history, catalog = shop.history_and_catalog()
+    cold = stage(profiles.unserved_users(shop.table("shoppers"), history, catalog))
+    chart = item_summary(history.df).join(catalog.df, "item_id", "left_semi")
+    offers = lookup(popular_unrated(cold, chart, history, k), cold, "user_id", skewed=False)
     return offers.select("user_id", "reason", "rank", "item_id", "n_raters")
 
 
 def audience_for_new_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every item that the export introduces, find the users whose profiles suit it best."""
     shop = Shop(spark, data_dir)
-    exported = latest_vectors(shop.parsed_export(), "line_no")
-    introduced = lookup(exported, shop.table("item_vectors").select("item_id"), "item_id", "left_anti")
-    history = stage(shop.history())
-    weights = profiles.user_profiles(history, shop.centered_vectors())
-    return recommender.audiences(vectors.mean_center(introduced), weights, history, k)
+    introduced = latest_vectors(shop.parsed_export(), "line_no").join(shop.table("item_vectors"), "item_id", "left_anti")
+    weights = profiles.user_profiles(shop.rating_rows(), vectors.mean_center(shop.vectors()), common=CORE_FEATURES)
+    return recommender.audiences(vectors.mean_center(introduced), weights, shop.table("ratings"), k)
 
 
 def score_user_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user and item pair of the events against the profiles from stored ratings."""
     shop = Shop(spark, data_dir)
     pairs, catalog = shop.table("rating_events").select(*PAIR).dropna().distinct(), shop.centered_vectors()
-    scores = recommender.score_pairs(pairs, profiles.user_profiles(shop.history(), catalog), catalog)
+    scores = recommender.score_pairs(pairs, profiles.user_profiles(shop.rating_rows(), catalog, common=CORE_FEATURES), catalog)
     return pairs.join(scores, PAIR, "left").fillna(0, ["overlap"])
 
 
-def _requesters_history(shop: Shop) -> Staged:
-    return recommender.history_of(shop.table("ratings"), shop.requests())
-
-
-def _all_lists(shop: Shop, catalog: Staged, k: int, slack: float = 0.0) -> DataFrame:
-    history = stage(shop.history())
-    return recommender.recommend(profiles.user_profiles(history, catalog), catalog, history, k, slack=slack)
+def _all_lists(history: Staged, catalog: Staged, k: int, slack: float = 0.0) -> DataFrame:
+    weights = profiles.user_profiles(history, catalog, common=CORE_FEATURES)
+    return recommender.recommend(weights, catalog, history, k, slack=slack)

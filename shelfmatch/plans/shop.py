@@ -1,13 +1,16 @@
 """The views of the input tables from which most jobs start."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.operators import vectors
 from shelfmatch.operators.catalog import drop_incomplete, kept_columns
-from shelfmatch.operators.ratings import histories, sound_ratings
+from shelfmatch.operators.ratings import histories, rating_rows, sound_ratings
+from shelfmatch.operators.recommender import history_of
 from shelfmatch.operators.staging import Staged, stage
+from shelfmatch.session import concurrently
 from shelfmatch.sources.tables import CATALOG_COLUMNS, DISCARDED_COLUMNS, read_spread, read_table
 from shelfmatch.sources.vector_lines import parse_lines
 
@@ -36,11 +39,14 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
+    def spread(self, name: str) -> DataFrame:
+        return read_spread(self.spark, self.data_dir, name)
+
     def complete_products(self) -> DataFrame:
         return drop_incomplete(self.table("products"), CATALOG_COLUMNS)
 
     def checked_vectors(self) -> DataFrame:
-        return vectors.check_vectors(read_spread(self.spark, self.data_dir, "item_vectors"))
+        return vectors.check_vectors(self.spread("item_vectors"))
 
     def vectors(self) -> DataFrame:
         return vectors.sound(self.checked_vectors())
@@ -52,10 +58,22 @@ class Shop:
         return stage(vectors.unit_vectors(self.vectors(), center))
 
     def parsed_export(self) -> DataFrame:
-        return stage(parse_lines(read_spread(self.spark, self.data_dir, "vector_lines"))).df
+        return stage(parse_lines(self.spread("vector_lines"))).df
 
-    def history(self) -> DataFrame:
-        return histories(self.table("ratings"))
+    def rating_rows(self) -> DataFrame:
+        return rating_rows(self.spread("ratings"))
 
-    def requests(self) -> DataFrame:
-        return sound_ratings(self.table("rec_requests")).select("request_id", "user_id", "item_id", "rating")
+    def history(self) -> DataFrame:
+        return histories(self.spread("ratings"))
+
+    def history_and_catalog(self) -> list[Staged]:
+        """Everyone's history, and the centred vectors."""
+        return concurrently(self.spark, lambda: stage(self.history()), self.centered_vectors)
+
+    def request_batch(self, normalize: Callable[[DataFrame], DataFrame]) -> tuple[Staged, Staged, Staged]:
+        """The sound recommendation requests, the normalized vectors, and the requesting users' history."""
+        requests = stage(sound_ratings(self.table("rec_requests")).drop("requested_at"))
+        catalog, history = concurrently(
+            self.spark, lambda: stage(normalize(self.vectors())), lambda: history_of(self.table("ratings"), requests)
+        )
+        return requests, catalog, history

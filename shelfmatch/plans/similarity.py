@@ -98,8 +98,8 @@ def similar_items_batch(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
 def filter_similar(spark: SparkSession, data_dir: str, k: int = SHORT_LIST_LENGTH, min_overlap: int = 2) -> DataFrame:
     """List only trustworthy neighbours of requested items: enough shared features and a positive plain cosine."""
     shop = Shop(spark, data_dir)
-    requests = shop.table("similar_requests")
-    lists = neighbors(shop.unit_vectors(center=False), k, requests, similarity.SMALLEST_POSITIVE, min_overlap)
+    units, requests = shop.unit_vectors(center=False), shop.table("similar_requests")
+    lists = neighbors(units, k, requests, min_score=similarity.SMALLEST_POSITIVE, min_overlap=min_overlap)
     return lists.select(*NEIGHBOR_COLUMNS, "overlap")
 
 
@@ -186,7 +186,7 @@ def similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = NE
     return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score)
 
 
-def approx_similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, slack: float = 0.9) -> DataFrame:
+def approx_similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, slack: float = 0.75) -> DataFrame:
     """Find nearly all pairs of very similar items. Only items close to a cell's border look beyond it."""
     return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, slack).drop("overlap")
 

@@ -2,8 +2,10 @@
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -50,3 +52,11 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 def parallelism(spark: SparkSession) -> int:
     """Return how many tasks the session can run at once."""
     return spark.sparkContext.defaultParallelism
+
+
+def concurrently(spark: SparkSession, *steps: Callable) -> list:
+    """Submit independent actions together, so that each fills the cores that the others leave idle."""
+    in_job_group = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(in_job_group(step)) for step in steps]
+    return [step.result() for step in running]

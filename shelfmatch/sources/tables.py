@@ -57,8 +57,8 @@ SCHEMAS = {
     "similar_requests": "request_id bigint, item_id bigint, requested_at timestamp",
 }
 
-_COSTLY_BYTES_PER_TASK = 128 << 10
-_SPLITS_WELL_BYTES = 64 << 20
+_SPREAD_BYTES_PER_TASK = 64 << 10
+_SPREAD_BELOW_BYTES = 16 << 20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -71,10 +71,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows are costly to process, over several tasks even if it is one small file."""
+    """Read a table for costly work. One too small for the scan to split is dealt over several tasks."""
     rows = read_table(spark, data_dir, name)
     size = files.total_bytes(spark, table_path(data_dir, name))
-    tasks = min(parallelism(spark), size // _COSTLY_BYTES_PER_TASK)
-    if tasks < 2 or size >= _SPLITS_WELL_BYTES:
+    tasks = min(parallelism(spark), size // _SPREAD_BYTES_PER_TASK)
+    if tasks < 2 or size >= _SPREAD_BELOW_BYTES:
         return rows
     return rows.repartition(tasks, rows.columns[0])

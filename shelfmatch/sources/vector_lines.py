@@ -29,7 +29,8 @@ _REASON = f"""CASE
     WHEN _members IS NULL THEN 'malformed'
     WHEN size(array_distinct(map_keys(_members))) < size(_members) THEN 'repeated_key'
     WHEN item_id IS NULL THEN 'bad_id'
-    ELSE {V.defect("_features")}
+    WHEN size(_features) = 0 THEN 'no_features'
+    WHEN NOT {V.all_finite("_features.feature_value")} THEN 'bad_value'
 END"""
 
 

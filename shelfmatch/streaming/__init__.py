@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as ratings, requests and vectors arrive.
 
 Each job takes any streaming DataFrame and a ``Stream``, and returns its table. The functions named
-``stream_*`` feed one from an archived table, replayed in several batches.
+``stream_*`` feed one from a folder, or from an archived table replayed in several batches.
 """

@@ -10,11 +10,11 @@ from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import profiles, recommender
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.ratings import PAIR, distinct_events, histories, sound_events, sound_ratings, unsound_ratings
+from shelfmatch.operators.ratings import PAIR, distinct_events, rating_rows, sound_events, sound_ratings, unsound_ratings
 from shelfmatch.operators.staging import Rows, Staged, stage
 from shelfmatch.plans.shop import LIST_LENGTH, Shop
-from shelfmatch.sources.tables import RATINGS_SCHEMA
-from shelfmatch.streaming.runner import REPLAY_BATCHES, KeyedTable, Stream, append_once, batch_load, started
+from shelfmatch.sources.tables import CORE_FEATURES, RATINGS_SCHEMA
+from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, batch_load, latest_by, started
 
 
 def ingest_ratings(events: DataFrame, stream: Stream) -> DataFrame:
@@ -34,20 +34,19 @@ def ingest_ratings(events: DataFrame, stream: Stream) -> DataFrame:
 def maintain_profiles(events: DataFrame, ratings: DataFrame, vectors: Rows, stream: Stream) -> DataFrame:
     """Start ``user_profiles`` from stored ratings, and add each batch to the profiles of its users.
 
-    The table keeps every profile's additive terms, so no history is read a second time.
+    The table keeps additive terms, so a batch costs only its own ratings. Weights are scaled on reading.
     """
-    vectors, stored = stage(vectors), KeyedTable(stream.outputs.table("user_profiles"), profiles.USER)
-    if not stored.table.exists():
-        stored.start(profiles.user_profiles(histories(ratings), vectors))
+    vectors = stage(vectors)
+    terms = ChangeTable(stream.outputs.table("user_profiles"), lambda parts: profiles.add_terms(parts.drop("batch")))
+    if not terms.table.exists():
+        terms.start(profiles.profile_terms(rating_rows(ratings), vectors, common=CORE_FEATURES))
 
     def update(batch: Staged, number: int) -> None:
-        if not stored.holds(number):
-            before = stored.read(batch.part(batch.df.select("user_id").distinct()))
-            terms = profiles.add_terms(before, profiles.profile_terms(histories(batch.df), vectors))
-            stored.upsert(profiles.with_weights(terms), number)
+        if not terms.holds(number):
+            terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
 
     stream.run(sound_events(events), update)
-    return stored.read().select("user_id", "feature", "n_factors", "weight")
+    return profiles.with_weights(terms.read()).select("user_id", "feature", "n_factors", "weight")
 
 
 def serve_recommendations(requests: DataFrame, ratings: DataFrame, vectors: Rows, stream: Stream, k: int = LIST_LENGTH) -> DataFrame:
@@ -55,7 +54,7 @@ def serve_recommendations(requests: DataFrame, ratings: DataFrame, vectors: Rows
     vectors, outputs = stage(vectors), stream.outputs
     remembered, invalid = outputs.table("request_ratings"), outputs.table("invalid_requests")
     layout = "user_id bigint, items array<struct<rank int, item_id bigint, score double>>, batch bigint"
-    lists = KeyedTable(started(outputs.table("recommendations"), layout), profiles.USER)
+    lists = ChangeTable(started(outputs.table("recommendations"), layout), latest_by("user_id"))
 
     def answer(batch: Staged, number: int) -> None:
         if lists.holds(number):
@@ -63,11 +62,11 @@ def serve_recommendations(requests: DataFrame, ratings: DataFrame, vectors: Rows
         accepted = sound_ratings(batch.df)
         append_once(invalid, unsound_ratings(batch.df), number)
         append_once(remembered, accepted.select(*PAIR, "rating"), number)
-        history = recommender.history_of(ratings.unionByName(remembered.read()), accepted)
+        history = recommender.history_of(ratings.unionByName(remembered.read()), batch.view(accepted))
         ranked = recommender.recommend(profiles.user_profiles(history, vectors), vectors, history, k)
         packed = summarize(ranked, profiles.USER, items="sort_array(collect_list(struct(rank, item_id, score)))")
         # A user with nothing left to recommend still needs a row, to replace their earlier list.
-        lists.upsert(accepted.select("user_id").distinct().join(packed, "user_id", "left"), number)
+        lists.update(accepted.select("user_id").distinct().join(packed, "user_id", "left"), number)
 
     stream.run(requests, answer)
     return lists.read().selectExpr("user_id", "inline(items)")
@@ -93,27 +92,27 @@ def track_trending(events: DataFrame, stream: Stream, k: int = LIST_LENGTH) -> D
     return charts.read()
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Stream the rating events into a clean table that holds each of them exactly once."""
-    stream = Stream(spark, out_dir)
-    return ingest_ratings(stream.replay(data_dir, "rating_events", batches), stream)
+    stream = Stream(spark, out_dir, feed)
+    return ingest_ratings(stream.read(data_dir, "rating_events"), stream)
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Stream the rating events into the users' product profiles."""
-    shop, stream = Shop(spark, data_dir), Stream(spark, out_dir)
-    events = stream.replay(data_dir, "rating_events", batches)
-    return maintain_profiles(events, shop.table("ratings"), shop.centered_vectors(), stream)
+    shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
+    events = stream.read(data_dir, "rating_events")
+    return maintain_profiles(events, shop.spread("ratings"), shop.centered_vectors(), stream)
 
 
-def stream_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Stream the recommendation requests, keeping each requesting user's list current."""
-    shop, stream = Shop(spark, data_dir), Stream(spark, out_dir)
-    requests = stream.replay(data_dir, "rec_requests", batches)
+    shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
+    requests = stream.read(data_dir, "rec_requests")
     return serve_recommendations(requests, shop.table("ratings"), shop.centered_vectors(), stream)
 
 
-def stream_trending_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_trending_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Stream the rating events into daily charts, the fallback for users without a profile."""
-    stream = Stream(spark, out_dir)
-    return track_trending(stream.replay(data_dir, "rating_events", batches), stream)
+    stream = Stream(spark, out_dir, feed)
+    return track_trending(stream.read(data_dir, "rating_events"), stream)

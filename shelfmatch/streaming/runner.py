@@ -4,13 +4,14 @@ Spark's checkpoint replays an unfinished batch with the same rows and number. Ev
 batch, so the replay skips the writes that had already succeeded.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.staging import Rows, Staged, stage
+from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.sources.replay import replay_events
 from shelfmatch.sources.store import Outputs, Table
 from shelfmatch.sources.tables import SCHEMAS
@@ -18,32 +19,41 @@ from shelfmatch.sources.tables import SCHEMAS
 REPLAY_BATCHES = 3
 
 
-class Stream:
-    """The outputs and trigger of one streaming job.
+@dataclass(frozen=True)
+class Feed:
+    """Where a stream's input comes from, and when it is taken.
 
-    Without an ``interval`` the job takes what has arrived and returns, to be started again by a
-    scheduler. With one, such as '1 minute', it runs until it is stopped.
+    ``inbox`` is a folder in which Parquet files appear; without one, the archived input table is
+    replayed. With an ``interval``, such as '1 minute', the job runs until it is stopped. Without one
+    it takes what has arrived and returns, to be started again by a scheduler.
     """
 
-    def __init__(self, spark: SparkSession, out_dir: str | None = None, interval: str | None = None):
-        self.spark = spark
-        self.outputs = Outputs(spark, out_dir)
-        self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    inbox: str | None = None
+    interval: str | None = None
+    files_per_batch: int = 1000
 
-    def watch(self, folder: str, table: str, files_per_batch: int) -> DataFrame:
-        """Stream the Parquet files that appear in a folder, with the schema of the named input table."""
-        return self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
-    def replay(self, data_dir: str, table: str, batches: int) -> DataFrame:
-        """Stream an archived input table."""
-        delivery = replay_events(self.spark, data_dir, table, self.outputs, batches)
-        return self.watch(delivery.folder, table, delivery.files_per_batch)
+class Stream:
+    """One streaming job: its feed, its output tables and its checkpoint."""
+
+    def __init__(self, spark: SparkSession, out_dir: str | None = None, feed: Feed = Feed()):
+        self.spark, self.feed = spark, feed
+        self.outputs = Outputs(spark, out_dir)
+
+    def read(self, data_dir: str, table: str) -> DataFrame:
+        """Stream rows with the schema of the named input table."""
+        folder, files_per_batch = self.feed.inbox, self.feed.files_per_batch
+        if folder is None:
+            folder, files_per_batch = replay_events(self.spark, data_dir, table, self.outputs, REPLAY_BATCHES)
+        reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(folder)
 
     def run(self, rows: DataFrame, handle: Callable[[Staged, int], None], mode: str = "append") -> None:
         """Call ``handle`` with each batch and its number. Batches are staged, so state advances once."""
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.outputs.path}/stream_checkpoint")
         writer = writer.foreachBatch(lambda batch, number: handle(stage(batch), number))
-        writer.trigger(**self._trigger).start().awaitTermination()
+        trigger = {"processingTime": self.feed.interval} if self.feed.interval else {"availableNow": True}
+        writer.trigger(**trigger).start().awaitTermination()
 
 
 def batch_load(number: int) -> str:
@@ -62,36 +72,39 @@ def started(table: Table, schema: str) -> Table:
     return table
 
 
-class KeyedTable:
-    """A table in which a batch replaces all rows of the keys that it names.
+class ChangeTable:
+    """A table that a batch updates by writing only its own changes.
 
-    A batch writes only its own rows. After ``fold_after`` batches they are folded into a new full
-    version, so that reading stays cheap.
+    ``merge`` turns the stored rows, which carry their ``batch`` number, into the current ones. After
+    ``fold_after`` batches the result becomes a new full version, so that reading stays cheap.
     """
 
-    def __init__(self, table: Table, keys: Sequence[str], fold_after: int = 16):
-        self.table, self.keys, self.fold_after = table, list(keys), fold_after
+    def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], fold_after: int = 16):
+        self.table, self.merge, self.fold_after = table, merge, fold_after
 
-    def start(self, rows: DataFrame) -> None:
-        self.table.replace(extend(rows, batch="-1L"))
+    def start(self, rows: DataFrame, load: str = "run") -> None:
+        self.table.replace(extend(rows, batch="-1L"), load)
 
     def holds(self, number: int) -> bool:
         return self.table.holds(batch_load(number))
 
-    def read(self, keys: Rows | None = None) -> DataFrame:
-        """The current rows of all keys, or of the given ones."""
-        rows = self.table.read()
-        return self._latest(rows if keys is None else lookup(rows, keys, self.keys, "left_semi"))
+    def read(self) -> DataFrame:
+        return self.merge(self.table.read())
 
-    def upsert(self, rows: DataFrame, number: int) -> None:
+    def update(self, rows: DataFrame, number: int) -> None:
         changes = extend(rows, batch=f"{number}L")
         if len(self.table.folders()) <= self.fold_after:
             self.table.append(changes, batch_load(number))
         else:
-            folded = self._latest(self.table.read().unionByName(stage(changes).df))
-            self.table.replace(extend(folded, batch="-1L"), batch_load(number))
+            self.start(self.merge(self.table.read().unionByName(stage(changes).df)), batch_load(number))
+
 
-    def _latest(self, rows: DataFrame) -> DataFrame:
-        changed = summarize(rows.where("batch >= 0"), self.keys, last_batch="max(batch)")
-        current = lookup(rows, changed, self.keys, "left").where("batch = coalesce(last_batch, -1)")
+def latest_by(key: str) -> Callable[[DataFrame], DataFrame]:
+    """The merge of an upsert: a key's row comes from the last batch that wrote one."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        changed = summarize(rows.where("batch >= 0"), [key], last_batch="max(batch)")
+        current = lookup(rows, changed, key, "left", skewed=False).where("batch = coalesce(last_batch, -1)")
         return current.drop("batch", "last_batch")
+
+    return merge

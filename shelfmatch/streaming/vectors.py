@@ -5,13 +5,14 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import Criteria, find_matches
 from shelfmatch.operators.similarity import DIGITS, as_targets
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.operators.vectors import as_stored, unit_vectors
 from shelfmatch.plans.shop import Shop
 from shelfmatch.sources.vector_lines import invalid_lines, parse_lines, valid_lines
-from shelfmatch.streaming.runner import REPLAY_BATCHES, KeyedTable, Stream, append_once, started
+from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, latest_by, started
 
 ALERT_SCORE = 0.95
 
@@ -21,7 +22,7 @@ def maintain_vectors(lines: DataFrame, stream: Stream) -> DataFrame:
     layout = """item_id bigint, line_no bigint, n_versions bigint,
         features array<struct<feature string, feature_value double>>,
         mean_value double, centered_norm double, batch bigint"""
-    current = KeyedTable(started(stream.outputs.table("current_vectors"), layout), ["item_id"])
+    current = ChangeTable(started(stream.outputs.table("current_vectors"), layout), latest_by("item_id"))
     invalid = stream.outputs.table("invalid_lines")
 
     def upsert(batch: Staged, number: int) -> None:
@@ -29,7 +30,10 @@ def maintain_vectors(lines: DataFrame, stream: Stream) -> DataFrame:
         if current.holds(number):
             return
         arriving = extend(as_stored(valid_lines(batch.df)), n_versions="1L")
-        before = current.read(batch.part(arriving.select("item_id").distinct())).select(*arriving.columns)
+        touched = batch.part(arriving.select("item_id").distinct())
+        # A stored row counts all versions up to its batch, so the last one has the highest count.
+        stored = lookup(current.table.read(), touched, "item_id", "left_semi", skewed=False)
+        before = top_k(stored, ["item_id"], "n_versions DESC", 1).select(*arriving.columns)
         merged = summarize(
             before.unionByName(arriving),
             ["item_id"],
@@ -39,7 +43,7 @@ def maintain_vectors(lines: DataFrame, stream: Stream) -> DataFrame:
         )
         centered = extend(extend(merged, vals="features.feature_value"), centered=V.centered())
         described = extend(centered, mean_value=V.mean(), centered_norm=V.norm("centered"))
-        current.upsert(described.drop("vals", "centered"), number)
+        current.update(described.drop("vals", "centered"), number)
 
     stream.run(parse_lines(lines), upsert)
     return current.read()
@@ -61,14 +65,14 @@ def alert_on_similar(lines: DataFrame, watched: DataFrame, stream: Stream, min_s
     return alerts.read()
 
 
-def stream_vector_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_vector_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Stream the export's lines into a table of current vectors with their means and norms."""
-    stream = Stream(spark, out_dir)
-    return maintain_vectors(stream.replay(data_dir, "vector_lines", batches), stream)
+    stream = Stream(spark, out_dir, feed)
+    return maintain_vectors(stream.read(data_dir, "vector_lines"), stream)
 
 
-def stream_similar_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None, batches: int = REPLAY_BATCHES) -> DataFrame:
+def stream_similar_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
     """Stream the export's lines and raise an alert for each that resembles a requested item."""
-    shop, stream = Shop(spark, data_dir), Stream(spark, out_dir)
+    shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
     watched = lookup(shop.vectors(), shop.table("similar_requests").select("item_id").distinct(), "item_id", "left_semi")
-    return alert_on_similar(stream.replay(data_dir, "vector_lines", batches), watched, stream)
+    return alert_on_similar(stream.read(data_dir, "vector_lines"), watched, stream)
