@@ -6,7 +6,9 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 
+from shelfmatch.cli import jobs
 from shelfmatch.sources.tables import SCHEMAS
+from shelfmatch.statements import statement
 
 
 def run_sql(sql, data_dir):
@@ -42,3 +44,35 @@ def _same(got, wanted):
     if isinstance(got, tuple):
         return all(map(_same, got, wanted))
     return got == wanted
+
+
+def stated(name, data_dir):
+    return run_sql(statement(name), data_dir)
+
+
+def assert_job_matches_statement(spark, name, data_dir, **options):
+    assert_same_rows(jobs()[name](spark, data_dir, **options).toArrow(), stated(name, data_dir))
+
+
+def vector_frame(spark, vectors):
+    """A table of vectors from a dict of feature dicts by id."""
+    rows = [
+        {"item_id": item, "names": sorted(values), "vals": [float(values[name]) for name in sorted(values)]}
+        for item, values in vectors.items()
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows))
+
+
+def centered_vectors(data_dir):
+    vectors = {}
+    for item, feature, value in rows_of(stated("centered_stored", data_dir)):
+        vectors.setdefault(item, {})[feature] = value
+    return vectors
+
+
+def dot(first, second):
+    return math.fsum(value * second[name] for name, value in first.items() if name in second)
+
+
+def cosine(first, second):
+    return dot(first, second) / math.sqrt(dot(first, first)) / math.sqrt(dot(second, second))
