@@ -8,6 +8,8 @@ from shelfmatch.session import build_session
 from shelfmatch.sources.tables import SCHEMAS
 from tests import shops
 
+QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms2g"]
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -17,8 +19,12 @@ def spark():
             "spark.sql.shuffle.partitions": "4",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
+            # Tiny tables spend their time on compiling and planning, which these settings shorten.
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(QUICK_JVM),
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.wholeStage": "false",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
