@@ -42,7 +42,7 @@ def cluster(units: Staged, k: int) -> Clustering:
     assigned = start.selectExpr("item_id", "best AS cluster")
     for _ in range(MAX_PASSES):
         members = lookup(units.df, assigned, "item_id", skewed=False)
-        sums = stage(summarize(explode_features(members), ["cluster", "feature"], value="sum(value)"))
+        sums = stage(summarize(explode_features(members), ["cluster", "feature"], value=_steady_sum("value")))
         fits = stage(
             _cosines(members, sums, k),
             unsettled=f"count_if(best_similarity > similarity + {TOLERANCE}D)",
@@ -63,11 +63,18 @@ def cluster(units: Staged, k: int) -> Clustering:
     )
 
 
+def _steady_sum(value: str) -> str:
+    """A sum of numbers between -1 and 1 that is the same in any order, so that reruns agree."""
+    return f"double(sum(cast(bigint({value} * 1e15) AS decimal(28, 0)))) / 1e15"
+
+
 def _cosines(members: DataFrame, centres: Staged, k: int) -> DataFrame:
     """Each item's ``similarity`` to its own centre, and its ``best`` centre with ``best_similarity``."""
-    lengths = summarize(centres.df, ["cluster"], length="sqrt(sum(value * value))")
+    lengths = summarize(centres.df, ["cluster"], length="sqrt(sum(cast(value * value AS decimal(38, 15))))")
     by_feature = ", ".join(f"sum(if(cluster = {number} AND length > 0, value / length, 0))" for number in range(k))
-    directions = summarize(lookup(centres.df, centres.part(lengths), "cluster"), ["feature"], centres=f"array({by_feature})")
+    directions = summarize(
+        lookup(centres.df, centres.part(lengths), "cluster"), ["feature"], centres=f"array({by_feature})"
+    )
     terms = lookup(explode_features(members), directions, "feature", "left")
     products = ", ".join(f"coalesce(sum(value * centres[{number}]), 0)" for number in range(k))
     return summarize(terms, ["item_id", "cluster"], cosines=f"array({products})").selectExpr(
@@ -104,7 +111,9 @@ def _sample_centres(units: Staged, k: int) -> Staged:
     trials = [_fit_sample(located, k, generator) for _ in range(_SAMPLE_STARTS if len(sample) else 0)]
     centres = max(trials, key=lambda trial: (located @ trial.T).max(axis=1).sum(), default=located)
     cluster_of, axis = np.nonzero(centres[:, : len(axes)])
-    table = pa.table({"cluster": cluster_of, "feature": pa.array(axes, pa.string()).take(axis), "value": centres[cluster_of, axis]})
+    table = pa.table(
+        {"cluster": cluster_of, "feature": pa.array(axes, pa.string()).take(axis), "value": centres[cluster_of, axis]}
+    )
     return Staged(units.df.sparkSession.createDataFrame(table), len(table), table.nbytes)
 
 

@@ -7,6 +7,7 @@ fewer ratings they have, and a user without ratings gets the shared model itself
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions.ratings import clamp_stars
@@ -14,7 +15,7 @@ from shelfmatch.functions.sql import column, extend, text
 from shelfmatch.models import ridge
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.staging import stage
-from shelfmatch.operators.vectors import to_columns
+from shelfmatch.operators.vectors import feature_summary, to_columns
 from shelfmatch.sources.store import Outputs
 
 # How many ratings it takes to move a user's level, or a taste, halfway from the shared model.
@@ -39,10 +40,9 @@ class ContentModel:
 
     @classmethod
     def fit(cls, history: DataFrame, vectors: DataFrame, features: Sequence[str]) -> "ContentModel":
-        def per_feature(aggregate: str, default: int) -> str:
-            return f"array({', '.join(f'coalesce(nullif({aggregate}({column(name)}), 0), {default})' for name in features)})"
-
-        means, deviations = to_columns(vectors, features).selectExpr(per_feature("avg", 0), per_feature("stddev_pop", 1)).first()
+        scales = feature_summary(vectors).where(f"feature IN ({', '.join(map(text, features))}) AND stddev_value > 0")
+        known = {row.feature: (row.mean_value, row.stddev_value) for row in scales.collect()}
+        means, deviations = map(list, zip(*(known.get(name, (0.0, 1.0)) for name in features)))
         examples = lookup(history, _inputs(vectors, features, means, deviations), "item_id")
         inputs = ridge.elements("inputs", len(features) + 1)
         by_user = stage(ridge.normal_equations(examples, ["user_id"], inputs, "rating_sum", "n_ratings")).df
@@ -52,11 +52,8 @@ class ContentModel:
 
     def save(self, outputs: Outputs) -> None:
         """Write one table, so that the parts change together. The row without a user is the shared part."""
-        lists = {"features": map(text, self.features)} | {
-            name: (f"{number!r}D" for number in numbers)
-            for name, numbers in (("means", self.means), ("deviations", self.deviations), ("weights", self.shared))
-        }
-        shared = outputs.spark.sql("SELECT " + ", ".join(f"array({', '.join(items)}) AS {name}" for name, items in lists.items()))
+        row = {"features": self.features, "means": self.means, "deviations": self.deviations, "weights": self.shared}
+        shared = outputs.spark.createDataFrame(pa.Table.from_pylist([row]))
         outputs.table(_TABLE).replace(self.users.unionByName(shared, allowMissingColumns=True))
 
     @classmethod
@@ -73,9 +70,12 @@ class ContentModel:
         return extend(lookup(known, self.users, "user_id", "left"), predicted=stars).select(*pairs.columns, "predicted")
 
 
-def _inputs(vectors: DataFrame, features: Sequence[str], means: Sequence[float], deviations: Sequence[float]) -> DataFrame:
-    scaled = (
-        f"least(greatest(coalesce(({column(name)} - {mean!r}D) / {deviation!r}D, 0), -{MAX_DEVIATIONS}D), {MAX_DEVIATIONS}D)"
+def _inputs(
+    vectors: DataFrame, features: Sequence[str], means: Sequence[float], deviations: Sequence[float]
+) -> DataFrame:
+    scores = (
+        f"coalesce(({column(name)} - {mean!r}D) / {deviation!r}D, 0)"
         for name, mean, deviation in zip(features, means, deviations)
     )
+    scaled = (f"least(greatest({score}, -{MAX_DEVIATIONS}D), {MAX_DEVIATIONS}D)" for score in scores)
     return to_columns(vectors, features).selectExpr("item_id", f"array(1D, {', '.join(scaled)}) AS inputs")

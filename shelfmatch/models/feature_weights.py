@@ -31,33 +31,49 @@ def rating_pairs(history: Staged, units: Staged) -> DataFrame:
     """
     chains = summarize(history.df, ["user_id"], n_chains=f"ceil(count(*) / {CHAIN_RATINGS})").where("n_chains > 1")
     rated = lookup(history.df, units.part(units.df.select("item_id")), "item_id", "left_semi")
-    rated = extend(lookup(rated, chains, "user_id", "left"), stars="rating_sum / n_ratings", draw="xxhash64(user_id, item_id)")
+    rated = extend(
+        lookup(rated, chains, "user_id", "left"), stars="rating_sum / n_ratings", draw="xxhash64(user_id, item_id)"
+    )
     chain = "OVER (PARTITION BY user_id, pmod(draw, coalesce(n_chains, 1)) ORDER BY draw, item_id)"
-    pairs = rated.selectExpr("user_id", "item_id", f"lead(item_id) {chain} AS other_id", f"stars - lead(stars) {chain} AS gap")
+    pairs = rated.selectExpr(
+        "user_id", "item_id", f"lead(item_id) {chain} AS other_id", f"stars - lead(stars) {chain} AS gap"
+    )
     return pairs.where("other_id IS NOT NULL").selectExpr("user_id", "item_id", "other_id", "gap * gap AS star_gap")
 
 
 def fit_feature_weights(pairs: DataFrame, units: Staged) -> DataFrame:
     """Return every ``feature`` with its ``n_items`` and ``weight``. Without evidence all weights are 1."""
     coverage = stage(summarize(explode_features(units.df), ["feature"], n_items="count(*)")).df
-    joint = [row.feature for row in coverage.orderBy(["n_items", "feature"], ascending=[False, True]).take(JOINT_FEATURES)]
+    joint = [
+        row.feature for row in coverage.orderBy(["n_items", "feature"], ascending=[False, True]).take(JOINT_FEATURES)
+    ]
     listed = f"cast(array({', '.join(map(text, joint))}) AS array<string>)"
     items = units.df.selectExpr(
         "item_id",
         f"transform({listed}, name -> coalesce({V.value_of('name')}, 0)) AS common",
         f"map_filter(map_from_arrays(names, vals), (name, x) -> NOT array_contains({listed}, name)) AS rare",
     )
-    gaps = extend(_both_items(pairs, items), rare_gaps="map_zip_with(rare, other_rare, (name, x, y) -> coalesce(x, 0) - coalesce(y, 0))")
+    gaps = extend(
+        _both_items(pairs, items),
+        rare_gaps="map_zip_with(rare, other_rare, (name, x, y) -> coalesce(x, 0) - coalesce(y, 0))",
+    )
     gaps = extend(gaps, rare_gap="aggregate(map_values(rare_gaps), 0D, (s, x) -> s + x * x)")
     inputs = ["1", "rare_gap", *(f"pow(common[{index}] - other_common[{index}], 2)" for index in range(len(joint)))]
     solution = ridge.solve_one(ridge.normal_equations(gaps, [], inputs, "star_gap"), [1e-6] + [1.0] * (len(inputs) - 1))
     _, shared, *coefficients = solution
 
-    leftovers = gaps.selectExpr(f"star_gap - ({ridge.linear(solution, inputs)}) AS residual", "explode(rare_gaps) AS (feature, gap)")
-    shifts = summarize(leftovers, ["feature"], shift=f"sum(gap * gap * residual) / (sum(pow(gap, 4)) + {RARE_FEATURE_PENALTY}D)")
+    leftovers = gaps.selectExpr(
+        f"star_gap - ({ridge.linear(solution, inputs)}) AS residual", "explode(rare_gaps) AS (feature, gap)"
+    )
+    shifts = summarize(
+        leftovers, ["feature"], shift=f"sum(gap * gap * residual) / (sum(pow(gap, 4)) + {RARE_FEATURE_PENALTY}D)"
+    )
     fitted = "".join(f"WHEN feature = {text(name)} THEN {value!r}D " for name, value in zip(joint, coefficients))
     strength = f"greatest(CASE {fitted} WHEN true THEN {shared!r}D + coalesce(shift, 0) END, 0)"
-    strengths = stage(extend(coverage.join(shifts, "feature", "left"), strength=strength), mean="sum(n_items * strength) / sum(n_items)")
+    strengths = stage(
+        extend(coverage.join(shifts, "feature", "left"), strength=strength),
+        mean="sum(n_items * strength) / sum(n_items)",
+    )
     weight = f"greatest(strength / {mean!r}D, {MIN_WEIGHT}D)" if (mean := strengths.figures["mean"]) else "1D"
     return strengths.df.selectExpr("feature", "n_items", f"round({weight}, 6) AS weight")
 
@@ -65,7 +81,9 @@ def fit_feature_weights(pairs: DataFrame, units: Staged) -> DataFrame:
 def weighted_units(centered: DataFrame, weights: DataFrame) -> DataFrame:
     """Unit vectors whose dot products are weighted cosines, ready for any similarity operator."""
     entries = lookup(explode_features(centered), weights.select("feature", "weight"), "feature", "left")
-    return unit_vectors(pack_features(extend(entries, value="value * sqrt(coalesce(weight, 1))"), ["item_id"]), center=False)
+    return unit_vectors(
+        pack_features(extend(entries, value="value * sqrt(coalesce(weight, 1))"), ["item_id"]), center=False
+    )
 
 
 def agreement(pairs: DataFrame, units: DataFrame, weights: DataFrame) -> DataFrame:

@@ -43,4 +43,6 @@ def label_accuracy(predictions: DataFrame, label: str) -> DataFrame:
     """The share of labelled rows predicted rightly, beside that of always naming the commonest label."""
     labelled = predictions.where(f"{column(label)} IS NOT NULL")
     per_label = summarize(labelled, [column(label)], n="count(*)", hits=f"count_if(predicted = {column(label)})")
-    return summarize(per_label, [], n_labelled="sum(n)", accuracy="sum(hits) / sum(n)", baseline_accuracy="max(n) / sum(n)")
+    return summarize(
+        per_label, [], n_labelled="sum(n)", accuracy="sum(hits) / sum(n)", baseline_accuracy="max(n) / sum(n)"
+    )

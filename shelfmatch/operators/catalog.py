@@ -42,12 +42,17 @@ def attribute_agreement(products: DataFrame, attributes: Sequence[str]) -> DataF
     names = list(combinations(attributes, 2))
     pairs = _rows_of(
         products,
-        ({"pair": str(pair), "a": f"string({column(a)})", "b": f"string({column(b)})"} for pair, (a, b) in enumerate(names)),
+        (
+            {"pair": str(pair), "a": f"string({column(a)})", "b": f"string({column(b)})"}
+            for pair, (a, b) in enumerate(names)
+        ),
     )
     counted = summarize(pairs, ["pair", "a", "b"], n="count(*)")
     name_a, name_b = (f"array({', '.join(map(text, side))})[pair]" for side in zip(*names))
     direction = ["given_attribute", "other_attribute"]
-    both_ways = counted.selectExpr("n", f"stack(2, {name_a}, {name_b}, a, {name_b}, {name_a}, b) AS ({', '.join(direction)}, given)")
+    both_ways = counted.selectExpr(
+        "n", f"stack(2, {name_a}, {name_b}, a, {name_b}, {name_a}, b) AS ({', '.join(direction)}, given)"
+    )
     labels = summarize(both_ways, [*direction, "given"], kinds="count(*)", commonest="max(n)", n="sum(n)")
     return summarize(labels, direction, n_combinations="sum(kinds)", agreement="sum(commonest) / sum(n)")
 

@@ -32,12 +32,15 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         for end in ("a", "b"):
             contracted = lookup(contracted.withColumnRenamed(end, "node"), merges[-1], "node")
             contracted = contracted.drop("node").withColumnRenamed("component", end)
-        remaining = stage_as_files(contracted.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        remaining = stage_as_files(
+            contracted.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
+        )
 
     labels = _stars(remaining.df.coalesce(1), edges_per_task).selectExpr("a AS node", "b AS component")
     for merge in reversed(merges):
         later = stage_as_files(labels.selectExpr("node AS component", "component AS final"))
-        labels = lookup(merge.df, later, "component", "left").selectExpr("node", "coalesce(final, component) AS component")
+        merged = lookup(merge, later, "component", "left")
+        labels = merged.selectExpr("node", "coalesce(final, component) AS component")
     return labels
 
 

@@ -33,4 +33,5 @@ def diversify(candidates: DataFrame, units: Rows, k: int, relevance: float, redu
         return group.select(["query_id", "item_id", "score"]).take(picks).add_column(1, "rank", ranks)
 
     with_vectors = lookup(stage(candidates.select("query_id", "item_id", "score")), units, "item_id")
-    return with_vectors.groupBy("query_id").applyInArrow(pick, "query_id bigint, rank int, item_id bigint, score double")
+    layout = "query_id bigint, rank int, item_id bigint, score double"
+    return with_vectors.groupBy("query_id").applyInArrow(pick, layout)

@@ -58,7 +58,9 @@ def _labels(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
         spelled = f"string({column(name)})" if _exact_label(products, name) == "text_label" else "string(NULL)"
         return f"{text(name)}, {number}, {spelled}"
 
-    labels = products.selectExpr(f"stack({len(attributes)}, {', '.join(map(entry, attributes))}) AS ({', '.join(_LABEL)})")
+    labels = products.selectExpr(
+        f"stack({len(attributes)}, {', '.join(map(entry, attributes))}) AS ({', '.join(_LABEL)})"
+    )
     return labels.where("number_label IS NOT NULL OR text_label IS NOT NULL").distinct()
 
 

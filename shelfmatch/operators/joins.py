@@ -5,12 +5,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.sql import column, extend
+from shelfmatch.functions.sql import column, extend, summarize
 from shelfmatch.operators.staging import Rows, Staged, frame, stage, stage_as_files
 from shelfmatch.session import parallelism
 
-MAX_HOT_KEYS = 10_000
-MAX_BROADCAST_FACTS = 250_000
+# So few facts cannot overload a task. Fewer still have their keys listed in a filter.
+FEW_FACTS = 250_000
+MAX_LISTED_KEYS = 2_000
+
+# A hot key is dealt into slices, each a quarter of one task's fair share of the rows.
+SLICES_PER_TASK = 4
+SAMPLE_ROWS_PER_SLICE = 200
 
 
 def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
@@ -24,31 +29,43 @@ def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inne
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A lookup cannot be a {how} join.")
     keys = [on] if isinstance(on, str) else list(on)
-    if how == "inner" and _is_smaller_side(facts, details):
-        return F.broadcast(frame(facts)).join(frame(details), keys)
+    if isinstance(facts, Staged) and facts.rows <= FEW_FACTS and facts.is_small:
+        return _join_few(facts, details, keys, how)
     details = stage(details)
     if details.is_small:
         return frame(facts).join(F.broadcast(details.df), keys, how)
     if not skewed:
         return frame(facts).join(details.df.hint("merge"), keys, how)
-    return _salted_join(frame(facts if isinstance(facts, Staged) else stage_as_files(facts)), details.df, keys, how)
+    return _salted_join(facts if isinstance(facts, Staged) else stage_as_files(facts), details.df, keys, how)
 
 
-def _is_smaller_side(facts: Rows, details: Rows) -> bool:
-    """Whether to broadcast the facts. All rows of a hot key then meet in one task, so they must be few."""
-    if not isinstance(facts, Staged) or not facts.is_small or facts.rows > MAX_BROADCAST_FACTS:
-        return False
-    return not isinstance(details, Staged) or facts.nbytes < details.nbytes
+def _join_few(facts: Staged, details: Rows, keys: list[str], how: str) -> DataFrame:
+    """Join a few facts. Details that they do not name are never shuffled."""
+    if isinstance(details, Staged) and details.is_small and (how != "inner" or details.nbytes <= facts.nbytes):
+        return facts.df.join(F.broadcast(details.df), keys, how)
+    details = frame(details)
+    if len(keys) == 1 and dict(facts.df.dtypes)[keys[0]] == "bigint" and facts.rows <= MAX_LISTED_KEYS:
+        # Unlike a join, a filter reaches the scan, and so skips all work on the other details.
+        listed = facts.df.select(column(keys[0])).toArrow()[0].drop_null().to_pylist()
+        details = details.where(f"{column(keys[0])} IN ({', '.join(f'{key}L' for key in set(listed)) or 'NULL'})")
+    elif how != "inner":
+        details = details.join(F.broadcast(facts.df.select(*map(column, keys))), keys, "left_semi")
+    return (F.broadcast(facts.df) if how == "inner" else facts.df).join(details, keys, how)
 
 
-def _salted_join(facts: DataFrame, details: DataFrame, keys: list[str], how: str) -> DataFrame:
-    salts = max(2, parallelism(facts.sparkSession))
+def _salted_join(facts: Staged, details: DataFrame, keys: list[str], how: str) -> DataFrame:
+    slice_rows = max(SAMPLE_ROWS_PER_SLICE, facts.rows // (SLICES_PER_TASK * parallelism(details.sparkSession)))
+    step = slice_rows // SAMPLE_ROWS_PER_SLICE
     key_hash = f"xxhash64({', '.join(map(column, keys))})"
-    # The sketch returns at most 1 / share keys, among them every key above that share of the rows.
-    share = 1 / min(4 * salts, MAX_HOT_KEYS)
-    hot_hashes = facts.selectExpr(f"{key_hash} AS key").freqItems(["key"], share).first()[0]
-    is_hot = f"{key_hash} IN ({', '.join(f'{value}L' for value in hot_hashes) or 'NULL'})"
     # Staged rows are read in the same order on every attempt, so a retried task deals them alike.
-    dealt = extend(facts, _salt=f"if({is_hot}, int(pmod(xxhash64(monotonically_increasing_id()), {salts})), 0)")
-    copied = extend(details, _salt=f"explode(sequence(0, if({is_hot}, {salts - 1}, 0)))")
+    numbered = extend(facts.df, _key=key_hash, _ticket="xxhash64(monotonically_increasing_id())")
+    shares = summarize(numbered.where(f"_ticket % {step} = 0"), ["_key"], _n=f"ceil(count(*) * {step / slice_rows}D)")
+    # Only keys that fill more than a slice remain, so there are fewer of them than slices.
+    hot = F.broadcast(stage(shares.where("_n > 1")).df)
+
+    def salted(rows: DataFrame, salt: str) -> DataFrame:
+        return extend(rows.join(hot, "_key", "left"), _salt=salt).drop("_key", "_ticket", "_n")
+
+    dealt = salted(numbered, "pmod(_ticket, coalesce(_n, 1))")
+    copied = salted(extend(details, _key=key_hash), "explode(sequence(0L, coalesce(_n, 1) - 1))")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")

@@ -26,7 +26,9 @@ TERMS = {
         "n_zero": "if({x} = 0, n_ratings, 0)",
         "log_sum": "if({x} = 0, 0, n_ratings * {log_x} + log_rating_sum)",
     },
-    "sum": {"n_factors": "if({x} IS NULL, 0, n_ratings)", "total": "{x} * rating_sum", "magnitude": "abs({x}) * rating_sum"},
+    "sum": {
+        "n_factors": "if({x} IS NULL, 0, n_ratings)", "total": "{x} * rating_sum", "magnitude": "abs({x}) * rating_sum"
+    },
 }
 
 SIGN = "CASE WHEN n_zero > 0 THEN 0 WHEN n_negative % 2 = 1 THEN -1 ELSE 1 END"
@@ -36,6 +38,13 @@ SMALLEST_WEIGHT = 1e-300
 LARGEST_PRODUCT = 1e308
 MAX_RAW_LOG = 700
 
+# The true product, or null where a double cannot hold it.
+_PRODUCT = f"CASE WHEN n_zero > 0 THEN 0D WHEN abs(log_sum) <= {MAX_RAW_LOG} THEN ({SIGN}) * exp(log_sum) END"
+RAW_WEIGHTS = {
+    "product": f"coalesce({_PRODUCT}, raise_error('A weight is beyond the range of a double. Use scaled weights.'))",
+    "sum": "total",
+}
+
 # A sum this small beside its own terms is what floating point leaves of an exact cancellation.
 _CANCELLED = 1e-13
 
@@ -100,7 +109,7 @@ def describe_products(profiles: DataFrame) -> DataFrame:
         "n_factors",
         "sign",
         "round(log_abs, 6) AS log_abs",
-        f"CASE WHEN sign = 0 THEN 0D WHEN abs(log_abs) <= {MAX_RAW_LOG} THEN sign * exp(log_abs) END AS raw_weight",
+        f"{_PRODUCT} AS raw_weight",
         "weight",
     )
 

@@ -39,20 +39,29 @@ def append_rating(ratings: DataFrame, user_id: int, item_id: int, rating: float)
 
 def rating_rows(ratings: DataFrame) -> DataFrame:
     """Sound ratings with the amounts that profiles add up. Needs no shuffle, and pairs may repeat."""
-    return extend(sound_ratings(ratings), n_ratings="1L", rating_sum="rating", log_rating_sum="ln(rating)").drop("rating")
+    amounts = extend(sound_ratings(ratings), n_ratings="1L", rating_sum="rating", log_rating_sum="ln(rating)")
+    return amounts.drop("rating")
 
 
 def histories(ratings: DataFrame) -> DataFrame:
     """The same amounts as ``rating_rows``, folded into one row per user and item."""
     return summarize(
-        rating_rows(ratings), PAIR, n_ratings="count(*)", rating_sum="sum(rating_sum)", log_rating_sum="sum(log_rating_sum)"
+        rating_rows(ratings),
+        PAIR,
+        n_ratings="count(*)",
+        rating_sum="sum(rating_sum)",
+        log_rating_sum="sum(log_rating_sum)",
     )
 
 
 def item_summary(history: DataFrame) -> DataFrame:
     """The number of ratings and raters and the mean rating of every rated item."""
     return summarize(
-        history, ["item_id"], n_ratings="sum(n_ratings)", n_raters="count(*)", mean_rating="sum(rating_sum) / sum(n_ratings)"
+        history,
+        ["item_id"],
+        n_ratings="sum(n_ratings)",
+        n_raters="count(*)",
+        mean_rating="sum(rating_sum) / sum(n_ratings)",
     )
 
 
@@ -73,7 +82,9 @@ def audit(ratings: DataFrame, users: DataFrame, checked_vectors: DataFrame) -> D
                       WHEN NOT is_usable THEN 'unusable_vector'
                       WHEN n > 1 THEN 'repeated_pair'
                       ELSE 'ok' END AS verdict"""
-    every_verdict = ratings.sparkSession.sql(f"SELECT explode(array({', '.join(map(text, VERDICTS))})) AS verdict, 0L AS n")
+    every_verdict = ratings.sparkSession.sql(
+        f"SELECT explode(array({', '.join(map(text, VERDICTS))})) AS verdict, 0L AS n"
+    )
     return summarize(
         pairs.selectExpr(verdict, *PAIR, "n").unionByName(every_verdict, allowMissingColumns=True),
         ["verdict"],
@@ -86,7 +97,11 @@ def audit(ratings: DataFrame, users: DataFrame, checked_vectors: DataFrame) -> D
 def current_ratings(history: DataFrame) -> DataFrame:
     """Start a table of one rating per user and item from stored ratings, which have no time."""
     return history.selectExpr(
-        *PAIR, "rating_sum / n_ratings AS rating", "bigint(NULL) AS event_id", "timestamp(NULL) AS given_at", "'kept' AS action"
+        *PAIR,
+        "rating_sum / n_ratings AS rating",
+        "bigint(NULL) AS event_id",
+        "timestamp(NULL) AS given_at",
+        "'kept' AS action",
     )
 
 

@@ -13,7 +13,7 @@ from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import similarity
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.profiles import USER, add_terms, profile_terms, user_profiles, with_weights
+from shelfmatch.operators.profiles import RAW_WEIGHTS, USER, add_terms, profile_terms, with_weights
 from shelfmatch.operators.ratings import PAIR, histories, rating_rows
 from shelfmatch.operators.search import Criteria, dot_products, find_matches
 from shelfmatch.operators.similarity import BEST_FIRST, as_targets
@@ -35,11 +35,15 @@ def history_of(ratings: DataFrame, named: Staged, key: str = "user_id") -> Stage
     return stage(histories(lookup(ratings, named.view(ids) if named.is_small else ids.distinct(), key, "left_semi")))
 
 
-def recommend_for_user(vectors: DataFrame, ratings: DataFrame, user_id: int, k: int, combine: str = "product") -> DataFrame:
+def recommend_for_user(
+    vectors: DataFrame, ratings: DataFrame, user_id: int, k: int, combine: str = "product", scaled: bool = True
+) -> DataFrame:
     """One user's ``k`` best unrated items, from normalized vectors. Runs without Python workers."""
     history = stage(histories(ratings.where(f"user_id = {int(user_id)}")))
-    scores = _scores_by_join(user_profiles(history, vectors, combine), vectors, USER)
-    return top_k(lookup(scores, history, PAIR, "left_anti", skewed=False), USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
+    terms = profile_terms(history, vectors, combine)
+    profile = with_weights(terms, combine) if scaled else extend(terms, weight=RAW_WEIGHTS[combine])
+    unrated = lookup(_scores_by_join(profile, vectors, USER), history, PAIR, "left_anti", skewed=False)
+    return top_k(unrated, USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
 
 
 def recommend(
@@ -78,7 +82,8 @@ def request_profiles(
     """
     own = requests.view(rating_rows(extend(requests.df, request_item="item_id")))
     stored = profile_terms(history, vectors, combine)
-    terms = lookup(own.view(own.df.select(*REQUEST)), stored, "user_id").unionByName(profile_terms(own, vectors, combine, REQUEST))
+    inherited = lookup(own.view(own.df.select(*REQUEST)), stored, "user_id")
+    terms = inherited.unionByName(profile_terms(own, vectors, combine, REQUEST))
     if also_before:
         terms = terms.unionByName(stored, allowMissingColumns=True)
     return with_weights(add_terms(terms, REQUEST), combine, REQUEST)
@@ -127,7 +132,9 @@ def similar_unrated(requests: Staged, units: Rows, history: Staged, k: int) -> D
     queries = _with_barred(queries.withColumnRenamed("item_id", "request_item"), history, "user_id", extra=1)
     criteria = Criteria(similarity.DIGITS, k)
     lists = find_matches(queries, as_targets(units), REQUEST, criteria, lambda pairs: _unrated(pairs, history))
-    return lists.selectExpr("request_id", "user_id", "request_item AS query_id", "rank", "target_id AS item_id", "score")
+    return lists.selectExpr(
+        "request_id", "user_id", "request_item AS query_id", "rank", "target_id AS item_id", "score"
+    )
 
 
 def predict_from_neighbors(requests: Staged, units: Rows, history: Staged, k: int) -> DataFrame:
@@ -143,7 +150,9 @@ def predict_from_neighbors(requests: Staged, units: Rows, history: Staged, k: in
         f"round({V.dot('query_names', 'query_vals')}, {similarity.DIGITS}) AS score",
     )
     nearest = top_k(scored, ["request_id"], BEST_FIRST, k).where("score > 0")
-    estimates = summarize(nearest, ["request_id"], n_neighbors="int(count(*))", predicted="sum(score * stars) / sum(score)")
+    estimates = summarize(
+        nearest, ["request_id"], n_neighbors="int(count(*))", predicted="sum(score * stars) / sum(score)"
+    )
     return requests.df.join(estimates, "request_id", "left").fillna({"n_neighbors": 0})
 
 
@@ -156,7 +165,9 @@ def _split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[Staged, D
     """Pack ordinary profiles into vectors. Return the others as they are, or None if there are none."""
     limit = int(profiles.sparkSession.conf.get(PACKED_FEATURES_SETTING, str(DEFAULT_PACKED_FEATURES)))
     # Every feature of a wide profile forms a group of its own.
-    entries = profiles.selectExpr(*keys, "feature", "weight AS value", f"if(n_features > {limit}, feature, NULL) AS apart")
+    entries = profiles.selectExpr(
+        *keys, "feature", "weight AS value", f"if(n_features > {limit}, feature, NULL) AS apart"
+    )
     packed = stage(pack_features(entries, [*keys, "apart"]), n_apart="count(apart)")
     wide = packed.df.where("apart IS NOT NULL").selectExpr(*keys, "apart AS feature", "vals[0] AS weight")
     return packed.view(packed.df.where("apart IS NULL").drop("apart")), wide if packed.figures["n_apart"] else None

@@ -117,7 +117,9 @@ class Boxes(NamedTuple):
         np.put_along_axis(chosen, order, np.cumsum(worth, axis=1) - worth < SCOUTED_CELLS, axis=1)
         return chosen & (ceilings > criteria.min_score - 10.0**-criteria.digits)
 
-    def reachable(self, ceilings: np.ndarray, floor: np.ndarray, floor_id: np.ndarray, criteria: Criteria) -> np.ndarray:
+    def reachable(
+        self, ceilings: np.ndarray, floor: np.ndarray, floor_id: np.ndarray, criteria: Criteria
+    ) -> np.ndarray:
         """Mark every cell that may hold a target ranking as high as (``floor``, ``floor_id``)."""
         best, floor = rounded(ceilings, criteria.digits), floor[:, None]
         if criteria.slack:

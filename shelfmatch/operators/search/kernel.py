@@ -92,22 +92,26 @@ def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria:
         if len(rows):
             dot, overlap = products.exact(rows + first, columns)
             found = [ids[columns], rounded(dot, criteria.digits), overlap]
-            yield pa.record_batch([*carried.take(rows + first).columns, *found], [*keys, "target_id", "score", "overlap"])
+            yield pa.record_batch(
+                [*carried.take(rows + first).columns, *found], [*keys, "target_id", "score", "overlap"]
+            )
 
 
 def _best(dots, depth, floor, floor_id, noise, ids, digits) -> tuple[np.ndarray, np.ndarray]:
     """The positions of each row's best ``depth`` scores among those that reach its floor."""
     margin = 10.0**-digits + noise
     cut = np.maximum(floor - margin, np.finfo(float).min)
-    close = dots >= cut[:, None]
-    crowded = np.flatnonzero(np.count_nonzero(close, axis=1) > depth)
+    hopeful = np.flatnonzero(dots.max(axis=1) >= cut)
+    scores = dots if len(hopeful) == len(dots) else dots[hopeful]
+    crowded = hopeful[np.count_nonzero(scores >= cut[hopeful, None], axis=1) > depth[hopeful]]
     if len(crowded):
-        deepest, scores = depth[crowded].max(), dots[crowded]
-        leaders = np.sort(np.partition(scores, -deepest, axis=1)[:, -deepest:], axis=1)
-        last = leaders[np.arange(len(crowded)), deepest - depth[crowded]]
-        close[crowded] = scores >= np.maximum(cut[crowded], last - margin[crowded])[:, None]
+        deepest, contenders = depth[crowded].max(), dots[crowded]
+        contenders.partition(-deepest, axis=1)
+        last = np.sort(contenders[:, -deepest:], axis=1)[np.arange(len(crowded)), deepest - depth[crowded]]
+        cut[crowded] = np.maximum(cut[crowded], last - margin[crowded])
 
-    rows, columns = np.divmod(np.flatnonzero(close), dots.shape[1])
+    places, columns = np.divmod(np.flatnonzero(scores >= cut[hopeful, None]), dots.shape[1])
+    rows = hopeful[places]
     score = rounded(dots[rows, columns] + noise[rows], digits)
     reaches = (score > floor[rows]) | ((score == floor[rows]) & (ids[columns] <= floor_id[rows]))
     order = np.flatnonzero(reaches)[np.lexsort((-score[reaches], rows[reaches]))]
@@ -135,7 +139,9 @@ class _Products:
     def matrix(self, some: slice) -> np.ndarray:
         """All products of some left rows. The last bit may depend on the shape of the block."""
         span = slice(*np.searchsorted(self.left.rows, [some.start, some.stop]))
-        left = Entries(self.left.rows[span] - some.start, self.left.codes[span], self.left.vals[span], some.stop - some.start)
+        left = Entries(
+            self.left.rows[span] - some.start, self.left.codes[span], self.left.vals[span], some.stop - some.start
+        )
         dots = self._dense(left) @ self.right_matrix
         rare = np.flatnonzero(~self.is_dense[left.codes])
         which, posting = _spans(self.posting_starts, left.codes[rare])

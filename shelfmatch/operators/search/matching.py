@@ -73,7 +73,8 @@ def _with_floors(queries: DataFrame, last_matches: DataFrame, keys: list[str]) -
     key = f"struct({', '.join(keys)})"
     floors = last_matches.selectExpr(f"{key} AS _key", "score", "target_id")
     joined = extend(queries, _key=key).join(floors.hint("shuffle_hash"), "_key", "left")
-    return extend(joined, floor="coalesce(score, floor)", floor_id="coalesce(target_id, floor_id)").select(*queries.columns)
+    raised = extend(joined, floor="coalesce(score, floor)", floor_id="coalesce(target_id, floor_id)")
+    return raised.select(*queries.columns)
 
 
 def _scan(queries: DataFrame, targets: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:

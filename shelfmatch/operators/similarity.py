@@ -42,8 +42,8 @@ def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteri
 
     The vectors may have a ``scope`` column. Keywords are further fields of ``Criteria``.
     """
-    units = stage(units)
-    chosen = units.df if of is None else units.df.join(of.select("item_id").distinct(), "item_id", "left_semi")
+    units = stage(units) if of is None else units
+    chosen = frame(units) if of is None else vectors_of(of, units)
     queries = extend(chosen.withColumnRenamed("item_id", "query_id"), n_barred="1")
     return find_matches(
         units.view(queries) if of is None else queries,
@@ -54,6 +54,11 @@ def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteri
     ).withColumnRenamed("target_id", "item_id")
 
 
+def vectors_of(requests: DataFrame, vectors: Rows) -> DataFrame:
+    """The vectors of the distinct items that a table names."""
+    return lookup(stage(requests.select("item_id").distinct()), vectors, "item_id", skewed=False)
+
+
 def as_targets(vectors: Rows, id_column: str = "item_id") -> Rows:
     renamed = frame(vectors).withColumnRenamed(id_column, "target_id")
     return vectors.view(renamed) if isinstance(vectors, Staged) else renamed
@@ -65,11 +70,16 @@ def co_rated_neighbors(history: DataFrame, of: DataFrame, k: int, min_overlap: i
     An item's features are its raters here. A bestseller has too many for one row, so the vectors
     stay in long form, and a very active user's rows are spread by the join.
     """
-    stars = stage(history.selectExpr("item_id", "user_id AS feature", "rating_sum / n_ratings AS value")).df
+    stars = stage(history.selectExpr("item_id", "user_id AS feature", "rating_sum / n_ratings AS value"))
     spreads = summarize(
-        stars, ["item_id"], mean="avg(value)", norm="sqrt(var_pop(value) * count(*))", varies="min(value) < max(value)"
+        stars.df,
+        ["item_id"],
+        mean="avg(value)",
+        norm="sqrt(var_pop(value) * count(*))",
+        varies="min(value) < max(value)",
     )
-    centered = lookup(stars, spreads.where("varies"), "item_id").selectExpr("item_id", "norm", "feature", "value - mean AS value")
+    varied = lookup(stars, spreads.where("varies"), "item_id")
+    centered = varied.selectExpr("item_id", "norm", "feature", "value - mean AS value")
     queries = lookup(centered, of.select("item_id").distinct(), "item_id", "left_semi")
     pairs = dot_products(queries.withColumnsRenamed({"item_id": "query_id", "norm": "query_norm"}), centered)
     pairs = pairs.where(f"query_id <> item_id AND overlap >= {min_overlap}")

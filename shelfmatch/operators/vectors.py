@@ -136,7 +136,9 @@ def standardize(vectors: DataFrame) -> DataFrame:
     """Express every value in standard deviations from its feature's mean."""
     scales = feature_summary(vectors).select("feature", "mean_value", "stddev_value")
     entries = lookup(explode_features(vectors), scales, "feature")
-    return pack_features(extend(entries, value="coalesce(try_divide(value - mean_value, stddev_value), 0)"), ["item_id"])
+    return pack_features(
+        extend(entries, value="coalesce(try_divide(value - mean_value, stddev_value), 0)"), ["item_id"]
+    )
 
 
 def merge_vectors(current: DataFrame, arriving: DataFrame) -> DataFrame:

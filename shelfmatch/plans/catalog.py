@@ -11,10 +11,10 @@ from shelfmatch.operators.vectors import from_columns
 from shelfmatch.plans.shop import ENCODED_COLUMNS, Shop
 from shelfmatch.session import concurrently
 from shelfmatch.sources.catalog_csv import IS_MALFORMED, RECORD_NO, parse_records, read_records, rejected_records
-from shelfmatch.sources.files import Paths, fingerprint
+from shelfmatch.sources.files import Paths
 from shelfmatch.sources.replay import replay_catalog
 from shelfmatch.sources.store import Outputs
-from shelfmatch.sources.tables import CATALOG_COLUMNS, CATEGORICAL_COLUMNS, DISCARDED_COLUMNS, read_spread, table_path
+from shelfmatch.sources.tables import CATALOG_COLUMNS, CATEGORICAL_COLUMNS, DISCARDED_COLUMNS, read_spread
 from shelfmatch.sources.vector_lines import ID_KEY, columns_as_lines
 
 
@@ -42,7 +42,8 @@ def prepare_catalog_files(
         lambda: encoding.assign_item_ids(products, RECORD_NO).drop(RECORD_NO),
         lambda: stage(encoding.label_dictionary(products, attributes)),
     )
-    encoded, vectors = stage(encoding.label_encode(items, attributes, dictionary)).df, outputs.table("item_vectors", "text")
+    encoded = stage(encoding.label_encode(items, attributes, dictionary)).df
+    vectors = outputs.table("item_vectors", "text")
     concurrently(
         spark,
         lambda: outputs.table("items").replace(items, load),
@@ -98,7 +99,9 @@ def extend_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     dictionary, items = outputs.table("dictionary"), outputs.table("encoded_items")
 
     def encoded(products: DataFrame, order: str, first_id: int, is_new: bool) -> DataFrame:
-        codes = encoding.label_encode(encoding.assign_item_ids(products, order, first_id), ENCODED_COLUMNS, dictionary.read())
+        codes = encoding.label_encode(
+            encoding.assign_item_ids(products, order, first_id), ENCODED_COLUMNS, dictionary.read()
+        )
         return codes.selectExpr("item_id", f"{is_new} AS is_new", *ENCODED_COLUMNS)
 
     if not items.exists():
@@ -106,7 +109,8 @@ def extend_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         dictionary.replace(encoding.label_dictionary(products, ENCODED_COLUMNS))
         items.replace(encoded(products, "row_no", 1, is_new=False))
 
-    load = fingerprint(spark, table_path(data_dir, "catalog_csv"))
+    # A delivery is known by its content, so that a second copy of it adds nothing either.
+    load = shop.table("catalog_csv").selectExpr("hex(coalesce(bit_xor(xxhash64(record_no, csv_text)), 0))").first()[0]
     if not items.holds(load):
         records = parse_records(read_spread(spark, data_dir, "catalog_csv"), CATALOG_COLUMNS)
         delivered, _ = _complete_records(records, DISCARDED_COLUMNS, outputs)
@@ -128,6 +132,13 @@ def label_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return Outputs(spark, out_dir).publish("dictionary", encoding.label_dictionary(products, ENCODED_COLUMNS))
 
 
+def label_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the shop's own complete products as item vectors in the stored form, ready for any search."""
+    products = Shop(spark, data_dir).complete_products().select("row_no", *ENCODED_COLUMNS)
+    codes = encoding.label_encode(encoding.assign_item_ids(products, "row_no"), ENCODED_COLUMNS)
+    return Outputs(spark, out_dir).publish("product_vectors", from_columns(codes, ENCODED_COLUMNS))
+
+
 def label_encode_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every product, complete or not. A missing attribute is simply absent from its vector."""
     products = Shop(spark, data_dir).table("products").select("row_no", *ENCODED_COLUMNS)
@@ -146,7 +157,9 @@ def value_counts(spark: SparkSession, data_dir: str, attributes: Sequence[str] =
 
 def redundant_columns(spark: SparkSession, data_dir: str, attributes: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Measure how far each attribute determines each other one. An agreement near 1 marks a column to drop."""
-    return catalog.attribute_agreement(catalog.drop_incomplete(read_spread(spark, data_dir, "products"), CATALOG_COLUMNS), attributes)
+    return catalog.attribute_agreement(
+        catalog.drop_incomplete(read_spread(spark, data_dir, "products"), CATALOG_COLUMNS), attributes
+    )
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

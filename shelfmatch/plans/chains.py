@@ -13,7 +13,15 @@ from shelfmatch.operators.recommender import recommend_for_user
 from shelfmatch.operators.similarity import similar_to_item
 from shelfmatch.operators.staging import stage
 from shelfmatch.plans.catalog import prepare_catalog_files
-from shelfmatch.plans.shop import EXAMPLE_PRODUCT, EXAMPLE_USER, LIST_LENGTH, MAX_QUOTA, MIN_QUOTA, SEED, SHORT_LIST_LENGTH
+from shelfmatch.plans.shop import (
+    EXAMPLE_PRODUCT,
+    EXAMPLE_USER,
+    LIST_LENGTH,
+    MAX_QUOTA,
+    MIN_QUOTA,
+    SEED,
+    SHORT_LIST_LENGTH,
+)
 from shelfmatch.sources.files import Paths, fingerprint
 from shelfmatch.sources.ratings import rating_copies, save_ratings
 from shelfmatch.sources.replay import replay_catalog
@@ -24,7 +32,12 @@ SAMPLE_USERS = 399
 
 
 def similar_items_from_csv(
-    spark: SparkSession, csv_path: Paths, out_dir: str, item_id: str, k: int = SHORT_LIST_LENGTH, line_sep: str | None = None
+    spark: SparkSession,
+    csv_path: Paths,
+    out_dir: str,
+    item_id: str,
+    k: int = SHORT_LIST_LENGTH,
+    line_sep: str | None = None,
 ) -> DataFrame:
     """Prepare item vectors from CSV files, then name the ``k`` products most like one, by plain cosine."""
     outputs = Outputs(spark, out_dir)
@@ -35,7 +48,11 @@ def similar_items_from_csv(
 
 
 def catalog_to_similar_items(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, item_id: str = str(EXAMPLE_PRODUCT), k: int = SHORT_LIST_LENGTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    item_id: str = str(EXAMPLE_PRODUCT),
+    k: int = SHORT_LIST_LENGTH,
 ) -> DataFrame:
     """Run from the archived catalog delivery to the products most like one product."""
     outputs = Outputs(spark, out_dir)

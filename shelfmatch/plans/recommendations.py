@@ -30,6 +30,7 @@ def recommend_from_files(
     k: int = LIST_LENGTH,
     normalize: str = "center",
     combine: str = "product",
+    scaled: bool = True,
     ratings_format: str = "parquet",
     ids_only: bool = False,
     strict: bool = False,
@@ -40,6 +41,7 @@ def recommend_from_files(
     ``item_id`` and ``rating`` add one rating for this call only. ``normalize`` is 'center' or 'ratio',
     and ``combine`` is 'product' or 'sum'. In a product profile the stars scale all weights alike if
     the rated items have the same features, so there only the sum lets them change the order.
+    Without ``scaled`` the weights keep their true size, which a long history can overflow.
     """
     if normalize not in ("center", "ratio"):
         raise ValueError(f"Vectors are normalized by 'center' or 'ratio', not {normalize!r}.")
@@ -53,7 +55,7 @@ def recommend_from_files(
         catalog = stage(catalog).df
         outputs.set_aside("zero_mean_vectors", catalog.where(f"{V.mean()} = 0"), strict)
     normalized = vectors.mean_ratio(catalog) if normalize == "ratio" else vectors.mean_center(catalog)
-    found = recommender.recommend_for_user(normalized, ratings, user_id, k, combine)
+    found = recommender.recommend_for_user(normalized, ratings, user_id, k, combine, scaled)
     return ranked_ids(found) if ids_only else found
 
 
@@ -71,11 +73,18 @@ def recommend(
     """Take one new rating, without saving it, and return the user's best unrated items of the export."""
     outputs = Outputs(spark, out_dir)
     inputs = replay_vector_lines(spark, data_dir, outputs), table_path(data_dir, "ratings")
-    return recommend_from_files(spark, *inputs, user_id, item_id, rating, k, ids_only=ids_only, strict=strict, out_dir=outputs.path)
+    return recommend_from_files(
+        spark, *inputs, user_id, item_id, rating, k, ids_only=ids_only, strict=strict, out_dir=outputs.path
+    )
 
 
 def recommend_ratio(
-    spark: SparkSession, data_dir: str, user_id: int = EXAMPLE_USER, k: int = LIST_LENGTH, strict: bool = False, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    user_id: int = EXAMPLE_USER,
+    k: int = LIST_LENGTH,
+    strict: bool = False,
+    out_dir: str | None = None,
 ) -> DataFrame:
     """Recommend from a user's stored ratings alone, with each vector divided by its own mean."""
     outputs = Outputs(spark, out_dir)
@@ -86,17 +95,19 @@ def recommend_ratio(
 def user_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish every user's product profile in a form that no length of history can overflow."""
     shop = Shop(spark, data_dir)
-    weights = profiles.user_profiles(shop.rating_rows(), vectors.mean_center(shop.vectors()), common=CORE_FEATURES)
+    weights = profiles.user_profiles(shop.rating_rows(), shop.centered_vectors(), common=CORE_FEATURES)
     return Outputs(spark, out_dir).publish("user_profiles", profiles.describe_products(weights))
 
 
 def profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each shopper's profile features, and those that a zero erased or a long history blew up."""
     shop = Shop(spark, data_dir)
-    ratings, catalog = shop.rating_rows(), shop.centered_vectors()
+    ratings, catalog = shop.rating_rows(), stage(shop.centered_vectors())
     usable = lookup(ratings, catalog.part(catalog.df.select("item_id")), "item_id", "left_semi")
     counts = summarize(usable, ["user_id"], n_ratings="count(*)")
-    sizes = counts.join(profiles.profile_sizes(profiles.profile_terms(ratings, catalog, common=CORE_FEATURES)), "user_id")
+    sizes = counts.join(
+        profiles.profile_sizes(profiles.profile_terms(ratings, catalog, common=CORE_FEATURES)), "user_id"
+    )
     return shop.table("shoppers").select("user_id").join(sizes, "user_id", "left").fillna(0)
 
 
@@ -106,12 +117,14 @@ def recommend_batch(
     """Answer all recommendation requests in one run, each with its own new rating and no other's."""
     shop = Shop(spark, data_dir)
     Outputs(spark, out_dir).set_aside("invalid_requests", unsound_ratings(shop.table("rec_requests")))
-    requests, catalog, history = shop.request_batch(vectors.mean_center)
+    (requests, history), catalog = shop.requests_and_history(), shop.centered_vectors()
     weights = recommender.request_profiles(requests, catalog, history, combine)
     return recommender.recommend(weights, catalog, history, k, REQUEST).drop("request_item")
 
 
-def recommend_sum_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_sum_profile(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Answer the requests with sum profiles, in which stars matter and a zero erases nothing."""
     return recommend_batch(spark, data_dir, out_dir, k, combine="sum")
 
@@ -119,14 +132,15 @@ def recommend_sum_profile(spark: SparkSession, data_dir: str, out_dir: str | Non
 def recommend_ratio_batch(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Recommend to every requesting user from stored ratings alone, on vectors divided by their means."""
     shop = Shop(spark, data_dir)
-    catalog = stage(vectors.mean_ratio(shop.vectors()))
+    catalog = vectors.mean_ratio(shop.vectors())
     history = recommender.history_of(shop.table("ratings"), stage(shop.table("rec_requests").select("user_id")))
     return recommender.recommend(profiles.user_profiles(history, catalog), catalog, history, k)
 
 
 def explain_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, n_reasons: int = 3) -> DataFrame:
     """Name the features that contribute most to each item recommended for a request."""
-    requests, catalog, history = Shop(spark, data_dir).request_batch(vectors.mean_center)
+    shop = Shop(spark, data_dir)
+    (requests, history), catalog = shop.requests_and_history(), shop.centered_vectors()
     weights = stage(recommender.request_profiles(requests, catalog, history)).df
     lists = recommender.recommend(weights, catalog, history, k, REQUEST)
     reasons = recommender.strongest_reasons(lists, weights, catalog, REQUEST, n_reasons)
@@ -135,7 +149,8 @@ def explain_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LE
 
 def new_rating_impact(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Show how each request's rating changes its user's list: every item's rank before and after."""
-    requests, catalog, history = Shop(spark, data_dir).request_batch(vectors.mean_center)
+    shop = Shop(spark, data_dir)
+    (requests, history), catalog = shop.requests_and_history(), shop.centered_vectors()
     weights = recommender.request_profiles(requests, catalog, history, also_before=True)
     lists = stage(recommender.recommend(weights, catalog, history, k, REQUEST))
     by_user = lists.df.where("request_id IS NULL").selectExpr(*PAIR, "rank AS rank_before")
@@ -146,22 +161,28 @@ def new_rating_impact(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
 
 def similar_unseen_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """After a user rates an item, offer the items most like it that they have not rated yet."""
-    return recommender.similar_unrated(*Shop(spark, data_dir).request_batch(vectors.unit_vectors), k)
+    shop = Shop(spark, data_dir)
+    requests, history = shop.requests_and_history()
+    return recommender.similar_unrated(requests, shop.unit_vectors(), history, k)
 
 
 def predict_rating_from_neighbors(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Predict each request's stars from its user's ratings of the most similar items."""
-    return recommender.predict_from_neighbors(*Shop(spark, data_dir).request_batch(vectors.unit_vectors), k)
+    shop = Shop(spark, data_dir)
+    requests, history = shop.requests_and_history()
+    return recommender.predict_from_neighbors(requests, shop.unit_vectors(), history, k)
 
 
-def recommend_all_users(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_all_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Publish every user's exact ``k`` best unrated items. Readers see the old lists or the new ones."""
     lists = _all_lists(*Shop(spark, data_dir).history_and_catalog(), k)
     return Outputs(spark, out_dir).publish("recommendations", lists)
 
 
 def approx_recommend_all_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, slack: float = 0.15
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, slack: float = 0.25
 ) -> DataFrame:
     """Publish nearly exact lists with true scores, skipping cells that could improve a list only a little."""
     lists = _all_lists(*Shop(spark, data_dir).history_and_catalog(), k, slack)
@@ -189,16 +210,19 @@ def cold_start_recommendations(spark: SparkSession, data_dir: str, k: int = LIST
 def audience_for_new_items(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every item that the export introduces, find the users whose profiles suit it best."""
     shop = Shop(spark, data_dir)
-    introduced = latest_vectors(shop.parsed_export(), "line_no").join(shop.table("item_vectors"), "item_id", "left_anti")
-    weights = profiles.user_profiles(shop.rating_rows(), vectors.mean_center(shop.vectors()), common=CORE_FEATURES)
+    exported = latest_vectors(shop.parsed_export(), "line_no")
+    introduced = exported.join(shop.table("item_vectors"), "item_id", "left_anti")
+    weights = profiles.user_profiles(shop.rating_rows(), shop.centered_vectors(), common=CORE_FEATURES)
     return recommender.audiences(vectors.mean_center(introduced), weights, shop.table("ratings"), k)
 
 
 def score_user_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user and item pair of the events against the profiles from stored ratings."""
     shop = Shop(spark, data_dir)
-    pairs, catalog = shop.table("rating_events").select(*PAIR).dropna().distinct(), shop.centered_vectors()
-    scores = recommender.score_pairs(pairs, profiles.user_profiles(shop.rating_rows(), catalog, common=CORE_FEATURES), catalog)
+    pairs, catalog = shop.table("rating_events").select(*PAIR).dropna().distinct(), stage(shop.centered_vectors())
+    scores = recommender.score_pairs(
+        pairs, profiles.user_profiles(shop.rating_rows(), catalog, common=CORE_FEATURES), catalog
+    )
     return pairs.join(scores, PAIR, "left").fillna(0, ["overlap"])
 
 

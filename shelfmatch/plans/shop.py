@@ -1,6 +1,5 @@
 """The views of the input tables from which most jobs start."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +50,11 @@ class Shop:
     def vectors(self) -> DataFrame:
         return vectors.sound(self.checked_vectors())
 
-    def centered_vectors(self) -> Staged:
-        return stage(vectors.mean_center(self.vectors()))
+    def centered_vectors(self) -> DataFrame:
+        return vectors.mean_center(self.vectors())
 
-    def unit_vectors(self, center: bool = True) -> Staged:
-        return stage(vectors.unit_vectors(self.vectors(), center))
+    def unit_vectors(self, center: bool = True) -> DataFrame:
+        return vectors.unit_vectors(self.vectors(), center)
 
     def parsed_export(self) -> DataFrame:
         return stage(parse_lines(self.spread("vector_lines"))).df
@@ -68,12 +67,9 @@ class Shop:
 
     def history_and_catalog(self) -> list[Staged]:
         """Everyone's history, and the centred vectors."""
-        return concurrently(self.spark, lambda: stage(self.history()), self.centered_vectors)
+        return concurrently(self.spark, lambda: stage(self.history()), lambda: stage(self.centered_vectors()))
 
-    def request_batch(self, normalize: Callable[[DataFrame], DataFrame]) -> tuple[Staged, Staged, Staged]:
-        """The sound recommendation requests, the normalized vectors, and the requesting users' history."""
+    def requests_and_history(self) -> tuple[Staged, Staged]:
+        """The sound recommendation requests, and the history of the users who sent them."""
         requests = stage(sound_ratings(self.table("rec_requests")).drop("requested_at"))
-        catalog, history = concurrently(
-            self.spark, lambda: stage(normalize(self.vectors())), lambda: history_of(self.table("ratings"), requests)
-        )
-        return requests, catalog, history
+        return requests, history_of(self.table("ratings"), requests)

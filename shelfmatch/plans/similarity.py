@@ -69,7 +69,9 @@ def similar_items_raw(
     """Return the items of the export that are most like one item, by plain cosine and with text ids."""
     outputs = Outputs(spark, out_dir)
     export = replay_vector_lines(spark, data_dir, outputs)
-    return similar_items_from_files(spark, export, item_id, k, center=False, text_ids=True, strict=strict, out_dir=outputs.path)
+    return similar_items_from_files(
+        spark, export, item_id, k, center=False, text_ids=True, strict=strict, out_dir=outputs.path
+    )
 
 
 def pair_stats(spark: SparkSession, data_dir: str, item_id: int = EXAMPLE_ITEM) -> DataFrame:
@@ -79,7 +81,9 @@ def pair_stats(spark: SparkSession, data_dir: str, item_id: int = EXAMPLE_ITEM)
     )
 
 
-def similar_by_attributes(spark: SparkSession, data_dir: str, item_id: int = EXAMPLE_PRODUCT, k: int = LIST_LENGTH) -> DataFrame:
+def similar_by_attributes(
+    spark: SparkSession, data_dir: str, item_id: int = EXAMPLE_PRODUCT, k: int = LIST_LENGTH
+) -> DataFrame:
     """Find the products that share most attribute values with one, so that the order of codes plays no part."""
     items = assign_item_ids(Shop(spark, data_dir).complete_products().select("row_no", *ENCODED_COLUMNS), "row_no")
     found = similarity.matching_attributes(items, item_id, ENCODED_COLUMNS, k)
@@ -111,7 +115,12 @@ def similar_items_standardized(spark: SparkSession, data_dir: str, k: int = LIST
 
 
 def diversify_similar_items(
-    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, pool: int = 50, relevance: float = 7.0, redundancy: float = 3.0
+    spark: SparkSession,
+    data_dir: str,
+    k: int = LIST_LENGTH,
+    pool: int = 50,
+    relevance: float = 7.0,
+    redundancy: float = 3.0,
 ) -> DataFrame:
     """From each requested item's ``pool`` best neighbours, pick ``k`` that also differ from each other."""
     shop = Shop(spark, data_dir)
@@ -125,14 +134,18 @@ def co_rated_similarity(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
     return similarity.co_rated_neighbors(shop.history(), shop.table("similar_requests"), k)
 
 
-def refresh_item_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def refresh_item_neighbors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Update the stored neighbour lists of requested items after an export, and return what moved.
 
     The comparison is stored before the lists are replaced, so a restart returns the same report.
     """
     shop, outputs = Shop(spark, data_dir), Outputs(spark, out_dir)
     lists, moves = outputs.table("item_neighbors"), outputs.table("neighbor_moves")
-    load = fingerprint(spark, [table_path(data_dir, name) for name in ("item_vectors", "vector_lines", "similar_requests")], k)
+    load = fingerprint(
+        spark, [table_path(data_dir, name) for name in ("item_vectors", "vector_lines", "similar_requests")], k
+    )
 
     def lists_in(catalog: DataFrame) -> DataFrame:
         return neighbors(vectors.unit_vectors(catalog), k, of=shop.table("similar_requests")).select(*NEIGHBOR_COLUMNS)
@@ -141,7 +154,7 @@ def refresh_item_neighbors(spark: SparkSession, data_dir: str, out_dir: str | No
         lists.replace(lists_in(shop.vectors()))
     if not moves.holds(load):
         merged = vectors.merge_vectors(shop.vectors(), latest_vectors(shop.parsed_export(), "line_no"))
-        new = lists_in(merged.drop("action")).selectExpr("query_id", "item_id", "rank AS new_rank", "score AS new_score")
+        new = lists_in(merged.drop("action")).withColumnsRenamed({"rank": "new_rank", "score": "new_score"})
         old = lists.read().selectExpr("query_id", "item_id", "rank AS old_rank")
         moves.replace(old.join(new, ["query_id", "item_id"], "full"), load)
     if not lists.holds(load):
@@ -150,7 +163,9 @@ def refresh_item_neighbors(spark: SparkSession, data_dir: str, out_dir: str | No
     return moves.read()
 
 
-def all_item_neighbors(spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH) -> DataFrame:
+def all_item_neighbors(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH
+) -> DataFrame:
     """Publish the exact ``k`` most similar items of every item."""
     lists = neighbors(Shop(spark, data_dir).unit_vectors(), k)
     return Outputs(spark, out_dir).publish("item_neighbors", lists.select(*NEIGHBOR_COLUMNS))
@@ -186,7 +201,9 @@ def similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = NE
     return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score)
 
 
-def approx_similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, slack: float = 0.75) -> DataFrame:
+def approx_similar_item_pairs(
+    spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, slack: float = 0.75
+) -> DataFrame:
     """Find nearly all pairs of very similar items. Only items close to a cell's border look beyond it."""
     return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, slack).drop("overlap")
 

@@ -5,4 +5,5 @@ cells AS (
 )
 SELECT attribute, count(*) FILTER (missing) AS n_missing, count(*) FILTER (missing AND gaps = 1) AS n_only_gap,
     attribute IN ('age_group', 'article_attributes', 'display_categories') AS dropped_later
-FROM cells GROUP BY attribute
+FROM (SELECT column_name AS attribute FROM (DESCRIBE products) WHERE attribute <> 'row_no')
+LEFT JOIN cells USING (attribute) GROUP BY attribute

@@ -57,7 +57,7 @@ def parallelism(spark: SparkSession) -> int:
 
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
     """Submit independent actions together, so that each fills the cores that the others leave idle."""
-    in_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(in_job_group(step)) for step in steps]
+        # Each step needs its own wrapper, as a wrapper holds one copy of the thread's Spark properties.
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]

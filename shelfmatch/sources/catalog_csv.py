@@ -114,10 +114,14 @@ def _split(records: DataFrame, width: int) -> DataFrame:
     """Add ``_fields``: the unquoted fields with nulls for missing values, or null for a bad shape."""
     shape = text(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
     layout = text(", ".join(f"f{index} string" for index in range(width)))
-    parsed = extend(records, _csv=f"""if(csv_text RLIKE {shape}, from_csv(csv_text, {layout}, map('escape', '"')), NULL)""")
+    parsed = extend(
+        records, _csv=f"""if(csv_text RLIKE {shape}, from_csv(csv_text, {layout}, map('escape', '"')), NULL)"""
+    )
     tokens = ", ".join(map(text, MISSING_TOKENS))
     fields = ", ".join(f"_csv.f{index}" for index in range(width))
-    return extend(parsed, _fields=f"if(_csv IS NULL, NULL, transform(array({fields}), f -> if(f IN ({tokens}), NULL, f)))")
+    return extend(
+        parsed, _fields=f"if(_csv IS NULL, NULL, transform(array({fields}), f -> if(f IN ({tokens}), NULL, f)))"
+    )
 
 
 def _typed(field: str, kind: str) -> str:

@@ -88,6 +88,12 @@ class Table:
         return writes[max((i for i, write in enumerate(writes) if write.kind == "full"), default=0) :]
 
 
+def data_paths(spark: SparkSession, paths: files.Paths) -> list[str]:
+    """Let readers take a table as well as plain files: a table's path stands for its current folders."""
+    tables = (Table(spark, path) for path in files.as_list(paths))
+    return [folder for table in tables for folder in (table.folders() if table.exists() else [table.path])]
+
+
 class Outputs:
     """The output folder of one job: ``out_dir``, or else a new folder below the shared one."""
 

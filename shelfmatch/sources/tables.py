@@ -77,4 +77,4 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     tasks = min(parallelism(spark), size // _SPREAD_BYTES_PER_TASK)
     if tasks < 2 or size >= _SPREAD_BELOW_BYTES:
         return rows
-    return rows.repartition(tasks, rows.columns[0])
+    return rows.repartition(tasks, *(name for name, kind in rows.dtypes if kind == "bigint"))

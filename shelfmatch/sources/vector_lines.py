@@ -10,7 +10,7 @@ from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.staging import stage
 from shelfmatch.sources import files
-from shelfmatch.sources.store import Outputs
+from shelfmatch.sources.store import Outputs, data_paths
 
 ID_KEY = "ItemID"
 
@@ -76,7 +76,7 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
 
 def read_vectors(spark: SparkSession, paths: files.Paths, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Read JSON-lines files as vectors. Invalid lines are set aside, or fail the job if ``strict``."""
-    parsed = stage(parse_lines(files.read_lines(spark, paths, "json_text"))).df
+    parsed = stage(parse_lines(files.read_lines(spark, data_paths(spark, paths), "json_text"))).df
     outputs.set_aside("invalid_lines", invalid_lines(parsed), strict)
     return latest_vectors(parsed, "position")
 

@@ -10,7 +10,14 @@ from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import profiles, recommender
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.ratings import PAIR, distinct_events, rating_rows, sound_events, sound_ratings, unsound_ratings
+from shelfmatch.operators.ratings import (
+    PAIR,
+    distinct_events,
+    rating_rows,
+    sound_events,
+    sound_ratings,
+    unsound_ratings,
+)
 from shelfmatch.operators.staging import Rows, Staged, stage
 from shelfmatch.plans.shop import LIST_LENGTH, Shop
 from shelfmatch.sources.tables import CORE_FEATURES, RATINGS_SCHEMA
@@ -19,7 +26,9 @@ from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once,
 
 def ingest_ratings(events: DataFrame, stream: Stream) -> DataFrame:
     """Append each sound event once to ``clean_ratings``, and each other one to ``invalid_events``."""
-    clean = started(stream.outputs.table("clean_ratings"), f"event_id bigint, {RATINGS_SCHEMA}, rated_day date, late boolean")
+    clean = started(
+        stream.outputs.table("clean_ratings"), f"event_id bigint, {RATINGS_SCHEMA}, rated_day date, late boolean"
+    )
     invalid = stream.outputs.table("invalid_events")
 
     def store(batch: Staged, number: int) -> None:
@@ -49,7 +58,9 @@ def maintain_profiles(events: DataFrame, ratings: DataFrame, vectors: Rows, stre
     return profiles.with_weights(terms.read()).select("user_id", "feature", "n_factors", "weight")
 
 
-def serve_recommendations(requests: DataFrame, ratings: DataFrame, vectors: Rows, stream: Stream, k: int = LIST_LENGTH) -> DataFrame:
+def serve_recommendations(
+    requests: DataFrame, ratings: DataFrame, vectors: Rows, stream: Stream, k: int = LIST_LENGTH
+) -> DataFrame:
     """Remember each request's rating, and replace the lists of the users in each batch."""
     vectors, outputs = stage(vectors), stream.outputs
     remembered, invalid = outputs.table("request_ratings"), outputs.table("invalid_requests")
@@ -92,27 +103,35 @@ def track_trending(events: DataFrame, stream: Stream, k: int = LIST_LENGTH) -> D
     return charts.read()
 
 
-def stream_ingest_ratings(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_ingest_ratings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Stream the rating events into a clean table that holds each of them exactly once."""
     stream = Stream(spark, out_dir, feed)
     return ingest_ratings(stream.read(data_dir, "rating_events"), stream)
 
 
-def stream_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_user_profiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Stream the rating events into the users' product profiles."""
     shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
     events = stream.read(data_dir, "rating_events")
     return maintain_profiles(events, shop.spread("ratings"), shop.centered_vectors(), stream)
 
 
-def stream_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_recommendations(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Stream the recommendation requests, keeping each requesting user's list current."""
     shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
     requests = stream.read(data_dir, "rec_requests")
     return serve_recommendations(requests, shop.table("ratings"), shop.centered_vectors(), stream)
 
 
-def stream_trending_items(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_trending_items(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Stream the rating events into daily charts, the fallback for users without a profile."""
     stream = Stream(spark, out_dir, feed)
     return track_trending(stream.read(data_dir, "rating_events"), stream)

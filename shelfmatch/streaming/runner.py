@@ -12,12 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.staging import Staged, stage
+from shelfmatch.session import parallelism
 from shelfmatch.sources.replay import replay_events
 from shelfmatch.sources.store import Outputs, Table
 from shelfmatch.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
 
+# State grows with every event id, so it belongs on disk and not on the executors' heaps.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -50,10 +59,20 @@ class Stream:
 
     def run(self, rows: DataFrame, handle: Callable[[Staged, int], None], mode: str = "append") -> None:
         """Call ``handle`` with each batch and its number. Batches are staged, so state advances once."""
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{self.outputs.path}/stream_checkpoint")
-        writer = writer.foreachBatch(lambda batch, number: handle(stage(batch), number))
+        writer = rows.writeStream.option("checkpointLocation", f"{self.outputs.path}/stream_checkpoint")
+        writer = writer.outputMode(mode).foreachBatch(lambda batch, number: handle(stage(batch), number))
         trigger = {"processingTime": self.feed.interval} if self.feed.interval else {"availableNow": True}
-        writer.trigger(**trigger).start().awaitTermination()
+        # A stream copies the session's settings when it starts. Those that the user has chosen stay.
+        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        added = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
+        try:
+            for name, value in added.items():
+                self.spark.conf.set(name, value)
+            query = writer.trigger(**trigger).start()
+        finally:
+            for name in added:
+                self.spark.conf.unset(name)
+        query.awaitTermination()
 
 
 def batch_load(number: int) -> str:

@@ -7,7 +7,7 @@ from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import Criteria, find_matches
-from shelfmatch.operators.similarity import DIGITS, as_targets
+from shelfmatch.operators.similarity import DIGITS, as_targets, vectors_of
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.operators.vectors import as_stored, unit_vectors
 from shelfmatch.plans.shop import Shop
@@ -58,21 +58,31 @@ def alert_on_similar(lines: DataFrame, watched: DataFrame, stream: Stream, min_s
         arrivals = valid_lines(batch.df)
         targets = as_targets(unit_vectors(arrivals), "line_no")
         close = find_matches(queries, targets, ["query_id"], Criteria(DIGITS, min_score=min_score))
-        named = lookup(close.withColumnRenamed("target_id", "line_no"), batch.part(arrivals.select("line_no", "item_id")), "line_no")
-        append_once(alerts, named.where("item_id <> query_id").select("line_no", "query_id", "item_id", "score"), number)
+        named = lookup(
+            close.withColumnRenamed("target_id", "line_no"),
+            batch.part(arrivals.select("line_no", "item_id")),
+            "line_no",
+        )
+        append_once(
+            alerts, named.where("item_id <> query_id").select("line_no", "query_id", "item_id", "score"), number
+        )
 
     stream.run(parse_lines(lines), compare)
     return alerts.read()
 
 
-def stream_vector_updates(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_vector_updates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Stream the export's lines into a table of current vectors with their means and norms."""
     stream = Stream(spark, out_dir, feed)
     return maintain_vectors(stream.read(data_dir, "vector_lines"), stream)
 
 
-def stream_similar_arrivals(spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()) -> DataFrame:
+def stream_similar_arrivals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, feed: Feed = Feed()
+) -> DataFrame:
     """Stream the export's lines and raise an alert for each that resembles a requested item."""
     shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
-    watched = lookup(shop.vectors(), shop.table("similar_requests").select("item_id").distinct(), "item_id", "left_semi")
+    watched = vectors_of(shop.table("similar_requests"), shop.vectors())
     return alert_on_similar(stream.read(data_dir, "vector_lines"), watched, stream)

@@ -17,6 +17,7 @@ def spark():
         "local[4]",
         {
             "spark.sql.shuffle.partitions": "4",
+            "spark.sql.crossJoin.enabled": "false",
             # Far from UTC, so that any dependence on the session's zone shows.
             "spark.sql.session.timeZone": "Pacific/Auckland",
             # Tiny tables spend their time on compiling and planning, which these settings shorten.

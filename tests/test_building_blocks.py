@@ -41,7 +41,8 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, skewed, how):
 def test_a_salted_lookup_spreads_a_hot_key_even_over_identical_rows(spark, as_if_huge, settings, skewed):
     settings({"spark.sql.shuffle.partitions": 16})
     joined = lookup(skewed.drop("id"), spark.range(101).toDF("key"), "key")
-    assert max(row["count"] for row in extend(joined, task="spark_partition_id()").groupBy("task").count().collect()) < 1400
+    loads = extend(joined, task="spark_partition_id()").groupBy("task").count()
+    assert max(count for _, count in loads.collect()) < 1400
 
 
 def test_measured_size_sees_through_compression(spark):
@@ -65,7 +66,9 @@ def test_popular_items_skip_whole_pages_of_rated_ones(spark, monkeypatch, k):
     chance = random.Random(1)
     rated = {user: set(chance.sample(range(60), count)) for user, count in enumerate([0, 5, 30, 50, 58, 60])}
     rated[9] = set(range(35))
-    history = spark.createDataFrame([(user, item) for user in rated for item in rated[user]], "user_id long, item_id long")
+    history = spark.createDataFrame(
+        [(user, item) for user in rated for item in rated[user]], "user_id long, item_id long"
+    )
     users = spark.createDataFrame(pa.table({"user_id": list(rated)}))
     items = spark.range(60).selectExpr("id AS item_id", "100 - id DIV 2 AS n_raters")
     found = popularity.popular_unrated(stage(users), items, stage(history), k).select("user_id", "rank", "item_id")

@@ -39,7 +39,8 @@ def test_user_weights_solve_each_ridge_regression(spark, toy_dir, ratings):
     assert len(learned) == 10 * len(examples)
     for user, rows in examples.items():
         stars, inputs = np.array(rows)[:, 0], np.array(rows)[:, 1:]
-        weights = np.linalg.lstsq(np.vstack([inputs, 10 * np.eye(10)]), np.append(stars - stars.mean(), np.zeros(10)))[0]
+        targets = np.append(stars - stars.mean(), np.zeros(10))
+        weights = np.linalg.lstsq(np.vstack([inputs, 10 * np.eye(10)]), targets)[0]
         for name, weight in zip(CORE_FEATURES, weights):
             assert learned[user, name] == pytest.approx((len(rows), stars.mean(), weight), abs=1e-9)
 
@@ -64,7 +65,8 @@ def test_factors_beat_the_overall_mean_and_flag_unknown_ids(spark, toy_dir, rati
     predictions = learning.factorize_ratings(spark, toy_dir, str(tmp_path)).collect()
     users, items, stars = zip(*ratings)
     known = [row for row in predictions if not row.cold]
-    error, baseline = rmse(row.predicted - row.rating for row in known), rmse(fmean(stars) - row.rating for row in known)
+    error = rmse(row.predicted - row.rating for row in known)
+    baseline = rmse(fmean(stars) - row.rating for row in known)
 
     assert len(predictions) == len(stated("sound_events", toy_dir)) > len(known)
     assert all(row.cold == (row.user_id not in users or row.item_id not in items) for row in predictions)
@@ -85,7 +87,9 @@ def test_imputation_is_accurate_and_fills_only_gaps(spark, toy_dir, tmp_path):
 
 
 def test_imputation_never_learns_from_the_row_it_predicts(spark, tmp_path):
-    rows = [{"row_no": n} | shops.product(brand=label, article_type=label, occasion=label) for n, label in enumerate("xy")]
+    rows = [
+        {"row_no": n} | shops.product(brand=label, article_type=label, occasion=label) for n, label in enumerate("xy")
+    ]
     predictions = learning.impute_missing_attribute(spark, shops.write(tmp_path, {"products": rows}))
     assert rows_of(predictions) == [(0, "x", "y"), (1, "y", "x")]
 
@@ -97,6 +101,22 @@ def test_similarity_weights_find_the_features_that_drive_ratings(spark, toy_dir,
     assert held_out.learned_correlation > held_out.plain_correlation + 0.03
 
 
+def test_weighted_neighbours_use_the_stored_weights(spark, toy_dir, tmp_path):
+    weights = {"price": 4.0, "brand": 0.25}
+    Outputs(spark, tmp_path).publish("feature_weights", spark.createDataFrame(weights.items(), ["feature", "weight"]))
+    vectors = {
+        item: {name: value * math.sqrt(weights.get(name, 1)) for name, value in vector.items()}
+        for item, vector in centered_vectors(toy_dir).items()
+        if dot(vector, vector)
+    }
+    expected = set()
+    for query in vectors.keys() & {row["item_id"] for row in shops.read(toy_dir, "similar_requests")}:
+        others = [item for item in vectors if item != query and vectors[item].keys() & vectors[query].keys()]
+        best = sorted((-round(cosine(vectors[query], vectors[item]), 9), item) for item in others)[:10]
+        expected |= {(query, rank, item, -cost) for rank, (cost, item) in enumerate(best, 1)}
+    assert set(rows_of(learning.similar_items_weighted(spark, toy_dir, str(tmp_path)))) == expected
+
+
 def test_hybrid_lists_hold_unrated_items_and_the_blend_beats_its_baseline(spark, toy_dir, tmp_path):
     lists = learning.hybrid_recommendations(spark, toy_dir, str(tmp_path)).collect()
     rated = {(user, item) for user, item, *_ in rows_of(stated("append_ratings", toy_dir))}
@@ -127,4 +147,5 @@ def test_clusters_are_not_left_empty_when_the_sample_holds_only_copies(spark, mo
     monkeypatch.setattr(clustering, "SAMPLE_ROWS_PER_CLUSTER", 3)
     rare = {-1: {"a": 5, "b": 1}, -2: {"x": 1, "y": 2}, -3: {"a": 1, "b": 9, "c": 2}}
     vectors = vector_frame(spark, dict.fromkeys(range(2000), {"a": 1, "b": 2}) | rare)
-    assert clustering.cluster(stage(unit_vectors(vectors)), k).members.select("cluster_id").distinct().count() == expected
+    members = clustering.cluster(stage(unit_vectors(vectors)), k).members
+    assert members.select("cluster_id").distinct().count() == expected

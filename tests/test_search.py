@@ -31,8 +31,12 @@ def random_vectors(count, seed):
 def brute_force(queries, targets, criteria, allowed):
     rows = []
     for query, left in queries.items():
-        shared = {target: len(left.keys() & right.keys()) for target, right in targets.items() if allowed(query, target)}
-        scored = sorted((-dot(left, targets[target]), target, n) for target, n in shared.items() if n >= criteria.min_overlap)
+        shared = {
+            target: len(left.keys() & right.keys()) for target, right in targets.items() if allowed(query, target)
+        }
+        scored = sorted(
+            (-dot(left, targets[target]), target, n) for target, n in shared.items() if n >= criteria.min_overlap
+        )
         rows += [(query, target, -cost, n) for cost, target, n in scored if -cost >= criteria.min_score][: criteria.k]
     return sorted(rows)
 
@@ -65,7 +69,9 @@ def test_lists_stay_full_when_most_targets_are_barred_and_cells_are_salted(spark
 def test_scopes(spark, many_cells, across):
     queries, targets, criteria = random_vectors(60, 5), random_vectors(300, 6), Criteria(6, 3, across_scopes=across)
     found = search(spark, queries, targets, criteria, {"scope": "least(pmod(item_id, 23), 9)"})
-    assert found == brute_force(queries, targets, criteria, lambda *ids: len({min(i % 23, 9) for i in ids}) == 1 + across)
+    assert found == brute_force(
+        queries, targets, criteria, lambda *ids: len({min(i % 23, 9) for i in ids}) == 1 + across
+    )
 
 
 def test_a_query_with_a_high_floor_meets_few_of_the_targets(spark, many_cells):

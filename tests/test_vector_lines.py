@@ -65,7 +65,8 @@ def reason_by_python(line):
         return "bad_id"
     if not values:
         return "no_features"
-    return None if all(type(value) in (int, float) and math.isfinite(value) for value in values.values()) else "bad_value"
+    finite = all(type(value) in (int, float) and math.isfinite(value) for value in values.values())
+    return None if finite else "bad_value"
 
 
 def test_each_kind_of_line_gets_its_reason(spark):
@@ -98,7 +99,8 @@ def test_the_last_valid_line_wins_across_files_and_splits(spark, tmp_path, setti
     (export / "a.json").write_text('{"ItemID": 1, "v": -1}\n{"ItemID": 9, "v": -1}\n')
     (export / "b.json").write_text("".join(f'{{"ItemID": {n % 2}, "v": {n}}}\n' for n in range(200)) + '{"ItemID": 1}')
     outputs = Outputs(spark, tmp_path / "out")
-    assert rows_of(explode_features(read_vectors(spark, str(export), outputs))) == [(0, "v", 198), (1, "v", 199), (9, "v", -1)]
+    latest = read_vectors(spark, str(export), outputs)
+    assert rows_of(explode_features(latest)) == [(0, "v", 198), (1, "v", 199), (9, "v", -1)]
     assert rows_of(outputs.table("invalid_lines").read().drop("position")) == [('{"ItemID": 1}', "no_features")]
 
 

@@ -75,6 +75,12 @@ def test_recommendations(spark, user, new, normalize, combine, largest_weight, e
     assert_list(ranked, expected, largest_weight)
 
 
+def test_unscaled_scores_have_their_true_size(spark):
+    items, ratings = vector_frame(spark, ITEMS), spark.createDataFrame(shops.table("ratings", RATINGS))
+    ranked = recommend_for_user(vectors.mean_center(items), ratings, 1, 3, scaled=False)
+    assert_list(ranked, {3: 140, 4: 0, 7: -70})
+
+
 def test_a_product_beyond_the_double_range_keeps_finite_weights(spark):
     history = histories(spark.createDataFrame(shops.table("ratings", [(1, 1, 5)] * 201)))
     weights = profiles.user_profiles(history, vectors.mean_center(vector_frame(spark, {1: {"a": 0, "b": 100}})))
