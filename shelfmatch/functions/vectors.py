@@ -74,5 +74,5 @@ def dot(names: str, vals: str) -> str:
 
 
 def _each(vals: str, operator: str, operand: str) -> str:
-    # An operand named inside the lambda would be computed again for every element.
-    return f"zip_with({vals}, array_repeat({operand}, size({vals})), (x, y) -> x {operator} y)"
+    # An operand named inside the lambda would be computed again for every element. Adding 0 turns -0 into 0.
+    return f"zip_with({vals}, array_repeat({operand}, size({vals})), (x, y) -> x {operator} y + 0D)"

@@ -39,15 +39,30 @@ def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inne
     return _salted_join(facts if isinstance(facts, Staged) else stage_as_files(facts), details.df, keys, how)
 
 
+def having_keys(rows: DataFrame, named: Staged, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``named``.
+
+    A short list of ids becomes a filter. Unlike a join, that reaches the scan, which can then skip
+    whole row groups and all later work on other rows.
+    """
+    ids = named.df.select(column(key))
+    if not _is_listable(named, [key]):
+        return lookup(rows, named.part(ids.distinct()), key, "left_semi")
+    listed = ", ".join(f"{number}L" for number in ids.toArrow()[0].drop_null().unique().to_pylist())
+    return rows.where(f"{column(key)} IN ({listed or 'NULL'})")
+
+
+def _is_listable(rows: Staged, keys: list[str]) -> bool:
+    return rows.rows <= MAX_LISTED_KEYS and rows.is_small and [dict(rows.df.dtypes)[key] for key in keys] == ["bigint"]
+
+
 def _join_few(facts: Staged, details: Rows, keys: list[str], how: str) -> DataFrame:
     """Join a few facts. Details that they do not name are never shuffled."""
     if isinstance(details, Staged) and details.is_small and (how != "inner" or details.nbytes <= facts.nbytes):
         return facts.df.join(F.broadcast(details.df), keys, how)
     details = frame(details)
-    if len(keys) == 1 and dict(facts.df.dtypes)[keys[0]] == "bigint" and facts.rows <= MAX_LISTED_KEYS:
-        # Unlike a join, a filter reaches the scan, and so skips all work on the other details.
-        listed = facts.df.select(column(keys[0])).toArrow()[0].drop_null().to_pylist()
-        details = details.where(f"{column(keys[0])} IN ({', '.join(f'{key}L' for key in set(listed)) or 'NULL'})")
+    if _is_listable(facts, keys):
+        details = having_keys(details, facts, keys[0])
     elif how != "inner":
         details = details.join(F.broadcast(facts.df.select(*map(column, keys))), keys, "left_semi")
     return (F.broadcast(facts.df) if how == "inner" else facts.df).join(details, keys, how)

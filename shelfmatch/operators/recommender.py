@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import similarity
-from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.profiles import RAW_WEIGHTS, USER, add_terms, profile_terms, with_weights
 from shelfmatch.operators.ratings import PAIR, histories, rating_rows
@@ -31,8 +31,7 @@ DEFAULT_PACKED_FEATURES = 4096
 
 def history_of(ratings: DataFrame, named: Staged, key: str = "user_id") -> Staged:
     """The staged histories of the users, or the items, that a table names."""
-    ids = named.df.select(key)
-    return stage(histories(lookup(ratings, named.view(ids) if named.is_small else ids.distinct(), key, "left_semi")))
+    return stage(histories(having_keys(ratings, named, key)))
 
 
 def recommend_for_user(

@@ -22,13 +22,12 @@ _NO_LIMIT = f"{2**63 - 1}L"
 Filter = Callable[[DataFrame], DataFrame]
 
 
-def dot_products(queries: Rows, targets: Rows) -> DataFrame:
+def dot_products(queries: DataFrame, targets: DataFrame) -> DataFrame:
     """Return ``dot`` and ``overlap`` for each query and target that share a feature.
 
     Both sides are in long form, with ``feature`` and ``value``; their other columns identify them.
     """
-    weights = frame(queries).withColumnRenamed("value", "_weight")
-    terms = lookup(targets, queries.part(weights) if isinstance(queries, Staged) else weights, "feature")
+    terms = lookup(targets, queries.withColumnRenamed("value", "_weight"), "feature")
     keys = [name for name in terms.columns if name not in ("feature", "value", "_weight")]
     return summarize(terms, keys, dot="sum(value * _weight)", overlap="count(*)")
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import column, extend, summarize, text
-from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import Criteria, dot_products, find_matches
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
@@ -55,8 +55,8 @@ def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteri
 
 
 def vectors_of(requests: DataFrame, vectors: Rows) -> DataFrame:
-    """The vectors of the distinct items that a table names."""
-    return lookup(stage(requests.select("item_id").distinct()), vectors, "item_id", skewed=False)
+    """The vectors, in either form, of the items that a table names."""
+    return having_keys(frame(vectors), stage(requests.select("item_id")), "item_id")
 
 
 def as_targets(vectors: Rows, id_column: str = "item_id") -> Rows:
@@ -80,7 +80,7 @@ def co_rated_neighbors(history: DataFrame, of: DataFrame, k: int, min_overlap: i
     )
     varied = lookup(stars, spreads.where("varies"), "item_id")
     centered = varied.selectExpr("item_id", "norm", "feature", "value - mean AS value")
-    queries = lookup(centered, of.select("item_id").distinct(), "item_id", "left_semi")
+    queries = vectors_of(of, centered)
     pairs = dot_products(queries.withColumnsRenamed({"item_id": "query_id", "norm": "query_norm"}), centered)
     pairs = pairs.where(f"query_id <> item_id AND overlap >= {min_overlap}")
     scored = extend(pairs, score=f"round(dot / query_norm / norm, {DIGITS})").where("score > 0")

@@ -18,7 +18,7 @@ from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CATALOG_COLUMNS, read_table, table_path
 
 # Bytes of archive per replayed file. Text takes several times the room of Parquet.
-_MIN_FILE_BYTES = 256 << 10
+_MIN_FILE_BYTES = 96 << 10
 _MAX_FILE_BYTES = 64 << 20
 
 

@@ -1,33 +1,13 @@
-"""A job that is stopped between writing and committing ends up with the same tables when restarted."""
-
-import contextlib
+"""Output tables under stops, reruns and repeated deliveries."""
 
 import pyarrow.parquet as pq
-import pytest
 
-from shelfmatch.cli import jobs
 from shelfmatch.plans.ratings import append_ratings, upsert_latest_ratings
-from shelfmatch.sources import files
 from shelfmatch.sources.store import Outputs
 from shelfmatch.streaming.ratings import stream_ingest_ratings
 from shelfmatch.streaming.runner import ChangeTable, Feed, latest_by
 from tests import shops
-from tests.support import assert_job_matches_statement, rows_of
-
-
-@contextlib.contextmanager
-def stopped_at(write):
-    """Fail the job when the files of the named write exist but its marker does not."""
-    touch = files.touch
-
-    def failing_touch(spark, location):
-        if f"/{write}-" in location:
-            raise OSError("simulated stop")
-        touch(spark, location)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(files, "touch", failing_touch)
-        yield
+from tests.support import rows_of, stopped_at
 
 
 def test_readers_see_only_committed_writes(spark, tmp_path):
@@ -41,28 +21,6 @@ def test_readers_see_only_committed_writes(spark, tmp_path):
     assert rows_of(table.read()) == [(7,)] and not table.holds("late-load")
 
 
-@pytest.mark.parametrize(
-    ("name", "write"),
-    [
-        ("append_ratings", "rating_history/000002"),
-        ("catalog_to_similar_items", "item_vectors/000001"),
-        ("extend_catalog", "encoded_items/000002"),
-        ("refresh_item_neighbors", "item_neighbors/000002"),
-        ("upsert_item_vectors", "vector_store/000002"),
-        ("stream_ingest_ratings", "clean_ratings/000003"),
-        ("stream_recommendations", "recommendations/000003"),
-        ("stream_similar_arrivals", "alerts/000003"),
-        ("stream_trending_items", "trending_items/000003"),
-        ("stream_user_profiles", "user_profiles/000003"),
-        ("stream_vector_updates", "current_vectors/000003"),
-    ],
-)
-def test_a_restart_finishes_the_job(spark, sample_dir, tmp_path, name, write):
-    with stopped_at(write):
-        jobs()[name](spark, sample_dir, out_dir=str(tmp_path))
-    assert_job_matches_statement(spark, name, sample_dir, out_dir=str(tmp_path))
-
-
 def test_overlapping_deliveries_count_once_and_an_older_rating_never_wins(spark, tmp_path):
     newer, older = (2, 1, 1, 5.0, shops.NOON, shops.NOON), (3, 1, 1, 2.0, shops.NOON.replace(hour=1), shops.NOON)
     for number, events in enumerate([[newer], [older], [newer, older]]):
