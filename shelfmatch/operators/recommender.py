@@ -157,7 +157,7 @@ def predict_from_neighbors(requests: Staged, units: Rows, history: Staged, k: in
 
 def _scores_by_join(profiles: DataFrame, vectors: DataFrame, keys: Sequence[str]) -> DataFrame:
     pairs = dot_products(profiles.selectExpr(*keys, "feature", "weight AS value"), explode_features(vectors))
-    return extend(pairs, score=f"round(dot, {DIGITS})").drop("dot")
+    return extend(pairs, score=f"round(dot, {DIGITS})").drop("dot", "overlap")
 
 
 def _split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[Staged, DataFrame | None]:

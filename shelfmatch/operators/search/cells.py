@@ -32,12 +32,14 @@ SAMPLE_ROWS_PER_CELL = 64
 MAX_GROUP_TARGETS = 32_768
 MAX_GROUP_QUERIES = 16_384
 
+_GROUPS_PER_TASK = 8
 _BOUNDS_PER_STEP = 1 << 17
 
 
-def result_schema(queries: DataFrame, keys: list[str]) -> T.StructType:
-    found = {"target_id": T.LongType(), "score": T.DoubleType(), "overlap": T.LongType()}
-    kinds = {key: queries.schema[key].dataType for key in keys} | found
+def result_schema(queries: DataFrame, keys: list[str], criteria: Criteria) -> T.StructType:
+    kinds = {key: queries.schema[key].dataType for key in keys} | {"target_id": T.LongType(), "score": T.DoubleType()}
+    if criteria.with_overlap:
+        kinds["overlap"] = T.LongType()
     return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
 
 
@@ -53,6 +55,7 @@ class Cells:
         self.axes = geometry.common_features(sample)
         located = points(sample, self.axes)
         if criteria.across_scopes:
+            # Cutting by scope would tear apart the neighbours that such a search is looking for.
             located[:, geometry.SCOPE] = 0
         placed = stage(_place(targets.df, self.axes, Splits.fit(located, n_cells))).df
         self.targets = placed.drop("axes", "coordinates")
@@ -69,14 +72,7 @@ class Cells:
     def _match(self, queries: DataFrame, keys: list[str]) -> DataFrame:
         criteria, routed = self.criteria, stage(queries).df
         visits = extend(routed, cell="explode(cells)").drop("cells")
-        demand = summarize(visits, ["cell"], n="count(*)").toArrow()
-
-        n_visits, n_targets = np.zeros((2, self.boxes.cell.max() + 1), dtype=int)
-        n_visits[demand["cell"].to_numpy()] = demand["n"].to_numpy()
-        n_targets[self.boxes.cell] = self.boxes.size
-        tasks = parallelism(self.spark)
-        lanes = np.ceil(n_visits / np.clip(n_visits.sum() / (8 * tasks), MAX_GROUP_QUERIES / 16, MAX_GROUP_QUERIES))
-        shards = np.ceil(n_targets / MAX_GROUP_TARGETS)
+        lanes, shards = self._salt_counts(visits)
 
         # A query takes one lane of every shard of a cell, and a target one shard of every lane.
         n_lanes, n_shards = pick(lanes, "cell"), pick(shards, "cell")
@@ -91,8 +87,19 @@ class Cells:
 
         n_groups, group = int(lanes @ shards), ("cell", "lane", "shard")
         both = visits.unionByName(visited, allowMissingColumns=True)
-        spread = both.repartition(max(1, min(tasks, n_groups), n_groups // 8), *group)
-        return spread.groupBy(*group).applyInArrow(match_group, result_schema(queries, keys))
+        n_tasks = max(1, min(parallelism(self.spark), n_groups), n_groups // _GROUPS_PER_TASK)
+        spread = both.repartition(n_tasks, *group)
+        return spread.groupBy(*group).applyInArrow(match_group, result_schema(queries, keys, criteria))
+
+    def _salt_counts(self, visits: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+        """Per cell, the number of lanes for its visiting queries and of shards for its targets."""
+        demand = summarize(visits, ["cell"], n="count(*)").toArrow()
+        n_visits, n_targets = np.zeros((2, self.boxes.cell.max() + 1), dtype=int)
+        n_visits[demand["cell"].to_numpy()] = demand["n"].to_numpy()
+        n_targets[self.boxes.cell] = self.boxes.size
+        even_share = n_visits.sum() / (_GROUPS_PER_TASK * parallelism(self.spark))
+        lane_size = np.clip(even_share, MAX_GROUP_QUERIES / 16, MAX_GROUP_QUERIES)
+        return np.ceil(n_visits / lane_size), np.ceil(n_targets / MAX_GROUP_TARGETS)
 
 
 def _each_below(count: str) -> str:
@@ -123,6 +130,7 @@ def _measure(placed: DataFrame) -> Boxes:
     grids[:, row, figures["axis"].to_numpy()] = [values.to_numpy() for values in figures.columns[2:]]
     n, low, high, total, squares = grids
     size = n[:, [geometry.ONE]]
+    # Zeros were not listed, so an axis with fewer entries than points also reaches 0.
     low, high = np.where(n < size, np.minimum(low, 0), low), np.where(n < size, np.maximum(high, 0), high)
     mean = total / size
     variance = np.where(low < high, np.maximum(squares / size - mean**2, 0), 0)

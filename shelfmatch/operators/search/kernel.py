@@ -18,11 +18,16 @@ NOISE = 1e-13
 
 
 class Criteria(NamedTuple):
-    """What counts as a match. Scores are rounded to ``digits`` before they are compared.
-
-    ``k`` keeps each query's best matches, ties going to the smaller target id; None keeps all.
-    A ``slack`` between 0 and 1 trades recall for speed, and 0 is exact. Matches come from the
-    query's own scope, or with ``across_scopes`` from any other.
+    """What counts as a match.
+
+    Attributes:
+        digits: Scores are rounded to this many decimals before they are compared.
+        k: Keep only each query's best matches, ties going to the smaller target id.
+        min_score: The lowest score of a match.
+        min_overlap: The fewest features that a match shares with its query.
+        slack: From 0, which is exact, toward 1, which visits only each query's most promising cells.
+        across_scopes: Match targets of any other scope instead of the query's own.
+        with_overlap: Also return the number of shared features.
     """
 
     digits: int
@@ -31,6 +36,7 @@ class Criteria(NamedTuple):
     min_overlap: int = 1
     slack: float = 0.0
     across_scopes: bool = False
+    with_overlap: bool = False
 
 
 class Entries(NamedTuple):
@@ -52,9 +58,6 @@ class Entries(NamedTuple):
     def as_ones(self) -> "Entries":
         return self._replace(vals=np.ones_like(self.vals))
 
-    def magnitudes(self) -> np.ndarray:
-        return np.bincount(self.rows, np.abs(self.vals), self.n_rows)
-
 
 def rounded(values: np.ndarray, digits: int) -> np.ndarray:
     """Halves go away from zero, as in SQL."""
@@ -62,7 +65,7 @@ def rounded(values: np.ndarray, digits: int) -> np.ndarray:
 
 
 def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria: Criteria) -> Iterator[pa.RecordBatch]:
-    """Yield each query's ``keys`` with the ``target_id``, ``score`` and ``overlap`` of its matches.
+    """Yield each query's ``keys`` with the ``target_id`` and ``score`` of its matches.
 
     A query gets the best ``depth`` targets that rank no lower than the pair (``floor``, ``floor_id``).
     """
@@ -74,50 +77,54 @@ def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria:
     products, overlaps = _Products(left, right, len(vocabulary)), None
     ids, target_scopes = targets["target_id"].to_numpy(), targets["scope"].to_numpy()
     scope, depth, floor, floor_id = (queries[name].to_numpy() for name in ("scope", "depth", "floor", "floor_id"))
-    mixed_scopes = len(np.union1d(scope, target_scopes)) > 1
-    noise = NOISE * left.magnitudes() * np.abs(right.vals).max(initial=0)
-    carried = queries.select(keys).combine_chunks().to_batches()[0]
+    is_scoped = criteria.across_scopes or len(np.union1d(scope, target_scopes)) > 1
+    margin = 10.0**-criteria.digits + 2 * products.noise
+    key_columns = {key: queries[key].combine_chunks() for key in keys}
 
     step = max(1, _SCORES_PER_STEP // len(targets))
     for first in range(0, len(queries), step):
         some = slice(first, min(first + step, len(queries)))
         dots = products.matrix(some)
         # A product other than 0 already proves one shared feature.
-        if criteria.min_overlap > 1 or ((floor[some] <= 0).any() and not dots.all()):
+        if criteria.min_overlap > 1 or ((floor[some] <= 0).any() and (dots == 0).any()):
             overlaps = overlaps or _Products(left.as_ones(), right.as_ones(), len(vocabulary))
             dots[overlaps.matrix(some) < criteria.min_overlap] = -np.inf
-        if mixed_scopes or criteria.across_scopes:
+        if is_scoped:
             dots[(scope[some, None] == target_scopes) == criteria.across_scopes] = -np.inf
-        rows, columns = _best(dots, depth[some], floor[some], floor_id[some], noise[some], ids, criteria.digits)
-        if len(rows):
-            dot, overlap = products.exact(rows + first, columns)
-            found = [ids[columns], rounded(dot, criteria.digits), overlap]
-            yield pa.record_batch(
-                [*carried.take(rows + first).columns, *found], [*keys, "target_id", "score", "overlap"]
-            )
-
-
-def _best(dots, depth, floor, floor_id, noise, ids, digits) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of each row's best ``depth`` scores among those that reach its floor."""
-    margin = 10.0**-digits + noise
+
+        rows, columns = _contenders(dots, depth[some], floor[some], margin[some])
+        query = rows + first
+        score = products.settled(dots[rows, columns], query, columns, criteria.digits)
+        wins_tie = (score == floor[query]) & (ids[columns] <= floor_id[query])
+        kept = _leaders(np.flatnonzero((score > floor[query]) | wins_tie), query, score, depth)
+        found = {key: values.take(query[kept]) for key, values in key_columns.items()}
+        found |= {"target_id": ids[columns[kept]], "score": score[kept]}
+        if criteria.with_overlap:
+            _, found["overlap"] = products.exact(query[kept], columns[kept])
+        if len(kept):
+            yield pa.record_batch(found)
+
+
+def _contenders(dots: np.ndarray, depth: np.ndarray, floor: np.ndarray, margin: np.ndarray) -> list[np.ndarray]:
+    """The rows and columns of the products within ``margin`` of both their row's floor and its best ``depth``."""
     cut = np.maximum(floor - margin, np.finfo(float).min)
     hopeful = np.flatnonzero(dots.max(axis=1) >= cut)
     scores = dots if len(hopeful) == len(dots) else dots[hopeful]
     crowded = hopeful[np.count_nonzero(scores >= cut[hopeful, None], axis=1) > depth[hopeful]]
     if len(crowded):
-        deepest, contenders = depth[crowded].max(), dots[crowded]
-        contenders.partition(-deepest, axis=1)
-        last = np.sort(contenders[:, -deepest:], axis=1)[np.arange(len(crowded)), deepest - depth[crowded]]
+        deepest, unordered = depth[crowded].max(), dots[crowded]
+        unordered.partition(-deepest, axis=1)
+        last = np.sort(unordered[:, -deepest:], axis=1)[np.arange(len(crowded)), deepest - depth[crowded]]
         cut[crowded] = np.maximum(cut[crowded], last - margin[crowded])
-
     places, columns = np.divmod(np.flatnonzero(scores >= cut[hopeful, None]), dots.shape[1])
-    rows = hopeful[places]
-    score = rounded(dots[rows, columns] + noise[rows], digits)
-    reaches = (score > floor[rows]) | ((score == floor[rows]) & (ids[columns] <= floor_id[rows]))
-    order = np.flatnonzero(reaches)[np.lexsort((-score[reaches], rows[reaches]))]
-    rows, columns = rows[order], columns[order]
-    within_depth = np.arange(len(rows)) - np.searchsorted(rows, rows) < depth[rows]
-    return rows[within_depth], columns[within_depth]
+    return [hopeful[places], columns]
+
+
+def _leaders(pairs: np.ndarray, query: np.ndarray, score: np.ndarray, depth: np.ndarray) -> np.ndarray:
+    """Each query's ``depth`` best among the given pairs. The sort is stable, so ties stay in id order."""
+    ordered = pairs[np.lexsort((-score[pairs], query[pairs]))]
+    owners = query[ordered]
+    return ordered[np.arange(len(owners)) - np.searchsorted(owners, owners) < depth[owners]]
 
 
 class _Products:
@@ -125,6 +132,8 @@ class _Products:
 
     def __init__(self, left: Entries, right: Entries, n_features: int):
         self.left, self.right, self.n_features = left, right, n_features
+        largest_sums = np.bincount(left.rows, np.abs(left.vals), left.n_rows) * np.abs(right.vals).max(initial=0)
+        self.noise = NOISE * largest_sums
         pairs = np.bincount(left.codes, minlength=n_features) * np.bincount(right.codes, minlength=n_features)
         self.is_dense = pairs * _DENSE_ONE_IN >= left.n_rows * right.n_rows
         self.dense_column = np.cumsum(self.is_dense) - 1
@@ -150,6 +159,13 @@ class _Products:
         np.add.at(dots.reshape(-1), cells, left.vals[mine] * self.right.vals[theirs])
         return dots
 
+    def settled(self, dots: np.ndarray, left_rows: np.ndarray, right_rows: np.ndarray, digits: int) -> np.ndarray:
+        """Scores from the matrix's products, computed again where the last bit could change the rounding."""
+        scores = rounded(dots - self.noise[left_rows], digits)
+        unsure = np.flatnonzero(scores != rounded(dots + self.noise[left_rows], digits))
+        scores[unsure] = rounded(self.exact(left_rows[unsure], right_rows[unsure])[0], digits)
+        return scores
+
     def exact(self, left_rows: np.ndarray, right_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Product and overlap of given pairs, summed in feature order and so equal in every block."""
         pair, entry = _spans(self.right_starts, right_rows)

@@ -35,7 +35,7 @@ def dot_products(queries: DataFrame, targets: DataFrame) -> DataFrame:
 def find_matches(
     queries: Rows, targets: Rows, keys: Sequence[str], criteria: Criteria, allowed: Filter = lambda pairs: pairs
 ) -> DataFrame:
-    """Return ``keys``, ``target_id``, ``score``, ``overlap`` and, if ``criteria.k`` is set, ``rank``.
+    """Return ``keys``, ``target_id``, ``score`` and, if ``criteria.k`` is set, ``rank``.
 
     Queries are identified by ``keys`` and targets by ``target_id``; both have ``names`` and ``vals``.
     Both may have a numeric ``scope`` (see ``Criteria``). ``allowed`` may remove pairs before
@@ -58,7 +58,7 @@ def find_matches(
         return ranked(_scan(asked, offered, keys, criteria))
     targets = targets.view(offered) if isinstance(targets, Staged) else stage(offered)
     if targets.rows == 0:
-        return ranked(asked.sparkSession.createDataFrame([], result_schema(asked, keys)))
+        return ranked(asked.sparkSession.createDataFrame([], result_schema(asked, keys, criteria)))
     cells = Cells(targets, criteria)
     if criteria.k and len(cells.boxes.cell) > SCOUTED_CELLS:
         # Any k allowed matches prove that nothing below the last of them belongs in the list.
@@ -84,4 +84,4 @@ def _scan(queries: DataFrame, targets: DataFrame, keys: list[str], criteria: Cri
         for batch in batches:
             yield from match_block(few, pa.Table.from_batches([batch]), keys, criteria)
 
-    return targets.mapInArrow(match_partition, result_schema(queries, keys))
+    return targets.mapInArrow(match_partition, result_schema(queries, keys, criteria))

@@ -9,7 +9,7 @@ from shelfmatch.operators.diversity import diversify
 from shelfmatch.operators.encoding import assign_item_ids
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import ranked_ids
-from shelfmatch.operators.similarity import NEIGHBOR_COLUMNS, neighbors
+from shelfmatch.operators.similarity import NEIGHBOR_COLUMNS, SMALLEST_POSITIVE, neighbors
 from shelfmatch.operators.staging import stage
 from shelfmatch.plans.shop import ENCODED_COLUMNS, EXAMPLE_ITEM, EXAMPLE_PRODUCT, LIST_LENGTH, SHORT_LIST_LENGTH, Shop
 from shelfmatch.sources.files import Paths, fingerprint
@@ -103,7 +103,7 @@ def filter_similar(spark: SparkSession, data_dir: str, k: int = SHORT_LIST_LENGT
     """List only trustworthy neighbours of requested items: enough shared features and a positive plain cosine."""
     shop = Shop(spark, data_dir)
     units, requests = shop.unit_vectors(center=False), shop.table("similar_requests")
-    lists = neighbors(units, k, requests, min_score=similarity.SMALLEST_POSITIVE, min_overlap=min_overlap)
+    lists = neighbors(units, k, requests, min_score=SMALLEST_POSITIVE, min_overlap=min_overlap, with_overlap=True)
     return lists.select(*NEIGHBOR_COLUMNS, "overlap")
 
 

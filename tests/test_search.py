@@ -25,7 +25,7 @@ def random_vectors(count, seed):
         names = chance.sample("abcde", chance.randint(0, 4)) + [f"rare{chance.randrange(150)}"]
         values = {name: chance.randint(-3, 3) for name in names}
         vectors[HUGE_ID - number if number % 2 else number] = values if number % 3 else {"a": 3, "b": -2}
-    return vectors | {-1: {"a": 0, "c": 0}, -2: {f"only{seed}": 1}}
+    return vectors | {-1: {"a": 0, "c": 0}, -2: {f"only{seed}": 1e15}}
 
 
 def brute_force(queries, targets, criteria, allowed):
@@ -44,6 +44,7 @@ def brute_force(queries, targets, criteria, allowed):
 def search(spark, queries, targets, criteria, columns, allowed="true"):
     left, right = (extend(vector_frame(spark, side), **columns) for side in (queries, targets))
     right = right.withColumnRenamed("item_id", "target_id").repartition(3)
+    criteria = criteria._replace(with_overlap=True)
     found = find_matches(left, right, ["item_id"], criteria, lambda pairs: pairs.where(allowed))
     return sorted(rows_of(found.select("item_id", "target_id", "score", "overlap")))
 
