@@ -1,25 +1,24 @@
 """Learning how much each feature should count in the cosine.
 
-For unit vectors, 1 - cosine is half the sum of the squared gaps on each feature. Regressing the
-squared gap between a user's stars for two items on those feature gaps tells which features make
-items differ in users' eyes. The coefficients, scaled to average 1, are the weights.
+Two items are rated alike if the same user gives them nearly the same stars. Starting from equal
+weights, each step fits a line from the weighted cosine of such pairs to their squared gap in stars,
+and moves every feature's weight in the direction that shrinks the line's errors (a damped, diagonal
+Gauss-Newton step on the logarithms of the weights). A step is one aggregation by feature, so the set
+of features may be as large as it likes.
 """
 
 from pyspark.sql import DataFrame
 
-from shelfmatch.functions import vectors as V
-from shelfmatch.functions.sql import extend, summarize, text
-from shelfmatch.models import ridge
+from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.staging import Staged, stage
+from shelfmatch.operators.staging import Staged, stage, stage_as_files
 from shelfmatch.operators.vectors import explode_features, pack_features, unit_vectors
 
-# The commonest features are fitted jointly. Each other one starts from a coefficient that they share.
-JOINT_FEATURES = 10
-RARE_FEATURE_PENALTY = 100.0
+STEPS = 2
+DAMPING = 0.5
 
-# No feature is switched off entirely, so items that have only weak features can still be compared.
-MIN_WEIGHT = 0.01
+# Holds back the weights of features that few pairs have.
+PENALTY = 0.3
 
 CHAIN_RATINGS = 1024
 
@@ -41,41 +40,15 @@ def rating_pairs(history: Staged, units: Staged) -> DataFrame:
     return pairs.where("other_id IS NOT NULL").selectExpr("user_id", "item_id", "other_id", "gap * gap AS star_gap")
 
 
-def fit_feature_weights(pairs: DataFrame, units: Staged) -> DataFrame:
-    """Return every ``feature`` with its ``n_items`` and ``weight``. Without evidence all weights are 1."""
-    coverage = stage(summarize(explode_features(units.df), ["feature"], n_items="count(*)")).df
-    joint = [
-        row.feature for row in coverage.orderBy(["n_items", "feature"], ascending=[False, True]).take(JOINT_FEATURES)
-    ]
-    listed = f"cast(array({', '.join(map(text, joint))}) AS array<string>)"
-    items = units.df.selectExpr(
-        "item_id",
-        f"transform({listed}, name -> coalesce({V.value_of('name')}, 0)) AS common",
-        f"map_filter(map_from_arrays(names, vals), (name, x) -> NOT array_contains({listed}, name)) AS rare",
-    )
-    gaps = extend(
-        _both_items(pairs, items),
-        rare_gaps="map_zip_with(rare, other_rare, (name, x, y) -> coalesce(x, 0) - coalesce(y, 0))",
-    )
-    gaps = extend(gaps, rare_gap="aggregate(map_values(rare_gaps), 0D, (s, x) -> s + x * x)")
-    inputs = ["1", "rare_gap", *(f"pow(common[{index}] - other_common[{index}], 2)" for index in range(len(joint)))]
-    solution = ridge.solve_one(ridge.normal_equations(gaps, [], inputs, "star_gap"), [1e-6] + [1.0] * (len(inputs) - 1))
-    _, shared, *coefficients = solution
-
-    leftovers = gaps.selectExpr(
-        f"star_gap - ({ridge.linear(solution, inputs)}) AS residual", "explode(rare_gaps) AS (feature, gap)"
-    )
-    shifts = summarize(
-        leftovers, ["feature"], shift=f"sum(gap * gap * residual) / (sum(pow(gap, 4)) + {RARE_FEATURE_PENALTY}D)"
-    )
-    fitted = "".join(f"WHEN feature = {text(name)} THEN {value!r}D " for name, value in zip(joint, coefficients))
-    strength = f"greatest(CASE {fitted} WHEN true THEN {shared!r}D + coalesce(shift, 0) END, 0)"
-    strengths = stage(
-        extend(coverage.join(shifts, "feature", "left"), strength=strength),
-        mean="sum(n_items * strength) / sum(n_items)",
-    )
-    weight = f"greatest(strength / {mean!r}D, {MIN_WEIGHT}D)" if (mean := strengths.figures["mean"]) else "1D"
-    return strengths.df.selectExpr("feature", "n_items", f"round({weight}, 6) AS weight")
+def fit_feature_weights(pairs: DataFrame, units: DataFrame, steps: int = STEPS) -> DataFrame:
+    """Return every ``feature`` with its ``n_items`` and a positive ``weight``, which averages 1 over all entries."""
+    weights = summarize(explode_features(units), ["feature"], n_items="count(*)", weight="1D")
+    for step in range(steps):
+        moves = _moves(_with_cosines(pairs, weighted_units(units, weights) if step else units))
+        moved = extend(weights.join(moves, "feature", "left"), weight="weight * exp(coalesce(move, 0))").drop("move")
+        staged = stage_as_files(moved, mean="coalesce(sum(n_items * weight) / sum(n_items), 1)")
+        weights = extend(staged.df, weight=f"round(weight / {staged.figures['mean']!r}D, 6)")
+    return weights
 
 
 def weighted_units(centered: DataFrame, weights: DataFrame) -> DataFrame:
@@ -88,17 +61,49 @@ def weighted_units(centered: DataFrame, weights: DataFrame) -> DataFrame:
 
 def agreement(pairs: DataFrame, units: DataFrame, weights: DataFrame) -> DataFrame:
     """How the plain and the weighted cosine of rated pairs correlate with their being rated alike."""
-    items = units.join(weighted_units(units, weights).selectExpr("item_id", "vals AS weighted"), "item_id")
-    scored = extend(_both_items(pairs, items), plain=V.dot("other_names", "other_vals"), vals="weighted")
-    scored = extend(scored, learned=V.dot("other_names", "other_weighted"))
-    correlations = {
-        f"{name}_correlation": f"try_divide(covar_pop({name}, -star_gap), stddev_pop({name}) * stddev_pop(star_gap))"
-        for name in ("plain", "learned")
-    }
-    return summarize(scored, [], n_pairs="count(*)", **correlations)
-
-
-def _both_items(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    first = stage(items)
-    names = ["other_id", *(f"other_{name}" for name in items.columns[1:])]
-    return lookup(lookup(pairs, first, "item_id"), first.view(first.df.toDF(*names)), "other_id")
+    plain = extend(_with_cosines(pairs, units), learned="false")
+    learned = extend(_with_cosines(pairs, weighted_units(units, weights)), learned="true")
+    correlation = "try_divide(covar_pop(cosine, -star_gap), stddev_pop(cosine) * stddev_pop(star_gap))"
+    return summarize(plain.unionByName(learned), ["learned"], n="count(*)", correlation=correlation).selectExpr(
+        "max(n) AS n_pairs",
+        "max(correlation) FILTER (WHERE NOT learned) AS plain_correlation",
+        "max(correlation) FILTER (WHERE learned) AS learned_correlation",
+    )
+
+
+def _with_cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
+    """Each pair's ``star_gap`` and ``cosine``, and in ``sides`` the two values of every feature."""
+    items = stage(units.selectExpr("item_id", "map_from_arrays(names, vals) AS own"))
+    both = lookup(lookup(pairs, items, "item_id"), items.view(items.df.toDF("other_id", "other")), "other_id")
+    sides = "map_zip_with(own, other, (name, x, y) -> struct(coalesce(x, 0) AS x, coalesce(y, 0) AS y)) AS sides"
+    return extend(
+        both.selectExpr("star_gap", sides), cosine="aggregate(map_values(sides), 0D, (s, v) -> s + v.x * v.y)"
+    )
+
+
+def _moves(pairs: DataFrame) -> DataFrame:
+    """How far to change the logarithm of each feature's weight."""
+    entries = pairs.selectExpr("star_gap", "cosine", "posexplode_outer(sides) AS (place, feature, v)")
+    # The pull is the derivative of the cosine by that logarithm. Its first entry stands for the pair.
+    pulls = extend(entries, pull="v.x * v.y - cosine * (v.x * v.x + v.y * v.y) / 2", first="if(place = 0, 1D, 0D)")
+    sums = summarize(
+        pulls,
+        ["feature"],
+        pull="sum(pull)",
+        pull_squares="sum(pull * pull)",
+        pull_gap="sum(pull * star_gap)",
+        pull_cosine="sum(pull * cosine)",
+        n="sum(first)",
+        x="sum(first * cosine)",
+        y="sum(first * star_gap)",
+        xx="sum(first * cosine * cosine)",
+        xy="sum(first * cosine * star_gap)",
+    )
+    line = "try_divide(sum(n) * sum(xy) - sum(x) * sum(y), sum(n) * sum(xx) - sum(x) * sum(x))"
+    totals = stage(sums, slope=line, intercept=f"try_divide(sum(y) - {line} * sum(x), sum(n))")
+    slope, intercept = totals.figures["slope"], totals.figures["intercept"]
+    if not slope:
+        return totals.df.selectExpr("feature", "0D AS move")
+    surplus = f"({slope!r}D * pull_cosine + {intercept!r}D * pull - pull_gap)"
+    move = f"{DAMPING / abs(slope)!r}D * {surplus} / (pull_squares + {PENALTY}D)"
+    return totals.df.selectExpr("feature", f"least(greatest({move}, -1), 1) AS move")
