@@ -15,7 +15,8 @@ from shelfmatch.statements import statement
 
 
 def run_sql(sql, data_dir):
-    with duckdb.connect() as connection:
+    # The statements compare all pairs. On large tables they should fail, not fill the disk.
+    with duckdb.connect(config={"temp_directory": "", "memory_limit": "8GB"}) as connection:
         for name in SCHEMAS:
             connection.read_parquet(str(Path(data_dir) / f"{name}.parquet")).create_view(name)
         return connection.sql(sql).to_arrow_table()
