@@ -85,11 +85,13 @@ class Cells:
             is_query, is_target = group["target_id"].is_null(), group["target_id"].is_valid()
             yield from match_block(group.filter(is_query), group.filter(is_target), keys, criteria)
 
-        n_groups, group = int(lanes @ shards), ("cell", "lane", "shard")
-        both = visits.unionByName(visited, allowMissingColumns=True)
-        n_tasks = max(1, min(parallelism(self.spark), n_groups), n_groups // _GROUPS_PER_TASK)
-        spread = both.repartition(n_tasks, *group)
-        return spread.groupBy(*group).applyInArrow(match_group, result_schema(queries, keys, criteria))
+        # Groups are numbered and dealt to the tasks in turn, which spreads a hot cell better than a hash.
+        sizes, both = lanes * shards, visits.unionByName(visited, allowMissingColumns=True)
+        both = extend(both, group=f"int({pick(np.cumsum(sizes) - sizes, 'cell')} + lane * {n_shards} + shard)")
+        n_groups, slots = int(sizes.sum()), parallelism(self.spark)
+        n_tasks = max(1, min(n_groups, slots * math.ceil(n_groups / slots / _GROUPS_PER_TASK)))
+        groups = both.drop("cell", "lane", "shard").repartitionById(n_tasks, "group").groupBy("group")
+        return groups.applyInArrow(match_group, result_schema(queries, keys, criteria))
 
     def _salt_counts(self, visits: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         """Per cell, the number of lanes for its visiting queries and of shards for its targets."""

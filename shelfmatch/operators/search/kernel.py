@@ -8,10 +8,12 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-_SCORES_PER_STEP = 1 << 19
+_SCORES_PER_STEP = 1 << 20
 
-# A feature joins the dense matrix product once one pair in this many shares it.
-_DENSE_ONE_IN = 300
+# A feature joins the dense matrix product once one pair in this many shares it. Setting up its
+# column costs about as much as this many further rows on each side.
+_DENSE_ONE_IN = 1000
+_DENSE_SETUP_ROWS = 100
 
 # Relative error that a dot product may pick up from the order of its additions.
 NOISE = 1e-13
@@ -71,6 +73,9 @@ def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria:
     """
     if not len(queries) or not len(targets):
         return
+    # Wide queries and those without a positive floor cost more per step, so they share their steps.
+    widths = pc.list_value_length(queries["names"]).to_numpy()
+    queries = queries.take(np.lexsort((widths, queries["floor"].to_numpy() > 0)))
     targets = targets.sort_by("target_id")
     vocabulary = pc.unique(pc.list_flatten(targets["names"]))
     left, right = Entries.of(queries, vocabulary), Entries.of(targets, vocabulary)
@@ -135,9 +140,9 @@ class _Products:
         largest_sums = np.bincount(left.rows, np.abs(left.vals), left.n_rows) * np.abs(right.vals).max(initial=0)
         self.noise = NOISE * largest_sums
         pairs = np.bincount(left.codes, minlength=n_features) * np.bincount(right.codes, minlength=n_features)
-        self.is_dense = pairs * _DENSE_ONE_IN >= left.n_rows * right.n_rows
+        self.is_dense = pairs * _DENSE_ONE_IN >= (left.n_rows + _DENSE_SETUP_ROWS) * (right.n_rows + _DENSE_SETUP_ROWS)
         self.dense_column = np.cumsum(self.is_dense) - 1
-        self.right_matrix = self._dense(right).T
+        self.right_matrix = self._dense(right).T.copy()
         self.postings = np.argsort(right.codes, kind="stable")
         self.posting_starts = np.searchsorted(right.codes[self.postings], np.arange(n_features + 1))
         self.right_starts = np.searchsorted(right.rows, np.arange(right.n_rows + 1))
@@ -151,7 +156,9 @@ class _Products:
         left = Entries(
             self.left.rows[span] - some.start, self.left.codes[span], self.left.vals[span], some.stop - some.start
         )
-        dots = self._dense(left) @ self.right_matrix
+        dense = self._dense(left)
+        used = dense.any(axis=0)
+        dots = dense[:, used] @ self.right_matrix[used]
         rare = np.flatnonzero(~self.is_dense[left.codes])
         which, posting = _spans(self.posting_starts, left.codes[rare])
         mine, theirs = rare[which], self.postings[posting]

@@ -19,6 +19,9 @@ SMALLEST_POSITIVE = 10.0**-DIGITS
 BEST_FIRST = "score DESC, item_id"
 NEIGHBOR_COLUMNS = ("query_id", "rank", "item_id", "score")
 
+# From this many items on, a group of equal vectors is worth searching only once.
+CROWD_SIZE = 128
+
 
 def pair_stats(vectors: DataFrame, query_id: int | str, center: bool = True) -> DataFrame:
     """Compare one item with all others: overlap, dot product, both norms and the cosine as ``score``."""
@@ -42,18 +45,48 @@ def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteri
 
     The vectors may have a ``scope`` column. Keywords are further fields of ``Criteria``.
     """
-    units = stage(units) if of is None else units
-    chosen = frame(units) if of is None else vectors_of(of, units)
-    queries = extend(chosen.withColumnRenamed("item_id", "query_id"), n_barred="1")
+    rule = Criteria(DIGITS, k, **criteria)
+    if of is not None:
+        return _search(vectors_of(of, units), units, rule)
+    units = stage(units)
+    spare = _spare_copies(units, k) if k else None
+    if spare is None:
+        return _search(units, units, rule)
+    searched = stage(lookup(units, spare, "item_id", "left_anti", skewed=False))
+    lists = stage(_search(searched, searched, rule))
+    shared = lists.df.withColumnRenamed("query_id", "stand_in").join(spare.df.select("stand_in").distinct(), "stand_in")
+    inherited = lookup(spare.df.withColumnRenamed("item_id", "query_id"), shared, "stand_in")
+    return lists.df.unionByName(inherited.drop("stand_in"))
+
+
+def _search(asking: Rows, units: Rows, rule: Criteria) -> DataFrame:
+    queries = extend(frame(asking).withColumnRenamed("item_id", "query_id"), n_barred="1")
     return find_matches(
-        units.view(queries) if of is None else queries,
+        asking.view(queries) if isinstance(asking, Staged) else queries,
         as_targets(units),
         [name for name in ("query_id", "scope") if name in queries.columns],
-        Criteria(DIGITS, k, **criteria),
+        rule,
         lambda pairs: pairs.where("query_id <> target_id"),
     ).withColumnRenamed("target_id", "item_id")
 
 
+def _spare_copies(units: Staged, k: int) -> Staged | None:
+    """The members of large groups of copies that need no search, each with a ``stand_in`` that has its list.
+
+    Ties go to the smaller id. So no copy after the first ``k + 1`` is in anyone's list, and all of them
+    have the same list as number ``k + 1``.
+    """
+    vector = [name for name in ("names", "vals", "scope") if name in units.df.columns]
+    hashed = extend(units.df, shape=f"xxhash64({', '.join(vector)})")
+    crowds = stage(summarize(hashed, ["shape"], n="count(*)").where(f"n > {max(k + 1, CROWD_SIZE)}"))
+    if not crowds.rows:
+        return None
+    members = having_keys(hashed, crowds, "shape")
+    last_kept = top_k(members, vector, "item_id", k + 1).where(f"rank = {k + 1}")
+    matched = lookup(members, last_kept.selectExpr(*vector, "item_id AS stand_in"), vector)
+    return stage(matched.where("item_id > stand_in").select("item_id", "stand_in"))
+
+
 def vectors_of(requests: DataFrame, vectors: Rows) -> DataFrame:
     """The vectors, in either form, of the items that a table names."""
     return having_keys(frame(vectors), stage(requests.select("item_id")), "item_id")
