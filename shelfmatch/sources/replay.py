@@ -21,6 +21,9 @@ from shelfmatch.sources.tables import CATALOG_COLUMNS, read_table, table_path
 _MIN_FILE_BYTES = 96 << 10
 _MAX_FILE_BYTES = 64 << 20
 
+# Spark pads part numbers to five digits, so more files would no longer sort in the order of their lines.
+_MAX_FILES = 100_000
+
 
 class CsvFiles(NamedTuple):
     paths: list[str]
@@ -75,4 +78,5 @@ def replay_events(spark: SparkSession, data_dir: str, name: str, outputs: Output
 
 def _file_count(spark: SparkSession, data_dir: str, name: str) -> int:
     size = files.total_bytes(spark, table_path(data_dir, name))
-    return max(1, min(parallelism(spark), math.ceil(size / _MIN_FILE_BYTES)), math.ceil(size / _MAX_FILE_BYTES))
+    wanted = max(1, min(parallelism(spark), math.ceil(size / _MIN_FILE_BYTES)), math.ceil(size / _MAX_FILE_BYTES))
+    return min(wanted, _MAX_FILES)
