@@ -37,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not context.master.startswith("local"):
+        if not _is_single_machine(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="shelfmatch-")
     if not in_use:
@@ -51,8 +51,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def parallelism(spark: SparkSession) -> int:
-    """Return how many tasks the session can run at once."""
-    return spark.sparkContext.defaultParallelism
+    """Return how many tasks a stage should have to fill the session.
+
+    A cluster may still be acquiring executors, so there the shuffle's width counts as well.
+    """
+    context = spark.sparkContext
+    if _is_single_machine(spark):
+        return context.defaultParallelism
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *steps: Callable) -> list:
@@ -61,3 +67,7 @@ def concurrently(spark: SparkSession, *steps: Callable) -> list:
         # Each step needs its own wrapper, as a wrapper holds one copy of the thread's Spark properties.
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")

@@ -8,7 +8,14 @@ from shelfmatch.session import build_session
 from shelfmatch.sources.tables import SCHEMAS
 from tests import shops
 
-QUICK_JVM = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms2g"]
+QUICK_JVM = [
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms2g",
+]
 
 
 @pytest.fixture(scope="session")
