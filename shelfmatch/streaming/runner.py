@@ -4,7 +4,9 @@ Spark's checkpoint replays an unfinished batch with the same rows and number. Ev
 batch, so the replay skips the writes that had already succeeded.
 """
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -62,17 +66,24 @@ class Stream:
         writer = rows.writeStream.option("checkpointLocation", f"{self.outputs.path}/stream_checkpoint")
         writer = writer.outputMode(mode).foreachBatch(lambda batch, number: handle(stage(batch), number))
         trigger = {"processingTime": self.feed.interval} if self.feed.interval else {"availableNow": True}
-        # A stream copies the session's settings when it starts. Those that the user has chosen stay.
-        defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        added = {name: value for name, value in defaults.items() if self.spark.conf.get(name, None) is None}
-        try:
-            for name, value in added.items():
-                self.spark.conf.set(name, value)
+        with _state_defaults(self.spark):
             query = writer.trigger(**trigger).start()
+        query.awaitTermination()
+
+
+@contextmanager
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the user left open, just while a starting stream copies them."""
+    defaults = STATE_SETTINGS | {"spark.sql.shuffle.partitions": str(parallelism(spark))}
+    with _STARTING:
+        added = [name for name in defaults if spark.conf.get(name, None) is None]
+        try:
+            for name in added:
+                spark.conf.set(name, defaults[name])
+            yield
         finally:
             for name in added:
-                self.spark.conf.unset(name)
-        query.awaitTermination()
+                spark.conf.unset(name)
 
 
 def batch_load(number: int) -> str:

@@ -1,10 +1,13 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from shelfmatch.session import build_session
+from shelfmatch.sources import files
 from shelfmatch.sources.tables import SCHEMAS
 from tests import shops
 
@@ -89,3 +92,47 @@ def as_if_huge(settings, many_cells):
             "spark.sql.adaptive.coalescePartitions.enabled": False,
         }
     )
+
+
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Expect a job to fail at the write with the given path, when its files exist but its marker does not."""
+    touch, doomed = files.touch, set()
+
+    def failing_touch(spark, location):
+        if location.startswith(tuple(doomed)):
+            raise OSError("simulated stop")
+        touch(spark, location)
+
+    @contextmanager
+    def stopped(write):
+        doomed.add(str(write))
+        with pytest.raises(Exception, match="simulated stop"):
+            yield
+        doomed.remove(str(write))
+
+    monkeypatch.setattr(files, "touch", failing_touch)
+    return stopped
+
+
+@pytest.fixture(scope="session")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Run a check for all selected names of a test at once, and give each case its own outcome.
+
+    Jobs on tiny tables mostly wait for planning, so this shortens the suite considerably.
+    """
+
+    def run(check, name):
+        test = request.function
+        if test not in outcomes:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(4) as pool:
+                outcomes[test] = {each: pool.submit(check, each) for each in names}
+        outcomes[test][name].result()
+
+    return run

@@ -1,15 +1,12 @@
 """Helpers for building small inputs and comparing results."""
 
-import contextlib
 import math
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-import pytest
 
 from shelfmatch.cli import jobs
-from shelfmatch.sources import files
 from shelfmatch.sources.tables import SCHEMAS
 from shelfmatch.statements import statement
 
@@ -80,18 +77,3 @@ def dot(first, second):
 
 def cosine(first, second):
     return dot(first, second) / math.sqrt(dot(first, first)) / math.sqrt(dot(second, second))
-
-
-@contextlib.contextmanager
-def stopped_at(write):
-    """Fail the job when the files of the named write exist but its marker does not."""
-    touch = files.touch
-
-    def failing_touch(spark, location):
-        if f"/{write}-" in location:
-            raise OSError("simulated stop")
-        touch(spark, location)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
-        patch.setattr(files, "touch", failing_touch)
-        yield

@@ -7,14 +7,14 @@ from shelfmatch.sources.store import Outputs
 from shelfmatch.streaming.ratings import stream_ingest_ratings
 from shelfmatch.streaming.runner import ChangeTable, Feed, latest_by
 from tests import shops
-from tests.support import rows_of, stopped_at
+from tests.support import rows_of
 
 
-def test_readers_see_only_committed_writes(spark, tmp_path):
+def test_readers_see_only_committed_writes(spark, tmp_path, stopped_at):
     table = Outputs(spark, tmp_path).table("numbers")
     table.replace(spark.range(2))
     table.append(spark.range(2, 3), "late-load")
-    with stopped_at("numbers/000003"):
+    with stopped_at(tmp_path / "numbers/000003"):
         table.replace(spark.range(50))
     assert rows_of(table.read()) == [(0,), (1,), (2,)] and table.holds("late-load")
     table.replace(spark.range(7, 8))
