@@ -27,7 +27,9 @@ TERMS = {
         "log_sum": "if({x} = 0, 0, n_ratings * {log_x} + log_rating_sum)",
     },
     "sum": {
-        "n_factors": "if({x} IS NULL, 0, n_ratings)", "total": "{x} * rating_sum", "magnitude": "abs({x}) * rating_sum"
+        "n_factors": "if({x} IS NULL, 0, n_ratings)",
+        "total": "{x} * rating_sum",
+        "magnitude": "abs({x}) * rating_sum",
     },
 }
 

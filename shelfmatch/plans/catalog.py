@@ -96,7 +96,7 @@ def extend_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     first and its items second, so a restart between the two finishes the same load.
     """
     shop, outputs = Shop(spark, data_dir), Outputs(spark, out_dir)
-    dictionary, items = outputs.table("dictionary"), outputs.table("encoded_items")
+    dictionary, items = outputs.table("encoded_labels"), outputs.table("encoded_items")
 
     def encoded(products: DataFrame, order: str, first_id: int, is_new: bool) -> DataFrame:
         codes = encoding.label_encode(
@@ -123,13 +123,13 @@ def extend_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def assign_item_ids(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the readable item table: complete products, numbered from 1 in file order."""
     products = Shop(spark, data_dir).complete_products().select("row_no", *ENCODED_COLUMNS)
-    return Outputs(spark, out_dir).publish("items", encoding.assign_item_ids(products, "row_no"))
+    return Outputs(spark, out_dir).publish("numbered_products", encoding.assign_item_ids(products, "row_no"))
 
 
 def label_dictionary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the mapping between labels and codes, by which encoded vectors can be read."""
     products = Shop(spark, data_dir).complete_products()
-    return Outputs(spark, out_dir).publish("dictionary", encoding.label_dictionary(products, ENCODED_COLUMNS))
+    return Outputs(spark, out_dir).publish("product_labels", encoding.label_dictionary(products, ENCODED_COLUMNS))
 
 
 def label_encode(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

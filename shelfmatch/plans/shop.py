@@ -32,6 +32,8 @@ SEED = 42
 
 @dataclass(frozen=True)
 class Shop:
+    """The input tables in one folder. Vectors, ratings and requests come without their unusable rows."""
+
     spark: SparkSession
     data_dir: str
 

@@ -142,7 +142,7 @@ def refresh_item_neighbors(
     The comparison is stored before the lists are replaced, so a restart returns the same report.
     """
     shop, outputs = Shop(spark, data_dir), Outputs(spark, out_dir)
-    lists, moves = outputs.table("item_neighbors"), outputs.table("neighbor_moves")
+    lists, moves = outputs.table("requested_neighbors"), outputs.table("neighbor_moves")
     load = fingerprint(
         spark, [table_path(data_dir, name) for name in ("item_vectors", "vector_lines", "similar_requests")], k
     )

@@ -20,33 +20,33 @@ from shelfmatch.operators.ratings import (
 )
 from shelfmatch.operators.staging import Rows, Staged, stage
 from shelfmatch.plans.shop import LIST_LENGTH, Shop
+from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CORE_FEATURES, RATINGS_SCHEMA
 from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, batch_load, latest_by, started
 
 
 def ingest_ratings(events: DataFrame, stream: Stream) -> DataFrame:
-    """Append each sound event once to ``clean_ratings``, and each other one to ``invalid_events``."""
+    """Append each sound event once to ``clean_ratings``, and each other one to ``quarantined_events``."""
     clean = started(
         stream.outputs.table("clean_ratings"), f"event_id bigint, {RATINGS_SCHEMA}, rated_day date, late boolean"
     )
-    invalid = stream.outputs.table("invalid_events")
+    invalid = stream.outputs.table("quarantined_events")
 
     def store(batch: Staged, number: int) -> None:
         timing = f"{R.EVENT_DAY} AS rated_day", f"{R.IS_LATE} AS late"
         append_once(invalid, unsound_ratings(batch.df), number)
         append_once(clean, sound_ratings(batch.df).selectExpr("event_id", *PAIR, "rating", *timing), number)
 
-    stream.run(distinct_events(events), store)
+    stream.run("ingest", distinct_events(events), store)
     return clean.read()
 
 
 def maintain_profiles(events: DataFrame, ratings: DataFrame, vectors: Rows, stream: Stream) -> DataFrame:
-    """Start ``user_profiles`` from stored ratings, and add each batch to the profiles of its users.
+    """Start ``live_profiles`` from stored ratings, and add each batch to the profiles of its users.
 
     The table keeps additive terms, so a batch costs only its own ratings. Weights are scaled on reading.
     """
-    vectors = stage(vectors)
-    terms = ChangeTable(stream.outputs.table("user_profiles"), lambda parts: profiles.add_terms(parts.drop("batch")))
+    vectors, terms = stage(vectors), _terms_table(stream.outputs)
     if not terms.table.exists():
         terms.start(profiles.profile_terms(rating_rows(ratings), vectors, common=CORE_FEATURES))
 
@@ -54,8 +54,17 @@ def maintain_profiles(events: DataFrame, ratings: DataFrame, vectors: Rows, stre
         if not terms.holds(number):
             terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
 
-    stream.run(sound_events(events), update)
-    return profiles.with_weights(terms.read()).select("user_id", "feature", "n_factors", "weight")
+    stream.run("profiles", sound_events(events), update)
+    return live_profiles(stream.outputs)
+
+
+def live_profiles(outputs: Outputs) -> DataFrame:
+    """The profiles as of the last finished batch. Safe to call while the stream runs."""
+    return profiles.with_weights(_terms_table(outputs).read()).select("user_id", "feature", "n_factors", "weight")
+
+
+def _terms_table(outputs: Outputs) -> ChangeTable:
+    return ChangeTable(outputs.table("live_profiles"), lambda parts: profiles.add_terms(parts.drop("batch")))
 
 
 def serve_recommendations(
@@ -63,9 +72,10 @@ def serve_recommendations(
 ) -> DataFrame:
     """Remember each request's rating, and replace the lists of the users in each batch."""
     vectors, outputs = stage(vectors), stream.outputs
-    remembered, invalid = outputs.table("request_ratings"), outputs.table("invalid_requests")
+    remembered, invalid = outputs.table("request_ratings"), outputs.table("quarantined_requests")
     layout = "user_id bigint, items array<struct<rank int, item_id bigint, score double>>, batch bigint"
-    lists = ChangeTable(started(outputs.table("recommendations"), layout), latest_by("user_id"))
+    lists = _lists_table(outputs)
+    started(lists.table, layout)
 
     def answer(batch: Staged, number: int) -> None:
         if lists.holds(number):
@@ -79,8 +89,17 @@ def serve_recommendations(
         # A user with nothing left to recommend still needs a row, to replace their earlier list.
         lists.update(accepted.select("user_id").distinct().join(packed, "user_id", "left"), number)
 
-    stream.run(requests, answer)
-    return lists.read().selectExpr("user_id", "inline(items)")
+    stream.run("recommendations", requests, answer)
+    return live_recommendations(outputs)
+
+
+def live_recommendations(outputs: Outputs) -> DataFrame:
+    """The lists as of the last finished batch. Safe to call while the stream runs."""
+    return _lists_table(outputs).read().selectExpr("user_id", "inline(items)")
+
+
+def _lists_table(outputs: Outputs) -> ChangeTable:
+    return ChangeTable(outputs.table("live_recommendations"), latest_by("user_id"))
 
 
 def track_trending(events: DataFrame, stream: Stream, k: int = LIST_LENGTH) -> DataFrame:
@@ -99,7 +118,8 @@ def track_trending(events: DataFrame, stream: Stream, k: int = LIST_LENGTH) -> D
         charts.replace(leaders.select("rated_day", "rank", "item_id", "n_ratings", "mean_rating"), batch_load(number))
 
     dated = extend(sound_events(events), rated_day=R.EVENT_DAY)
-    stream.run(summarize(dated, keys, n_ratings="count(*)", mean_rating="avg(rating)"), update, "update")
+    running_totals = summarize(dated, keys, n_ratings="count(*)", mean_rating="avg(rating)")
+    stream.run("trending", running_totals, update, mode="update")
     return charts.read()
 
 

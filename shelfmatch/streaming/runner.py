@@ -1,7 +1,8 @@
 """Running a stream into tables so that a restart neither loses nor repeats input.
 
 Spark's checkpoint replays an unfinished batch with the same rows and number. Every write names its
-batch, so the replay skips the writes that had already succeeded.
+batch, so the replay skips the writes that had already succeeded. The checkpoint and the tables of a
+stream therefore belong together, and lie in the same folder.
 """
 
 import threading
@@ -61,9 +62,9 @@ class Stream:
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder)
 
-    def run(self, rows: DataFrame, handle: Callable[[Staged, int], None], mode: str = "append") -> None:
+    def run(self, name: str, rows: DataFrame, handle: Callable[[Staged, int], None], mode: str = "append") -> None:
         """Call ``handle`` with each batch and its number. Batches are staged, so state advances once."""
-        writer = rows.writeStream.option("checkpointLocation", f"{self.outputs.path}/stream_checkpoint")
+        writer = rows.writeStream.option("checkpointLocation", f"{self.outputs.path}/checkpoints/{name}")
         writer = writer.outputMode(mode).foreachBatch(lambda batch, number: handle(stage(batch), number))
         trigger = {"processingTime": self.feed.interval} if self.feed.interval else {"availableNow": True}
         with _state_defaults(self.spark):

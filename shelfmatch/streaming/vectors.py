@@ -11,6 +11,7 @@ from shelfmatch.operators.similarity import DIGITS, as_targets, vectors_of
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.operators.vectors import as_stored, unit_vectors
 from shelfmatch.plans.shop import Shop
+from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.vector_lines import invalid_lines, parse_lines, valid_lines
 from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, latest_by, started
 
@@ -18,12 +19,12 @@ ALERT_SCORE = 0.95
 
 
 def maintain_vectors(lines: DataFrame, stream: Stream) -> DataFrame:
-    """Keep in ``current_vectors`` each item's valid line with the highest ``line_no``, whenever it came."""
+    """Keep in ``live_vectors`` each item's valid line with the highest ``line_no``, whenever it came."""
     layout = """item_id bigint, line_no bigint, n_versions bigint,
         features array<struct<feature string, feature_value double>>,
         mean_value double, centered_norm double, batch bigint"""
-    current = ChangeTable(started(stream.outputs.table("current_vectors"), layout), latest_by("item_id"))
-    invalid = stream.outputs.table("invalid_lines")
+    current, invalid = _vector_table(stream.outputs), stream.outputs.table("quarantined_lines")
+    started(current.table, layout)
 
     def upsert(batch: Staged, number: int) -> None:
         append_once(invalid, invalid_lines(batch.df), number)
@@ -45,8 +46,17 @@ def maintain_vectors(lines: DataFrame, stream: Stream) -> DataFrame:
         described = extend(centered, mean_value=V.mean(), centered_norm=V.norm("centered"))
         current.update(described.drop("vals", "centered"), number)
 
-    stream.run(parse_lines(lines), upsert)
-    return current.read()
+    stream.run("vectors", parse_lines(lines), upsert)
+    return live_vectors(stream.outputs)
+
+
+def live_vectors(outputs: Outputs) -> DataFrame:
+    """The vectors as of the last finished batch. Safe to call while the stream runs."""
+    return _vector_table(outputs).read()
+
+
+def _vector_table(outputs: Outputs) -> ChangeTable:
+    return ChangeTable(outputs.table("live_vectors"), latest_by("item_id"))
 
 
 def alert_on_similar(lines: DataFrame, watched: DataFrame, stream: Stream, min_score: float = ALERT_SCORE) -> DataFrame:
@@ -58,16 +68,11 @@ def alert_on_similar(lines: DataFrame, watched: DataFrame, stream: Stream, min_s
         arrivals = valid_lines(batch.df)
         targets = as_targets(unit_vectors(arrivals), "line_no")
         close = find_matches(queries, targets, ["query_id"], Criteria(DIGITS, min_score=min_score))
-        named = lookup(
-            close.withColumnRenamed("target_id", "line_no"),
-            batch.part(arrivals.select("line_no", "item_id")),
-            "line_no",
-        )
-        append_once(
-            alerts, named.where("item_id <> query_id").select("line_no", "query_id", "item_id", "score"), number
-        )
+        ids = batch.view(arrivals.selectExpr("line_no AS target_id", "line_no", "item_id"))
+        others = lookup(close, ids, "target_id", skewed=False).where("item_id <> query_id")
+        append_once(alerts, others.select("line_no", "query_id", "item_id", "score"), number)
 
-    stream.run(parse_lines(lines), compare)
+    stream.run("alerts", parse_lines(lines), compare)
     return alerts.read()
 
 
