@@ -6,6 +6,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions.sql import array_of, column, extend, summarize, text
+from shelfmatch.operators.staging import stage
 
 # A HyperLogLog sketch with 2^15 registers has a standard error of 0.6%.
 SKETCH_BITS = 15
@@ -33,8 +34,8 @@ def drop_incomplete(products: DataFrame, attributes: Iterable[str]) -> DataFrame
 def value_counts(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """The number and share of products under each label of each attribute."""
     labels = _rows_of(products, ({"attribute": text(name), "label": f"string({column(name)})"} for name in attributes))
-    counts = summarize(labels, ["attribute", "label"], n_products="count(*)")
-    return counts.withColumn("share", counts["n_products"] / products.selectExpr("count(*)").scalar())
+    counts = stage(summarize(labels, ["attribute", "label"], n_products="count(*)"), total="sum(n_products)")
+    return extend(counts.df, share=f"try_divide(n_products, {(counts.figures['total'] or 0) // len(attributes)}L)")
 
 
 def attribute_agreement(products: DataFrame, attributes: Sequence[str]) -> DataFrame:

@@ -5,7 +5,6 @@ backfill run through the same file readers and streams as a live delivery.
 """
 
 import math
-import uuid
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,7 +14,7 @@ from shelfmatch.session import parallelism
 from shelfmatch.sources import files
 from shelfmatch.sources.catalog_csv import RECORD_NO
 from shelfmatch.sources.store import Outputs
-from shelfmatch.sources.tables import CATALOG_COLUMNS, read_table, table_path
+from shelfmatch.sources.tables import CATALOG_COLUMNS, read_spread, read_table, table_path
 
 # Bytes of archive per replayed file. Text takes several times the room of Parquet.
 _MIN_FILE_BYTES = 96 << 10
@@ -24,6 +23,8 @@ _MAX_FILE_BYTES = 64 << 20
 # Spark pads part numbers to five digits, so more files would no longer sort in the order of their lines.
 _MAX_FILES = 100_000
 
+_LONG_RECORD_END = "\x1e<end of record>\x1f\n"
+
 
 class CsvFiles(NamedTuple):
     paths: list[str]
@@ -40,10 +41,10 @@ def replay_catalog(spark: SparkSession, data_dir: str, outputs: Outputs) -> CsvF
     records = read_table(spark, data_dir, "catalog_csv")
     # A record that holds a line break stays whole only if records end with something else.
     multiline = not records.where(r"contains(csv_text, '\n') OR contains(csv_text, '\r')").isEmpty()
-    line_sep = f"\x1e{uuid.uuid5(uuid.NAMESPACE_URL, data_dir).hex}\n" if multiline else "\n"
+    line_sep = _LONG_RECORD_END if multiline else "\n"
     header = text(",".join([RECORD_NO, *CATALOG_COLUMNS]) + line_sep)
     opens_file = "monotonically_increasing_id() = shiftleft(bigint(spark_partition_id()), 33)"
-    lines = records.repartition(_file_count(spark, data_dir, "catalog_csv"), RECORD_NO).selectExpr(
+    lines = read_spread(spark, data_dir, "catalog_csv").selectExpr(
         f"concat(if({opens_file}, {header}, ''), {RECORD_NO}, ',', coalesce(csv_text, '')) AS value"
     )
     table = outputs.table("delivered_catalog", "text", lineSep=line_sep, maxRecordsPerFile="0")
@@ -65,14 +66,18 @@ def replay_vector_lines(spark: SparkSession, data_dir: str, outputs: Outputs) ->
 
 
 def replay_events(spark: SparkSession, data_dir: str, name: str, outputs: Outputs, batches: int) -> EventFiles:
-    """Deal an archived table over enough Parquet files for a stream of several batches.
+    """Return an archived table as enough Parquet files for a stream of several batches.
 
-    The files of an earlier attempt are kept, because the stream's checkpoint names them.
+    A table with too few files is dealt over more. The files of an earlier attempt are kept, because
+    the stream's checkpoint names them.
     """
+    rows = read_table(spark, data_dir, name)
+    if (n_files := len(rows.inputFiles())) >= batches:
+        return EventFiles(table_path(data_dir, name), math.ceil(n_files / batches))
     files_per_batch = math.ceil(_file_count(spark, data_dir, name) / batches)
     table = outputs.table(f"delivered_{name}")
     if not table.exists():
-        table.replace(read_table(spark, data_dir, name).repartition(batches * files_per_batch))
+        table.replace(rows.repartition(batches * files_per_batch))
     return EventFiles(table.folders()[0], files_per_batch)
 
 

@@ -40,7 +40,7 @@ def test_a_live_stream_remembers_events_between_runs(spark, tmp_path):
             pq.write_table(shops.table("rating_events", events), inbox / f"{number}.parquet")
         clean = stream_ingest_ratings(spark, str(tmp_path), str(tmp_path / "out"), Feed(str(inbox)))
         assert sorted(row.event_id for row in clean.collect()) == expected
-    quarantined = Outputs(spark, tmp_path / "out").table("invalid_events").read()
+    quarantined = Outputs(spark, tmp_path / "out").table("quarantined_events").read()
     assert rows_of(quarantined.select("event_id", "reason")) == [(3, "missing_id")]
 
 
