@@ -34,6 +34,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(path) or []]
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The absolute form of a path, with its file system."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toString()
+
+
 def total_bytes(spark: SparkSession, pattern: str) -> int:
     system, path = _locate(spark, pattern)
     return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(path) or [])
