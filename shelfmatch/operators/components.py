@@ -32,9 +32,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         for end in ("a", "b"):
             contracted = lookup(contracted.withColumnRenamed(end, "node"), merges[-1], "node")
             contracted = contracted.drop("node").withColumnRenamed("component", end)
-        remaining = stage_as_files(
-            contracted.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-        )
+        ordered = contracted.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        previous, remaining = remaining, stage_as_files(ordered.distinct())
+        previous.release()
 
     labels = _stars(remaining.df.coalesce(1), edges_per_task).selectExpr("a AS node", "b AS component")
     for merge in reversed(merges):

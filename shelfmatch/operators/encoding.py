@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from shelfmatch.functions.sql import column, extend, summarize, text
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import number_rows
-from shelfmatch.operators.staging import Rows, stage
+from shelfmatch.operators.staging import Rows, split_by, stage
 
 _LABEL = ["attribute", "number_label", "text_label"]
 
@@ -37,11 +37,10 @@ def label_encode(products: DataFrame, attributes: Sequence[str], dictionary: Row
     """
     dictionary = stage(label_dictionary(products, attributes) if dictionary is None else dictionary)
     kinds, encoded = dict(products.dtypes), products
-    for number, name in enumerate(attributes):
+    for number, (name, part) in enumerate(split_by(dictionary, "attribute", attributes).items()):
         label = f"cast({_exact_label(products, name)} AS {kinds[name]})"
-        codes = dictionary.df.where(f"attribute = {text(name)}")
-        codes = codes.selectExpr(f"try_{label} AS {column(name)}", f"code AS _code_{number}")
-        encoded = lookup(encoded, dictionary.part(codes), name, "left")
+        codes = part.df.selectExpr(f"try_{label} AS {column(name)}", f"code AS _code_{number}")
+        encoded = lookup(encoded, part.view(codes), name, "left")
     code_of = {name: f"_code_{number}" for number, name in enumerate(attributes)}
     return encoded.selectExpr(*(f"{code_of.get(name, column(name))} AS {column(name)}" for name in products.columns))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, extend, summarize
-from shelfmatch.operators.staging import Rows, Staged, frame, stage, stage_as_files
+from shelfmatch.operators.staging import Rows, Staged, frame, stage
 from shelfmatch.session import parallelism
 
 # So few facts cannot overload a task. Fewer still have their keys listed in a filter.
@@ -17,6 +17,9 @@ MAX_LISTED_KEYS = 2_000
 SLICES_PER_TASK = 4
 SAMPLE_ROWS_PER_SLICE = 200
 
+# Of facts that were not counted, one in this many is sampled.
+SAMPLE_STEP = 64
+
 
 def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inner", skewed: bool = True) -> DataFrame:
     """Join ``facts``, whose keys may be hot, to ``details``, which has few rows per key.
@@ -36,7 +39,7 @@ def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inne
         return frame(facts).join(F.broadcast(details.df), keys, how)
     if not skewed:
         return frame(facts).join(details.df.hint("merge"), keys, how)
-    return _salted_join(facts if isinstance(facts, Staged) else stage_as_files(facts), details.df, keys, how)
+    return _salted_join(facts, details.df, keys, how)
 
 
 def having_keys(rows: DataFrame, named: Staged, key: str) -> DataFrame:
@@ -68,19 +71,31 @@ def _join_few(facts: Staged, details: Rows, keys: list[str], how: str) -> DataFr
     return (F.broadcast(facts.df) if how == "inner" else facts.df).join(details, keys, how)
 
 
-def _salted_join(facts: Staged, details: DataFrame, keys: list[str], how: str) -> DataFrame:
-    slice_rows = max(SAMPLE_ROWS_PER_SLICE, facts.rows // (SLICES_PER_TASK * parallelism(details.sparkSession)))
-    step = slice_rows // SAMPLE_ROWS_PER_SLICE
+def _salted_join(facts: Rows, details: DataFrame, keys: list[str], how: str) -> DataFrame:
     key_hash = f"xxhash64({', '.join(map(column, keys))})"
-    # Staged rows are read in the same order on every attempt, so a retried task deals them alike.
-    numbered = extend(facts.df, _key=key_hash, _ticket="xxhash64(monotonically_increasing_id())")
-    shares = summarize(numbered.where(f"_ticket % {step} = 0"), ["_key"], _n=f"ceil(count(*) * {step / slice_rows}D)")
-    # Only keys that fill more than a slice remain, so there are fewer of them than slices.
-    hot = F.broadcast(stage(shares.where("_n > 1")).df)
+    hashes = frame(facts).selectExpr(f"{key_hash} AS _key")
+    # A retried task must deal its rows alike. Staged rows always come in the same order, and others are sorted.
+    if isinstance(facts, Staged):
+        if tuple(keys) not in facts.hot_keys:
+            facts.hot_keys[tuple(keys)] = _hot_keys(hashes, facts.rows)
+        ordered, hot = facts.df, facts.hot_keys[tuple(keys)]
+    else:
+        content = F.xxhash64(*(column(name) for name, kind in facts.dtypes if "map<" not in kind))
+        ordered, hot = facts.sortWithinPartitions(content), _hot_keys(hashes)
+    ticketed = extend(ordered, _key=key_hash, _ticket="xxhash64(monotonically_increasing_id())")
 
     def salted(rows: DataFrame, salt: str) -> DataFrame:
-        return extend(rows.join(hot, "_key", "left"), _salt=salt).drop("_key", "_ticket", "_n")
+        return extend(rows.join(F.broadcast(hot), "_key", "left"), _salt=salt).drop("_key", "_ticket", "_n")
 
-    dealt = salted(numbered, "pmod(_ticket, coalesce(_n, 1))")
+    dealt = salted(ticketed, "pmod(_ticket, coalesce(_n, 1))")
     copied = salted(extend(details, _key=key_hash), "explode(sequence(0L, coalesce(_n, 1) - 1))")
     return dealt.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(hashes: DataFrame, rows: int | None = None) -> DataFrame:
+    """Each ``_key`` that fills more than a slice, with its number of slices ``_n``. There are fewer than slices."""
+    slices = SLICES_PER_TASK * parallelism(hashes.sparkSession)
+    step = SAMPLE_STEP if rows is None else max(1, rows // (slices * SAMPLE_ROWS_PER_SLICE))
+    counts = stage(summarize(hashes.sample(1 / step, seed=0), ["_key"], n="count(*)"), total="coalesce(sum(n), 0)")
+    per_slice = max(counts.figures["total"] / slices, SAMPLE_ROWS_PER_SLICE / step)
+    return counts.df.selectExpr("_key", f"ceil(n / {per_slice}D) AS _n").where("_n > 1")

@@ -71,10 +71,12 @@ def profile_terms(
     if not common:
         return one_by_one(lookup(history, vectors, "item_id"))
     items = extend(frame(vectors), xs=f"array({', '.join(V.value_of(text(name)) for name in common)})")
-    rated = lookup(history, without_features(extend(items, logs="transform(xs, x -> ln(abs(x)))"), common), "item_id")
+    items = stage(without_features(extend(items, logs="transform(xs, x -> ln(abs(x)))"), common))
+    rated = lookup(history, items.view(items.df.drop("names", "vals")), "item_id")
+    unusual = lookup(history, items.view(items.df.where("size(names) > 0").drop("xs", "logs")), "item_id")
     records = ({"feature": text(name), **sums(f"xs[{place}]", f"logs[{place}]")} for place, name in enumerate(common))
     side_by_side = summarize(rated, keys, terms=array_of(records)).selectExpr(*keys, "inline_outer(terms)")
-    return side_by_side.where("n_factors > 0").unionByName(one_by_one(rated))
+    return side_by_side.where("n_factors > 0").unionByName(one_by_one(unusual))
 
 
 def add_terms(terms: DataFrame, keys: Sequence[str] = USER) -> DataFrame:

@@ -1,5 +1,6 @@
 """Compute a DataFrame once, keep it in the shared folder, and learn its size on the way."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -8,8 +9,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfmatch.functions.sql import column
+from shelfmatch.functions.sql import column, summarize
 from shelfmatch.session import fresh_folder, shared_folder
+from shelfmatch.sources import files
 
 BROADCAST_SETTING = "spark.shelfmatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -27,12 +29,20 @@ class Staged:
     rows: int
     nbytes: int
     figures: dict[str, Any] = field(default_factory=dict)
+    # What ``lookup`` has learned about this table's frequent keys, by key columns.
+    hot_keys: dict[tuple[str, ...], DataFrame] = field(default_factory=dict)
+    _folder: str | None = None
 
     @property
     def is_small(self) -> bool:
         """Whether the measured size allows a broadcast."""
         return self.nbytes <= int(self.df.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
+    def release(self) -> None:
+        """Remove the folder that ``stage_as_files`` made for this table, once nothing will read it again."""
+        if self._folder:
+            files.remove_own_folder(self.df.sparkSession, self._folder)
+
     def view(self, narrowed: DataFrame) -> "Staged":
         """A filter or projection of this table: as cheap to read again, and no larger."""
         return Staged(narrowed, self.rows, self.nbytes)
@@ -62,13 +72,22 @@ def stage_as_files(rows: DataFrame, **figures: str) -> Staged:
     """Like ``stage``, through Parquet.
 
     Meant for loops: a checkpoint inherits its plan's size estimate, which joins multiply at every
-    pass until planning stalls.
+    pass until planning stalls. A loop should ``release`` each pass's table when the next is written.
     """
     spark = rows.sparkSession
     folder = fresh_folder(spark, "staged")
     observed, observation = _measured(rows, figures)
     observed.write.parquet(folder)
-    return _with_size(spark.read.schema(rows.schema).parquet(folder), observation)
+    return _with_size(spark.read.schema(rows.schema).parquet(folder), observation, folder)
+
+
+def split_by(rows: Staged, key: str, values: Sequence[str]) -> dict[str, Staged]:
+    """The rows under each of a few values of ``key``. Unless the whole is small, one pass measures all parts."""
+    sizes = dict.fromkeys(values, (rows.rows, rows.nbytes) if rows.is_small else (0, 0))
+    if not rows.is_small:
+        wanted = rows.df.where(F.col(key).isin(list(values)))
+        sizes |= {value: size for value, *size in summarize(wanted, [key], **_size_measures(rows.df)).collect()}
+    return {value: Staged(rows.df.where(F.col(key) == value), *size) for value, size in sizes.items()}
 
 
 def bounded_sample(rows: Staged, key: str, size: int) -> pa.Table:
@@ -78,16 +97,20 @@ def bounded_sample(rows: Staged, key: str, size: int) -> pa.Table:
     return drawn.toArrow().sort_by(key)
 
 
-def _measured(rows: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
+def _size_measures(rows: DataFrame) -> dict[str, str]:
     width = " + ".join(_bytes(column(item.name), item.dataType) for item in rows.schema)
-    measures = {"_rows": "count(*)", "_bytes": f"coalesce(sum({_ROW_OVERHEAD}L + {width}), 0)", **figures}
+    return {"_rows": "count(*)", "_bytes": f"coalesce(sum({_ROW_OVERHEAD}L + {width}), 0)"}
+
+
+def _measured(rows: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
+    measures = _size_measures(rows) | figures
     observation = Observation()
     return rows.observe(observation, *(F.expr(f"{sql} AS {name}") for name, sql in measures.items())), observation
 
 
-def _with_size(rows: DataFrame, observation: Observation) -> Staged:
+def _with_size(rows: DataFrame, observation: Observation, folder: str | None = None) -> Staged:
     figures = dict(observation.get)
-    return Staged(rows, figures.pop("_rows"), figures.pop("_bytes"), figures)
+    return Staged(rows, figures.pop("_rows"), figures.pop("_bytes"), figures, _folder=folder)
 
 
 def _bytes(value: str, kind: T.DataType) -> str:

@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 Paths = str | Sequence[str]
 
+# Where a row of a file scan comes from. These values sort in file order.
+POSITION = """named_struct(
+    'file', _metadata.file_path, 'split', _metadata.file_block_start, 'row', monotonically_increasing_id())"""
+
 
 def as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
@@ -17,9 +21,7 @@ def read_lines(spark: SparkSession, paths: Paths, name: str, line_sep: str | Non
 
     Files follow each other in the order of their paths.
     """
-    position = """named_struct(
-        'file', _metadata.file_path, 'split', _metadata.file_block_start, 'row', monotonically_increasing_id())"""
-    return spark.read.text(as_list(paths), lineSep=line_sep).selectExpr(f"{position} AS position", f"value AS {name}")
+    return spark.read.text(as_list(paths), lineSep=line_sep).selectExpr(f"{POSITION} AS position", f"value AS {name}")
 
 
 def fingerprint(spark: SparkSession, paths: Paths, *settings: object) -> str:
@@ -51,6 +53,19 @@ def touch(spark: SparkSession, location: str) -> None:
     system.create(path, False).close()
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a path that does not exist yet."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if system.exists(new) or not (system.mkdirs(new.getParent()) and system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}.")
+
+
+def remove_own_folder(spark: SparkSession, location: str) -> None:
+    """Remove a working folder that this run has made. Never pass a path that came from outside."""
+    system, path = _locate(spark, location)
+    system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
