@@ -30,8 +30,8 @@ def sample_items_per_user(quotas: DataFrame, items: DataFrame, seed: int) -> Dat
     largest = quotas.selectExpr("coalesce(max(quota), 0)").first()[0]
     if largest > catalog.rows:
         raise ValueError(f"Cannot draw {largest} different items for a user from a catalog of {catalog.rows}.")
-    positions = distinct_positions("quota", largest, max(catalog.rows, 1), seed, "user_id")
-    spread = quotas.repartition(parallelism(quotas.sparkSession), "user_id")
+    positions = distinct_positions("quota", catalog.rows, seed, "user_id")
+    spread = quotas.where("quota > 0").repartition(parallelism(quotas.sparkSession), "user_id")
     drawn = spread.selectExpr("user_id", f"explode({positions}) AS position")
     return lookup(drawn, catalog, "position", skewed=False).select("user_id", "item_id")
 
