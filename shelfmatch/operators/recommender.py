@@ -13,7 +13,7 @@ from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import similarity
 from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.profiles import RAW_WEIGHTS, USER, add_terms, profile_terms, with_weights
+from shelfmatch.operators.profiles import RAW_WEIGHTS, USER, add_terms, profile_terms, user_profiles, with_weights
 from shelfmatch.operators.ratings import PAIR, histories, rating_rows
 from shelfmatch.operators.search import Criteria, dot_products, find_matches
 from shelfmatch.operators.similarity import BEST_FIRST, as_targets
@@ -46,14 +46,14 @@ def recommend_for_user(
 
 
 def recommend(
-    profiles: DataFrame, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, slack: float = 0.0
+    profiles: DataFrame, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, probes: int | None = None
 ) -> DataFrame:
     """The ``k`` best items for each profile among those that its ``user_id`` has not rated.
 
     If ``request_item`` is among the keys, that item counts as rated too.
     """
     packed, wide = _split_by_width(profiles, keys)
-    lists = best_unrated(packed, vectors, history, k, keys, slack)
+    lists = best_unrated(packed, vectors, history, k, keys, probes)
     if wide is None:
         return lists
     scores = _unrated(_scores_by_join(wide, frame(as_targets(vectors)), keys), history)
@@ -61,12 +61,19 @@ def recommend(
     return lists.unionByName(ranked.select(*keys, *LIST_COLUMNS))
 
 
+def recommend_to_all(
+    history: Staged, vectors: Staged, k: int, common: Sequence[str] = (), probes: int | None = None
+) -> DataFrame:
+    """The lists of all users in ``history``, by their product profiles."""
+    return recommend(user_profiles(history, vectors, common=common), vectors, history, k, probes=probes)
+
+
 def best_unrated(
-    tastes: Rows, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, slack: float = 0.0
+    tastes: Rows, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, probes: int | None = None
 ) -> DataFrame:
     """Like ``recommend``, for profiles that are given as vectors."""
     queries = _with_barred(tastes, history, "user_id", extra=int("request_item" in keys))
-    criteria = Criteria(DIGITS, k, slack=slack)
+    criteria = Criteria(DIGITS, k, probes=probes)
     lists = find_matches(queries, as_targets(vectors), keys, criteria, lambda pairs: _unrated(pairs, history))
     return lists.withColumnRenamed("target_id", "item_id").select(*keys, *LIST_COLUMNS)
 
@@ -115,8 +122,18 @@ def contributions(pairs: Rows, profiles: DataFrame, vectors: Rows, keys: Sequenc
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame, vectors: Rows) -> DataFrame:
     """Add ``overlap`` and ``score`` to distinct rows with a user and an item that share a feature."""
-    terms = contributions(pairs, profiles, vectors)
-    return summarize(terms, pairs.columns, overlap="count(*)", score=f"round(sum(contribution), {DIGITS})")
+    (packed, wide), pairs = _split_by_width(profiles, USER), stage(pairs)
+    items = frame(vectors).selectExpr("item_id", "names AS item_names", "vals AS item_vals")
+    items = vectors.view(items) if isinstance(vectors, Staged) else items
+    scores = lookup(lookup(pairs, items, "item_id"), packed, "user_id").selectExpr(
+        *pairs.df.columns,
+        "bigint(size(filter(item_names, name -> array_contains(names, name)))) AS overlap",
+        f"round({V.dot('item_names', 'item_vals')}, {DIGITS}) AS score",
+    )
+    if wide is not None:
+        measures = {"overlap": "count(*)", "score": f"round(sum(contribution), {DIGITS})"}
+        scores = scores.unionByName(summarize(contributions(pairs, wide, vectors), pairs.df.columns, **measures))
+    return scores.where("overlap > 0")
 
 
 def strongest_reasons(lists: DataFrame, profiles: DataFrame, vectors: Rows, keys: Sequence[str], n: int) -> DataFrame:

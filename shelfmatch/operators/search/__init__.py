@@ -6,7 +6,7 @@ joins all queries to all targets, and has three plans:
 * ``dot_products`` joins on the feature name. It suits one query, or vectors too wide for one row.
 * A measured, small batch of queries is sent to every task and the targets are scanned in place.
 * Any other number of queries is routed to the cells of the target space that can still hold a
-  match (see ``cells``).
+  match (see ``cells``), and within each to the leaves that can (see ``leaves``).
 """
 
 from shelfmatch.operators.search.kernel import Criteria

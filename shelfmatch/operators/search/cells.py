@@ -1,39 +1,48 @@
 """A shuffle join of queries to the cells of the target space that can hold their matches.
 
-Targets are partitioned like a range partitioning in many dimensions: the cuts come from a sample,
-and the extent of each cell is then measured on all rows. A query visits only cells whose extent
-allows a score above its floor, so the sample affects speed and never the result.
+Targets are partitioned like a range partitioning in many dimensions, level by level, until every cell
+fits in a task. The cuts come from samples, and the extent of each cell is then measured on all rows.
+A query descends only into cells whose extent allows a score above its floor, so the samples affect
+speed and never the result. Cuts and extents are tables, so there may be any number of cells.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfmatch.functions.sql import extend, pick, summarize
+from shelfmatch.functions.sql import extend, summarize
+from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.search import geometry
-from shelfmatch.operators.search.geometry import Boxes, Splits, points, sketch
-from shelfmatch.operators.search.kernel import Criteria, match_block
+from shelfmatch.operators.search.geometry import Boxes, Outlook, Splits, points
+from shelfmatch.operators.search.kernel import Criteria
+from shelfmatch.operators.search.leaves import match_by_leaf
 from shelfmatch.operators.staging import Staged, bounded_sample, stage
 from shelfmatch.session import parallelism
 
-CELL_ROWS_SETTING = "spark.shelfmatch.search.minCellRows"
-DEFAULT_CELL_ROWS = 1024
+CELL_ROWS_SETTING = "spark.shelfmatch.search.cellRows"
+LEAF_ROWS_SETTING = "spark.shelfmatch.search.leafRows"
+DEFAULT_CELL_ROWS = 16_384
+DEFAULT_LEAF_ROWS = 256
 
-# The tree may have four times as many leaves, whose boxes then take 42 MB in every task.
-MAX_CELLS = 4096
+# A cell is cut into about this many at most, so three levels hold 270 billion targets.
+FAN_OUT = 256
 SAMPLE_ROWS_PER_CELL = 64
 
-# Hot cells are salted on both sides until no group is larger than this.
-MAX_GROUP_TARGETS = 32_768
-MAX_GROUP_QUERIES = 16_384
+# After its first cell, an approximate search follows this many branches on each level.
+BRANCH_PROBES = 3
 
-_GROUPS_PER_TASK = 8
-_BOUNDS_PER_STEP = 1 << 17
+# The rows that go to one cell are dealt into lanes, so that a hot cell is worked on by many tasks.
+MIN_LANE_ROWS = 1024
+MAX_LANE_ROWS = 16_384
+
+_GROUPS_PER_TASK = 4
+
+Meeting = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
 
 
 def result_schema(queries: DataFrame, keys: list[str], criteria: Criteria) -> T.StructType:
@@ -44,123 +53,156 @@ def result_schema(queries: DataFrame, keys: list[str], criteria: Criteria) -> T.
 
 
 class Cells:
-    """Targets (``target_id``, ``names``, ``vals``, ``scope``), staged with the cell of each."""
+    """Targets (``target_id``, ``names``, ``vals``, ``scope``), each with the path of its ``cell`` in the tree."""
 
     def __init__(self, targets: Staged, criteria: Criteria):
-        self.spark, self.criteria = targets.df.sparkSession, criteria
-        cell_rows = int(self.spark.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
-        # Cells and their size both grow with the root of the table, to balance routing and scoring.
-        n_cells = max(1, min(targets.rows // cell_rows, int(8 * math.sqrt(targets.rows / cell_rows)), MAX_CELLS))
-        sample = bounded_sample(targets, "target_id", SAMPLE_ROWS_PER_CELL * n_cells)
-        self.axes = geometry.common_features(sample)
-        located = points(sample, self.axes)
-        if criteria.across_scopes:
-            # Cutting by scope would tear apart the neighbours that such a search is looking for.
-            located[:, geometry.SCOPE] = 0
-        placed = stage(_place(targets.df, self.axes, Splits.fit(located, n_cells))).df
-        self.targets = placed.drop("axes", "coordinates")
-        self.boxes = _measure(placed)
-
-    def scout(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        """Match every query against its few most promising cells."""
-        return self._match(_route(queries, self.axes, self.boxes, self.criteria, scouting=True), keys)
-
-    def search(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        """Match every query against all cells that can reach its floor."""
-        return self._match(_route(queries, self.axes, self.boxes, self.criteria, scouting=False), keys)
-
-    def _match(self, queries: DataFrame, keys: list[str]) -> DataFrame:
-        criteria, routed = self.criteria, stage(queries).df
-        visits = extend(routed, cell="explode(cells)").drop("cells")
-        lanes, shards = self._salt_counts(visits)
-
-        # A query takes one lane of every shard of a cell, and a target one shard of every lane.
-        n_lanes, n_shards = pick(lanes, "cell"), pick(shards, "cell")
-        visits = extend(visits, lane=f"pmod(xxhash64({', '.join(keys)}), {n_lanes})", shard=_each_below(n_shards))
-        visited = self.targets.where(f"{n_lanes} > 0")
-        visited = extend(visited, lane=_each_below(n_lanes), shard=f"pmod(xxhash64(target_id), {n_shards})")
-
-        def match_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            group = pa.Table.from_batches(batches)
-            is_query, is_target = group["target_id"].is_null(), group["target_id"].is_valid()
-            yield from match_block(group.filter(is_query), group.filter(is_target), keys, criteria)
-
-        # Groups are numbered and dealt to the tasks in turn, which spreads a hot cell better than a hash.
-        sizes, both = lanes * shards, visits.unionByName(visited, allowMissingColumns=True)
-        both = extend(both, group=f"int({pick(np.cumsum(sizes) - sizes, 'cell')} + lane * {n_shards} + shard)")
-        n_groups, slots = int(sizes.sum()), parallelism(self.spark)
-        n_tasks = max(1, min(n_groups, slots * math.ceil(n_groups / slots / _GROUPS_PER_TASK)))
-        groups = both.drop("cell", "lane", "shard").repartitionById(n_tasks, "group").groupBy("group")
-        return groups.applyInArrow(match_group, result_schema(queries, keys, criteria))
-
-    def _salt_counts(self, visits: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-        """Per cell, the number of lanes for its visiting queries and of shards for its targets."""
-        demand = summarize(visits, ["cell"], n="count(*)").toArrow()
-        n_visits, n_targets = np.zeros((2, self.boxes.cell.max() + 1), dtype=int)
-        n_visits[demand["cell"].to_numpy()] = demand["n"].to_numpy()
-        n_targets[self.boxes.cell] = self.boxes.size
-        even_share = n_visits.sum() / (_GROUPS_PER_TASK * parallelism(self.spark))
-        lane_size = np.clip(even_share, MAX_GROUP_QUERIES / 16, MAX_GROUP_QUERIES)
-        return np.ceil(n_visits / lane_size), np.ceil(n_targets / MAX_GROUP_TARGETS)
-
-
-def _each_below(count: str) -> str:
-    return f"explode(sequence(0L, {count} - 1))"
-
-
-def _place(targets: DataFrame, axes: list[str], splits: Splits) -> DataFrame:
-    """Add each target's cell and the non-zero coordinates of its point."""
-
-    @F.arrow_udf("cell bigint, axes array<bigint>, coordinates array<double>")
-    def place(rows: pa.Array) -> pa.Array:
-        located = points(pa.Table.from_struct_array(rows), axes)
-        filled = located != 0
-        parts = [splits.cells(located), _lists(filled, np.nonzero(filled)[1]), _lists(filled, located[filled])]
-        return pa.StructArray.from_arrays(parts, ["cell", "axes", "coordinates"])
-
-    return targets.withColumn("_place", place(F.expr("struct(*)"))).selectExpr(*targets.columns, "_place.*")
-
-
-def _measure(placed: DataFrame) -> Boxes:
-    """Collect one row per cell and axis, a number that the tree and the sketch width bound."""
-    coordinates = placed.selectExpr("cell", "inline(arrays_zip(axes, coordinates)) AS (axis, x)")
-    figures = summarize(
-        coordinates, ["cell", "axis"], n="count(*)", low="min(x)", high="max(x)", total="sum(x)", squares="sum(x * x)"
-    ).toArrow()
-    cells, row = np.unique(figures["cell"].to_numpy(), return_inverse=True)
-    grids = np.zeros((5, len(cells), geometry.ONE + 1))
-    grids[:, row, figures["axis"].to_numpy()] = [values.to_numpy() for values in figures.columns[2:]]
-    n, low, high, total, squares = grids
+        settings = targets.df.sparkSession.conf
+        self.criteria, self.levels = criteria, []
+        self.leaf_rows = int(settings.get(LEAF_ROWS_SETTING, str(DEFAULT_LEAF_ROWS)))
+        self.targets = targets.view(extend(targets.df, cell="''"))
+        cell_rows = int(settings.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
+        sized, largest, previous = extend(self.targets.df, size=f"{targets.rows}L"), targets.rows, math.inf
+        # Equal vectors whose ids are equal as doubles cannot be cut apart, so a cell may stop shrinking.
+        while 2 * cell_rows < largest < previous:
+            if not self.levels:
+                self.axes = geometry.common_features(bounded_sample(targets, "target_id", MAX_LANE_ROWS))
+            placed = stage(self._place(self._cuts(sized, cell_rows)))
+            extents = stage(_extents(placed.df), largest="max(n)")
+            self.levels.append(extents.df)
+            self.targets = placed.view(placed.df.drop("cell", "axes", "coordinates").withColumnRenamed("child", "cell"))
+            sizes = extents.df.where(f"axis = {geometry.ONE}").selectExpr("child AS cell", "n AS size")
+            sized = lookup(self.targets, extents.part(sizes), "cell")
+            previous, largest = largest, extents.figures["largest"]
+
+    def scout(self, queries: Staged, keys: list[str]) -> DataFrame:
+        """Match every query against its most promising cell, which the result names as ``cell``."""
+        return self._match(self._route(queries, keys, scouting=True), keys)
+
+    def search(self, queries: Staged, keys: list[str]) -> DataFrame:
+        """Match every query against the cells that can reach its floor, except one that it has ``scouted``."""
+        visits = self._route(queries, keys, scouting=False)
+        if "scouted" in visits.df.columns:
+            visits = visits.view(visits.df.where("cell IS DISTINCT FROM scouted"))
+        return self._match(visits, keys).drop("cell")
+
+    def _cuts(self, sized: DataFrame, cell_rows: int) -> DataFrame:
+        """For every cell, the k-d tree that divides it, fitted on a bounded sample."""
+        axes, across_scopes = self.axes, self.criteria.across_scopes
+
+        def fit(sample: pa.Table) -> pa.Table:
+            located = points(sample.sort_by("target_id"), axes)
+            splits = Splits.fit(located, sample["parts"][0].as_py(), by_scope=not across_scopes)
+            return pa.table({"cell": sample["cell"][:1]} | {name: [part] for name, part in splits._asdict().items()})
+
+        parted = extend(sized, parts=f"least(ceil(size / {cell_rows}), {FAN_OUT})")
+        sample = parted.where(f"pmod(xxhash64(cell, target_id), size) < parts * {SAMPLE_ROWS_PER_CELL}")
+        schema = "cell string, axis array<bigint>, cut array<double>, child array<bigint>"
+        return sample.groupBy("cell").applyInArrow(fit, schema)
+
+    def _place(self, cuts: DataFrame) -> DataFrame:
+        """Add each target's ``child`` cell and the non-zero coordinates of its point."""
+        axes = self.axes
+
+        def place(targets: pa.Table, cut: pa.Table) -> Iterator[pa.RecordBatch]:
+            located = points(targets, axes)
+            nodes = Splits(*(cut[name].to_numpy()[0] for name in Splits._fields)).cells(located)
+            filled, parent = located != 0, cut["cell"][0].as_py()
+            added = {
+                "child": [f"{parent}/{node}" for node in nodes.tolist()],
+                "axes": _lists(filled, np.nonzero(filled)[1]),
+                "coordinates": _lists(filled, located[filled]),
+            }
+            yield from pa.table(dict(zip(targets.column_names, targets.columns)) | added).to_batches()
+
+        schema = _layout(self.targets.df) + ", child string, axes array<bigint>, coordinates array<double>"
+        return _meet(self.targets, ["target_id"], cuts, place, schema, at_root=not self.levels)
+
+    def _route(self, queries: Staged, keys: list[str], scouting: bool) -> Staged:
+        """One row per query and ``cell`` that it is to visit."""
+        visits = queries.view(extend(queries.df, cell="''"))
+        for depth, extents in enumerate(self.levels):
+            descend = _descent(self.axes, self.criteria, scouting)
+            visits = stage(_meet(visits, keys, extents, descend, _layout(visits.df), at_root=not depth))
+        return visits
+
+    def _match(self, visits: Staged, keys: list[str]) -> DataFrame:
+        criteria, leaf_rows = self.criteria, self.leaf_rows
+
+        def match(queries: pa.Table, targets: pa.Table) -> Iterator[pa.RecordBatch]:
+            return match_by_leaf(queries, targets, [*keys, "cell"], criteria, leaf_rows)
+
+        schema = result_schema(visits.df, [*keys, "cell"], criteria).toDDL()
+        return _meet(visits, keys, self.targets.df, match, schema, at_root=not self.levels)
+
+
+def _meet(many: Staged, keys: list[str], few: DataFrame, work: Meeting, schema: str, at_root: bool) -> DataFrame:
+    """Call ``work`` with each lane of a cell's ``many`` rows and with all of that cell's ``few`` rows."""
+    slots = parallelism(few.sparkSession)
+    lane_rows = min(max(math.ceil(many.rows / slots), MIN_LANE_ROWS), MAX_LANE_ROWS)
+    if at_root:
+        n_groups = max(1, math.ceil(many.rows / lane_rows))
+        dealt, copied = (extend(side, n_lanes=f"{n_groups}L") for side in (many.df, few))
+    else:
+        counts = summarize(many.df, ["cell"], n_lanes=f"ceil(count(*) / {lane_rows})")
+        lanes = stage(counts, total="coalesce(sum(n_lanes), 1)")
+        n_groups = lanes.figures["total"]
+        dealt, copied = lookup(many, lanes, "cell"), lookup(few, lanes, "cell", skewed=False)
+    dealt = extend(dealt, lane=f"pmod(xxhash64({', '.join(keys)}), n_lanes)", is_dealt="true")
+    copied = extend(copied, lane="explode(sequence(0L, n_lanes - 1))")
+    left, right, layout = many.df.columns, few.columns, to_arrow_schema(T.DataType.fromDDL(schema))
+
+    def work_on_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group = pa.Table.from_batches(batches)
+        marks = group["is_dealt"]
+        if marks.null_count < len(marks):
+            for batch in work(group.select(left).filter(marks), group.select(right).filter(marks.is_null())):
+                yield batch.cast(layout)
+
+    # The lanes of a cell go to consecutive tasks, which spreads a hot cell better than a hash.
+    n_tasks = min(n_groups, slots) if at_root else max(2 * slots, n_groups // _GROUPS_PER_TASK)
+    both = extend(dealt.unionByName(copied, allowMissingColumns=True), task=f"int(pmod(hash(cell) + lane, {n_tasks}))")
+    return both.repartitionById(n_tasks, "task").groupBy("task", "cell", "lane").applyInArrow(work_on_group, schema)
+
+
+def _descent(axes: list[str], criteria: Criteria, scouting: bool) -> Meeting:
+    """The step that sends the queries in a cell on to its children."""
+
+    def descend(queries: pa.Table, extents: pa.Table) -> Iterator[pa.RecordBatch]:
+        boxes = _boxes(extents)
+        for first in range(0, len(queries), MIN_LANE_ROWS):
+            some = queries.slice(first, MIN_LANE_ROWS)
+            outlook = Outlook.of(some, axes, boxes, criteria)
+            chosen = outlook.reachable(some["floor"].to_numpy(), some["floor_id"].to_numpy())
+            if scouting:
+                chosen = outlook.foremost(chosen, boxes=1)
+            elif criteria.probes:
+                chosen = outlook.foremost(chosen, boxes=BRANCH_PROBES + 1) | outlook.rich(chosen, criteria)
+            rows, children = np.nonzero(chosen)
+            place = some.column_names.index("cell")
+            yield from some.take(rows).set_column(place, "cell", pa.array(boxes.cell[children], "string")).to_batches()
+
+    return descend
+
+
+def _extents(placed: DataFrame) -> DataFrame:
+    """One row for each ``child`` of a ``cell`` and each axis on which its points are not all zero."""
+    coordinates = placed.selectExpr("cell", "child", "inline(arrays_zip(axes, coordinates)) AS (axis, x)")
+    return summarize(coordinates, ["cell", "child", "axis"], n="count(*)", low="min(x)", high="max(x)", total="sum(x)")
+
+
+def _boxes(extents: pa.Table) -> Boxes:
+    children, row = np.unique(extents["child"].to_numpy(), return_inverse=True)
+    grids = np.zeros((4, len(children), geometry.ONE + 1))
+    grids[:, row, extents["axis"].to_numpy()] = [extents[name].to_numpy() for name in ("n", "low", "high", "total")]
+    n, low, high, total = grids
     size = n[:, [geometry.ONE]]
     # Zeros were not listed, so an axis with fewer entries than points also reaches 0.
     low, high = np.where(n < size, np.minimum(low, 0), low), np.where(n < size, np.maximum(high, 0), high)
-    mean = total / size
-    variance = np.where(low < high, np.maximum(squares / size - mean**2, 0), 0)
-    by_first_id = np.argsort(low[:, geometry.ID], kind="stable")
-    return Boxes(*(values[by_first_id] for values in (cells, size[:, 0], low, high, mean, variance)))
-
-
-def _route(queries: DataFrame, axes: list[str], boxes: Boxes, criteria: Criteria, scouting: bool) -> DataFrame:
-    """Add ``cells``, the list of cells that each query is to visit."""
-
-    def visits(some: pa.Table, sketches: np.ndarray) -> np.ndarray:
-        ceilings = boxes.ceilings(sketches, some["scope"].to_numpy(), criteria.across_scopes)
-        if scouting:
-            return boxes.promising(sketches, ceilings, criteria)
-        needed = boxes.reachable(ceilings, some["floor"].to_numpy(), some["floor_id"].to_numpy(), criteria)
-        # Slack may rule out the very cells that supplied the floor.
-        return needed | boxes.promising(sketches, ceilings, criteria) if criteria.slack and criteria.k else needed
-
-    @F.arrow_udf("array<bigint>")
-    def route(rows: pa.Array) -> pa.Array:
-        table, step, lists = pa.Table.from_struct_array(rows), max(1, _BOUNDS_PER_STEP // len(boxes.cell)), []
-        sketches = sketch(table, axes)
-        for first in range(0, len(table), step):
-            chosen = visits(table.slice(first, step), sketches[first : first + step])
-            lists.append(_lists(chosen, boxes.cell[np.nonzero(chosen)[1]]))
-        return pa.concat_arrays(lists)
-
-    return queries.withColumn("cells", route(F.expr("struct(names, vals, scope, floor, floor_id)")))
+    return Boxes(children, size[:, 0], low, high, total / size).by_first_id()
+
+
+def _layout(rows: DataFrame) -> str:
+    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
 
 def _lists(mask: np.ndarray, values: np.ndarray) -> pa.ListArray:

@@ -1,0 +1,94 @@
+"""Approximate neighbours among vectors that no bound can prune, such as embeddings and term weights.
+
+Each *tree* sorts the items by a random key that similar items tend to share, and cuts them into blocks
+of a fixed size. Items are compared only within their blocks, so a tree costs the same for each item in
+a table of any size. Trees are added until a sample of the lists comes close enough to exact ones.
+"""
+
+import logging
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+
+from shelfmatch.functions.sql import extend, summarize
+from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.ordering import number_rows, top_k
+from shelfmatch.operators.staging import Staged, stage, stage_as_files
+from shelfmatch.session import parallelism
+
+log = logging.getLogger(__name__)
+
+SAMPLE_QUERIES = 400
+PAIR_SCHEMA = "query_id bigint, item_id bigint, score double"
+
+
+def recall(found: pd.DataFrame, exact: pd.DataFrame) -> float:
+    """The share of exact places filled with a score at least as high as the last one of the exact list."""
+    needed = found["query_id"].map(exact.groupby("query_id")["score"].min())
+    return (found["score"] >= needed).sum() / len(exact) if len(exact) else 1.0
+
+
+def score_share(found: pd.DataFrame, exact: pd.DataFrame) -> float:
+    """One less the shortfall of the found scores, as a share of the exact scores' magnitudes."""
+    magnitude = exact["score"].abs().sum()
+    return 1 - (exact["score"].sum() - found["score"].sum()) / magnitude if magnitude else 1.0
+
+
+@dataclass(frozen=True)
+class Forest:
+    """How one kind of vector is searched.
+
+    Attributes:
+        sort_key: An item's key, from its columns and the number of the ``tree``.
+        compare: Yields each item's best matches within a block, with the columns of ``PAIR_SCHEMA``.
+        exact: Returns the exact lists of a few of the items.
+        quality: Rates found lists against exact ones, up to 1.
+        block_rows: The items in a block.
+        first_trees: The trees to grow before the first rating.
+    """
+
+    sort_key: Column
+    compare: Callable[[pa.Table], Iterator[pa.RecordBatch]]
+    exact: Callable[[DataFrame], DataFrame]
+    quality: Callable[[pd.DataFrame, pd.DataFrame], float]
+    block_rows: int
+    first_trees: int
+
+    def neighbors(self, items: Staged, k: int, target: float) -> DataFrame:
+        """Return ``query_id``, ``rank``, ``item_id`` and the true ``score``. Every run gives the same rows."""
+        if not 0 <= target < 1:
+            raise ValueError(f"The target quality must be at least 0 and below 1, not {target}.")
+        sample = stage(extend(items.df, draw="xxhash64(item_id)").orderBy("draw", "item_id").limit(SAMPLE_QUERIES))
+        exact, asked = self.exact(sample.df.drop("draw")).toPandas(), sample.df.selectExpr("item_id AS query_id")
+        trees, lists = range(self.first_trees if items.rows >= 2 * self.block_rows else 1), None
+        while True:
+            earlier, pairs = lists, self._matches(items, trees)
+            pairs = pairs.unionByName(earlier.df.drop("rank")) if earlier else pairs
+            distinct = summarize(pairs, ["query_id", "item_id"], score="max(score)")
+            lists = stage_as_files(top_k(distinct, ["query_id"], "score DESC, item_id", k))
+            if earlier:
+                earlier.release()
+            sampled = lookup(lists.df, sample.view(asked), "query_id", "left_semi", skewed=False)
+            reached = self.quality(sampled.toPandas(), exact)
+            log.info("%d trees reach a quality of %.3f", trees.stop, reached)
+            if reached >= target:
+                return lists.df.select("query_id", "rank", "item_id", "score")
+            trees = range(trees.stop, trees.stop + max(1, trees.stop // 2))
+
+    def _matches(self, items: Staged, trees: range) -> DataFrame:
+        compare, n_items = self.compare, max(items.rows, 1)
+
+        def compare_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return compare(pa.Table.from_batches(batches).sort_by("item_id"))
+
+        tasks = parallelism(items.df.sparkSession)
+        planted = extend(items.df.repartition(tasks, "item_id"), tree=f"explode(sequence({trees[0]}, {trees[-1]}))")
+        keyed = stage(planted.select("tree", self.sort_key.alias("key"), "item_id"))
+        ordered = number_rows(keyed.df, ["tree", "key", "xxhash64(tree, item_id)", "item_id"], "place", first=0)
+        n_blocks = max(1, n_items // self.block_rows)
+        blocks = ordered.df.selectExpr("item_id", f"CAST(place AS decimal(19)) * {n_blocks} DIV {n_items} AS block")
+        members = lookup(blocks, items, "item_id", skewed=False).repartition(tasks, "block")
+        return members.groupBy("block").applyInArrow(compare_block, PAIR_SCHEMA)

@@ -24,7 +24,8 @@ LENGTH, SCOPE, ID, ONE = range(WIDTH, WIDTH + 4)
 # Long targets score highest in any direction, so keeping them apart is worth more than other cuts.
 _SPLIT_WORTH = np.append(np.ones(WIDTH), 16.0)
 
-SCOUTED_CELLS = 3
+# How far a cell's promise lies from its mean score toward the best that it can hold.
+OPTIMISM = 0.9
 
 
 def common_features(vectors: pa.Table) -> list[str]:
@@ -58,8 +59,8 @@ class Splits(NamedTuple):
     child: np.ndarray
 
     @classmethod
-    def fit(cls, sample: np.ndarray, n_cells: int) -> "Splits":
-        """Split a sample by scope, then along its widest axis. Equal vectors are split by id."""
+    def fit(cls, sample: np.ndarray, n_cells: int, by_scope: bool = True) -> "Splits":
+        """Split a sample by scope if asked to, then along its widest axis. Equal vectors are split by id."""
         most = 1.5 * len(sample) / n_cells
         members, nodes = [np.arange(len(sample))], []
         for rows in members:
@@ -69,7 +70,7 @@ class Splits(NamedTuple):
             part = sample[rows]
             varies = part.min(axis=0) < part.max(axis=0)
             widest = np.where(varies[:SCOPE], part[:, :SCOPE].var(axis=0) * _SPLIT_WORTH, -1).argmax()
-            axis = SCOPE if varies[SCOPE] else widest if varies[widest] else ID
+            axis = SCOPE if by_scope and varies[SCOPE] else widest if varies[widest] else ID
             cut = part[:, axis].mean()
             above = part[:, axis] > cut
             if 0 < above.sum() < len(rows):
@@ -85,14 +86,26 @@ class Splits(NamedTuple):
 
 
 class Boxes(NamedTuple):
-    """The exact extent of every cell's points, and their spread. Cells are sorted by smallest id."""
+    """The exact extent of every cell's points, and their mean."""
 
     cell: np.ndarray
     size: np.ndarray
     low: np.ndarray
     high: np.ndarray
     mean: np.ndarray
-    variance: np.ndarray
+
+    @classmethod
+    def around(cls, located: np.ndarray, cells: np.ndarray) -> "Boxes":
+        order = np.argsort(cells, kind="stable")
+        names, starts, sizes = np.unique(cells[order], return_index=True, return_counts=True)
+        parts = np.split(located[order], starts[1:])
+        extent = (np.array([measure(part, axis=0) for part in parts]) for measure in (np.min, np.max, np.mean))
+        return cls(names, sizes, *extent).by_first_id()
+
+    def by_first_id(self) -> "Boxes":
+        """Ties go to the smaller id, so among equally promising cells this order is the best."""
+        order = np.argsort(self.low[:, ID], kind="stable")
+        return Boxes(*(values[order] for values in self))
 
     def ceilings(self, sketches: np.ndarray, scopes: np.ndarray, across_scopes: bool) -> np.ndarray:
         """For each query and cell, a score that no target in the cell exceeds."""
@@ -107,25 +120,37 @@ class Boxes(NamedTuple):
         in_scope = (first != own) | (own != last) if across_scopes else (first <= own) & (own <= last)
         return np.where(in_scope, np.where(np.isnan(ceilings), np.inf, ceilings), -np.inf)
 
-    def promising(self, sketches: np.ndarray, ceilings: np.ndarray, criteria: Criteria) -> np.ndarray:
-        """Mark the few cells where each query's best matches most likely are."""
-        likely = sketches @ self.mean[:, :WIDTH].T + 3 * np.sqrt(sketches**2 @ self.variance[:, :WIDTH].T)
-        order = np.argsort(-np.fmin(ceilings, likely).astype(np.float32), axis=1, kind="stable")
-        # A nearly empty cell uses up only part of the allowance.
-        worth = np.minimum(self.size / (4 * criteria.k), 1)[order]
-        chosen = np.zeros(ceilings.shape, dtype=bool)
-        np.put_along_axis(chosen, order, np.cumsum(worth, axis=1) - worth < SCOUTED_CELLS, axis=1)
-        return chosen & (ceilings > criteria.min_score - 10.0**-criteria.digits)
-
-    def reachable(
-        self, ceilings: np.ndarray, floor: np.ndarray, floor_id: np.ndarray, criteria: Criteria
-    ) -> np.ndarray:
+
+class Outlook(NamedTuple):
+    """For each query and cell, the ``best`` score possible and a ``promise`` between that and the mean score."""
+
+    boxes: Boxes
+    best: np.ndarray
+    promise: np.ndarray
+
+    @classmethod
+    def of(cls, queries: pa.Table, axes: list[str], boxes: Boxes, criteria: Criteria) -> "Outlook":
+        sketches = sketch(queries, axes)
+        ceilings = boxes.ceilings(sketches, queries["scope"].to_numpy(), criteria.across_scopes)
+        promise = OPTIMISM * ceilings + (1 - OPTIMISM) * (sketches @ boxes.mean[:, :WIDTH].T)
+        return cls(boxes, rounded(ceilings, criteria.digits), promise.astype(np.float32))
+
+    def reachable(self, floor: np.ndarray, floor_id: np.ndarray) -> np.ndarray:
         """Mark every cell that may hold a target ranking as high as (``floor``, ``floor_id``)."""
-        best, floor = rounded(ceilings, criteria.digits), floor[:, None]
-        if criteria.slack:
-            floor = (1 - criteria.slack) * floor + criteria.slack * best.max(axis=1, keepdims=True)
-        wins_tie = self.low[:, ID] <= floor_id.astype(float)[:, None]
-        return (best > -np.inf) & ((best > floor) | ((best == floor) & wins_tie))
+        wins_tie = (self.best == floor[:, None]) & (self.boxes.low[:, ID] <= floor_id.astype(float)[:, None])
+        return (self.best > -np.inf) & ((self.best > floor[:, None]) | wins_tie)
+
+    def foremost(self, marked: np.ndarray, boxes: float = np.inf, targets: float | np.ndarray = np.inf) -> np.ndarray:
+        """Keep each query's most promising marks, until there are so many or they hold so many targets."""
+        order = np.argsort(np.where(marked, -self.promise, np.nan), axis=1, kind="stable")
+        sizes, chosen = self.boxes.size[order], np.zeros_like(marked)
+        wanted = (np.arange(order.shape[1]) < boxes) & (np.cumsum(sizes, axis=1) - sizes < targets)
+        np.put_along_axis(chosen, order, wanted, axis=1)
+        return chosen & marked
+
+    def rich(self, marked: np.ndarray, criteria: Criteria) -> np.ndarray:
+        """In a search for all matches above a score, keep the marks that are likely to yield many."""
+        return marked & (self.promise >= (np.inf if criteria.k else criteria.min_score))
 
 
 def _divided(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:

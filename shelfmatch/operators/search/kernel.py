@@ -27,7 +27,7 @@ class Criteria(NamedTuple):
         k: Keep only each query's best matches, ties going to the smaller target id.
         min_score: The lowest score of a match.
         min_overlap: The fewest features that a match shares with its query.
-        slack: From 0, which is exact, toward 1, which visits only each query's most promising cells.
+        probes: Make the search approximate: score about this many leaves in each of a few cells.
         across_scopes: Match targets of any other scope instead of the query's own.
         with_overlap: Also return the number of shared features.
     """
@@ -36,7 +36,7 @@ class Criteria(NamedTuple):
     k: int | None = None
     min_score: float = -math.inf
     min_overlap: int = 1
-    slack: float = 0.0
+    probes: int | None = None
     across_scopes: bool = False
     with_overlap: bool = False
 
@@ -101,7 +101,7 @@ def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria:
         query = rows + first
         score = products.settled(dots[rows, columns], query, columns, criteria.digits)
         wins_tie = (score == floor[query]) & (ids[columns] <= floor_id[query])
-        kept = _leaders(np.flatnonzero((score > floor[query]) | wins_tie), query, score, depth)
+        kept = leaders(np.flatnonzero((score > floor[query]) | wins_tie), query, score, depth)
         found = {key: values.take(query[kept]) for key, values in key_columns.items()}
         found |= {"target_id": ids[columns[kept]], "score": score[kept]}
         if criteria.with_overlap:
@@ -125,7 +125,7 @@ def _contenders(dots: np.ndarray, depth: np.ndarray, floor: np.ndarray, margin:
     return [hopeful[places], columns]
 
 
-def _leaders(pairs: np.ndarray, query: np.ndarray, score: np.ndarray, depth: np.ndarray) -> np.ndarray:
+def leaders(pairs: np.ndarray, query: np.ndarray, score: np.ndarray, depth: np.ndarray) -> np.ndarray:
     """Each query's ``depth`` best among the given pairs. The sort is stable, so ties stay in id order."""
     ordered = pairs[np.lexsort((-score[pairs], query[pairs]))]
     owners = query[ordered]
@@ -146,9 +146,6 @@ class _Products:
         self.postings = np.argsort(right.codes, kind="stable")
         self.posting_starts = np.searchsorted(right.codes[self.postings], np.arange(n_features + 1))
         self.right_starts = np.searchsorted(right.rows, np.arange(right.n_rows + 1))
-        left_keys = left.rows * n_features + left.codes
-        order = np.argsort(left_keys, kind="stable")
-        self.left_keys, self.left_vals = left_keys[order], left.vals[order]
 
     def matrix(self, some: slice) -> np.ndarray:
         """All products of some left rows. The last bit may depend on the shape of the block."""
@@ -170,16 +167,19 @@ class _Products:
         """Scores from the matrix's products, computed again where the last bit could change the rounding."""
         scores = rounded(dots - self.noise[left_rows], digits)
         unsure = np.flatnonzero(scores != rounded(dots + self.noise[left_rows], digits))
-        scores[unsure] = rounded(self.exact(left_rows[unsure], right_rows[unsure])[0], digits)
+        if len(unsure):
+            scores[unsure] = rounded(self.exact(left_rows[unsure], right_rows[unsure])[0], digits)
         return scores
 
     def exact(self, left_rows: np.ndarray, right_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Product and overlap of given pairs, summed in feature order and so equal in every block."""
         pair, entry = _spans(self.right_starts, right_rows)
         wanted = left_rows[pair] * self.n_features + self.right.codes[entry]
-        found = np.minimum(np.searchsorted(self.left_keys, wanted), len(self.left_keys) - 1)
-        shared = self.left_keys[found] == wanted
-        terms = self.left_vals[found[shared]] * self.right.vals[entry[shared]]
+        left_keys = self.left.rows * self.n_features + self.left.codes
+        order = np.argsort(left_keys, kind="stable")
+        found = order[np.minimum(np.searchsorted(left_keys[order], wanted), len(order) - 1)]
+        shared = left_keys[found] == wanted
+        terms = self.left.vals[found[shared]] * self.right.vals[entry[shared]]
         return np.bincount(pair[shared], terms, len(left_rows)), np.bincount(pair[shared], minlength=len(left_rows))
 
     def _dense(self, entries: Entries) -> np.ndarray:

@@ -9,7 +9,6 @@ from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search.cells import Cells, result_schema
-from shelfmatch.operators.search.geometry import SCOUTED_CELLS
 from shelfmatch.operators.search.kernel import Criteria, match_block
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
 
@@ -60,20 +59,22 @@ def find_matches(
     if targets.rows == 0:
         return ranked(asked.sparkSession.createDataFrame([], result_schema(asked, keys, criteria)))
     cells = Cells(targets, criteria)
-    if criteria.k and len(cells.boxes.cell) > SCOUTED_CELLS:
-        # Any k allowed matches prove that nothing below the last of them belongs in the list.
-        scouts = extend(asked, depth=f"least(depth, {criteria.k} + ceil(sqrt(depth - {criteria.k})))")
-        asked = _with_floors(asked, ranked(cells.scout(scouts, keys)).where(f"rank = {criteria.k}"), keys)
-    return ranked(cells.search(asked, keys))
+    if not (criteria.k and cells.levels):
+        return ranked(cells.search(queries.view(asked), keys))
+    first = stage(ranked(cells.scout(queries.view(asked), keys))).df
+    others = allowed(cells.search(stage(_with_floors(asked, first, keys, criteria.k)), keys))
+    return top_k(first.drop("cell", "rank").unionByName(others), keys, BEST_FIRST, criteria.k)
 
 
-def _with_floors(queries: DataFrame, last_matches: DataFrame, keys: list[str]) -> DataFrame:
+def _with_floors(queries: DataFrame, matches: DataFrame, keys: list[str], k: int) -> DataFrame:
+    """Any ``k`` allowed matches prove that nothing below the last of them belongs in the list."""
     # Joined as one struct, in which null keys are equal.
     key = f"struct({', '.join(keys)})"
-    floors = last_matches.selectExpr(f"{key} AS _key", "score", "target_id")
+    last = f"max(struct(score, target_id)) FILTER (WHERE rank = {k})"
+    floors = summarize(extend(matches.where(f"rank IN (1, {k})"), _key=key), ["_key"], scouted="max(cell)", last=last)
     joined = extend(queries, _key=key).join(floors.hint("shuffle_hash"), "_key", "left")
-    raised = extend(joined, floor="coalesce(score, floor)", floor_id="coalesce(target_id, floor_id)")
-    return raised.select(*queries.columns)
+    raised = extend(joined, floor="coalesce(last.score, floor)", floor_id="coalesce(last.target_id, floor_id)")
+    return raised.select(*queries.columns, "scouted")
 
 
 def _scan(queries: DataFrame, targets: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:

@@ -59,6 +59,32 @@ def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteri
     return lists.df.unionByName(inherited.drop("stand_in"))
 
 
+def updated_neighbors(lists: DataFrame, units: DataFrame, changed: DataFrame, k: int) -> DataFrame:
+    """Everyone's neighbours among ``units``, given their ``lists`` from before the items in ``changed`` did.
+
+    A changed item is searched again, and so is one whose list held a changed item, which may have fallen
+    out. Any other list can only gain changed items, so its owner is compared with those alone.
+    """
+    units, changed, rule = stage(units), stage(changed), Criteria(DIGITS, k)
+    disturbed = lookup(lists, changed, "item_id", "left_semi").selectExpr("query_id AS item_id")
+    stale = stage(disturbed.union(changed.df).distinct())
+
+    def among(ids: Staged, how: str) -> Staged:
+        return stage(lookup(units, ids, "item_id", how, skewed=False))
+
+    renewed = _search(among(stale, "left_semi"), units, rule)
+    gained = _search(among(stale, "left_anti"), among(changed, "left_semi"), rule)
+    kept = lookup(lists, stale.view(stale.df.toDF("query_id")), "query_id", "left_anti", skewed=False)
+    extended = top_k(kept.unionByName(gained).drop("rank"), ["query_id"], BEST_FIRST, k)
+    return renewed.unionByName(extended).select(*NEIGHBOR_COLUMNS)
+
+
+def list_moves(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each item of either list with its ``old_rank``, ``new_rank`` and ``new_score``, null where it is absent."""
+    after = new.selectExpr("query_id", "item_id", "rank AS new_rank", "score AS new_score")
+    return old.selectExpr("query_id", "item_id", "rank AS old_rank").join(after, ["query_id", "item_id"], "full")
+
+
 def _search(asking: Rows, units: Rows, rule: Criteria) -> DataFrame:
     queries = extend(frame(asking).withColumnRenamed("item_id", "query_id"), n_barred="1")
     return find_matches(

@@ -32,16 +32,6 @@ def sound_vectors(stored: DataFrame) -> DataFrame:
     return sound(check_vectors(stored))
 
 
-def from_embeddings(embeddings: DataFrame) -> DataFrame:
-    """Read dense arrays as vectors whose features are their positions, skipping unusable ones."""
-    usable = embeddings.where(f"array_size(embedding) > 0 AND {V.all_finite('embedding')}")
-    return usable.selectExpr(
-        "vec_id AS item_id",
-        "transform(embedding, (x, position) -> lpad(string(position), 8, '0')) AS names",
-        "cast(embedding AS array<double>) AS vals",
-    )
-
-
 def from_columns(items: DataFrame, features: Sequence[str]) -> DataFrame:
     """Fold one numeric column per feature into a stored ``features`` list. Nulls are left out."""
     listed = ", ".join(

@@ -10,7 +10,7 @@ from shelfmatch.operators.ordering import ranked_ids
 from shelfmatch.operators.popularity import popular_unrated
 from shelfmatch.operators.ratings import PAIR, append_rating, item_summary, unsound_ratings
 from shelfmatch.operators.recommender import REQUEST
-from shelfmatch.operators.staging import Staged, stage
+from shelfmatch.operators.staging import stage
 from shelfmatch.plans.shop import EXAMPLE_ITEM, EXAMPLE_STARS, EXAMPLE_USER, LIST_LENGTH, Shop
 from shelfmatch.sources.files import Paths
 from shelfmatch.sources.ratings import read_ratings
@@ -177,22 +177,26 @@ def recommend_all_users(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH
 ) -> DataFrame:
     """Publish every user's exact ``k`` best unrated items. Readers see the old lists or the new ones."""
-    lists = _all_lists(*Shop(spark, data_dir).history_and_catalog(), k)
+    lists = recommender.recommend_to_all(*Shop(spark, data_dir).history_and_catalog(), k, CORE_FEATURES)
     return Outputs(spark, out_dir).publish("recommendations", lists)
 
 
 def approx_recommend_all_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, slack: float = 0.25
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 8
 ) -> DataFrame:
-    """Publish nearly exact lists with true scores, skipping cells that could improve a list only a little."""
-    lists = _all_lists(*Shop(spark, data_dir).history_and_catalog(), k, slack)
+    """Publish nearly exact lists with true scores, at a cost per user that does not grow with the catalog.
+
+    A user visits a few promising cells, and scores at most ``probes`` leaves of about 256 items in each.
+    Users with long histories get enough further leaves to get past their rated items.
+    """
+    lists = recommender.recommend_to_all(*Shop(spark, data_dir).history_and_catalog(), k, CORE_FEATURES, probes)
     return Outputs(spark, out_dir).publish("approx_recommendations", lists)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Count the lists that hold each item, to show which items dominate and which are never offered."""
     history, catalog = Shop(spark, data_dir).history_and_catalog()
-    lists = _all_lists(history, catalog, k)
+    lists = recommender.recommend_to_all(history, catalog, k, CORE_FEATURES)
     counts = summarize(lists, ["item_id"], n_lists="count(*)", n_first="count_if(rank = 1)", best_rank="min(rank)")
     return catalog.df.select("item_id").join(counts, "item_id", "left").fillna(0, ["n_lists", "n_first"])
 
@@ -224,8 +228,3 @@ def score_user_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
         pairs, profiles.user_profiles(shop.rating_rows(), catalog, common=CORE_FEATURES), catalog
     )
     return pairs.join(scores, PAIR, "left").fillna(0, ["overlap"])
-
-
-def _all_lists(history: Staged, catalog: Staged, k: int, slack: float = 0.0) -> DataFrame:
-    weights = profiles.user_profiles(history, catalog, common=CORE_FEATURES)
-    return recommender.recommend(weights, catalog, history, k, slack=slack)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend, text
-from shelfmatch.operators import similarity, variants, vectors
+from shelfmatch.operators import descriptions, embeddings, similarity, variants, vectors
 from shelfmatch.operators.diversity import diversify
 from shelfmatch.operators.encoding import assign_item_ids
 from shelfmatch.operators.joins import lookup
@@ -21,6 +21,8 @@ from shelfmatch.sources.vector_lines import latest_vectors, read_vectors
 NEAR_IDENTICAL = 0.9999
 VERY_SIMILAR = 0.999
 
+DESCRIPTION_COLUMNS = ("product_name", "article_attributes", "display_categories")
+
 
 def similar_items_from_files(
     spark: SparkSession,
@@ -154,9 +156,7 @@ def refresh_item_neighbors(
         lists.replace(lists_in(shop.vectors()))
     if not moves.holds(load):
         merged = vectors.merge_vectors(shop.vectors(), latest_vectors(shop.parsed_export(), "line_no"))
-        new = lists_in(merged.drop("action")).withColumnsRenamed({"rank": "new_rank", "score": "new_score"})
-        old = lists.read().selectExpr("query_id", "item_id", "rank AS old_rank")
-        moves.replace(old.join(new, ["query_id", "item_id"], "full"), load)
+        moves.replace(similarity.list_moves(lists.read(), lists_in(merged.drop("action"))), load)
     if not lists.holds(load):
         listed = moves.read().where("new_rank IS NOT NULL")
         lists.replace(listed.selectExpr("query_id", "new_rank AS rank", "item_id", "new_score AS score"), load)
@@ -172,14 +172,14 @@ def all_item_neighbors(
 
 
 def approx_item_neighbors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, slack: float = 0.8
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 10
 ) -> DataFrame:
-    """Publish nearly exact neighbour lists, skipping cells that could improve a list only a little.
+    """Publish nearly exact neighbour lists, at a cost per item that does not grow with the catalog.
 
-    Scores are true. A missed neighbour is at least ``sqrt(1 - slack)`` times as far away as the last
-    one listed.
+    Scores are true. An item visits a few promising cells, and scores at most ``probes`` leaves of about
+    256 items in each.
     """
-    lists = neighbors(Shop(spark, data_dir).unit_vectors(), k, slack=slack)
+    lists = neighbors(Shop(spark, data_dir).unit_vectors(), k, probes=probes)
     return Outputs(spark, out_dir).publish("approx_item_neighbors", lists.select(*NEIGHBOR_COLUMNS))
 
 
@@ -191,9 +191,28 @@ def similar_within_type(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
 
 
 def similar_embeddings(spark: SparkSession, data_dir: str, k: int = SHORT_LIST_LENGTH) -> DataFrame:
-    """Find the exact nearest neighbours of every dense embedding by plain cosine."""
-    units = vectors.unit_vectors(vectors.from_embeddings(Shop(spark, data_dir).table("embeddings")), center=False)
-    return neighbors(units, k).select(*NEIGHBOR_COLUMNS)
+    """Find the exact nearest neighbours of every dense embedding by plain cosine. The cost is quadratic."""
+    return embeddings.exact_neighbors(embeddings.unit_embeddings(Shop(spark, data_dir).table("embeddings")), k)
+
+
+def approx_similar_embeddings(
+    spark: SparkSession, data_dir: str, k: int = SHORT_LIST_LENGTH, score_share: float = 0.92
+) -> DataFrame:
+    """Find close neighbours of every dense embedding without comparing all pairs.
+
+    The search goes on until a sample's scores add up to ``score_share`` of its exact ones.
+    """
+    units = embeddings.unit_embeddings(Shop(spark, data_dir).table("embeddings"))
+    return embeddings.approximate_neighbors(units, k, score_share)
+
+
+def similar_by_description(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.93) -> DataFrame:
+    """Give every product about its ``k`` nearest by the words of its name, details and shelves.
+
+    Scores are true TF-IDF cosines. The search goes on until a sample's lists reach ``recall``.
+    """
+    units = stage(descriptions.term_vectors(Shop(spark, data_dir).table("products"), "row_no", DESCRIPTION_COLUMNS))
+    return descriptions.similar_descriptions(units, k, recall).toDF("query_row_no", "rank", "row_no", "score")
 
 
 def similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = NEAR_IDENTICAL) -> DataFrame:
@@ -202,10 +221,10 @@ def similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = NE
 
 
 def approx_similar_item_pairs(
-    spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, slack: float = 0.75
+    spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, probes: int = 3
 ) -> DataFrame:
-    """Find nearly all pairs of very similar items. Only items close to a cell's border look beyond it."""
-    return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, slack).drop("overlap")
+    """Find nearly all pairs of very similar items. Beyond ``probes`` leaves, only those rich in pairs are scored."""
+    return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, probes).drop("overlap")
 
 
 def item_families(spark: SparkSession, data_dir: str, min_score: float = NEAR_IDENTICAL) -> DataFrame:

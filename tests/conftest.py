@@ -44,6 +44,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder of sample tables.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
 
 
@@ -78,7 +80,8 @@ def settings(spark):
 @pytest.fixture
 def many_cells(settings):
     """Make even a small search use the cell plan."""
-    settings({"spark.shelfmatch.search.maxScanQueries": 0, "spark.shelfmatch.search.minCellRows": 12})
+    limits = {"maxScanQueries": 0, "cellRows": 48, "leafRows": 12}
+    settings({f"spark.shelfmatch.search.{name}": limit for name, limit in limits.items()})
 
 
 @pytest.fixture

@@ -1,11 +1,19 @@
 """Approximate and diversified lists, against brute force."""
 
+import math
+from collections import Counter
+
 import pytest
+import regex
 
+from shelfmatch.operators import descriptions, embeddings
+from shelfmatch.plans import similarity
 from shelfmatch.plans.recommendations import approx_recommend_all_users
 from shelfmatch.plans.similarity import approx_item_neighbors, approx_similar_item_pairs, diversify_similar_items
+from shelfmatch.sources.tables import read_table
+from shelfmatch.statements import statement
 from tests import shops
-from tests.support import centered_vectors, cosine, dot, rows_of, stated
+from tests.support import assert_same_rows, centered_vectors, cosine, dot, rows_of, run_sql, stated
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +41,46 @@ def test_approximate_recommendations_are_unrated_and_have_high_recall(spark, toy
     assert recall(found, rows_of(stated("recommend_all_users", toy_dir))) >= 0.9
     seen = {(user, item) for user, item, _ in rows_of(stated("seen_items", toy_dir))}
     assert seen.isdisjoint((user, item) for user, _, item, _ in found)
+    steps = {"vals": "centered_stored", "history": "user_histories", "weights": "product_weights"}
+    views = ", ".join(f"{view} AS ({statement(step)})" for view, step in steps.items())
+    true = {row[:2]: row[3] for row in rows_of(run_sql(f"WITH {views} {statement('item_scores')}", toy_dir))}
+    assert all(score == pytest.approx(true[user, item], abs=1.1e-6) for user, _, item, score in found)
+
+
+def test_many_tiles_of_embeddings_of_different_lengths_give_the_exact_lists(spark, shop_dir):
+    units = embeddings.unit_embeddings(read_table(spark, shop_dir, "embeddings"))
+    found = embeddings.exact_neighbors(units, 5, tile_rows=40)
+    assert_same_rows(found.toArrow(), stated("similar_embeddings", shop_dir))
+
+
+def test_approximate_embedding_lists_are_full_true_and_close_to_the_best(spark, shop_dir):
+    found = rows_of(similarity.approx_similar_embeddings(spark, shop_dir))
+    exact = stated("similar_embeddings", shop_dir)
+    vectors = {row["vec_id"]: dict(enumerate(row["embedding"] or [])) for row in shops.read(shop_dir, "embeddings")}
+    assert sorted(row[:2] for row in found) == sorted(row[:2] for row in rows_of(exact))
+    assert all(a != b and abs(score - cosine(vectors[a], vectors[b])) < 1e-9 for a, _, b, score in found)
+    best = exact["score"].to_numpy()
+    assert 0 < best.sum() - sum(row[3] for row in found) <= 0.1 * abs(best).sum()
+
+
+def test_similar_descriptions_have_true_scores_and_high_recall(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(descriptions, "BLOCK_ROWS", 24)
+    counts = {}
+    for row in shops.read(shop_dir, "products"):
+        described = " ".join(row[name] or "" for name in ("product_name", "article_attributes", "display_categories"))
+        counts[row["row_no"]] = Counter(term.lower() for term in regex.findall(r"[\p{L}\p{Nd}]+", described))
+    holders = Counter(term for terms in counts.values() for term in terms)
+    rarity = {term: math.log(len(counts) / n) for term, n in holders.items()}
+    weights = {row: {term: n * rarity[term] for term, n in terms.items()} for row, terms in counts.items()}
+    weights = {row: vector for row, vector in weights.items() if dot(vector, vector)}
+    exact = []
+    for query, vector in weights.items():
+        best = sorted((-round(cosine(vector, other), 9), row) for row, other in weights.items() if row != query)[:10]
+        exact += [(query, None, row, -cost) for cost, row in best if cost < 0]
+
+    found = rows_of(similarity.similar_by_description(spark, shop_dir))
+    assert recall(found, exact) >= 0.9
+    assert all(0 < score == pytest.approx(cosine(weights[a], weights[b]), abs=1e-9) for a, _, b, score in found)
 
 
 def test_approximate_pairs_miss_few_and_never_a_copy(spark, toy_dir, directed, many_cells):

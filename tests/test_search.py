@@ -10,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from shelfmatch.functions.sql import extend
-from shelfmatch.operators.search import Criteria, cells, find_matches, geometry
+from shelfmatch.operators.search import Criteria, cells, find_matches, geometry, kernel, leaves
 from shelfmatch.operators.staging import stage
 from shelfmatch.operators.vectors import unit_vectors
 from tests.shops import HUGE_ID
@@ -59,8 +59,8 @@ def test_matches_are_exact(spark, request, plan, criteria):
 
 
 def test_lists_stay_full_when_most_targets_are_barred_and_cells_are_salted(spark, many_cells, monkeypatch):
-    monkeypatch.setattr(cells, "MAX_GROUP_TARGETS", 8)
-    monkeypatch.setattr(cells, "MAX_GROUP_QUERIES", 16)
+    monkeypatch.setattr(cells, "FAN_OUT", 2)
+    monkeypatch.setattr(cells, "MAX_LANE_ROWS", 16)
     queries, targets, criteria = random_vectors(40, 3), random_vectors(200, 4), Criteria(6, 4)
     found = search(spark, queries, targets, criteria, {"n_barred": "200"}, "pmod(target_id, 10) = pmod(item_id, 10)")
     assert found == brute_force(queries, targets, criteria, lambda query, target: target % 10 == query % 10)
@@ -75,14 +75,45 @@ def test_scopes(spark, many_cells, across):
     )
 
 
-def test_a_query_with_a_high_floor_meets_few_of_the_targets(spark, many_cells):
-    generator = np.random.default_rng(0)
-    vectors = {item: dict(zip("xyz", generator.normal(size=3))) for item in range(3000)}
-    units = unit_vectors(vector_frame(spark, vectors), center=False)
-    units = stage(units.selectExpr("item_id AS target_id", "names", "vals", "0D AS scope"))
-    index = cells.Cells(units, Criteria(9))
-    ceilings = index.boxes.ceilings(geometry.sketch(units.df.toArrow(), index.axes), np.zeros(3000), False)
-    assert ((ceilings >= 0.999) @ index.boxes.size).mean() < 0.03 * 3000
+@pytest.fixture
+def pairs_scored(spark, monkeypatch):
+    """Counts the pairs that the tasks score."""
+    total = spark.sparkContext.accumulator(0)
+
+    def counting(queries, targets, *rest, match=kernel.match_block):
+        total.add(len(queries) * len(targets))
+        return match(queries, targets, *rest)
+
+    counting.__module__ = None
+    monkeypatch.setattr(leaves, "match_block", counting)
+    return total
+
+
+def points_on_a_sphere(spark, count, name):
+    generator = np.random.default_rng(count)
+    vectors = {item: dict(zip("xyz", generator.normal(size=3))) for item in range(count)}
+    return stage(unit_vectors(vector_frame(spark, vectors), center=False).withColumnRenamed("item_id", name))
+
+
+def test_a_query_with_a_high_floor_meets_few_of_the_targets(spark, many_cells, pairs_scored):
+    queries, targets = points_on_a_sphere(spark, 300, "item_id"), points_on_a_sphere(spark, 3000, "target_id")
+    assert find_matches(queries, targets, ["item_id"], Criteria(9, min_score=0.999)).count()
+    assert 0 < pairs_scored.value < 0.03 * 300 * 3000
+
+
+def test_the_pairs_per_query_hardly_grow_with_the_targets(spark, many_cells, pairs_scored, monkeypatch):
+    monkeypatch.setattr(cells, "FAN_OUT", 12)
+    queries, totals = points_on_a_sphere(spark, 200, "item_id"), []
+    for count in (500, 5000):
+        lists = find_matches(queries, points_on_a_sphere(spark, count, "target_id"), ["item_id"], Criteria(9, 3))
+        assert lists.count() == 600
+        totals.append(pairs_scored.value - sum(totals))
+    assert totals[1] < 1.5 * totals[0] and totals[1] < 0.02 * 200 * 5000
+
+
+def test_no_pair_is_scored_twice(spark, many_cells, pairs_scored):
+    queries, targets = points_on_a_sphere(spark, 20, "item_id"), points_on_a_sphere(spark, 300, "target_id")
+    assert find_matches(queries, targets, ["item_id"], Criteria(9, 300)).count() == pairs_scored.value == 20 * 300
 
 
 _VECTORS = st.dictionaries(st.sampled_from("abcdefghijklmnopqrstuvwxyz"), st.floats(-1e6, 1e6), min_size=1, max_size=8)
@@ -93,7 +124,7 @@ _VECTORS = st.dictionaries(st.sampled_from("abcdefghijklmnopqrstuvwxyz"), st.flo
 def test_no_member_of_a_cell_beats_its_ceiling(query, members):
     rows = [{"target_id": 0, "scope": 0.0, "names": list(v), "vals": list(v.values())} for v in [query, *members]]
     asked, *held = geometry.points(pa.Table.from_pylist(rows), ["a", "b", "c"])
-    extent = (measure(held, axis=0, keepdims=True) for measure in (np.min, np.max, np.mean, np.var))
+    extent = (measure(held, axis=0, keepdims=True) for measure in (np.min, np.max, np.mean))
     box = geometry.Boxes(np.zeros(1), np.array([len(held)]), *extent)
     ceiling = box.ceilings(asked[None, : geometry.WIDTH], np.zeros(1), False).item()
     assert max(dot(query, member) for member in members) <= ceiling + 1e-100
