@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions.sql import column, extend, text
-from shelfmatch.operators import catalog, encoding
+from shelfmatch.operators import catalog, encoding, spelling
 from shelfmatch.operators.staging import stage
 from shelfmatch.operators.vectors import from_columns
 from shelfmatch.plans.shop import ENCODED_COLUMNS, Shop
@@ -14,7 +14,7 @@ from shelfmatch.sources.catalog_csv import IS_MALFORMED, RECORD_NO, parse_record
 from shelfmatch.sources.files import Paths
 from shelfmatch.sources.replay import replay_catalog
 from shelfmatch.sources.store import Outputs
-from shelfmatch.sources.tables import CATALOG_COLUMNS, CATEGORICAL_COLUMNS, DISCARDED_COLUMNS, read_spread
+from shelfmatch.sources.tables import CATALOG_COLUMNS, CATEGORICAL_COLUMNS, DISCARDED_COLUMNS
 from shelfmatch.sources.vector_lines import ID_KEY, columns_as_lines
 
 
@@ -25,34 +25,36 @@ def prepare_catalog_files(
     drop: Sequence[str] = DISCARDED_COLUMNS,
     schema: Mapping[str, str] | None = CATALOG_COLUMNS,
     line_sep: str | None = None,
+    multi_line: bool = False,
     load: str = "run",
 ) -> DataFrame:
     """Turn catalog CSV files into numbered, label-encoded item vectors.
 
     Records with any gap are discarded before columns are dropped, so a gap in a dropped column
     counts too. Writes the readable ``items`` and their ``dictionary``, then the codes as JSON lines
-    without ids (``codes``) and with them (``item_vectors``), and returns the latter as read back.
+    with ids (``item_vectors``) and without them (``codes``), and returns the former as read back.
+    With ``multi_line``, a quoted field may hold line breaks.
     """
     if schema is not None:
         catalog.kept_columns(schema, drop)
     outputs = Outputs(spark, out_dir)
-    products, attributes = _complete_records(read_records(spark, csv_path, schema, line_sep), drop, outputs)
-    items, dictionary = concurrently(
+    products, attributes = _complete_records(read_records(spark, csv_path, schema, line_sep, multi_line), drop, outputs)
+    items, vectors = outputs.table("items"), outputs.export("item_vectors", "text")
+    _, dictionary = concurrently(
         spark,
-        lambda: encoding.assign_item_ids(products, RECORD_NO).drop(RECORD_NO),
+        lambda: items.replace(encoding.assign_item_ids(products, RECORD_NO).drop(RECORD_NO), load),
         lambda: stage(encoding.label_dictionary(products, attributes)),
     )
-    encoded = stage(encoding.label_encode(items, attributes, dictionary)).df
-    vectors = outputs.table("item_vectors", "text")
+    encoded = encoding.label_encode(items.read(), attributes, dictionary)
     concurrently(
         spark,
-        lambda: outputs.table("items").replace(items, load),
         lambda: outputs.table("dictionary").replace(dictionary.df, load),
-        lambda: outputs.table("codes", "text").replace(columns_as_lines(encoded, attributes, with_id=False), load),
+        lambda: vectors.replace(columns_as_lines(encoded, attributes), load),
     )
-    vectors.replace(columns_as_lines(encoded, attributes), load)
     layout = ", ".join([f"{ID_KEY} bigint", *(f"{column(name)} int" for name in attributes)])
-    return spark.read.json(vectors.folders(), layout, mode="FAILFAST").withColumnRenamed(ID_KEY, "item_id")
+    written = spark.read.json(vectors.folders(), layout, mode="FAILFAST").withColumnRenamed(ID_KEY, "item_id")
+    outputs.export("codes", "text").replace(columns_as_lines(written, attributes, with_id=False), load)
+    return written
 
 
 def prepare_catalog(
@@ -70,13 +72,15 @@ def load_catalog_files(
     out_dir: str,
     schema: Mapping[str, str] | None = CATALOG_COLUMNS,
     line_sep: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Load catalog CSV files into the typed table ``products`` and return every record with its status.
 
-    Records that cannot be read go to ``malformed_records`` with their text and the reason.
+    Records that cannot be read go to ``malformed_records`` with their text and the reason. With
+    ``multi_line``, a quoted field may hold line breaks, and each file is read by one task.
     """
     outputs = Outputs(spark, out_dir)
-    records = stage(read_records(spark, csv_path, schema, line_sep)).df
+    records = stage(read_records(spark, csv_path, schema, line_sep, multi_line)).df
     outputs.set_aside("malformed_records", rejected_records(records, IS_MALFORMED))
     outputs.table("products").replace(records.where(f"NOT {IS_MALFORMED}").drop("csv_text"))
     return records.drop("csv_text")
@@ -112,7 +116,7 @@ def extend_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     # A delivery is known by its content, so that a second copy of it adds nothing either.
     load = shop.table("catalog_csv").selectExpr("hex(coalesce(bit_xor(xxhash64(record_no, csv_text)), 0))").first()[0]
     if not items.holds(load):
-        records = parse_records(read_spread(spark, data_dir, "catalog_csv"), CATALOG_COLUMNS)
+        records = parse_records(shop.table("catalog_csv"), CATALOG_COLUMNS)
         delivered, _ = _complete_records(records, DISCARDED_COLUMNS, outputs)
         if not dictionary.holds(load):
             dictionary.append(encoding.new_labels(dictionary.read(), delivered, ENCODED_COLUMNS), load)
@@ -145,6 +149,15 @@ def label_encode_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_columns(encoding.label_encode(products, ENCODED_COLUMNS), ENCODED_COLUMNS)
 
 
+def unify_catalog_labels(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, attributes: Sequence[str] = CATEGORICAL_COLUMNS
+) -> DataFrame:
+    """Publish the catalog with one spelling per label, so that case, spaces and Unicode form split no code."""
+    unified = stage(spelling.unify_labels(Shop(spark, data_dir).table("products"), attributes)).df
+    Outputs(spark, out_dir).publish("unified_products", unified.drop("n_changed"))
+    return unified.select("row_no", *attributes, "n_changed")
+
+
 def first_rows(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """Preview the first complete products in file order."""
     return Shop(spark, data_dir).complete_products().orderBy("row_no").limit(n)
@@ -157,9 +170,7 @@ def value_counts(spark: SparkSession, data_dir: str, attributes: Sequence[str] =
 
 def redundant_columns(spark: SparkSession, data_dir: str, attributes: Sequence[str] = CATEGORICAL_COLUMNS) -> DataFrame:
     """Measure how far each attribute determines each other one. An agreement near 1 marks a column to drop."""
-    return catalog.attribute_agreement(
-        catalog.drop_incomplete(read_spread(spark, data_dir, "products"), CATALOG_COLUMNS), attributes
-    )
+    return catalog.attribute_agreement(Shop(spark, data_dir).complete_products(), attributes)
 
 
 def missing_value_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,8 @@ def catalog_to_recommendations(
 
 
 def _prepared_vectors(spark: SparkSession, csv_path: Paths, line_sep: str | None, outputs: Outputs) -> list[str]:
-    prepared, load = outputs.table("item_vectors", "text"), fingerprint(spark, csv_path, line_sep)
-    if not (prepared.holds(load) and outputs.table("items").holds(load)):
+    load = fingerprint(spark, csv_path, line_sep)
+    # These are the first and the last output of the preparation.
+    if not (outputs.table("items").holds(load) and outputs.export("codes").holds(load)):
         prepare_catalog_files(spark, csv_path, outputs.path, line_sep=line_sep, load=load)
-    return prepared.folders()
+    return outputs.export("item_vectors").folders()

@@ -10,7 +10,7 @@ from shelfmatch.operators.ratings import histories, rating_rows, sound_ratings
 from shelfmatch.operators.recommender import history_of
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.session import concurrently
-from shelfmatch.sources.tables import CATALOG_COLUMNS, DISCARDED_COLUMNS, read_spread, read_table
+from shelfmatch.sources.tables import CATALOG_COLUMNS, DISCARDED_COLUMNS, read_table
 from shelfmatch.sources.vector_lines import parse_lines
 
 ENCODED_COLUMNS = kept_columns(CATALOG_COLUMNS, DISCARDED_COLUMNS)
@@ -40,14 +40,11 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.data_dir, name)
 
-    def spread(self, name: str) -> DataFrame:
-        return read_spread(self.spark, self.data_dir, name)
-
     def complete_products(self) -> DataFrame:
         return drop_incomplete(self.table("products"), CATALOG_COLUMNS)
 
     def checked_vectors(self) -> DataFrame:
-        return vectors.check_vectors(self.spread("item_vectors"))
+        return vectors.check_vectors(self.table("item_vectors"))
 
     def vectors(self) -> DataFrame:
         return vectors.sound(self.checked_vectors())
@@ -59,13 +56,13 @@ class Shop:
         return vectors.unit_vectors(self.vectors(), center)
 
     def parsed_export(self) -> DataFrame:
-        return stage(parse_lines(self.spread("vector_lines"))).df
+        return stage(parse_lines(self.table("vector_lines"))).df
 
     def rating_rows(self) -> DataFrame:
-        return rating_rows(self.spread("ratings"))
+        return rating_rows(self.table("ratings"))
 
     def history(self) -> DataFrame:
-        return histories(self.spread("ratings"))
+        return histories(self.table("ratings"))
 
     def history_and_catalog(self) -> list[Staged]:
         """Everyone's history, and the centred vectors."""

@@ -1,7 +1,7 @@
 WITH split AS (
     SELECT record_no,
-        CASE WHEN regexp_full_match(csv_text || ',', '(("([^"]|"")*"|[^",]*),){13}')
-        THEN regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",]*),', 1) END AS quoted,
+        CASE WHEN regexp_full_match(csv_text || ',', '(("([^"]|"")*"|[^",][^,]*|),){13}')
+        THEN regexp_extract_all(csv_text || ',', '("(?:[^"]|"")*"|[^",][^,]*|),', 1) END AS quoted,
         [if(starts_with(q, '"'), replace(q[2:-2], '""', '"'), q) FOR q IN quoted] AS plain,
         [if(p IN ('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
                   '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'), NULL, p) FOR p IN plain] AS f

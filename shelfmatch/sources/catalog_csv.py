@@ -1,11 +1,12 @@
 """Catalog deliveries as CSV files with a header.
 
 Files are scanned line by line and each line goes through Spark's CSV parser. Unlike the plain CSV
-reader, this notices broken quoting and keeps the text of every rejected record.
+reader, this notices broken quoting and keeps the text of every rejected record. A quote inside
+an unquoted field is ordinary text.
 """
 
 import csv
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,38 +39,44 @@ MISSING_TOKENS = (
 RECORD_NO = "record_no"
 IS_MALFORMED = "status IN ('bad_shape', 'bad_number')"
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 _NUMBER_PATTERNS = {"int": _INTEGER, "bigint": _INTEGER, "double": _DECIMAL}
 
 
 def read_records(
-    spark: SparkSession, paths: files.Paths, schema: Mapping[str, str] | None = None, line_sep: str | None = None
+    spark: SparkSession,
+    paths: files.Paths,
+    schema: Mapping[str, str] | None = None,
+    line_sep: str | None = None,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read CSV files into ``record_no``, ``csv_text``, ``status`` and one typed column per field.
 
     ``schema`` maps every header name to string, int, bigint or double. Without it the types are
     inferred in an extra pass. If the header starts with ``record_no``, that field orders the
     records; otherwise their position in the files takes its place.
+
+    With ``multi_line``, a quoted field may hold line breaks. A file is then read by one task, so a large
+    delivery should come in many files, and an unclosed quote swallows the records after it.
     """
     lines = files.read_lines(spark, paths, "csv_text", line_sep)
     header = _shared_header(lines) or ",".join([RECORD_NO, *(schema or ())])
-    names = next(csv.reader([header]))
-    records = lines.where(f"position.split > 0 OR csv_text <> {text(header)}")
-    if names[0] == RECORD_NO:
-        names = names[1:]
-        records = records.selectExpr(
-            f"bigint(substring_index(csv_text, ',', 1)) AS {RECORD_NO}",
-            "substr(csv_text, instr(csv_text, ',') + 1) AS csv_text",
-        )
+    fields = next(csv.reader([header]))
+    numbered = fields[0] == RECORD_NO
+    names = fields[1:] if numbered else fields
+    if multi_line:
+        split = _multi_line_records(spark, paths, len(fields), line_sep)
+        if numbered:
+            split = extend(split, record_no="bigint(_fields[0])", _fields=f"slice(_fields, 2, {len(names)})")
     else:
-        records = records.withColumnRenamed("position", RECORD_NO)
+        split = _split((_numbered_records if numbered else _line_records)(lines, header), len(names))
     if schema is None:
-        schema = _infer_types(records, names)
+        schema = _infer_types(split, names)
     if sorted(names) != sorted(schema):
         raise ValueError(f"The CSV header names {names}, but the schema names {list(schema)}.")
-    return parse_records(records, {name: schema[name] for name in names})
+    return _judge(split, {name: schema[name] for name in names})
 
 
 def parse_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
@@ -79,6 +86,14 @@ def parse_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     'incomplete' (a missing value) or 'complete'. The two bad kinds have null in every field, and
     only complete records give up their text.
     """
+    return _judge(_split(records, len(schema)), schema)
+
+
+def rejected_records(records: DataFrame, condition: str) -> DataFrame:
+    return records.where(condition).selectExpr(RECORD_NO, "csv_text", "status AS reason")
+
+
+def _judge(split: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     raw = [f"_fields[{index}]" for index in range(len(schema))]
     values = {f"_{index}": _typed(raw[index], kind) for index, kind in enumerate(schema.values())}
     unreadable = " OR ".join(f"({field} IS NOT NULL AND {value} IS NULL)" for field, value in zip(raw, values))
@@ -88,7 +103,7 @@ def parse_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
         WHEN {" OR ".join(f"{field} IS NULL" for field in raw)} THEN 'incomplete'
         ELSE 'complete'
     END"""
-    judged = extend(extend(_split(records, len(schema)), **values), status=status)
+    judged = extend(extend(split, **values), status=status)
     return judged.selectExpr(
         RECORD_NO,
         "if(status = 'complete', NULL, csv_text) AS csv_text",
@@ -97,8 +112,33 @@ def parse_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     )
 
 
-def rejected_records(records: DataFrame, condition: str) -> DataFrame:
-    return records.where(condition).selectExpr(RECORD_NO, "csv_text", "status AS reason")
+def _line_records(lines: DataFrame, header: str) -> DataFrame:
+    """All lines but the first of each file. Only lines that look like the header have to be ranked to tell."""
+    records = lines.withColumnRenamed("position", RECORD_NO)
+    may_open_file = f"{RECORD_NO}.split = 0 AND csv_text = {text(header)}"
+    place = f"row_number() OVER (PARTITION BY {RECORD_NO}.file ORDER BY {RECORD_NO}.row)"
+    strays = extend(records.where(may_open_file), _place=place).where("_place > 1").drop("_place")
+    return records.where(f"NOT ({may_open_file})").union(strays)
+
+
+def _numbered_records(lines: DataFrame, header: str) -> DataFrame:
+    return lines.where(f"csv_text <> {text(header)}").selectExpr(
+        f"bigint(substring_index(csv_text, ',', 1)) AS {RECORD_NO}",
+        "substr(csv_text, instr(csv_text, ',') + 1) AS csv_text",
+    )
+
+
+def _multi_line_records(spark: SparkSession, paths: files.Paths, width: int, line_sep: str | None) -> DataFrame:
+    """Split records that may span lines. The text of a well-shaped one is written anew from its fields."""
+    fields = [f"f{index}" for index in range(width)]
+    reader = spark.read.options(header=True, multiLine=True, escape='"', columnNameOfCorruptRecord="broken")
+    parsed = reader.csv(files.as_list(paths), " string, ".join([*fields, "broken string"]), lineSep=line_sep)
+    verbatim = """map('escape', '"', 'ignoreLeadingWhiteSpace', 'false', 'ignoreTrailingWhiteSpace', 'false')"""
+    return parsed.selectExpr(
+        f"{files.POSITION} AS {RECORD_NO}",
+        f"coalesce(broken, to_csv(struct({', '.join(fields)}), {verbatim})) AS csv_text",
+        f"if(broken IS NULL, {_present(fields)}, NULL) AS _fields",
+    )
 
 
 def _shared_header(lines: DataFrame) -> str | None:
@@ -117,11 +157,12 @@ def _split(records: DataFrame, width: int) -> DataFrame:
     parsed = extend(
         records, _csv=f"""if(csv_text RLIKE {shape}, from_csv(csv_text, {layout}, map('escape', '"')), NULL)"""
     )
-    tokens = ", ".join(map(text, MISSING_TOKENS))
-    fields = ", ".join(f"_csv.f{index}" for index in range(width))
-    return extend(
-        parsed, _fields=f"if(_csv IS NULL, NULL, transform(array({fields}), f -> if(f IN ({tokens}), NULL, f)))"
-    )
+    return extend(parsed, _fields=f"if(_csv IS NULL, NULL, {_present(f'_csv.f{index}' for index in range(width))})")
+
+
+def _present(fields: Iterable[str]) -> str:
+    """An array of the fields, with null for each missing value."""
+    return f"transform(array({', '.join(fields)}), f -> if(f IN ({', '.join(map(text, MISSING_TOKENS))}), NULL, f))"
 
 
 def _typed(field: str, kind: str) -> str:
@@ -133,8 +174,8 @@ def _typed(field: str, kind: str) -> str:
     return f"if({readable} AND {is_finite(f'double({number})')}, {number}, NULL)"
 
 
-def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    """Give each column the narrowest type that fits all of its present values."""
+def _infer_types(split: DataFrame, names: Sequence[str]) -> dict[str, str]:
+    """Give each column the narrowest type that fits all of its present values, stray headers aside."""
 
     def fits(index: int, kind: str) -> str:
         return f"count(_fields[{index}]) = count({_typed(f'_fields[{index}]', kind)})"
@@ -143,4 +184,5 @@ def _infer_types(records: DataFrame, names: Sequence[str]) -> dict[str, str]:
         f"CASE WHEN {fits(index, 'bigint')} THEN 'bigint' WHEN {fits(index, 'double')} THEN 'double' ELSE 'string' END"
         for index in range(len(names))
     )
-    return dict(zip(names, _split(records, len(names)).selectExpr(*kinds).first()))
+    values = split.where(f"NOT _fields <=> {_present(map(text, names))}")
+    return dict(zip(names, values.selectExpr(*kinds).first()))

@@ -3,6 +3,8 @@
 Every write goes to a new folder and counts only once its marker file exists. Readers therefore see
 the old rows or the new ones, never a mix, and a job that is stopped midway harms nothing. Nothing
 is ever deleted: superseded folders are left to the retention rules of the storage.
+
+A ``Table`` is read through this module. An ``Export`` is a plain folder that any reader understands.
 """
 
 import logging
@@ -44,9 +46,11 @@ class Table:
         self._format = file_format
         self._schema = schema
         self._options = options
+        # Once this object has written, it is the one writer and need not list the folders again.
+        self._own_view: list[_Write] | None = None
 
     def exists(self) -> bool:
-        return bool(self._writes())
+        return bool(self._current())
 
     def holds(self, load: str) -> bool:
         """Whether the current rows include a write of the named load."""
@@ -69,11 +73,13 @@ class Table:
         self._write(rows, "more", load)
 
     def _write(self, rows: DataFrame, kind: str, load: str) -> None:
-        number = max((write.number for write in self._writes()), default=0) + 1
+        current = self._current()
+        number = current[-1].number + 1 if current else 1
         folder = f"{self.path}/{number:06d}-{kind}-{load}-{uuid.uuid4().hex[:8]}"
         rows.write.options(**self._options).save(folder, self._format)
         files.touch(self.spark, f"{folder}/{MARKER}")
         self._schema = self._schema or rows.schema
+        self._own_view = [*(current if kind == "more" else ()), _Write(number, kind, load, folder)]
 
     def _writes(self) -> list[_Write]:
         writes = []
@@ -84,10 +90,37 @@ class Table:
         return sorted(writes)
 
     def _current(self) -> list[_Write]:
-        writes = self._writes()
+        writes = self._own_view or self._writes()
         return writes[max((i for i, write in enumerate(writes) if write.kind == "full"), default=0) :]
 
 
+class Export(Table):
+    """A plain folder of files for other programs, which always holds exactly one copy of its rows.
+
+    A new copy is written aside and then takes the folder's place. The copy before it is kept in
+    ``_superseded`` next to the folder. A folder that this class did not write is never touched.
+    """
+
+    def _write(self, rows: DataFrame, kind: str, load: str) -> None:
+        if kind != "full":
+            raise ValueError("An export can only be replaced as a whole.")
+        if files.glob(self.spark, self.path) and not self.exists():
+            raise FileExistsError(f"{self.path} exists and is not an export.")
+        parent, name = self.path.rsplit("/", 1)
+        attempt = f"{name}-{uuid.uuid4().hex[:8]}"
+        pending = f"{parent}/_pending/{attempt}"
+        rows.write.options(**self._options).save(pending, self._format)
+        files.touch(self.spark, f"{pending}/{MARKER}-{load}")
+        if self.exists():
+            files.rename(self.spark, self.path, f"{parent}/_superseded/{attempt}")
+        files.rename(self.spark, pending, self.path)
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _writes(self) -> list[_Write]:
+        markers = files.glob(self.spark, f"{self.path}/{MARKER}-*")
+        return [_Write(1, "full", marker.rpartition(f"{MARKER}-")[2], self.path) for marker in markers]
+
+
 def data_paths(spark: SparkSession, paths: files.Paths) -> list[str]:
     """Let readers take a table as well as plain files: a table's path stands for its current folders."""
     tables = (Table(spark, path) for path in files.as_list(paths))
@@ -104,6 +137,9 @@ class Outputs:
     def table(self, name: str, file_format: str = "parquet", schema=None, **options: str) -> Table:
         return Table(self.spark, f"{self.path}/{name}", file_format, schema, **options)
 
+    def export(self, name: str, file_format: str = "parquet", schema=None, **options: str) -> Export:
+        return Export(self.spark, f"{self.path}/{name}", file_format, schema, **options)
+
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table's rows and return them as read back."""
         table = self.table(name)

@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmatch.session import parallelism
-from shelfmatch.sources import files
-
 # Product attributes and their types, in the column order of a catalog delivery.
 CATALOG_COLUMNS = {
     "product_name": "string",
@@ -57,9 +54,6 @@ SCHEMAS = {
     "similar_requests": "request_id bigint, item_id bigint, requested_at timestamp",
 }
 
-_SPREAD_BYTES_PER_TASK = 64 << 10
-_SPREAD_BELOW_BYTES = 16 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -68,13 +62,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table for costly work. One too small for the scan to split is dealt over several tasks."""
-    rows = read_table(spark, data_dir, name)
-    size = files.total_bytes(spark, table_path(data_dir, name))
-    tasks = min(parallelism(spark), size // _SPREAD_BYTES_PER_TASK)
-    if tasks < 2 or size >= _SPREAD_BELOW_BYTES:
-        return rows
-    return rows.repartition(tasks, *(name for name, kind in rows.dtypes if kind == "bigint"))

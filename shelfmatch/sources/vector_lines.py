@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions import vectors as V
-from shelfmatch.functions.sql import column, extend, summarize, text
+from shelfmatch.functions.sql import column, extend, extend_once, summarize, text
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.staging import stage
@@ -41,8 +41,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     integer id (quoted or not) and at least one feature, all finite numbers. Only invalid lines
     keep their text. Other columns pass through.
     """
-    parsed = extend(extend(lines, _wrapped=_WRAPPED), _members=_MEMBERS)
-    parsed = extend(extend(parsed, item_id=_ITEM_ID, _features=_FEATURES), reason=_REASON)
+    parsed = extend(extend_once(lines, _wrapped=_WRAPPED), _members=_MEMBERS)
+    parsed = extend(extend_once(parsed, item_id=_ITEM_ID, _features=_FEATURES), reason=_REASON)
     return extend(
         parsed,
         item_id="if(reason <=> 'repeated_key', NULL, item_id)",

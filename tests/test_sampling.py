@@ -36,6 +36,16 @@ def test_draws_are_uniform_distinct_and_independent_of_layout(spark, n_items):
     assert drawn != rows_of(sampling.sample_ratings(users, items, 10, 20, seed=2))
 
 
+def test_a_users_draws_do_not_depend_on_other_users(spark):
+    def drawn(quotas):
+        table = spark.createDataFrame(quotas, "user_id bigint, quota int")
+        return rows_of(sampling.sample_items_per_user(table, spark.range(700).toDF("item_id"), seed=42))
+
+    together = drawn([(1, 100), (2, 700), (3, 0)])
+    assert Counter(user for user, _ in set(together)) == {1: 100, 2: 700}
+    assert [pair for pair in together if pair[0] == 1] == drawn([(1, 100)])
+
+
 def test_a_quota_above_the_catalog_fails(spark):
     with pytest.raises(ValueError, match="Cannot draw 6 different items.*catalog of 5"):
         sampling.sample_ratings(spark.range(3).toDF("user_id"), spark.range(5).toDF("item_id"), 6, 6, seed=1)
@@ -62,7 +72,7 @@ def test_the_chain_recommends_from_its_own_draws_and_reuses_them(spark, toy_dir,
     recommended = result.where("role = 'recommended'").select("rank", "item_id", "score")
     assert 100 <= len(rated) <= 200
     assert_same_rows(recommended.toArrow(), run_sql(expected, toy_dir))
-    assert Outputs(spark, tmp_path).table("ratings").read().select("user_id").distinct().count() == 399
+    assert Outputs(spark, tmp_path).export("ratings").read().select("user_id").distinct().count() == 399
 
     assert rows_of(catalog_to_recommendations(spark, toy_dir, str(tmp_path))) == rows_of(result)
-    assert [len(list((tmp_path / stage).iterdir())) for stage in ("item_vectors", "ratings")] == [1, 1]
+    assert not (tmp_path / "_superseded").exists()
