@@ -4,7 +4,6 @@ Centres are tables of feature values, so their width is not limited. Starting ce
 bounded sample; the passes that settle the clusters run on all items.
 """
 
-import logging
 from typing import NamedTuple
 
 import numpy as np
@@ -14,15 +13,12 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions.sql import extend, pick, summarize
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.search.geometry import common_features, sketch
-from shelfmatch.operators.staging import Staged, bounded_sample, stage
+from shelfmatch.operators.staging import Staged, bounded_sample, stage, stage_as_files
 from shelfmatch.operators.vectors import explode_features
 
-log = logging.getLogger(__name__)
-
 # Clusters are settled when at most this share of items is closer to another centre by the tolerance.
 UNSETTLED_SHARE = 0.01
 TOLERANCE = 0.01
-MAX_PASSES = 40
 
 SAMPLE_ROWS_PER_CLUSTER = 250
 _SAMPLE_STARTS = 3
@@ -37,29 +33,33 @@ class Clustering(NamedTuple):
 
 
 def cluster(units: Staged, k: int) -> Clustering:
-    """Split unit vectors into ``k`` non-empty clusters, each named after its smallest item id."""
+    """Split unit vectors into ``k`` non-empty clusters, each named after its smallest item id.
+
+    Passes go on until the split is settled. Each unsettled pass raises the mean similarity by at least
+    ``UNSETTLED_SHARE * TOLERANCE``, so that point is always reached.
+    """
     start = _cosines(extend(units.df, cluster="0"), _sample_centres(units, k), k)
-    assigned = start.selectExpr("item_id", "best AS cluster")
-    for _ in range(MAX_PASSES):
+    assigned, earlier = start.selectExpr("item_id", "best AS cluster"), []
+    while True:
         members = lookup(units.df, assigned, "item_id", skewed=False)
-        sums = stage(summarize(explode_features(members), ["cluster", "feature"], value=_steady_sum("value")))
-        fits = stage(
+        sums = stage_as_files(summarize(explode_features(members), ["cluster", "feature"], value=_steady_sum("value")))
+        fits = stage_as_files(
             _cosines(members, sums, k),
             unsettled=f"count_if(best_similarity > similarity + {TOLERANCE}D)",
             used="collect_set(cluster)",
         )
+        for table in earlier:
+            table.release()
         empty = sorted(set(range(k)).difference(fits.figures["used"]))
         founders = _worst_fitting(units, fits.df, len(empty)) if empty else []
         if not founders and fits.figures["unsettled"] <= UNSETTLED_SHARE * fits.rows:
             break
-        assigned = _reassign(units, fits.df, dict(zip(founders, empty)))
-    else:
-        log.warning("The clusters had not settled after %d passes.", MAX_PASSES)
+        assigned, earlier = _reassign(units, fits.df, dict(zip(founders, empty))), [sums, fits]
 
     names = stage(summarize(fits.df, ["cluster"], cluster_id="min(item_id)", n_items="count(*)"))
     return Clustering(
-        lookup(fits.df, names, "cluster").select("item_id", "cluster_id", "similarity"),
-        lookup(sums.df, names, "cluster").selectExpr("cluster_id", "n_items", "feature", "value / n_items AS value"),
+        lookup(fits, names, "cluster").select("item_id", "cluster_id", "similarity"),
+        lookup(sums, names, "cluster").selectExpr("cluster_id", "n_items", "feature", "value / n_items AS value"),
     )
 
 

@@ -7,48 +7,69 @@ Gauss-Newton step on the logarithms of the weights). A step is one aggregation b
 of features may be as large as it likes.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.staging import Staged, stage, stage_as_files
+from shelfmatch.operators.staging import Rows, Staged, stage, stage_as_files
 from shelfmatch.operators.vectors import explode_features, pack_features, unit_vectors
 
-STEPS = 2
+# The fit ends when a step raises the correlation of cosine and likeness by less than this.
+TOLERANCE = 0.005
 DAMPING = 0.5
 
 # Holds back the weights of features that few pairs have.
 PENALTY = 0.3
 
+PARTNERS = 1
 CHAIN_RATINGS = 1024
 
 
-def rating_pairs(history: Staged, units: Staged) -> DataFrame:
-    """Pair every rated item with the user's next one in a random order, with the squared ``star_gap``.
+def rating_pairs(history: Staged, units: Staged, partners: int = PARTNERS) -> DataFrame:
+    """Pair every rated item with the user's next ``partners`` in a random order, with the squared ``star_gap``.
 
-    That gives about as many pairs as ratings. A long history is cut into several chains.
+    Every rating of a user who has two takes part, and the pairs grow only in proportion to the ratings.
+    A long history is dealt into chains of about ``CHAIN_RATINGS``, so that no task has to sort all of it.
     """
-    chains = summarize(history.df, ["user_id"], n_chains=f"ceil(count(*) / {CHAIN_RATINGS})").where("n_chains > 1")
-    rated = lookup(history.df, units.part(units.df.select("item_id")), "item_id", "left_semi")
-    rated = extend(
+    if partners < 1:
+        raise ValueError(f"A rating needs at least one partner, not {partners}.")
+    rated = stage(lookup(history, units.view(units.df.select("item_id")), "item_id", "left_semi"))
+    chains = summarize(rated.df, ["user_id"], n_chains=f"ceil(count(*) / {CHAIN_RATINGS})").where("n_chains > 1")
+    drawn = extend(
         lookup(rated, chains, "user_id", "left"), stars="rating_sum / n_ratings", draw="xxhash64(user_id, item_id)"
     )
     chain = "OVER (PARTITION BY user_id, pmod(draw, coalesce(n_chains, 1)) ORDER BY draw, item_id)"
-    pairs = rated.selectExpr(
-        "user_id", "item_id", f"lead(item_id) {chain} AS other_id", f"stars - lead(stars) {chain} AS gap"
-    )
-    return pairs.where("other_id IS NOT NULL").selectExpr("user_id", "item_id", "other_id", "gap * gap AS star_gap")
+    following = ", ".join(f"lead(struct(item_id, stars), {step + 1}) {chain}" for step in range(partners))
+    pairs = extend(extend(drawn, following=f"array({following})"), other="explode(following)").dropna(subset="other")
+    gap = "pow(stars - other.stars, 2) AS star_gap"
+    return pairs.selectExpr("user_id", "item_id", "other.item_id AS other_id", gap)
 
 
-def fit_feature_weights(pairs: DataFrame, units: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Return every ``feature`` with its ``n_items`` and a positive ``weight``, which averages 1 over all entries."""
-    weights = summarize(explode_features(units), ["feature"], n_items="count(*)", weight="1D")
-    for step in range(steps):
-        moves = _moves(_with_cosines(pairs, weighted_units(units, weights) if step else units))
-        moved = extend(weights.join(moves, "feature", "left"), weight="weight * exp(coalesce(move, 0))").drop("move")
-        staged = stage_as_files(moved, mean="coalesce(sum(n_items * weight) / sum(n_items), 1)")
-        weights = extend(staged.df, weight=f"round(weight / {staged.figures['mean']!r}D, 6)")
-    return weights
+def fit_feature_weights(pairs: Rows, units: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Return every ``feature`` with its ``n_items`` and a positive ``weight``, which averages 1 over all entries.
+
+    Steps go on until one gains less than ``tolerance`` in correlation, and a last step that lost is undone.
+    """
+    if tolerance <= 0:
+        raise ValueError(f"The tolerance must be positive, not {tolerance}.")
+
+    def scaled(table: Staged) -> DataFrame:
+        return extend(table.df, weight=f"greatest(round(weight / {table.figures['mean']!r}D, 6), 1e-6D)")
+
+    proposed = summarize(explode_features(units), ["feature"], n_items="count(*)", weight="1D")
+    best, best_fit = None, -math.inf
+    while True:
+        trial = stage_as_files(proposed, mean="coalesce(sum(n_items * weight) / sum(n_items), 1)")
+        moves, fit = _moves(_with_cosines(pairs, weighted_units(units, scaled(trial)) if best else units))
+        if fit < best_fit + tolerance:
+            return scaled(trial if fit > best_fit else best)
+        if best:
+            best.release()
+        best, best_fit = trial, fit
+        moved = scaled(best).join(moves, "feature", "left")
+        proposed = extend(moved, weight="weight * exp(coalesce(move, 0))").drop("move")
 
 
 def weighted_units(centered: DataFrame, weights: DataFrame) -> DataFrame:
@@ -59,7 +80,7 @@ def weighted_units(centered: DataFrame, weights: DataFrame) -> DataFrame:
     )
 
 
-def agreement(pairs: DataFrame, units: DataFrame, weights: DataFrame) -> DataFrame:
+def agreement(pairs: Rows, units: DataFrame, weights: DataFrame) -> DataFrame:
     """How the plain and the weighted cosine of rated pairs correlate with their being rated alike."""
     plain = extend(_with_cosines(pairs, units), learned="false")
     learned = extend(_with_cosines(pairs, weighted_units(units, weights)), learned="true")
@@ -71,7 +92,7 @@ def agreement(pairs: DataFrame, units: DataFrame, weights: DataFrame) -> DataFra
     )
 
 
-def _with_cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
+def _with_cosines(pairs: Rows, units: DataFrame) -> DataFrame:
     """Each pair's ``star_gap`` and ``cosine``, and in ``sides`` the two values of every feature."""
     items = stage(units.selectExpr("item_id", "map_from_arrays(names, vals) AS own"))
     both = lookup(lookup(pairs, items, "item_id"), items.view(items.df.toDF("other_id", "other")), "other_id")
@@ -81,8 +102,8 @@ def _with_cosines(pairs: DataFrame, units: DataFrame) -> DataFrame:
     )
 
 
-def _moves(pairs: DataFrame) -> DataFrame:
-    """How far to change the logarithm of each feature's weight."""
+def _moves(pairs: DataFrame) -> tuple[DataFrame, float]:
+    """How far to change the logarithm of each feature's weight, and the correlation before that change."""
     entries = pairs.selectExpr("star_gap", "cosine", "posexplode_outer(sides) AS (place, feature, v)")
     # The pull is the derivative of the cosine by that logarithm. Its first entry stands for the pair.
     pulls = extend(entries, pull="v.x * v.y - cosine * (v.x * v.x + v.y * v.y) / 2", first="if(place = 0, 1D, 0D)")
@@ -97,13 +118,16 @@ def _moves(pairs: DataFrame) -> DataFrame:
         x="sum(first * cosine)",
         y="sum(first * star_gap)",
         xx="sum(first * cosine * cosine)",
+        yy="sum(first * star_gap * star_gap)",
         xy="sum(first * cosine * star_gap)",
     )
     line = "try_divide(sum(n) * sum(xy) - sum(x) * sum(y), sum(n) * sum(xx) - sum(x) * sum(x))"
-    totals = stage(sums, slope=line, intercept=f"try_divide(sum(y) - {line} * sum(x), sum(n))")
+    spreads = "sqrt(abs(try_divide(sum(n) * sum(xx) - sum(x) * sum(x), sum(n) * sum(yy) - sum(y) * sum(y))))"
+    totals = stage(sums, slope=line, intercept=f"try_divide(sum(y) - {line} * sum(x), sum(n))", spreads=spreads)
     slope, intercept = totals.figures["slope"], totals.figures["intercept"]
-    if not slope:
-        return totals.df.selectExpr("feature", "0D AS move")
+    if not slope or not totals.figures["spreads"]:
+        return totals.df.selectExpr("feature", "0D AS move"), 0.0
     surplus = f"({slope!r}D * pull_cosine + {intercept!r}D * pull - pull_gap)"
     move = f"{DAMPING / abs(slope)!r}D * {surplus} / (pull_squares + {PENALTY}D)"
-    return totals.df.selectExpr("feature", f"least(greatest({move}, -1), 1) AS move")
+    correlation = -slope * totals.figures["spreads"]
+    return totals.df.selectExpr("feature", f"least(greatest({move}, -1), 1) AS move"), correlation

@@ -7,10 +7,11 @@ from statistics import fmean
 import numpy as np
 import pytest
 
-from shelfmatch.models import clustering
+from shelfmatch.models import clustering, feature_weights
 from shelfmatch.operators.staging import stage
 from shelfmatch.operators.vectors import unit_vectors
 from shelfmatch.plans import learning
+from shelfmatch.plans.shop import Shop
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CORE_FEATURES
 from tests import shops
@@ -73,6 +74,14 @@ def test_factors_beat_the_overall_mean_and_flag_unknown_ids(spark, toy_dir, rati
     assert all(1 <= row.predicted <= 5 for row in predictions)
     assert error < 0.75 * baseline
     assert report(spark, tmp_path, "factor_model_errors")[1:] == pytest.approx((error, baseline))
+    by_user, by_item = (
+        {row[0]: row for row in Outputs(spark, tmp_path).table(name).read().collect()}
+        for name in ("user_factors", "item_factors")
+    )
+    for row in known:
+        user, item = by_user[row.user_id], by_item[row.item_id]
+        rebuilt = user.mean + user.bias + item.bias + np.dot(user.factors, item.factors)
+        assert row.predicted == pytest.approx(np.clip(rebuilt, 1, 5), abs=1e-6)
 
 
 def test_imputation_is_accurate_and_fills_only_gaps(spark, toy_dir, tmp_path):
@@ -103,7 +112,8 @@ def test_similarity_weights_find_the_features_that_drive_ratings(spark, toy_dir,
 
 def test_weighted_neighbours_use_the_stored_weights(spark, toy_dir, tmp_path):
     weights = {"price": 4.0, "brand": 0.25}
-    Outputs(spark, tmp_path).publish("feature_weights", spark.createDataFrame(weights.items(), ["feature", "weight"]))
+    stored = spark.createDataFrame(weights.items(), ["feature", "weight"])
+    Outputs(spark, tmp_path).table("feature_weights").replace(stored, learning.weight_inputs(Shop(spark, toy_dir)))
     vectors = {
         item: {name: value * math.sqrt(weights.get(name, 1)) for name, value in vector.items()}
         for item, vector in centered_vectors(toy_dir).items()
@@ -117,18 +127,47 @@ def test_weighted_neighbours_use_the_stored_weights(spark, toy_dir, tmp_path):
     assert set(rows_of(learning.similar_items_weighted(spark, toy_dir, str(tmp_path)))) == expected
 
 
-def test_hybrid_lists_hold_unrated_items_and_the_blend_beats_its_baseline(spark, toy_dir, tmp_path):
+def test_changed_ratings_lead_to_new_weights(spark, tmp_path):
+    rows, table = shops.toy_rows(n_items=30, n_users=3), Outputs(spark, tmp_path / "out").table("feature_weights")
+    data_dir = shops.write(tmp_path / "data", rows)
+    table.replace(spark.sql("SELECT 'price' AS feature, 9D AS weight"), learning.weight_inputs(Shop(spark, data_dir)))
+    shops.write(tmp_path / "data", rows | {"ratings": [(1, item, 3.0) for item in range(1, 9)]})
+    learning.similar_items_weighted(spark, data_dir, str(tmp_path / "out"))
+    learned = Outputs(spark, tmp_path / "out").table("feature_weights").read()
+    assert dict(rows_of(learned.select("feature", "weight"))) == dict.fromkeys(CORE_FEATURES, 1.0)
+
+
+@pytest.mark.parametrize(("fits", "steps"), [([0.1, 0.2, 0.3, 0.301], 3), ([0.1, 0.2, 0.15], 1)])
+def test_the_weight_fit_ends_on_a_small_gain_and_undoes_a_loss(spark, monkeypatch, fits, steps):
+    remaining, moves = iter(fits), spark.sql("SELECT 'a' AS feature, ln(2) AS move")
+    monkeypatch.setattr(feature_weights, "_with_cosines", lambda pairs, units: pairs)
+    monkeypatch.setattr(feature_weights, "_moves", lambda pairs: (moves, next(remaining)))
+    fitted = feature_weights.fit_feature_weights(None, vector_frame(spark, {1: {"a": 1, "b": 2}}), tolerance=0.01)
+    weights = dict(rows_of(fitted.select("feature", "weight")))
+    assert weights["a"] / weights["b"] == pytest.approx(2**steps, rel=1e-4)
+
+
+def test_hybrid_lists_are_the_best_unrated_items_and_the_blend_beats_its_baseline(spark, toy_dir, tmp_path):
     lists = learning.hybrid_recommendations(spark, toy_dir, str(tmp_path)).collect()
     rated = {(user, item) for user, item, *_ in rows_of(stated("append_ratings", toy_dir))}
     assert Counter(row.user_id for row in lists) == {user: 10 for user, _ in rated}
     assert rated.isdisjoint((row.user_id, row.item_id) for row in lists)
+    users, items = (
+        {key: dict(zip(names, vals)) for key, names, vals in Outputs(spark, tmp_path).table(name).read().collect()}
+        for name in ("blend_user_vectors", "blend_item_vectors")
+    )
+    for user, taste in users.items():
+        best = sorted((-round(dot(taste, items[item]), 6), item) for item in items if (user, item) not in rated)[:10]
+        assert sorted((-row.score, row.item_id) for row in lists if row.user_id == user) == best
     held_out = report(spark, tmp_path, "blend")
     assert held_out.rmse < 0.8 * held_out.baseline_rmse
 
 
-def test_clusters_are_settled_around_their_own_means(spark, toy_dir):
+def test_clusters_are_settled_around_their_own_means(spark, toy_dir, tmp_path, monkeypatch):
+    # A poor start, so that several passes are needed.
+    monkeypatch.setattr(clustering, "SAMPLE_ROWS_PER_CLUSTER", 2)
     vectors = {item: vector for item, vector in centered_vectors(toy_dir).items() if dot(vector, vector)}
-    rows = rows_of(learning.cluster_items(spark, toy_dir))
+    rows = rows_of(learning.cluster_items(spark, toy_dir, str(tmp_path)))
     centres, members = defaultdict(Counter), defaultdict(list)
     for item, cluster_id, _ in rows:
         length = math.sqrt(dot(vectors[item], vectors[item]))
@@ -140,6 +179,31 @@ def test_clusters_are_settled_around_their_own_means(spark, toy_dir):
     assert all(fit == pytest.approx(cosine(vectors[item], centres[own])) for item, own, fit in rows)
     best = {item: max(cosine(vector, centre) for centre in centres.values()) for item, vector in vectors.items()}
     assert fmean(best[item] <= fit + 0.01 for item, _, fit in rows) >= 0.98
+    stored = Outputs(spark, tmp_path).table("cluster_centres").read().collect()
+    means = {(own, name): total / len(members[own]) for own, sums in centres.items() for name, total in sums.items()}
+    assert {(row.cluster_id, row.feature): row.value for row in stored} == pytest.approx(means)
+
+
+@pytest.mark.parametrize("name", ["clusters", "content", "factors", "imputation"])
+def test_the_models_meet_their_targets_on_the_sample_tables(spark, sample_dir, tmp_path, side_by_side, name):
+    def check(model):
+        out_dir = str(tmp_path / model)
+        if model == "clusters":
+            assert fmean(row.similarity for row in learning.cluster_items(spark, sample_dir).collect()) >= 0.9
+        elif model == "content":
+            learning.learn_content_rating_model(spark, sample_dir, out_dir)
+            _, error, baseline = report(spark, out_dir, "content_model_errors")
+            assert error <= 0.98 * baseline
+        elif model == "factors":
+            learning.factorize_ratings(spark, sample_dir, out_dir)
+            _, error, baseline = report(spark, out_dir, "factor_model_errors")
+            assert error <= 0.9 * baseline
+        else:
+            rows = learning.impute_missing_attribute(spark, sample_dir).where("occasion IS NOT NULL").collect()
+            commonest = max(Counter(row.occasion for row in rows).values())
+            assert sum(row.predicted == row.occasion for row in rows) >= commonest + 0.25 * len(rows)
+
+    side_by_side(check, name)
 
 
 @pytest.mark.parametrize(("k", "expected"), [(3, 3), (6, 4)])
