@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import profiles, recommender
+from shelfmatch.operators.joins import having_keys
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.ratings import (
     PAIR,
@@ -22,7 +23,16 @@ from shelfmatch.operators.staging import Rows, Staged, stage
 from shelfmatch.plans.shop import LIST_LENGTH, Shop
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CORE_FEATURES, RATINGS_SCHEMA
-from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, batch_load, latest_by, started
+from shelfmatch.streaming.runner import (
+    ChangeTable,
+    Feed,
+    KeyedTable,
+    Stream,
+    append_once,
+    batch_load,
+    latest_by,
+    started,
+)
 
 
 def ingest_ratings(events: DataFrame, stream: Stream) -> DataFrame:
@@ -51,8 +61,7 @@ def maintain_profiles(events: DataFrame, ratings: DataFrame, vectors: Rows, stre
         terms.start(profiles.profile_terms(rating_rows(ratings), vectors, common=CORE_FEATURES))
 
     def update(batch: Staged, number: int) -> None:
-        if not terms.holds(number):
-            terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
+        terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
 
     stream.run("profiles", sound_events(events), update)
     return live_profiles(stream.outputs)
@@ -63,31 +72,49 @@ def live_profiles(outputs: Outputs) -> DataFrame:
     return profiles.with_weights(_terms_table(outputs).read()).select("user_id", "feature", "n_factors", "weight")
 
 
-def _terms_table(outputs: Outputs) -> ChangeTable:
-    return ChangeTable(outputs.table("live_profiles"), lambda parts: profiles.add_terms(parts.drop("batch")))
+def _terms_table(outputs: Outputs, name: str = "live_profiles") -> ChangeTable:
+    return ChangeTable(outputs.table(name), lambda parts: profiles.add_terms(parts.drop("batch")))
 
 
 def serve_recommendations(
     requests: DataFrame, ratings: DataFrame, vectors: Rows, stream: Stream, k: int = LIST_LENGTH
 ) -> DataFrame:
-    """Remember each request's rating, and replace the lists of the users in each batch."""
+    """Remember each request's rating, and replace the lists of the users in each batch.
+
+    The first run reduces the stored ratings to profile terms and rated items, kept by user. A batch adds
+    its own terms and reads only those of its users, so it never goes back to the ratings.
+    """
     vectors, outputs = stage(vectors), stream.outputs
     remembered, invalid = outputs.table("request_ratings"), outputs.table("quarantined_requests")
     layout = "user_id bigint, items array<struct<rank int, item_id bigint, score double>>, batch bigint"
-    lists = _lists_table(outputs)
+    lists, later_terms = _lists_table(outputs), _terms_table(outputs, "request_terms")
+    later_seen = ChangeTable(outputs.table("request_items"), lambda parts: parts.drop("batch").distinct())
     started(lists.table, layout)
 
+    def first_terms() -> DataFrame:
+        return profiles.profile_terms(rating_rows(ratings), vectors, common=CORE_FEATURES)
+
+    stored_terms = KeyedTable(outputs, "stored_terms", "user_id", first_terms)
+    stored_seen = KeyedTable(outputs, "stored_items", "user_id", sound_ratings(ratings).select(*PAIR).distinct)
+
     def answer(batch: Staged, number: int) -> None:
         if lists.holds(number):
             return
-        accepted = sound_ratings(batch.df)
+        accepted = batch.view(sound_ratings(batch.df))
         append_once(invalid, unsound_ratings(batch.df), number)
-        append_once(remembered, accepted.select(*PAIR, "rating"), number)
-        history = recommender.history_of(ratings.unionByName(remembered.read()), batch.view(accepted))
-        ranked = recommender.recommend(profiles.user_profiles(history, vectors), vectors, history, k)
+        append_once(remembered, accepted.df.select(*PAIR, "rating"), number)
+        later_seen.update(accepted.df.select(*PAIR), number)
+        later_terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
+
+        def of_users(stored: KeyedTable, later: ChangeTable) -> DataFrame:
+            changes = having_keys(later.table.read().drop("batch"), accepted, "user_id")
+            return stored.rows_of(accepted).unionByName(changes)
+
+        weights = profiles.with_weights(profiles.add_terms(of_users(stored_terms, later_terms)))
+        ranked = recommender.recommend(weights, vectors, stage(of_users(stored_seen, later_seen).distinct()), k)
         packed = summarize(ranked, profiles.USER, items="sort_array(collect_list(struct(rank, item_id, score)))")
         # A user with nothing left to recommend still needs a row, to replace their earlier list.
-        lists.update(accepted.select("user_id").distinct().join(packed, "user_id", "left"), number)
+        lists.update(accepted.df.select("user_id").distinct().join(packed, "user_id", "left"), number)
 
     stream.run("recommendations", requests, answer)
     return live_recommendations(outputs)
@@ -137,7 +164,7 @@ def stream_user_profiles(
     """Stream the rating events into the users' product profiles."""
     shop, stream = Shop(spark, data_dir), Stream(spark, out_dir, feed)
     events = stream.read(data_dir, "rating_events")
-    return maintain_profiles(events, shop.spread("ratings"), shop.centered_vectors(), stream)
+    return maintain_profiles(events, shop.table("ratings"), shop.centered_vectors(), stream)
 
 
 def stream_recommendations(

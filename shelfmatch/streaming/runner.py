@@ -5,22 +5,27 @@ batch, so the replay skips the writes that had already succeeded. The checkpoint
 stream therefore belong together, and lie in the same folder.
 """
 
+import math
 import threading
+import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from shelfmatch.functions.sql import extend, summarize
-from shelfmatch.operators.joins import lookup
+from shelfmatch.functions.sql import extend, summarize, text
+from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.session import parallelism
+from shelfmatch.sources.files import total_bytes
 from shelfmatch.sources.replay import replay_events
 from shelfmatch.sources.store import Outputs, Table
 from shelfmatch.sources.tables import SCHEMAS
 
 REPLAY_BATCHES = 3
+BUCKET_BYTES = 256 << 20
 
 # State grows with every event id, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
@@ -39,7 +44,8 @@ class Feed:
 
     ``inbox`` is a folder in which Parquet files appear; without one, the archived input table is
     replayed. With an ``interval``, such as '1 minute', the job runs until it is stopped. Without one
-    it takes what has arrived and returns, to be started again by a scheduler.
+    it takes what has arrived and returns, to be started again by a scheduler. No batch has more than
+    ``files_per_batch`` files.
     """
 
     inbox: str | None = None
@@ -59,17 +65,34 @@ class Stream:
         folder, files_per_batch = self.feed.inbox, self.feed.files_per_batch
         if folder is None:
             folder, files_per_batch = replay_events(self.spark, data_dir, table, self.outputs, REPLAY_BATCHES)
+            files_per_batch = min(files_per_batch, self.feed.files_per_batch)
         reader = self.spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(folder)
 
     def run(self, name: str, rows: DataFrame, handle: Callable[[Staged, int], None], mode: str = "append") -> None:
         """Call ``handle`` with each batch and its number. Batches are staged, so state advances once."""
+        await_all(self.start(name, rows, handle, mode))
+
+    def start(
+        self, name: str, rows: DataFrame, handle: Callable[[Staged, int], None], mode: str = "append"
+    ) -> StreamingQuery:
+        """Like ``run``, without waiting."""
         writer = rows.writeStream.option("checkpointLocation", f"{self.outputs.path}/checkpoints/{name}")
         writer = writer.outputMode(mode).foreachBatch(lambda batch, number: handle(stage(batch), number))
         trigger = {"processingTime": self.feed.interval} if self.feed.interval else {"availableNow": True}
         with _state_defaults(self.spark):
-            query = writer.trigger(**trigger).start()
-        query.awaitTermination()
+            return writer.trigger(**trigger).start()
+
+
+def await_all(*queries: StreamingQuery) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in queries:
+            query.stop()
 
 
 @contextmanager
@@ -106,8 +129,9 @@ def started(table: Table, schema: str) -> Table:
 class ChangeTable:
     """A table that a batch updates by writing only its own changes.
 
-    ``merge`` turns the stored rows, which carry their ``batch`` number, into the current ones. After
-    ``fold_after`` batches the result becomes a new full version, so that reading stays cheap.
+    ``merge`` turns the stored rows, which carry their ``batch`` number, into the current ones. Every
+    ``fold_after`` batches, the result becomes a new full version if the changes have grown as large as the
+    last one. So reading stays cheap, and folding costs no more than a multiple of the batches' own rows.
     """
 
     def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], fold_after: int = 16):
@@ -123,11 +147,43 @@ class ChangeTable:
         return self.merge(self.table.read())
 
     def update(self, rows: DataFrame, number: int) -> None:
+        """Store a batch's changes, unless an earlier attempt has."""
+        if self.holds(number):
+            return
         changes = extend(rows, batch=f"{number}L")
-        if len(self.table.folders()) <= self.fold_after:
-            self.table.append(changes, batch_load(number))
-        else:
+        if self._is_due():
             self.start(self.merge(self.table.read().unionByName(stage(changes).df)), batch_load(number))
+        else:
+            self.table.append(changes, batch_load(number))
+
+    def _is_due(self) -> bool:
+        folders = self.table.folders() if self.table.exists() else []
+        if len(folders) <= self.fold_after or (len(folders) - 1) % self.fold_after:
+            return False
+        full, *changes = (total_bytes(self.table.spark, folder) for folder in folders)
+        return sum(changes) >= full
+
+
+class KeyedTable:
+    """A table that is written once, in folders by a hash of ``key``, so that a batch opens only those of its keys."""
+
+    def __init__(self, outputs: Outputs, name: str, key: str, rows: Callable[[], DataFrame]):
+        self.key, layout = key, outputs.table(f"{name}_layout")
+        if not layout.exists():
+            staged, folder = stage(rows()), f"{outputs.path}/{name}/{uuid.uuid4().hex}"
+            buckets = max(1, math.ceil(staged.nbytes / BUCKET_BYTES))
+            dealt = extend(staged.df, bucket=f"pmod(xxhash64({key}), {buckets})")
+            clustered = dealt.hint("rebalance", "bucket").sortWithinPartitions("bucket", key)
+            clustered.write.partitionBy("bucket").parquet(folder)
+            described = {"folder": text(folder), "buckets": str(buckets), "schema": text(dealt.schema.toDDL())}
+            layout.replace(extend(outputs.spark.range(1, numPartitions=1), **described).drop("id"))
+        folder, self._buckets, schema = layout.read().first()
+        self._rows = outputs.spark.read.schema(schema).parquet(folder)
+
+    def rows_of(self, named: Staged) -> DataFrame:
+        """The rows whose key occurs in ``named``."""
+        needed = named.df.selectExpr(f"collect_set(pmod(xxhash64({self.key}), {self._buckets}))").first()[0]
+        return having_keys(self._rows.where(self._rows["bucket"].isin(needed)).drop("bucket"), named, self.key)
 
 
 def latest_by(key: str) -> Callable[[DataFrame], DataFrame]:

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import Criteria, find_matches
 from shelfmatch.operators.similarity import DIGITS, as_targets, vectors_of
 from shelfmatch.operators.staging import Staged, stage
@@ -13,40 +12,42 @@ from shelfmatch.operators.vectors import as_stored, unit_vectors
 from shelfmatch.plans.shop import Shop
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.vector_lines import invalid_lines, parse_lines, valid_lines
-from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, latest_by, started
+from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, await_all, latest_by, started
 
 ALERT_SCORE = 0.95
 
 
 def maintain_vectors(lines: DataFrame, stream: Stream) -> DataFrame:
-    """Keep in ``live_vectors`` each item's valid line with the highest ``line_no``, whenever it came."""
+    """Keep in ``live_vectors`` each item's valid line with the highest ``line_no``, whenever it came.
+
+    Spark's keyed state holds each item's winning line and emits the items that a batch touched, so no
+    batch looks them up in the table.
+    """
     layout = """item_id bigint, line_no bigint, n_versions bigint,
         features array<struct<feature string, feature_value double>>,
         mean_value double, centered_norm double, batch bigint"""
     current, invalid = _vector_table(stream.outputs), stream.outputs.table("quarantined_lines")
     started(current.table, layout)
 
-    def upsert(batch: Staged, number: int) -> None:
-        append_once(invalid, invalid_lines(batch.df), number)
-        if current.holds(number):
-            return
-        arriving = extend(as_stored(valid_lines(batch.df)), n_versions="1L")
-        touched = batch.part(arriving.select("item_id").distinct())
-        # A stored row counts all versions up to its batch, so the last one has the highest count.
-        stored = lookup(current.table.read(), touched, "item_id", "left_semi", skewed=False)
-        before = top_k(stored, ["item_id"], "n_versions DESC", 1).select(*arriving.columns)
-        merged = summarize(
-            before.unionByName(arriving),
-            ["item_id"],
-            line_no="max(line_no)",
-            n_versions="sum(n_versions)",
-            features="max_by(features, line_no)",
-        )
-        centered = extend(extend(merged, vals="features.feature_value"), centered=V.centered())
+    def upsert(changed: Staged, number: int) -> None:
+        centered = extend(extend(changed.df, vals="features.feature_value"), centered=V.centered())
         described = extend(centered, mean_value=V.mean(), centered_norm=V.norm("centered"))
         current.update(described.drop("vals", "centered"), number)
 
-    stream.run("vectors", parse_lines(lines), upsert)
+    def quarantine(batch: Staged, number: int) -> None:
+        append_once(invalid, batch.df, number)
+
+    winners = summarize(
+        as_stored(valid_lines(parse_lines(lines))),
+        ["item_id"],
+        line_no="max(line_no)",
+        n_versions="count(*)",
+        features="max_by(features, line_no)",
+    )
+    await_all(
+        stream.start("vectors", winners, upsert, mode="update"),
+        stream.start("invalid_lines", invalid_lines(parse_lines(lines)), quarantine),
+    )
     return live_vectors(stream.outputs)
 
 
