@@ -9,20 +9,31 @@ import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
-from shelfmatch.plans import catalog, chains, evaluation, learning, ratings, recommendations, similarity, vectors
+from shelfmatch.plans import (
+    catalog,
+    chains,
+    evaluation,
+    learning,
+    ratings,
+    recommendations,
+    refresh,
+    similarity,
+    vectors,
+)
 from shelfmatch.session import build_session
 from shelfmatch.streaming import ratings as rating_streams
 from shelfmatch.streaming import vectors as vector_streams
 from shelfmatch.streaming.runner import Feed
 
-_MODULES = (catalog, vectors, ratings, similarity, recommendations, chains, evaluation, learning)
+_BATCH_MODULES = (catalog, vectors, ratings, similarity, recommendations, refresh, chains, evaluation, learning)
+MODULES = (*_BATCH_MODULES, rating_streams, vector_streams)
 
 
-def jobs() -> dict[str, Callable]:
+def jobs(modules: Sequence[types.ModuleType] = MODULES) -> dict[str, Callable]:
     """Every public function of the job modules that takes the session first."""
     return {
         name: function
-        for module in (*_MODULES, rating_streams, vector_streams)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -30,10 +41,10 @@ def jobs() -> dict[str, Callable]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfmatch", description="Run one catalog or recommendation job.")
+def build_parser(modules: Sequence[types.ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfmatch", description="Run one job.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0], description=inspect.getdoc(job))
         command.set_defaults(job=job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
@@ -44,8 +55,8 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    options = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType] = MODULES) -> None:
+    options = vars(build_parser(modules).parse_args(argv))
     job, save, show = options.pop("job"), options.pop("save"), options.pop("show")
     if "feed" in inspect.signature(job).parameters:
         options["feed"] = Feed(**{field.name: options.pop(field.name) for field in dataclasses.fields(Feed)})
