@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import geometry
 from shelfmatch.operators.search.geometry import Boxes, Outlook, Splits, points
 from shelfmatch.operators.search.kernel import Criteria
@@ -33,7 +34,7 @@ DEFAULT_LEAF_ROWS = 256
 FAN_OUT = 256
 SAMPLE_ROWS_PER_CELL = 64
 
-# After its first cell, an approximate search follows this many branches on each level.
+# An approximate search spends half of its probes in its first cell, and the rest in this many others.
 BRANCH_PROBES = 3
 
 # The rows that go to one cell are dealt into lanes, so that a hot cell is worked on by many tasks.
@@ -76,14 +77,12 @@ class Cells:
 
     def scout(self, queries: Staged, keys: list[str]) -> DataFrame:
         """Match every query against its most promising cell, which the result names as ``cell``."""
-        return self._match(self._route(queries, keys, scouting=True), keys)
+        return self._match(self._route(queries, keys, scouting=True), keys, share=1 / 2)
 
     def search(self, queries: Staged, keys: list[str]) -> DataFrame:
         """Match every query against the cells that can reach its floor, except one that it has ``scouted``."""
-        visits = self._route(queries, keys, scouting=False)
-        if "scouted" in visits.df.columns:
-            visits = visits.view(visits.df.where("cell IS DISTINCT FROM scouted"))
-        return self._match(visits, keys).drop("cell")
+        share = 1 / 2 / BRANCH_PROBES if "scouted" in queries.df.columns else 1
+        return self._match(self._route(queries, keys, scouting=False), keys, share).drop("cell")
 
     def _cuts(self, sized: DataFrame, cell_rows: int) -> DataFrame:
         """For every cell, the k-d tree that divides it, fitted on a bounded sample."""
@@ -112,21 +111,26 @@ class Cells:
                 "axes": _lists(filled, np.nonzero(filled)[1]),
                 "coordinates": _lists(filled, located[filled]),
             }
-            yield from pa.table(dict(zip(targets.column_names, targets.columns)) | added).to_batches()
+            yield from _with_columns(targets, added)
 
         schema = _layout(self.targets.df) + ", child string, axes array<bigint>, coordinates array<double>"
         return _meet(self.targets, ["target_id"], cuts, place, schema, at_root=not self.levels)
 
     def _route(self, queries: Staged, keys: list[str], scouting: bool) -> Staged:
         """One row per query and ``cell`` that it is to visit."""
-        visits = queries.view(extend(queries.df, cell="''"))
+        visits = queries.view(extend(queries.df, cell="''", promise="0D"))
+        descend = _descent(self.axes, self.criteria, scouting)
         for depth, extents in enumerate(self.levels):
-            descend = _descent(self.axes, self.criteria, scouting)
-            visits = stage(_meet(visits, keys, extents, descend, _layout(visits.df), at_root=not depth))
+            children = _meet(visits, keys, extents, descend, _layout(visits.df), at_root=not depth)
+            if depth and self.criteria.probes and self.criteria.k and not scouting:
+                children = top_k(children, keys, "promise DESC, cell", BRANCH_PROBES).drop("rank")
+            visits = stage(children)
         return visits
 
-    def _match(self, visits: Staged, keys: list[str]) -> DataFrame:
-        criteria, leaf_rows = self.criteria, self.leaf_rows
+    def _match(self, visits: Staged, keys: list[str], share: float) -> DataFrame:
+        """Score the visits, each with the given ``share`` of an approximate search's probes."""
+        probes = self.criteria.probes and max(1, round(self.criteria.probes * share))
+        criteria, leaf_rows = self.criteria._replace(probes=probes), self.leaf_rows
 
         def match(queries: pa.Table, targets: pa.Table) -> Iterator[pa.RecordBatch]:
             return match_by_leaf(queries, targets, [*keys, "cell"], criteria, leaf_rows)
@@ -173,13 +177,15 @@ def _descent(axes: list[str], criteria: Criteria, scouting: bool) -> Meeting:
             some = queries.slice(first, MIN_LANE_ROWS)
             outlook = Outlook.of(some, axes, boxes, criteria)
             chosen = outlook.reachable(some["floor"].to_numpy(), some["floor_id"].to_numpy())
+            if "scouted" in some.column_names:
+                chosen &= some["scouted"].to_numpy()[:, None] != boxes.cell
             if scouting:
                 chosen = outlook.foremost(chosen, boxes=1)
             elif criteria.probes:
-                chosen = outlook.foremost(chosen, boxes=BRANCH_PROBES + 1) | outlook.rich(chosen, criteria)
+                chosen = outlook.foremost(chosen, boxes=BRANCH_PROBES) | outlook.rich(chosen, criteria)
             rows, children = np.nonzero(chosen)
-            place = some.column_names.index("cell")
-            yield from some.take(rows).set_column(place, "cell", pa.array(boxes.cell[children], "string")).to_batches()
+            arrived = {"cell": pa.array(boxes.cell[children], pa.string()), "promise": outlook.promise[chosen]}
+            yield from _with_columns(some.take(rows), arrived)
 
     return descend
 
@@ -201,6 +207,10 @@ def _boxes(extents: pa.Table) -> Boxes:
     return Boxes(children, size[:, 0], low, high, total / size).by_first_id()
 
 
+def _with_columns(rows: pa.Table, columns: dict) -> list[pa.RecordBatch]:
+    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns).to_batches()
+
+
 def _layout(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 

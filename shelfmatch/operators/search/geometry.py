@@ -25,7 +25,7 @@ LENGTH, SCOPE, ID, ONE = range(WIDTH, WIDTH + 4)
 _SPLIT_WORTH = np.append(np.ones(WIDTH), 16.0)
 
 # How far a cell's promise lies from its mean score toward the best that it can hold.
-OPTIMISM = 0.9
+OPTIMISM = 0.95
 
 
 def common_features(vectors: pa.Table) -> list[str]:

@@ -27,7 +27,7 @@ class Criteria(NamedTuple):
         k: Keep only each query's best matches, ties going to the smaller target id.
         min_score: The lowest score of a match.
         min_overlap: The fewest features that a match shares with its query.
-        probes: Make the search approximate: score about this many leaves in each of a few cells.
+        probes: Make the search approximate: a query scores only about this many leaves.
         across_scopes: Match targets of any other scope instead of the query's own.
         with_overlap: Also return the number of shared features.
     """

@@ -182,12 +182,12 @@ def recommend_all_users(
 
 
 def approx_recommend_all_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 8
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 24
 ) -> DataFrame:
     """Publish nearly exact lists with true scores, at a cost per user that does not grow with the catalog.
 
-    A user visits a few promising cells, and scores at most ``probes`` leaves of about 256 items in each.
-    Users with long histories get enough further leaves to get past their rated items.
+    A user scores their ``probes`` most promising leaves of about 256 items. Users with long histories
+    get enough further leaves to get past their rated items.
     """
     lists = recommender.recommend_to_all(*Shop(spark, data_dir).history_and_catalog(), k, CORE_FEATURES, probes)
     return Outputs(spark, out_dir).publish("approx_recommendations", lists)

@@ -172,12 +172,11 @@ def all_item_neighbors(
 
 
 def approx_item_neighbors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 10
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 18
 ) -> DataFrame:
     """Publish nearly exact neighbour lists, at a cost per item that does not grow with the catalog.
 
-    Scores are true. An item visits a few promising cells, and scores at most ``probes`` leaves of about
-    256 items in each.
+    Scores are true. An item is compared with its ``probes`` most promising leaves of about 256 items.
     """
     lists = neighbors(Shop(spark, data_dir).unit_vectors(), k, probes=probes)
     return Outputs(spark, out_dir).publish("approx_item_neighbors", lists.select(*NEIGHBOR_COLUMNS))
@@ -221,7 +220,7 @@ def similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = NE
 
 
 def approx_similar_item_pairs(
-    spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, probes: int = 3
+    spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, probes: int = 4
 ) -> DataFrame:
     """Find nearly all pairs of very similar items. Beyond ``probes`` leaves, only those rich in pairs are scored."""
     return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, probes).drop("overlap")

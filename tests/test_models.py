@@ -139,7 +139,7 @@ def test_changed_ratings_lead_to_new_weights(spark, tmp_path):
 
 @pytest.mark.parametrize(("fits", "steps"), [([0.1, 0.2, 0.3, 0.301], 3), ([0.1, 0.2, 0.15], 1)])
 def test_the_weight_fit_ends_on_a_small_gain_and_undoes_a_loss(spark, monkeypatch, fits, steps):
-    remaining, moves = iter(fits), spark.sql("SELECT 'a' AS feature, ln(2) AS move")
+    remaining, moves = iter(fits), spark.createDataFrame([("a", math.log(2))], ["feature", "move"])
     monkeypatch.setattr(feature_weights, "_with_cosines", lambda pairs, units: pairs)
     monkeypatch.setattr(feature_weights, "_moves", lambda pairs: (moves, next(remaining)))
     fitted = feature_weights.fit_feature_weights(None, vector_frame(spark, {1: {"a": 1, "b": 2}}), tolerance=0.01)

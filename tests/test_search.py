@@ -84,7 +84,6 @@ def pairs_scored(spark, monkeypatch):
         total.add(len(queries) * len(targets))
         return match(queries, targets, *rest)
 
-    counting.__module__ = None
     monkeypatch.setattr(leaves, "match_block", counting)
     return total
 
