@@ -1,4 +1,5 @@
 import base64
+import os
 from pathlib import Path
 
 import pytest
@@ -12,7 +13,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 
 @pytest.fixture(scope="session")
-def ranks_path():
+def vocabularies():
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("Set TOKENIZER_DIR to the folder of vocabulary files.")
+
+
+@pytest.fixture(scope="session")
+def ranks_path(vocabularies):
     return vocabulary_path("byte_bpe_multi_50k.tiktoken")
 
 

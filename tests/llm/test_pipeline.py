@@ -3,6 +3,8 @@ import pytest
 import corpus_pipeline
 from tests.llm.corpora import documents, prose, with_clashing_columns
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 QUESTION = prose(5000, 20, "bb")
 FOOTER = prose(5001, 8)
 

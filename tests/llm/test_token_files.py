@@ -12,6 +12,8 @@ from shelfmatch.llm.token_files import PieceEncoder, read_token_files, write_tok
 from shelfmatch.llm.vocabularies import read_vocabulary, vocabulary_path
 from tests.llm.corpora import documents, plan_of, prose
 
+pytestmark = pytest.mark.usefixtures("vocabularies")
+
 FRAGMENTS = [*" \t\n\r  　\x85\x1c'sAé汉7½.!_<|>😀́", "ll", "the", "<|endoftext|>"]
 TRICKY_BATCHES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4)
 
