@@ -58,7 +58,7 @@ class Cells:
 
     def __init__(self, targets: Staged, criteria: Criteria):
         settings = targets.df.sparkSession.conf
-        self.criteria, self.levels = criteria, []
+        self.criteria, self.levels, self.axes = criteria, [], []
         self.leaf_rows = int(settings.get(LEAF_ROWS_SETTING, str(DEFAULT_LEAF_ROWS)))
         self.targets = targets.view(extend(targets.df, cell="''"))
         cell_rows = int(settings.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))

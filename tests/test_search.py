@@ -49,11 +49,13 @@ def search(spark, queries, targets, criteria, columns, allowed="true"):
     return sorted(rows_of(found.select("item_id", "target_id", "score", "overlap")))
 
 
-@pytest.mark.parametrize("plan", ["scan", "cells"])
+@pytest.mark.parametrize("plan", ["scan", "one cell", "cells"])
 @pytest.mark.parametrize("criteria", [Criteria(6, 5), Criteria(6, 3, 1, min_overlap=2), Criteria(6, min_score=11)])
-def test_matches_are_exact(spark, request, plan, criteria):
-    if plan == "cells":
+def test_matches_are_exact(spark, request, settings, plan, criteria):
+    if plan != "scan":
         request.getfixturevalue("many_cells")
+    if plan == "one cell":
+        settings({cells.CELL_ROWS_SETTING: 1000})
     queries, targets = random_vectors(80, 1), random_vectors(600, 2)
     assert search(spark, queries, targets, criteria, {}) == brute_force(queries, targets, criteria, lambda *_: True)
 
