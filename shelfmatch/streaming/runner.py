@@ -27,6 +27,9 @@ from shelfmatch.sources.tables import SCHEMAS
 REPLAY_BATCHES = 3
 BUCKET_BYTES = 256 << 20
 
+# Opening one more folder costs a reader about as much as scanning this many bytes.
+_FOLDER_COST_BYTES = 4 << 20
+
 # State grows with every event id, so it belongs on disk and not on the executors' heaps.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -130,8 +133,8 @@ class ChangeTable:
     """A table that a batch updates by writing only its own changes.
 
     ``merge`` turns the stored rows, which carry their ``batch`` number, into the current ones. Every
-    ``fold_after`` batches, the result becomes a new full version if the changes have grown as large as the
-    last one. So reading stays cheap, and folding costs no more than a multiple of the batches' own rows.
+    ``fold_after`` batches, the result becomes a new full version if the changes cost as much to read as the
+    last one. So reading stays cheap, and a large table is not rewritten for the sake of a few small batches.
     """
 
     def __init__(self, table: Table, merge: Callable[[DataFrame], DataFrame], fold_after: int = 16):
@@ -161,7 +164,7 @@ class ChangeTable:
         if len(folders) <= self.fold_after or (len(folders) - 1) % self.fold_after:
             return False
         full, *changes = (total_bytes(self.table.spark, folder) for folder in folders)
-        return sum(changes) >= full
+        return sum(changes) + _FOLDER_COST_BYTES * len(changes) >= full
 
 
 class KeyedTable:
