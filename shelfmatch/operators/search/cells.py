@@ -17,7 +17,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import geometry
 from shelfmatch.operators.search.geometry import Boxes, Outlook, Splits, points
 from shelfmatch.operators.search.kernel import Criteria
@@ -37,6 +36,9 @@ SAMPLE_ROWS_PER_CELL = 64
 # An approximate search spends half of its probes in its first cell, and the rest in this many others.
 BRANCH_PROBES = 3
 
+# A query that must get past many barred targets visits further cells, with this many targets for each.
+_TARGETS_PER_DEPTH = 2
+
 # The rows that go to one cell are dealt into lanes, so that a hot cell is worked on by many tasks.
 MIN_LANE_ROWS = 1024
 MAX_LANE_ROWS = 16_384
@@ -61,13 +63,13 @@ class Cells:
         self.criteria, self.levels, self.axes = criteria, [], []
         self.leaf_rows = int(settings.get(LEAF_ROWS_SETTING, str(DEFAULT_LEAF_ROWS)))
         self.targets = targets.view(extend(targets.df, cell="''"))
-        cell_rows = int(settings.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
+        self.cell_rows = int(settings.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
         sized, largest, previous = extend(self.targets.df, size=f"{targets.rows}L"), targets.rows, math.inf
         # Equal vectors whose ids are equal as doubles cannot be cut apart, so a cell may stop shrinking.
-        while 2 * cell_rows < largest < previous:
+        while 2 * self.cell_rows < largest < previous:
             if not self.levels:
                 self.axes = geometry.common_features(bounded_sample(targets, "target_id", MAX_LANE_ROWS))
-            placed = stage(self._place(self._cuts(sized, cell_rows)))
+            placed = stage(self._place(self._cuts(sized)))
             extents = stage(_extents(placed.df), largest="max(n)")
             self.levels.append(extents.df)
             self.targets = placed.view(placed.df.drop("cell", "axes", "coordinates").withColumnRenamed("child", "cell"))
@@ -84,7 +86,7 @@ class Cells:
         share = 1 / 2 / BRANCH_PROBES if "scouted" in queries.df.columns else 1
         return self._match(self._route(queries, keys, scouting=False), keys, share).drop("cell")
 
-    def _cuts(self, sized: DataFrame, cell_rows: int) -> DataFrame:
+    def _cuts(self, sized: DataFrame) -> DataFrame:
         """For every cell, the k-d tree that divides it, fitted on a bounded sample."""
         axes, across_scopes = self.axes, self.criteria.across_scopes
 
@@ -93,7 +95,7 @@ class Cells:
             splits = Splits.fit(located, sample["parts"][0].as_py(), by_scope=not across_scopes)
             return pa.table({"cell": sample["cell"][:1]} | {name: [part] for name, part in splits._asdict().items()})
 
-        parted = extend(sized, parts=f"least(ceil(size / {cell_rows}), {FAN_OUT})")
+        parted = extend(sized, parts=f"least(ceil(size / {self.cell_rows}), {FAN_OUT})")
         sample = parted.where(f"pmod(xxhash64(cell, target_id), size) < parts * {SAMPLE_ROWS_PER_CELL}")
         schema = "cell string, axis array<bigint>, cut array<double>, child array<bigint>"
         return sample.groupBy("cell").applyInArrow(fit, schema)
@@ -118,12 +120,14 @@ class Cells:
 
     def _route(self, queries: Staged, keys: list[str], scouting: bool) -> Staged:
         """One row per query and ``cell`` that it is to visit."""
-        visits = queries.view(extend(queries.df, cell="''", promise="0D"))
+        further = f"depth * {_TARGETS_PER_DEPTH} DIV {self.cell_rows}" if self.criteria.k else "0L"
+        visits = queries.view(extend(queries.df, cell="''", promise="0D", branches=f"{BRANCH_PROBES} + {further}"))
         descend = _descent(self.axes, self.criteria, scouting)
         for depth, extents in enumerate(self.levels):
             children = _meet(visits, keys, extents, descend, _layout(visits.df), at_root=not depth)
             if depth and self.criteria.probes and self.criteria.k and not scouting:
-                children = top_k(children, keys, "promise DESC, cell", BRANCH_PROBES).drop("rank")
+                place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY promise DESC, cell)"
+                children = extend(children, place=place).where("place <= branches").drop("place")
             visits = stage(children)
         return visits
 
@@ -182,7 +186,8 @@ def _descent(axes: list[str], criteria: Criteria, scouting: bool) -> Meeting:
             if scouting:
                 chosen = outlook.foremost(chosen, boxes=1)
             elif criteria.probes:
-                chosen = outlook.foremost(chosen, boxes=BRANCH_PROBES) | outlook.rich(chosen, criteria)
+                branches = some["branches"].to_numpy()[:, None]
+                chosen = outlook.foremost(chosen, boxes=branches) | outlook.rich(chosen, criteria)
             rows, children = np.nonzero(chosen)
             arrived = {"cell": pa.array(boxes.cell[children], pa.string()), "promise": outlook.promise[chosen]}
             yield from _with_columns(some.take(rows), arrived)

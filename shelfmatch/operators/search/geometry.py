@@ -11,6 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.typing import ArrayLike
 
 from shelfmatch.operators.search.kernel import NOISE, Criteria, Entries, rounded
 
@@ -140,7 +141,7 @@ class Outlook(NamedTuple):
         wins_tie = (self.best == floor[:, None]) & (self.boxes.low[:, ID] <= floor_id.astype(float)[:, None])
         return (self.best > -np.inf) & ((self.best > floor[:, None]) | wins_tie)
 
-    def foremost(self, marked: np.ndarray, boxes: float = np.inf, targets: float | np.ndarray = np.inf) -> np.ndarray:
+    def foremost(self, marked: np.ndarray, boxes: ArrayLike = np.inf, targets: ArrayLike = np.inf) -> np.ndarray:
         """Keep each query's most promising marks, until there are so many or they hold so many targets."""
         order = np.argsort(np.where(marked, -self.promise, np.nan), axis=1, kind="stable")
         sizes, chosen = self.boxes.size[order], np.zeros_like(marked)

@@ -7,6 +7,7 @@ import pytest
 import regex
 
 from shelfmatch.operators import descriptions, embeddings
+from shelfmatch.operators.search import cells
 from shelfmatch.plans import similarity
 from shelfmatch.plans.recommendations import approx_recommend_all_users
 from shelfmatch.plans.similarity import approx_item_neighbors, approx_similar_item_pairs, diversify_similar_items
@@ -36,9 +37,12 @@ def test_approximate_neighbours_have_true_scores_and_high_recall(spark, toy_dir,
     assert all(abs(score - cosine(directed[query], directed[item])) < 1e-9 for query, _, item, score in found)
 
 
-def test_approximate_recommendations_are_unrated_and_have_high_recall(spark, toy_dir, many_cells):
+@pytest.mark.parametrize("fan_out", [cells.FAN_OUT, 3])
+def test_approximate_recommendations_are_unrated_and_have_high_recall(spark, toy_dir, many_cells, monkeypatch, fan_out):
+    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
     found = rows_of(approx_recommend_all_users(spark, toy_dir))
     assert recall(found, rows_of(stated("recommend_all_users", toy_dir))) >= 0.9
+    assert sum(user == 1 for user, *_ in found) == 10
     seen = {(user, item) for user, item, _ in rows_of(stated("seen_items", toy_dir))}
     assert seen.isdisjoint((user, item) for user, _, item, _ in found)
     steps = {"vals": "centered_stored", "history": "user_histories", "weights": "product_weights"}
