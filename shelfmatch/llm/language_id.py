@@ -97,7 +97,7 @@ def train_language_model(
     sizes = dict(labelled.groupBy("label").count().limit(MAX_CENTROIDS + 1).collect())
     if len(sizes) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"The labels in {label_col} need more than {MAX_CENTROIDS} centroids.")
-    idf = (1 + np.log((1 + sum(sizes.values())) / (1 + _document_frequencies(labelled)))).astype(np.float32)
+    idf = _inverse_frequencies(labelled, sizes)
     languages, centroids = _fit_centroids(labelled, sizes, idf, centroids_per_language, sample_per_language)
     model = LanguageModel(idf, languages, centroids, np.zeros((len(languages), BANDS)))
     return model._replace(floors=_floors(labelled, model, deviations, margin))
@@ -132,19 +132,23 @@ def _classifier(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array
     return lambda texts: list(zip(*map(classify, texts.to_pylist())))
 
 
-def _document_frequencies(labelled: DataFrame) -> np.ndarray:
+def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """The IDF of each feature. Languages count alike, or else the commonest would lose every mixed text."""
     vectorizer = per_worker(labelled.sparkSession, np.ones(FEATURES, np.float32), Vectorizer)
+    # Whole weights add up to the same total in any order.
+    weights = {label: 16 * max(sizes.values()) // size for label, size in sizes.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(FEATURES, np.int64)
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                holders += vectorizer().counts(text) > 0
+            for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
+                holders[np.flatnonzero(vectorizer().counts(text) > 0)] += weights[label]
         yield pa.record_batch({"feature": np.flatnonzero(holders), "n": holders[holders > 0]})
 
-    partial = map_batches(labelled.select("text"), count, "feature bigint, n bigint")
-    totals = summarize(partial, ["feature"], n="sum(n)").toArrow()
-    return np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), FEATURES)
+    totals = summarize(map_batches(labelled, count, "feature bigint, n bigint"), ["feature"], n="sum(n)").toArrow()
+    texts, weight = sum(sizes.values()), sum(weights[label] * size for label, size in sizes.items())
+    shares = np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), FEATURES) / max(weight, 1)
+    return (1 + np.log((1 + texts) / (1 + texts * shares))).astype(np.float32)
 
 
 def _fit_centroids(
