@@ -12,7 +12,7 @@ from pyspark.sql.types import DataType
 from shelfmatch.llm.rows import scratch_name
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 1 << 20
 
 
 def annotate(rows: DataFrame, compute: Callable[..., Sequence], schema: str, *inputs: Column | str) -> DataFrame:
@@ -43,6 +43,18 @@ def map_batches(
     return rows.mapInArrow(transform, schema)
 
 
+def merged(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Join consecutive batches until they have ``min_bytes``, for work that gains from seeing more at once."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(part.nbytes for part in held) >= min_bytes:
+            joined, held = pa.concat_batches(held), []
+            yield joined
+    if held:
+        yield pa.concat_batches(held)
+
+
 def per_worker[S, T](spark: SparkSession, source: S, build: Callable[[S], T]) -> Callable[[], T]:
     """Broadcast ``source``, which the caller has bounded, and build an object from it once per Python worker."""
     shared = spark.sparkContext.broadcast({"source": source})

@@ -38,8 +38,7 @@ class Codec:
         entries = (line.split() for line in rank_file.splitlines() if line)
         ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
         self._split = tiktoken.Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-        self._unsplit = tiktoken.Encoding("unsplit", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-        self._chunk_chars = chunk_chars
+        self._ranks, self._unsplit, self._chunk_chars = ranks, None, chunk_chars
         self.token_bytes = np.zeros(max(ranks.values()) + 1, np.int64)
         self.token_bytes[list(ranks.values())] = list(map(len, ranks))
 
@@ -47,7 +46,7 @@ class Codec:
         parts = [np.empty(0, np.uint32)]
         for chunk in safe_chunks(text, self._chunk_chars):
             if space := _LEADING_SPACE.match(chunk):
-                parts.append(self._unsplit.encode_to_numpy(space[0], disallowed_special=()))
+                parts.append(self._encode_piece(space[0]))
                 chunk = chunk[space.end() :]
             parts.append(self._split.encode_to_numpy(chunk, disallowed_special=()))
         return np.concatenate(parts).view(np.int32)
@@ -59,6 +58,11 @@ class Codec:
         except (KeyError, OverflowError):
             return None
 
+    def _encode_piece(self, piece: str) -> np.ndarray:
+        if self._unsplit is None:
+            self._unsplit = tiktoken.Encoding("whole", pat_str="(?s).+", mergeable_ranks=self._ranks, special_tokens={})
+        return self._unsplit.encode_to_numpy(piece, disallowed_special=())
+
 
 def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     """Cut a text where no token can cross. A chunk runs on past ``chunk_chars`` only if it has no such place."""
