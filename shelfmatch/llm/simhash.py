@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, extend, summarize
-from shelfmatch.llm.batches import annotate, map_batches, offsets_of, runs
+from shelfmatch.llm.batches import annotate, map_batches, runs
 from shelfmatch.llm.rows import attach, row_key, text_of
 from shelfmatch.llm.words import ASCII_SPACE, Words, split_words
 from shelfmatch.operators.components import connected_components

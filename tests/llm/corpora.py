@@ -30,8 +30,8 @@ ODD_TEXTS = [
     "12 + 34 = 46",
     "Two words",
     "ÄÖÜ İ ẞ keep their case, ABC does not",
-    "no-break space   and em　 \x85 \x1c\x1f separators too",
-    "😀 emoji 👩‍👩‍👧 and 汉字，没有空格。𝒜stral",
+    "no-break\u00a0space \u00a0 and\u2003em\u3000 \x85 \x1c\x1f separators\u2028too",
+    "😀 emoji 👩\u200d👩\u200d👧 and 汉字，没有空格。𝒜stral",
     "nul\x00byte and a trailing line feed\n",
     "it's they'll  'quoted' ''s  <|endoftext|>\n\n<|endoftext|> end   ",
     "carriage\r\nreturns\r\n\r\nand   runs    of spaces",

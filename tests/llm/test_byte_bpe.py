@@ -8,7 +8,7 @@ from shelfmatch.llm import byte_bpe
 from shelfmatch.llm.vocabularies import read_vocabulary
 from tests.llm.corpora import documents, plan_of, unordered
 
-TRICKY_TEXTS = st.text(" \t\n\r 　\x1c'sltdAé汉07½.,!-_<|>😀́", max_size=60)
+TRICKY_TEXTS = st.text(" \t\n\r\u00a0\u3000\x1c'sltdAé汉07½.,!-_<|>😀\u0301", max_size=60)
 
 
 @pytest.fixture(scope="module")

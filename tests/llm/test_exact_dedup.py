@@ -13,7 +13,7 @@ def verdicts(index, spark, rows, delivery):
 
 
 def test_the_longest_copy_stays_and_then_the_smallest_id(spark, tmp_path, either_plan):
-    rows = [(1, "ab"), (3, "a \tb"), (2, "\nab "), (4, "AB"), (5, "a b"), (6, None), (7, ""), (8, " ")]
+    rows = [(1, "ab"), (3, "a \tb"), (2, "\nab "), (4, "AB"), (5, "a\u00a0b"), (6, None), (7, ""), (8, " ")]
     assert verdicts(DigestIndex(spark, str(tmp_path)), spark, rows, "first") == [
         (1, 2, 3, False),
         (2, 2, 3, True),

@@ -30,7 +30,7 @@ def rows(odd_rows):
 
     def line():
         text = rng.choice(pool)
-        return rng.choice([text, text, text.upper(), f" \t{text}\r", f"{text} "])
+        return rng.choice([text, text, text.upper(), f" \t{text}\r", f"{text}\u00a0"])
 
     made = [(n, "\n".join(line() for _ in range(rng.randint(1, 6)))) for n in range(150)]
     footer = "A footer that a third of all pages carry"

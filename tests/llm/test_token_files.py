@@ -14,7 +14,7 @@ from tests.llm.corpora import documents, plan_of, prose
 
 pytestmark = pytest.mark.usefixtures("vocabularies")
 
-FRAGMENTS = [*" \t\n\r  　\x85\x1c'sAé汉7½.!_<|>😀́", "ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*" \t\n\r\u00a0\u2003\u3000\x85\x1c'sAé汉7½.!_<|>😀\u0301", "ll", "the", "<|endoftext|>"]
 TRICKY_BATCHES = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1, max_size=4)
 
 
