@@ -7,8 +7,11 @@ wanted document. ``<path>/manifest`` has one row per file and is written last, s
 is incomplete.
 """
 
+import codecs
+import itertools
 import json
 import string
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,18 +21,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfmatch.functions.sql import column, extend, summarize
-from shelfmatch.llm.batches import lists_of, map_batches, offsets_of, per_worker, raw_bytes
+from shelfmatch.llm.batches import lists_of, map_batches, merged, per_worker, raw_bytes
 from shelfmatch.llm.rows import text_of
 from shelfmatch.llm.vocabularies import read_vocabulary
 from shelfmatch.llm.words import ASCII_SPACE
 from shelfmatch.operators.joins import lookup
 
 CACHED_PIECES = 1 << 20
+_CACHED_PIECE_BYTES = 64
+_STEP_BYTES = 6 << 20
 
-_PIECES_PER_CALL = 2048
-
-# Classes of bytes. A plain byte cannot begin white space or an added token.
-_SPACE, _PLAIN, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8
+# Classes of bytes. A plain byte cannot begin white space or an added token, and a break is white space but no blank.
+_SPACE, _BREAK, _PLAIN, _ALPHANUMERIC, _PUNCTUATION = 1, 2, 4, 8, 16
 
 # First bytes, in UTF-8, of the white-space characters beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
@@ -49,17 +52,18 @@ class PieceEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._classes = _byte_classes(json.loads(definition))
-        self._capacity = CACHED_PIECES if any(self._classes) else 0
+        self._merge = self._tokenizer.model.tokenize if any(self._classes) else None
+        self._alphabet = _byte_alphabet()
         self._known: dict[bytes, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after the other, and the offsets of the texts in them."""
         data, text_offsets = raw_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         classes = np.frombuffer(data.tobytes().translate(self._classes), np.uint8)
-        is_cut[:-2] = (classes[:-1] & _SPACE > 0) & (classes[1:] & _PLAIN > 0)
-        is_cut[1:-1] |= (classes[:-1] & _ALPHANUMERIC > 0) & (classes[1:] & _PUNCTUATION > 0)
+        left, right = classes[:-1], classes[1:]
+        is_cut[:-2] = (left & _SPACE > 0) & (right & _PLAIN > 0)
+        is_cut[1:-1] |= is_cut[:-2] & (left & _BREAK > 0) | (left & _ALPHANUMERIC > 0) & (right & _PUNCTUATION > 0)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, *map(pa.py_buffer, (cuts, data))])
@@ -70,20 +74,22 @@ class PieceEncoder:
         return ids, piece_offsets[np.searchsorted(cuts, text_offsets)] // ids.itemsize
 
     def _packed_ids(self, pieces: list[bytes]) -> list[bytes]:
-        if len(self._known) > self._capacity or self._known_bytes > 64 * self._capacity:
-            self._known, self._known_bytes = {}, 0
-        found = list(map(self._known.get, pieces))
-        missing = [index for index, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), _PIECES_PER_CALL):
-            asked = missing[first : first + _PIECES_PER_CALL]
-            answers = self._tokenizer.encode_batch_fast([pieces[i].decode() for i in asked], add_special_tokens=False)
-            lists = [answer.ids for answer in answers]
-            packed = np.array([token for ids in lists for token in ids], np.int32)
-            data, ends = packed.tobytes(), (offsets_of(list(map(len, lists))) * packed.itemsize).tolist()
-            for index, start, end in zip(asked, ends, ends[1:]):
-                found[index] = self._known[pieces[index]] = data[start:end]
-            self._known_bytes += len(data)
-        return found
+        if len(self._known) > CACHED_PIECES:
+            # Common words came first, so the older half is the one worth keeping.
+            self._known = dict(itertools.islice(self._known.items(), CACHED_PIECES // 2))
+        return [known or self._ask(piece) for piece, known in zip(pieces, map(self._known.get, pieces))]
+
+    def _ask(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if self._merge and text.removeprefix(" ").isalpha():
+            # A single word needs no splitting, so it goes straight to the tokenizer's model.
+            ids = [token.id for token in self._merge(codecs.charmap_decode(piece, "strict", self._alphabet)[0])]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("i", ids).tobytes()
+        if len(piece) <= _CACHED_PIECE_BYTES:
+            self._known[piece] = packed
+        return packed
 
 
 def write_token_files(
@@ -111,7 +117,7 @@ def write_token_files(
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for batch in batches:
+        for batch in merged(batches, _STEP_BYTES):
             ids, offsets = encoder().encode(batch["text"])
             if end_id is not None:
                 ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -156,17 +162,25 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.selectExpr("doc_id", "base + offset AS start", "n_tokens", "token_ids")
 
 
+def _byte_alphabet() -> str:
+    """How byte-level vocabularies spell each byte: as itself if it is visible, or else from U+0100 on."""
+    spare = map(chr, itertools.count(256))
+    return "".join(char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256)))
+
+
 def _byte_classes(definition: dict) -> bytes:
     """The classes of every byte. All are empty for a tokenizer whose texts cannot safely be cut."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []
     byte_level = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     rewrites = splitter.get("add_prefix_space") or definition.get("normalizer")
-    if not byte_level or rewrites or any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added):
+    reaching = (token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+    if not byte_level or rewrites or any(reaching) or any(token["content"].strip().isalpha() for token in added):
         return bytes(256)
     spellings = [token["content"].encode() for token in added]
     leading, inner = {spelling[0] for spelling in spellings}, {byte for spelling in spellings for byte in spelling[1:]}
     members = {
         _SPACE: set(ASCII_SPACE) - inner,
+        _BREAK: set(ASCII_SPACE) - set(b" ") - leading,
         _PLAIN: set(range(ord("!"), 256)) - set(_WIDE_SPACE_LEADS) - leading,
         _ALPHANUMERIC: set((string.ascii_letters + string.digits).encode()),
         _PUNCTUATION: set(string.punctuation.encode()) - inner,
