@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column
+from shelfmatch.llm.rows import scratch_name
+from shelfmatch.operators.staging import stage
+from shelfmatch.session import parallelism
 
 DEFAULT_SLOTS = 65_537
 
@@ -66,9 +69,14 @@ def assign_shards(
 def write_shards(placed: DataFrame, path: str) -> DataFrame:
     """Write placed rows to new Parquet folders ``<path>/shard=<name>``, and return them as read back.
 
-    The shuffle is rebalanced, so a shard that a hot key has made large is written by several tasks.
+    The shards are counted first, from the keys alone. One that holds more than a task's share of the rows,
+    say through a hot key, is written in several pieces, so there are about as many files as shards and tasks.
     """
-    placed.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)
+    tasks, pieces, piece = parallelism(placed.sparkSession), scratch_name(), scratch_name()
+    sizes = stage(placed.groupBy("shard").count(), total="coalesce(sum(count), 1)")
+    shares = sizes.df.selectExpr("shard", f"ceil(count * {tasks} / {sizes.figures['total']}) AS {pieces}")
+    salted = placed.join(F.broadcast(shares), "shard").withColumn(piece, F.spark_partition_id() % F.col(pieces))
+    salted.repartition(tasks, "shard", piece).drop(pieces, piece).write.partitionBy("shard").parquet(path)
     return placed.sparkSession.read.schema(placed.schema).parquet(path)
 
 

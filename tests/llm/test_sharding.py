@@ -46,8 +46,7 @@ def test_odd_rows_are_written_and_read_back_whole(odd_docs, odd_rows, tmp_path):
     assert {path.name for path in (tmp_path / "shards").glob("shard=*")} == {"shard=007", "shard=b"}
 
 
-def test_a_hot_shard_is_written_by_several_tasks(spark, settings, tmp_path):
-    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k"})
+def test_a_hot_shard_is_written_by_several_tasks(spark, tmp_path):
     rows = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, 'cold', 'hot') AS source")
     assert len(write_shards(assign_shards(rows, shard_names(4), "source", 101), str(tmp_path / "out")).inputFiles()) > 2
 
