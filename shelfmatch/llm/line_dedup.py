@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, extend, extend_once, summarize
 from shelfmatch.llm import bloom
-from shelfmatch.llm.batches import annotate, lists_of, map_batches, offsets_of, raw_bytes
+from shelfmatch.llm.batches import annotate, lists_of, map_batches, merged, offsets_of, raw_bytes
 from shelfmatch.llm.rows import attach, row_key, scratch_name, text_of
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.staging import Staged, stage_as_files
@@ -25,6 +25,7 @@ LINES_PER_SEGMENT = 1 << 24
 SEGMENT_BYTES = 32 << 20
 FILTER_BYTES = 128 << 20
 
+_DIGEST_BYTES_PER_STEP = 4 << 20
 _KEEPERS = {"first": "min", "last": "max"}
 
 
@@ -97,7 +98,7 @@ def suspected_repeats(lines: Staged, filter_bytes: int = FILTER_BYTES) -> DataFr
     blocks = bloom.blocks_for(lines.rows // segments, SEGMENT_BYTES)
 
     def insertions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in merged(batches, _DIGEST_BYTES_PER_STEP):
             hashes, counts = np.unique(_hashes(batch["digest"]), return_counts=True)
             # Twice says it all, so a line found everywhere does not flood its segment.
             hashes = np.repeat(hashes, np.minimum(counts, 2))
