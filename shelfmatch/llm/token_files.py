@@ -63,6 +63,8 @@ class PieceEncoder:
         classes = np.frombuffer(data.tobytes().translate(self._classes), np.uint8)
         left, right = classes[:-1], classes[1:]
         is_cut[:-2] = (left & _SPACE > 0) & (right & _PLAIN > 0)
+        # White space that ends a text is followed by nothing, whatever the next text begins with.
+        is_cut[text_offsets - 1] = False
         is_cut[1:-1] |= is_cut[:-2] & (left & _BREAK > 0) | (left & _ALPHANUMERIC > 0) & (right & _PUNCTUATION > 0)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)

@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
 from pyspark.errors import AnalysisException
@@ -33,6 +33,7 @@ def test_remembered_pieces_give_the_ids_of_whole_texts(file_name, as_text, monke
     encoder = PieceEncoder(read_vocabulary(vocabulary_path(file_name)), as_text)
 
     @given(TRICKY_BATCHES)
+    @example(["\n\n", "next", "", "a  ", "b"])
     @settings(max_examples=400, deadline=None)
     def compare(texts):
         ids, offsets = encoder.encode(pa.array(["before", *texts]).slice(1))
