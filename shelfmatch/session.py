@@ -70,4 +70,4 @@ def concurrently(spark: SparkSession, *steps: Callable) -> list:
 
 
 def _is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.split("[")[0] == "local"
