@@ -69,7 +69,8 @@ def safe_chunks(text: str, chunk_chars: int) -> Iterator[str]:
     start = 0
     while len(text) - start > chunk_chars:
         limit = start + chunk_chars
-        cut = _LAST_SAFE_CUT.search(text, start + 1, limit + 1) or _SAFE_CUT.search(text, limit)
+        # A search sees nothing before its first position, so it never cuts there.
+        cut = _LAST_SAFE_CUT.search(text, start, limit + 1) or _SAFE_CUT.search(text, limit)
         if not cut:
             break
         yield text[start : cut.start()]

@@ -63,3 +63,11 @@ def test_decoding_gives_raw_bytes_and_null_for_bad_ids(spark, ranks_path, plain_
 
 def test_an_empty_table_gives_an_empty_result(no_docs, ranks_path):
     assert byte_bpe.round_trip(no_docs, ranks_path).collect() == []
+
+
+@pytest.mark.parametrize("space", ["\n", " \n", "\u3000"])
+def test_a_huge_run_of_white_space_is_cut_from_the_one_character_before_it(ranks_path, space):
+    run = space * (1_100_000 // len(space))
+    assert list(byte_bpe.safe_chunks(f"a{run}b{run}", 1000)) == ["a", f"{run}b", run]
+    codec = byte_bpe.Codec(read_vocabulary(ranks_path))
+    assert codec.decode(codec.encode(f"a{run}b").tolist()) == f"a{run}b".encode()
