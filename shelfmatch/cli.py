@@ -9,6 +9,7 @@ import types
 import typing
 from collections.abc import Callable, Mapping, Sequence
 
+from shelfmatch.operators.staging import scratch_space
 from shelfmatch.plans import (
     catalog,
     chains,
@@ -62,11 +63,13 @@ def main(argv: Sequence[str] | None = None, modules: Sequence[types.ModuleType]
         options["feed"] = Feed(**{field.name: options.pop(field.name) for field in dataclasses.fields(Feed)})
     logging.basicConfig(format="%(message)s")
     logging.getLogger("shelfmatch").setLevel(logging.INFO)
-    result = job(build_session(), **options)
-    if save:
-        result.write.parquet(save)
-    else:
-        result.show(show, truncate=False)
+    spark = build_session()
+    with scratch_space(spark):
+        result = job(spark, **options)
+        if save:
+            result.write.parquet(save)
+        else:
+            result.show(show, truncate=False)
 
 
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:

@@ -1,11 +1,13 @@
 """Compute a DataFrame once, keep it in the shared folder, and learn its size on the way."""
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +19,8 @@ BROADCAST_SETTING = "spark.shelfmatch.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 MAX_SAMPLE_BYTES = 128 << 20
 
+_SCRATCH_PROPERTY = "shelfmatch.scratch"
+
 _WORD = 8
 _ROW_OVERHEAD = 4 * _WORD
 
@@ -75,12 +79,29 @@ def stage_as_files(rows: DataFrame, **figures: str) -> Staged:
     pass until planning stalls. A loop should ``release`` each pass's table when the next is written.
     """
     spark = rows.sparkSession
-    folder = fresh_folder(spark, "staged")
+    scratch = spark.sparkContext.getLocalProperty(_SCRATCH_PROPERTY)
+    folder = f"{scratch}/{uuid.uuid4().hex}" if scratch else fresh_folder(spark, "staged")
     observed, observation = _measured(rows, figures)
     observed.write.parquet(folder)
     return _with_size(spark.read.schema(rows.schema).parquet(folder), observation, folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Give the block's ``stage_as_files`` tables a new folder, and remove it when the block ends or fails.
+
+    Results read those tables lazily, so write them inside the block. Other threads are not affected.
+    """
+    context, folder = spark.sparkContext, fresh_folder(spark, "scratch")
+    outer = context.getLocalProperty(_SCRATCH_PROPERTY)
+    context.setLocalProperty(_SCRATCH_PROPERTY, folder)
+    try:
+        yield
+    finally:
+        context.setLocalProperty(_SCRATCH_PROPERTY, outer)
+        files.remove_own_folder(spark, folder)
+
+
 def split_by(rows: Staged, key: str, values: Sequence[str]) -> dict[str, Staged]:
     """The rows under each of a few values of ``key``. Unless the whole is small, one pass measures all parts."""
     sizes = dict.fromkeys(values, (rows.rows, rows.nbytes) if rows.is_small else (0, 0))

@@ -1,6 +1,7 @@
 """The distributed building blocks agree with their plain, single-task definitions."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pyarrow as pa
@@ -11,7 +12,7 @@ from shelfmatch.operators import popularity
 from shelfmatch.operators.components import connected_components
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import number_rows, total_before
-from shelfmatch.operators.staging import stage
+from shelfmatch.operators.staging import scratch_space, stage, stage_as_files
 from shelfmatch.operators.variants import families
 from shelfmatch.session import shared_folder
 from tests.support import cosine, rows_of, vector_frame
@@ -101,3 +102,17 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
+    def staged_file():
+        return Path(stage_as_files(spark.range(3, numPartitions=1)).df.inputFiles()[0].removeprefix("file:"))
+
+    with scratch_space(spark):
+        before = staged_file()
+        with pytest.raises(OSError, match="simulated"), scratch_space(spark):
+            inside = staged_file()
+            raise OSError("simulated failure")
+        after = staged_file()
+        assert before.exists() and after.exists() and not inside.exists()
+    assert staged_file().exists() and not before.exists() and not after.exists()
