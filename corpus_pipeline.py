@@ -2,7 +2,7 @@
 benchmark passages, and encode what is left.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Its
-result is written as Parquet and read again, so that no stage repeats the work of an earlier one.
+result is written as Parquet and read again, so that neither a later stage nor a restart repeats its work.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,10 @@ from shelfmatch.llm.jobs import read_benchmark, read_documents, with_token_ids
 from shelfmatch.llm.language_id import identify_language, train_language_model
 from shelfmatch.llm.line_dedup import drop_repeated_lines
 from shelfmatch.llm.simhash import drop_near_duplicates
-from shelfmatch.session import fresh_folder
+from shelfmatch.operators.staging import scratch_space
+from shelfmatch.sources.files import fingerprint
+from shelfmatch.sources.store import Outputs
+from shelfmatch.sources.tables import table_path
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -69,10 +72,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all stages on the folder's documents, writing each result to a new folder below ``out_dir``."""
-    folder = out_dir or fresh_folder(spark, "corpus")
-    docs = read_documents(spark, sf_dir)
+    """Run all stages on the folder's documents, writing each result to ``<out_dir>/<stage>``.
+
+    Started again with the same ``out_dir``, a run goes on after its last finished stage. If the input
+    files have changed meanwhile, all stages run again. A stage's working files go when it ends.
+    """
+    outputs, docs = Outputs(spark, out_dir), read_documents(spark, sf_dir)
+    load = fingerprint(spark, [table_path(sf_dir, table) for table in ("documents", "benchmark")])
     for name, apply in STAGES:
-        apply(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result = outputs.export(name)
+        if not result.holds(load):
+            with scratch_space(spark):
+                result.replace(apply(spark, docs, sf_dir), load)
+        docs = result.read()
     return docs

@@ -1,7 +1,7 @@
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpora import documents, prose, with_clashing_columns
+from tests.llm.corpora import documents, prose, unordered, with_clashing_columns
 
 pytestmark = pytest.mark.usefixtures("vocabularies")
 
@@ -45,3 +45,25 @@ def test_every_stage_takes_odd_rows(spark, odd_rows, tmp_path, index, rows_lost)
 
 def test_an_empty_corpus_passes_through(spark, no_docs, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, no_docs)).collect() == []
+
+
+def test_a_restart_repeats_only_unfinished_or_outdated_stages(spark, tmp_path, monkeypatch, stopped_at):
+    ran = []
+
+    def drop(doc_id):
+        def apply(spark, docs, sf_dir):
+            ran.append(doc_id)
+            return docs.where(f"doc_id <> {doc_id}")
+
+        return f"drop{doc_id}", apply
+
+    def kept_ids():
+        return unordered(corpus_pipeline.run(spark, folder, f"{tmp_path}/out").select("doc_id"))
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [drop(1), drop(2)])
+    folder = write_folder(spark, tmp_path, documents(spark, [(1, "a"), (2, "b"), (3, "c")]))
+    with stopped_at(tmp_path / "out/_pending/drop2"):
+        kept_ids()
+    assert kept_ids() == [(3,)] and ran == [1, 2, 2]
+    documents(spark, [(4, "d")]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    assert kept_ids() == [(3,), (4,)] and ran == [1, 2, 2, 1, 2]
