@@ -94,10 +94,13 @@ def train_language_model(
     """
     label = F.col(column(label_col)).cast("string")
     labelled = docs.select(label.alias("label"), text_of(text_col).alias("text")).where("label IS NOT NULL")
-    sizes = dict(labelled.groupBy("label").count().limit(MAX_CENTROIDS + 1).collect())
-    if len(sizes) * centroids_per_language > MAX_CENTROIDS:
+    counts = summarize(labelled, ["label"], n_rows="count(*)", n_texts="approx_count_distinct(text)")
+    counts = counts.limit(MAX_CENTROIDS + 1).collect()
+    if len(counts) * centroids_per_language > MAX_CENTROIDS:
         raise ValueError(f"The labels in {label_col} need more than {MAX_CENTROIDS} centroids.")
-    idf = _inverse_frequencies(labelled, sizes)
+    idf = _inverse_frequencies(labelled, {row.label: row.n_rows for row in counts})
+    # Copies are drawn together or not at all, so a rate by rows could leave a much-copied language without a sample.
+    sizes = {row.label: row.n_texts for row in counts}
     languages, centroids = _fit_centroids(labelled, sizes, idf, centroids_per_language, sample_per_language)
     model = LanguageModel(idf, languages, centroids, np.zeros((len(languages), BANDS)))
     return model._replace(floors=_floors(labelled, model, deviations, margin))

@@ -79,3 +79,10 @@ def test_without_labels_only_texts_without_a_letter_are_rejected(spark, no_docs,
     rows = identify_language(documents(spark, [(1, "words"), (2, "42")]), train_language_model(no_docs))
     assert [tuple(row)[-3:] for row in rows.orderBy("doc_id").collect()] == [("und", 0, False), ("und", 0, True)]
     assert identify_language(no_docs, model).collect() == []
+
+
+def test_a_language_of_many_copies_still_gets_a_centroid(spark):
+    copies = [(number, prose(0, 40, "bb"), "bb") for number in range(1500)]
+    others = [(2000 + number, prose(number, 40), "aa") for number in range(30)]
+    model = train_language_model(documents(spark, [*copies, *others]), sample_per_language=5)
+    assert set(model.languages) == {"aa", "bb"}
