@@ -2,7 +2,7 @@
 
 They share these rules unless their own documentation says otherwise:
 
-* A null text counts as an empty one, and every text is processed whole.
+* A null text counts as an empty one, and every text is processed whole. Malformed UTF-8 counts as U+FFFD.
 * Every input row gets a result, including rows that repeat and rows without an id.
   An empty table gives an empty result with the usual columns.
 * A result column replaces an input column of the same name. Other columns are never touched.

@@ -59,7 +59,7 @@ def drop_repeated_lines(
     losers = lookup(suspects, holders.where(f"n >= {min_docs}").drop("n"), "digest").where("NOT row.id <=> keeper")
     judged, dropped = attach(docs, summarize(losers, ["row"], verdict="collect_set(line_no)"), id_col, text_col)
 
-    text, parts = column(text_col), scratch_name()
+    text, parts = f"make_valid_utf8({column(text_col)})", scratch_name()
     split = extend_once(judged, **{parts: f"split(coalesce({text}, ''), '\\n')"})
     staying = f"transform(array_except(sequence(0, size({parts}) - 1), {dropped}), i -> {parts}[i])"
     rewritten = f"IF({dropped} IS NULL OR {text} IS NULL, {text}, array_join({staying}, '\\n'))"

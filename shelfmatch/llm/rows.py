@@ -11,8 +11,8 @@ from shelfmatch.operators.staging import Rows, stage
 
 
 def text_of(text_col: str) -> Column:
-    """The text of a document, empty if it is null."""
-    return F.coalesce(F.col(column(text_col)).cast("string"), F.lit(""))
+    """The text of a document, empty if it is null. Spark lets malformed UTF-8 through, which Python cannot read."""
+    return F.make_valid_utf8(F.coalesce(F.col(column(text_col)).cast("string"), F.lit("")))
 
 
 def row_key(id_col: str, text_col: str) -> Column:
