@@ -151,7 +151,10 @@ def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, id_col: str,
     prints = stage_as_files(fingerprint(texts, shingle_words).drop("text"))
     # Equal fingerprints are searched once, however many documents have them.
     distinct = stage_as_files(summarize(prints.df, ["fingerprint"], first="min(row)", size="count(*)"))
-    labels = connected_components(link_fingerprints(distinct, radius)).withColumnRenamed("node", "fingerprint")
+    # Linking and contracting both run Python. In one stage they would keep two workers alive for every core.
+    links = stage_as_files(link_fingerprints(distinct, radius))
+    labels = connected_components(links.df).withColumnRenamed("node", "fingerprint")
+    links.release()
     labelled = extend(distinct.df.join(labels, "fingerprint", "left"), component="coalesce(component, fingerprint)")
     members = stage_as_files(labelled)
     groups = summarize(members.df, ["component"], leader="min(first)", total="sum(size)").where("total > 1")
