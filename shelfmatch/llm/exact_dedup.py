@@ -5,8 +5,8 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.sql import column, summarize, text
-from shelfmatch.llm.rows import text_of
+from shelfmatch.functions.sql import column, extend, summarize, text
+from shelfmatch.llm.rows import keep_winners, row_key, text_of
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.staging import stage, stage_as_files
 from shelfmatch.session import parallelism
@@ -61,31 +61,40 @@ class DigestIndex:
         Ingesting a delivery again under the same name gives the same verdicts and adds only what is
         missing, so a job that stopped midway can simply be repeated.
         """
+        verdicts = self._take_in(docs, delivery, id_col, text_col)
+        return verdicts.selectExpr(f"row.id AS {column(id_col)}", "keep_id", "group_size", "kept", "digest")
+
+    def drop_copies(self, docs: DataFrame, delivery: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """Like ``ingest``, but return the kept rows themselves, with all their columns."""
+        contested = self._take_in(docs, delivery, id_col, text_col).where("group_size > 1 OR NOT kept")
+        return keep_winners(docs, contested.selectExpr("row", "kept AS wins"), id_col, text_col)
+
+    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
+        """Copy the index to ``path`` with one file per bucket, in place of one per bucket and delivery."""
+        target = DigestIndex(self._spark, path, buckets or self.buckets, self._id_type)
+        target._append(target.unseen(self.read()))
+        return target
+
+    def _take_in(self, docs: DataFrame, delivery: str, id_col: str, text_col: str) -> DataFrame:
+        """Append the delivery's new digests, and judge each ``row`` by the index as it is then."""
         digests = stage_as_files(
             docs.select(
-                F.col(column(id_col)).alias("id"),
+                row_key(id_col, text_col),
                 text_digest(text_col).alias("digest"),
                 F.length(text_of(text_col)).alias("length"),
-                F.monotonically_increasing_id().alias("row"),
+                F.monotonically_increasing_id().alias("serial"),
             )
         )
-        preference = "struct(-length AS shortness, id IS NULL AS anonymous, id, row)"
+        preference = "struct(-length AS shortness, row, serial)"
         groups = stage_as_files(summarize(digests.df, ["digest"], best=f"min({preference})", group_size="count(*)"))
-        self._append(self.unseen(groups.df.select("digest", "best.id", F.lit(delivery))))
+        self._append(self.unseen(groups.df.select("digest", "best.row.id", F.lit(delivery))))
 
         indexed = groups.df.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest")
         verdicts = stage_as_files(indexed.withColumn("is_new", F.col("delivery") == delivery).drop("delivery"))
         # A text that occurs once needs no way back to its rows.
-        single = verdicts.df.where("group_size = 1").select("*", "best.id", "best.row")
+        single = verdicts.df.where("group_size = 1").select("*", "best.row", "best.serial")
         copied = lookup(digests.view(digests.df.drop("length")), stage(verdicts.df.where("group_size > 1")), "digest")
-        kept = "is_new AND row = best.row AND id <=> keep_id AS kept"
-        return single.unionByName(copied).selectExpr(f"id AS {column(id_col)}", "keep_id", "group_size", kept, "digest")
-
-    def compact_into(self, path: str, buckets: int | None = None) -> "DigestIndex":
-        """Copy the index to ``path`` with one file per bucket, in place of one per bucket and delivery."""
-        target = DigestIndex(self._spark, path, buckets or self.buckets, self._id_type)
-        target._append(target.unseen(self.read()))
-        return target
+        return extend(single.unionByName(copied), kept="is_new AND serial = best.serial AND row.id <=> keep_id")
 
     def _append(self, entries: DataFrame) -> None:
         entries.write.insertInto(self._table)

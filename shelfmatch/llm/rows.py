@@ -5,7 +5,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.sql import column
+from shelfmatch.functions.sql import column, summarize
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.staging import Rows, stage
 
@@ -36,3 +36,14 @@ def attach(docs: DataFrame, verdicts: Rows, id_col: str, text_col: str) -> tuple
     verdicts = stage(verdicts)
     renamed = verdicts.view(verdicts.df.select(F.col("row").alias(key), F.col("verdict").alias(name)))
     return lookup(docs.withColumn(key, row_key(id_col, text_col)), renamed, key, "left", skewed=False).drop(key), name
+
+
+def keep_winners(docs: DataFrame, contestants: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Drop from ``docs`` each listed ``row`` unless it ``wins``. A winner stays once, even if its row repeats."""
+    fates = summarize(contestants, ["row"], wins="any(wins)", copies="count(*)").where("NOT wins OR copies > 1")
+    verdicts = stage(fates.selectExpr("row", "struct(row, wins) AS verdict"), repeated="count_if(verdict.wins)")
+    judged, verdict = attach(docs, verdicts, id_col, text_col)
+    kept = judged.where(F.col(verdict).isNull())
+    if verdicts.figures["repeated"]:
+        kept = kept.union(judged.where(F.col(verdict)["wins"]).dropDuplicates([verdict]))
+    return kept.drop(verdict)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, extend, summarize
 from shelfmatch.llm.batches import annotate, map_batches, runs
-from shelfmatch.llm.rows import attach, row_key, text_of
+from shelfmatch.llm.rows import keep_winners, row_key, text_of
 from shelfmatch.llm.words import ASCII_SPACE, Words, split_words
 from shelfmatch.operators.components import connected_components
 from shelfmatch.operators.joins import lookup
@@ -136,13 +136,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row of each group, with all its columns: the one with the smallest id, even if that row repeats."""
     contested = _with_leaders(docs, shingle_words, radius, id_col, text_col).where("leader IS NOT NULL")
-    fates = summarize(contested, ["row"], leads="any(row = leader)", copies="count(*)").where("NOT leads OR copies > 1")
-    verdicts = stage(fates.selectExpr("row", "struct(row, leads) AS verdict"), repeated="count_if(verdict.leads)")
-    judged, verdict = attach(docs, verdicts, id_col, text_col)
-    kept = judged.where(F.col(verdict).isNull())
-    if verdicts.figures["repeated"]:
-        kept = kept.union(judged.where(F.col(verdict)["leads"]).dropDuplicates([verdict]))
-    return kept.drop(verdict)
+    return keep_winners(docs, contested.selectExpr("row", "row = leader AS wins"), id_col, text_col)
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, radius: int, id_col: str, text_col: str) -> DataFrame:

@@ -64,3 +64,15 @@ def test_exactly_one_of_the_odd_rows_stays_per_text(spark, odd_docs, odd_rows, t
 def test_an_empty_delivery_adds_nothing(spark, no_docs, tmp_path):
     index = DigestIndex(spark, str(tmp_path))
     assert index.ingest(no_docs, "empty").collect() == [] and index.read().count() == 0
+
+
+def test_dropping_copies_leaves_one_whole_row_of_each_new_text(spark, odd_docs, odd_rows, tmp_path, as_if_huge):
+    index = DigestIndex(spark, str(tmp_path))
+    index.ingest(documents(spark, [(1, "Twowords")]), "first")
+    kept = index.drop_copies(odd_docs, "second")
+    best = {}
+    for doc_id, text in sorted(odd_rows, key=lambda row: (-len(row[1] or ""), row[0] is None, row[0])):
+        best.setdefault(b"".join((text or "").encode().split()), (doc_id, text, "own"))
+    del best[b"Twowords"]
+    assert kept.dtypes == odd_docs.dtypes
+    assert unordered(kept.select("doc_id", "text", "digest")) == unordered(best.values())
