@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +20,7 @@ from shelfmatch.functions.sql import column, summarize
 from shelfmatch.llm.batches import annotate, map_batches, per_worker
 from shelfmatch.llm.rows import text_of
 from shelfmatch.operators.ordering import top_k
+from shelfmatch.sources.store import Outputs
 
 UNDETERMINED = "und"
 
@@ -36,6 +38,7 @@ MIN_TEXTS_PER_BAND = 10
 
 _CHARS_PER_STEP = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_MODEL_TABLES = ("idf", "centroids")
 
 
 class LanguageModel(NamedTuple):
@@ -118,6 +121,35 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
     return annotate(docs, lambda texts: classify(texts)[:3], schema, text_of(text_col))
 
 
+def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model below ``path``, so that later corpora need no training. A stored model is never replaced."""
+    idf, centroids = map(Outputs(spark, path).table, _MODEL_TABLES)
+    if centroids.exists():
+        raise FileExistsError(f"{path} already holds a language model.")
+    columns = {
+        "rank": np.arange(len(model.languages)),
+        "language": pa.array(model.languages, pa.string()),
+        "centroid": pa.array(list(model.centroids.T), pa.list_(pa.float32())),
+        "floors": pa.array(list(model.floors), pa.list_(pa.float64())),
+    }
+    idf.replace(spark.createDataFrame(pa.table({"feature": np.arange(FEATURES), "idf": model.idf})))
+    centroids.replace(spark.createDataFrame(pa.table(columns)))
+
+
+def load_language_model(spark: SparkSession, path: str) -> LanguageModel | None:
+    """The model stored below ``path``, or None if none was stored there completely."""
+    idf, centroids = map(Outputs(spark, path).table, _MODEL_TABLES)
+    if not centroids.exists():
+        return None
+    stored = centroids.read().toArrow().sort_by("rank")
+    return LanguageModel(
+        idf.read().toArrow().sort_by("feature")["idf"].to_numpy(),
+        stored["language"].to_pylist(),
+        pc.list_flatten(stored["centroid"]).to_numpy().reshape(-1, FEATURES).T.copy(),
+        pc.list_flatten(stored["floors"]).to_numpy().reshape(-1, BANDS),
+    )
+
+
 def _classifier(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array], list]:
     """A function from texts to their languages, cosines, rejections and bands."""
     loaded = per_worker(spark, tuple(model), lambda fields: (Vectorizer(fields[0]), *fields[1:]))

@@ -3,8 +3,8 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from shelfmatch.llm import language_id
-from shelfmatch.llm.language_id import identify_language, train_language_model
+from shelfmatch.llm import jobs, language_id
+from shelfmatch.llm.language_id import identify_language, load_language_model, save_language_model, train_language_model
 from tests.llm.corpora import documents, long_text, prose, with_clashing_columns
 
 LANGUAGES = ("aa", "bb", "cc")
@@ -86,3 +86,23 @@ def test_a_language_of_many_copies_still_gets_a_centroid(spark):
     others = [(2000 + number, prose(number, 40), "aa") for number in range(30)]
     model = train_language_model(documents(spark, [*copies, *others]), sample_per_language=5)
     assert set(model.languages) == {"aa", "bb"}
+
+
+def test_a_stored_model_comes_back_unchanged_and_serves_a_corpus_without_labels(spark, model, tmp_path):
+    path = str(tmp_path / "model")
+    save_language_model(spark, model, path)
+    assert all(map(np.array_equal, load_language_model(spark, path), model))
+    with pytest.raises(FileExistsError):
+        save_language_model(spark, model, path)
+    documents(spark, [(1, prose(1, 40, "cc"))]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.predict_languages(spark, str(tmp_path), model_dir=path).first().lang_pred == "cc"
+
+
+def test_a_half_stored_model_is_trained_and_stored_again(spark, model, tmp_path, stopped_at):
+    path = str(tmp_path / "model")
+    with stopped_at(f"{path}/centroids"):
+        save_language_model(spark, model, path)
+    assert load_language_model(spark, path) is None
+    documents(spark, [(1, "no label")]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert jobs.predict_languages(spark, str(tmp_path), model_dir=path).first().lang_pred == "und"
+    assert load_language_model(spark, path).languages == []
