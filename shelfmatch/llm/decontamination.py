@@ -102,7 +102,8 @@ def drop_contaminated(
 def containment_join(spans: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
     """Pair each distinct ``phrase`` of ``spans`` with every ``phrase`` of ``windows`` that it contains.
 
-    Phrases are space-joined words. The result has the columns ``span`` and ``window``.
+    Phrases are space-joined words. The result has the columns ``span`` and ``window``. Where even the
+    rarest shingle is frequent, as in tables of digits, the spans that share it are dealt over many tasks.
     """
     sides = spans.selectExpr("phrase", "true AS is_span").union(windows.selectExpr("phrase", "false"))
     phrases = summarize(sides, ["phrase"], is_span="any(is_span)", is_window="any(NOT is_span)")
@@ -115,14 +116,15 @@ def containment_join(spans: DataFrame, windows: DataFrame, matching: Matching) -
     )
     needed = pick(map(matching.needed, range(matching.window_words + 1)), "size")
     prefix = "posexplode(slice(bag, 1, size(bag) - needed + 1)) AS (rank, token)"
-    prefixes = stage(extend(ordered, needed=f"int({needed})").selectExpr("*", prefix)).df
+    prefixes = stage(extend(ordered, needed=f"int({needed})").selectExpr("*", prefix))
 
     def side(name: str) -> DataFrame:
         own = f"struct(phrase, bag.shingle AS bag) AS {name}", f"rank AS {name}_rank"
-        return prefixes.where(f"is_{name}").selectExpr("token.shingle", "token.offset", "size", "needed", *own)
+        return prefixes.df.where(f"is_{name}").selectExpr("token.shingle", "token.offset", "size", "needed", *own)
 
     # The length bound is part of the key. So is the shingle's place in the phrase, if the order of words counts.
-    met = side("span").join(side("window"), ["shingle", "size", "needed", *["offset"] * matching.verbatim])
+    keys = ["shingle", "size", "needed", *["offset"] * matching.verbatim]
+    met = lookup(prefixes.view(side("span")), prefixes.part(side("window")), keys)
     last = "max(greatest(span_rank, window_rank))"
     pairs = summarize(met, ["span", "window", "needed"], shared="count(*)", last=last)
     # The positional bound: only shingles after the last shared one can add to the overlap.
@@ -145,7 +147,8 @@ def _scan_and_match(
     passages = occurrences.select("passage", "phrase").distinct()
     spans = stage(_slide(passages.withColumn("size", F.explode(F.lit(sizes).cast("array<int>"))), "passage"))
     matches = containment_join(spans.df, windows.df, matching)
-    named = matches.join(windows.df.selectExpr("phrase AS window", "item_ids"), "window")
+    items = windows.view(windows.df.selectExpr("phrase AS window", "item_ids"))
+    named = lookup(matches, items, "window", skewed=not matching.verbatim)
     found = lookup(spans, named.selectExpr("span AS phrase", "item_ids"), "phrase")
     in_passages = _merge_hits(found, "passage", "sequence(offset, offset + size - 1)")
     placed = lookup(stage(occurrences.drop("phrase")), in_passages, "passage")
