@@ -7,17 +7,29 @@ from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import extend, pick, summarize
 from shelfmatch.operators.staging import Staged, stage
+from shelfmatch.session import parallelism
+
+# The longest list that Spark cuts ahead of the shuffle by default.
+_EARLY_LIMIT = 1000
 
 
 def top_k(rows: DataFrame, by: Sequence[str], order: str, k: int, name: str = "rank") -> DataFrame:
     """Keep the first ``k`` rows of each group in the given SQL order, numbered from 1.
 
-    Spark applies the limit before the shuffle as well, so a hot group sends only ``k`` rows per task.
+    A hot group sends only ``k`` rows per task. Spark sees to that for short lists, and a long one is
+    chosen from the leaders of as many slices of its group as there are tasks.
     """
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}.")
-    ranked = extend(rows, **{name: f"row_number() OVER (PARTITION BY {', '.join(by)} ORDER BY {order})"})
-    return ranked.where(f"{name} <= {k}")
+
+    def leaders(contenders: DataFrame, *groups: str) -> DataFrame:
+        ranked = extend(contenders, **{name: f"row_number() OVER (PARTITION BY {', '.join(groups)} ORDER BY {order})"})
+        return ranked.where(f"{name} <= {k}")
+
+    if k > _EARLY_LIMIT:
+        sliced = extend(rows, _slice=f"pmod(xxhash64(*), {parallelism(rows.sparkSession)})")
+        rows = leaders(sliced, *by, "_slice").drop("_slice")
+    return leaders(rows, *by)
 
 
 def ranked_ids(ranked: DataFrame) -> DataFrame:
