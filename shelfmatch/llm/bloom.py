@@ -36,6 +36,12 @@ def probes(hashes: np.ndarray, blocks: int | np.ndarray) -> tuple[np.ndarray, np
     return hashes.view(np.int64) & (blocks - 1), bits
 
 
+def probe_sql(hashed: str, blocks: int) -> tuple[str, str]:
+    """Like ``probes``, as two SQL expressions."""
+    bits = (f"shiftleft(1L, int(shiftright({hashed}, {n * _BIT_INDEX_WIDTH}) & 63))" for n in range(BITS_PER_HASH))
+    return f"(shiftright({hashed}, {BITS_PER_HASH * _BIT_INDEX_WIDTH}) & {blocks - 1})", f"({' | '.join(bits)})"
+
+
 def add(bloom: np.ndarray, hashes: np.ndarray) -> None:
     np.bitwise_or.at(bloom, *probes(hashes, len(bloom)))
 

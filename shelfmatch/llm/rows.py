@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, summarize
-from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.staging import Rows, stage
+from shelfmatch.llm import bloom
+from shelfmatch.operators.staging import Rows, Staged, stage
+
+# The filter of verdict keys is broadcast as a table of at most two million numbers.
+KEY_FILTER_BYTES = 16 << 20
 
 
 def text_of(text_col: str) -> Column:
@@ -32,10 +35,22 @@ def scratch_name() -> str:
 
 def attach(docs: DataFrame, verdicts: Rows, id_col: str, text_col: str) -> tuple[DataFrame, str]:
     """Add the ``verdict`` on each ``row`` key to ``docs``, null where there is none. Also return its column."""
-    key, name = scratch_name(), scratch_name()
-    verdicts = stage(verdicts)
-    renamed = verdicts.view(verdicts.df.select(F.col("row").alias(key), F.col("verdict").alias(name)))
-    return lookup(docs.withColumn(key, row_key(id_col, text_col)), renamed, key, "left", skewed=False).drop(key), name
+    return attach_by(docs, verdicts, row_key(id_col, text_col))
+
+
+def attach_by(rows: DataFrame, verdicts: Rows, row: Column) -> tuple[DataFrame, str]:
+    """Like ``attach``, for rows with any key.
+
+    Verdicts are broadcast if their measured size allows. Otherwise a Bloom filter of their keys is, and
+    only the rows that it suspects of having a verdict are shuffled. The others stay where they lie.
+    """
+    key, name, verdicts = scratch_name(), scratch_name(), stage(verdicts)
+    keyed, renamed = rows.withColumn(key, row), verdicts.df.selectExpr(f"row AS {key}", f"verdict AS {name}")
+    if verdicts.is_small:
+        return keyed.join(F.broadcast(renamed), key, "left").drop(key), name
+    suspects, cleared = _screen(keyed, key, verdicts)
+    judged = suspects.join(renamed.hint("merge"), key, "left").drop(key)
+    return judged.union(cleared.drop(key).withColumn(name, F.lit(None))), name
 
 
 def keep_winners(docs: DataFrame, contestants: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -47,3 +62,14 @@ def keep_winners(docs: DataFrame, contestants: DataFrame, id_col: str, text_col:
     if verdicts.figures["repeated"]:
         kept = kept.union(judged.where(F.col(verdict)["wins"]).dropDuplicates([verdict]))
     return kept.drop(verdict)
+
+
+def _screen(rows: DataFrame, key: str, verdicts: Staged) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may have a verdict, and those whose key has none."""
+    blocks, block, bits = bloom.blocks_for(verdicts.rows, KEY_FILTER_BYTES), scratch_name(), scratch_name()
+    own_block, own_bits = bloom.probe_sql("xxhash64(row)", blocks)
+    known = verdicts.df.groupBy(F.expr(own_block).alias(block)).agg(F.bit_or(F.expr(own_bits)).alias(bits))
+    own_block, own_bits = bloom.probe_sql(f"xxhash64({key})", blocks)
+    probed = rows.withColumn(block, F.expr(own_block)).join(F.broadcast(known), block, "left")
+    suspected = F.expr(f"{bits} & {own_bits} <=> {own_bits}")
+    return probed.where(suspected).drop(block, bits), probed.where(~suspected).drop(block, bits)
