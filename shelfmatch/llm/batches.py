@@ -92,6 +92,16 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binaries_of(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The reverse of ``raw_bytes``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, (offsets, data))])
+
+
+def eight_bytes(data: bytes | np.ndarray, dtype: str = "<u8") -> np.ndarray:
+    """For every position, the eight bytes that start there as one number. Zeros follow the end."""
+    return np.ndarray(len(data), dtype, b"".join([data, bytes(8)]), strides=(1,))
+
+
 def _bound_batches(spark: SparkSession) -> None:
     """Work on texts takes a multiple of their size, so batches are kept small unless the session says otherwise."""
     if spark.conf.get(BATCH_SETTING, None) is None:

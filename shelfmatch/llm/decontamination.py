@@ -25,7 +25,7 @@ from shelfmatch.functions.sql import column, extend, extend_once, pick, summariz
 from shelfmatch.llm import bloom
 from shelfmatch.llm.batches import annotate, lists_of, map_batches, offsets_of, runs
 from shelfmatch.llm.rows import attach, row_key, text_of
-from shelfmatch.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
+from shelfmatch.llm.words import ASCII_NON_ALPHANUMERIC, Words, shingle_hashes, split_words
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.staging import Staged, stage, stage_as_files
 
@@ -199,11 +199,11 @@ def _shingle_filter(windows: Staged, matching: Matching) -> np.ndarray:
     def set_bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = split_words(batch["phrase"], b" ")
-            sizes, word_hashes = np.diff(words.firsts), _word_hashes(words)
+            sizes, word_hashes = np.diff(words.firsts), words.hashes()
             widths = np.minimum(sizes, matching.shingle_words)
             for width in np.unique(widths):
                 begins = runs(words.firsts[:-1][widths == width], sizes[widths == width] - width + 1)
-                block, bits = bloom.probes(np.unique(_shingle_hashes(word_hashes, width)[begins]), blocks)
+                block, bits = bloom.probes(np.unique(shingle_hashes(word_hashes, width)[begins]), blocks)
                 yield pa.record_batch({"block": block, "bits": bits.view(np.int64)})
 
     partial = map_batches(windows.df.select("phrase"), set_bits, "block bigint, bits bigint")
@@ -232,9 +232,9 @@ def _with_passages(texts: DataFrame, known: np.ndarray, sizes: Sequence[int], ma
 def _suspicious_stretches(
     words: Words, known: np.ndarray, sizes: Sequence[int], matching: Matching
 ) -> tuple[np.ndarray, np.ndarray]:
-    word_hashes = _word_hashes(words)
+    word_hashes = words.hashes()
     known_before = {
-        width: offsets_of(bloom.holds(known, _shingle_hashes(word_hashes, width)))
+        width: offsets_of(bloom.holds(known, shingle_hashes(word_hashes, width)))
         for width in set(map(matching.width, sizes))
     }
     # For each word, the length of the longest suspicious span that starts there.
@@ -248,20 +248,3 @@ def _suspicious_stretches(
     reached = np.maximum.accumulate(begins + longest[begins])
     opens = begins >= np.concatenate([[0], reached])[:-1]
     return begins[opens], reached[np.roll(opens, -1)]
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    """A hash of each word's length and its first and last eight bytes, which is enough for a filter."""
-    eight_bytes = np.ndarray(len(words.joined), "<u8", words.joined + bytes(8), strides=(1,))
-    starts, lengths = words.starts[:-1], np.diff(words.starts) - 1
-    masks = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)[np.minimum(lengths, 8)]
-    heads, tails = eight_bytes[starts] & masks, eight_bytes[starts + np.maximum(lengths - 8, 0)] & masks
-    return bloom.mix(heads + lengths.view(np.uint64)) + tails
-
-
-def _shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
-    count = max(0, len(word_hashes) - width + 1)
-    hashes = np.zeros(count, np.uint64)
-    for place in range(width):
-        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[place : place + count]
-    return bloom.mix(hashes)

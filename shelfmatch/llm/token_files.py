@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 from shelfmatch.functions.sql import column, extend, summarize
 from shelfmatch.llm.batches import lists_of, map_batches, merged, per_worker, raw_bytes
 from shelfmatch.llm.rows import text_of
-from shelfmatch.llm.vocabularies import read_vocabulary
+from shelfmatch.llm.vocabularies import byte_alphabet, read_vocabulary
 from shelfmatch.llm.words import ASCII_SPACE
 from shelfmatch.operators.joins import lookup
 
@@ -53,7 +53,7 @@ class PieceEncoder:
         self._tokenizer.no_padding()
         self._classes = _byte_classes(json.loads(definition))
         self._merge = self._tokenizer.model.tokenize if any(self._classes) else None
-        self._alphabet = _byte_alphabet()
+        self._alphabet = byte_alphabet()
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -164,12 +164,6 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return placed.selectExpr("doc_id", "base + offset AS start", "n_tokens", "token_ids")
 
 
-def _byte_alphabet() -> str:
-    """How byte-level vocabularies spell each byte: as itself if it is visible, or else from U+0100 on."""
-    spare = map(chr, itertools.count(256))
-    return "".join(char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256)))
-
-
 def _byte_classes(definition: dict) -> bytes:
     """The classes of every byte. All are empty for a tokenizer whose texts cannot safely be cut."""
     splitter, added = definition.get("pre_tokenizer") or {}, definition.get("added_tokens") or []

@@ -1,5 +1,6 @@
 """Load the vocabulary files of tokenizers."""
 
+import itertools
 import os
 from pathlib import Path
 
@@ -17,3 +18,9 @@ def read_vocabulary(path: str) -> bytes:
     if os.path.getsize(path) > MAX_VOCABULARY_BYTES:
         raise ValueError(f"{path} is larger than {MAX_VOCABULARY_BYTES} bytes.")
     return Path(path).read_bytes()
+
+
+def byte_alphabet() -> str:
+    """How byte-level vocabularies spell each byte: as itself if it is visible, or else from U+0100 on."""
+    spare = map(chr, itertools.count(256))
+    return "".join(char if char.isprintable() and char != " " else next(spare) for char in map(chr, range(256)))

@@ -5,7 +5,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from shelfmatch.llm.batches import offsets_of
+from shelfmatch.llm.batches import eight_bytes, offsets_of
+from shelfmatch.llm.bloom import mix
 
 ASCII_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -28,6 +29,13 @@ class Words(NamedTuple):
         joined = self.joined
         return [joined[a:b] for a, b in zip(self.starts[begins].tolist(), (self.starts[ends] - 1).tolist())]
 
+    def hashes(self) -> np.ndarray:
+        """A hash of each word's length and its first and last eight bytes, which is enough for a filter."""
+        ahead, starts, lengths = eight_bytes(self.joined), self.starts[:-1], np.diff(self.starts) - 1
+        masks = np.array([(1 << 8 * length) - 1 for length in range(9)], np.uint64)[np.minimum(lengths, 8)]
+        heads, tails = ahead[starts] & masks, ahead[starts + np.maximum(lengths - 8, 0)] & masks
+        return mix(heads + lengths.view(np.uint64)) + tails
+
 
 def split_words(texts: pa.Array, separators: bytes) -> Words:
     """Lower-case A-Z and split at runs of the given ASCII characters."""
@@ -40,3 +48,12 @@ def split_words(texts: pa.Array, separators: bytes) -> Words:
     starts = np.concatenate([[0], np.flatnonzero(squeezed == _SPACE) + 1])
     firsts = np.searchsorted(np.flatnonzero(closing), offsets_of([len(text) + 1 for text in encoded]))
     return Words(squeezed.tobytes(), starts, firsts)
+
+
+def shingle_hashes(word_hashes: np.ndarray, width: int) -> np.ndarray:
+    """A hash of every run of ``width`` words."""
+    count = max(0, len(word_hashes) - width + 1)
+    hashes = np.zeros(count, np.uint64)
+    for place in range(width):
+        hashes = hashes * np.uint64(0x9E3779B97F4A7C15) + word_hashes[place : place + count]
+    return mix(hashes)
