@@ -1,4 +1,4 @@
-"""What three of the corpus jobs return, stated plainly in DuckDB SQL. Tests compare the jobs with these."""
+"""What four of the corpus jobs return, stated plainly in DuckDB SQL. Tests compare the jobs with these."""
 
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _WORDS = rf"regexp_extract_all({_LOWER}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
@@ -54,3 +54,36 @@ SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
        sha256(coalesce(string_agg(text, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
 FROM judged GROUP BY doc_id
 """
+
+COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array({_LOWER}, '[.,;:!?\x0A-\x0D]')) AS piece
+          FROM documents)
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), phrases AS (
+    SELECT lang, words, count(*) AS a
+    FROM (SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+          FROM (SELECT *, unnest(range(1, 6)) AS size FROM pieces))
+    GROUP BY lang, words HAVING count(*) >= 100
+), candidates AS (
+    SELECT *, array_to_string(words, ' ') AS phrase FROM phrases WHERE len(words) > 1
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM candidates own
+    WHERE NOT EXISTS (
+        SELECT 1 FROM candidates longer
+        WHERE longer.lang = own.lang AND len(longer.words) > len(own.words) AND longer.a >= own.a
+          AND contains(' ' || longer.phrase || ' ', ' ' || own.phrase || ' '))
+), scored AS (
+    SELECT cuts.lang, phrase, cuts.a, head.a AS l, tail.a AS r, n,
+           (1000 * cuts.a::HUGEINT * n // (head.a::HUGEINT * tail.a))::BIGINT AS score
+    FROM cuts JOIN totals USING (lang)
+    JOIN phrases head ON head.lang = cuts.lang AND head.words = cuts.words[1:k]
+    JOIN phrases tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+       phrase, a, l, r, n, score
+FROM scored QUALIFY rank <= 2000
+"""

@@ -17,7 +17,7 @@ SYLLABLES = {
 # Names that the operators use for their results and working columns.
 CLASHING_NAMES = (
     "row id verdict digest fingerprint n_tokens token_ids parts score rejected lang_pred slot shard n_lines "
-    "n_dropped words phrase size label owner decoded findings count _key _salt a.b"
+    "n_dropped words phrase size label owner decoded findings count _key _salt a.b repeats n_bytes whole gap links n"
 ).split()
 
 ODD_TEXTS = [
