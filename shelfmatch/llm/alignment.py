@@ -12,7 +12,7 @@ with one space in front. For each batch of texts:
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +33,9 @@ from shelfmatch.operators.staging import stage_as_files
 # At most this many of the commonest id pairs are broadcast. None of the others can be a hot key.
 BROADCAST_PAIRS = 1 << 20
 
+# The matrices of this much text fit in the processor's cache.
+_STEP_BYTES = 1 << 16
+
 _SUMMARY = """n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups string,
     links struct<a_id: array<int>, b_id: array<int>, n: array<bigint>>"""
 _DETAILS = "a_ids array<int>, b_ids array<int>, overlaps struct<a: array<int>, b: array<int>, n_bytes: array<int>>"
@@ -57,12 +60,8 @@ def align_tokens(
     """
     files = read_vocabulary(tokenizer_path), read_vocabulary(model_path)
     aligner = per_worker(docs.sparkSession, files, lambda both: Aligner(*both))
-
-    def compute(texts: pa.Array) -> list:
-        aligned = aligner().align(texts)
-        return aligned.summary(aligner().numerals) + (aligned.details() if details else [])
-
-    return annotate(docs, compute, f"{_SUMMARY}, {_DETAILS}" if details else _SUMMARY, text_of(text_col))
+    schema = f"{_SUMMARY}, {_DETAILS}" if details else _SUMMARY
+    return annotate(docs, lambda texts: aligner().columns(texts, details), schema, text_of(text_col))
 
 
 def count_pairs(aligned: DataFrame) -> DataFrame:
@@ -112,9 +111,11 @@ class Tokens(NamedTuple):
         data, cuts = raw_bytes(spellings.take(self.ids))
         return pc.equal(binaries_of(data, cuts[self.firsts]), texts.cast(pa.large_binary())).to_numpy(False)
 
-    def of_texts(self, wanted: np.ndarray) -> "Tokens":
-        sizes = np.diff(self.firsts)
-        return Tokens(self.ids[np.repeat(wanted, sizes)], offsets_of(sizes * wanted))
+    def of_texts(self, first: int, wanted: np.ndarray) -> "Tokens":
+        """One text for each of ``wanted``, from the ``first`` on. Those that are not wanted lose their tokens."""
+        firsts = self.firsts[first : first + len(wanted) + 1]
+        sizes = np.diff(firsts)
+        return Tokens(self.ids[firsts[0] : firsts[-1]][np.repeat(wanted, sizes)], offsets_of(sizes * wanted))
 
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
@@ -175,17 +176,37 @@ class Aligner:
         self._a = PieceEncoder(definition, special_tokens_as_text=True)
         self._b = SentencePieceProcessor(model_proto=model)
         self._a_bytes, self._b_bytes = _entry_bytes(json.loads(definition)), _piece_bytes(self._b)
+        self._is_wordwise = not any(b" " in piece.lstrip(b" ") for piece in self._b_bytes.to_pylist())
         ids = range(max(len(self._a_bytes), len(self._b_bytes)))
-        self.numerals = pa.array([f"{number}{after}" for number in ids for after in _SEPARATORS], pa.large_binary())
-
-    def align(self, texts: pa.Array) -> Alignment:
-        plain = texts.to_pylist()
-        spaced = pa.array([f" {text}" if text else "" for text in plain], pa.large_string())
-        pieces = pa.array([self._b.encode(text) for text in plain], pa.large_list(pa.int32()))
-        a, b = Tokens(*self._a.encode(spaced)), Tokens(pieces.values.to_numpy(), pieces.offsets.to_numpy())
-        faithful = a.spell(spaced, self._a_bytes) & b.spell(spaced, self._b_bytes)
-        a, b = a.of_texts(faithful), b.of_texts(faithful)
-        return Alignment(a, b, a.byte_incidence(self._a_bytes) @ b.byte_incidence(self._b_bytes).transposed())
+        self._numerals = pa.array([f"{number}{after}" for number in ids for after in _SEPARATORS], pa.large_binary())
+
+    def columns(self, texts: pa.Array, details: bool) -> list[pa.Array]:
+        """What ``align_tokens`` adds for a batch of texts."""
+        steps = [step.summary(self._numerals) + (step.details() if details else []) for step in self._align(texts)]
+        return [pa.concat_arrays(list(map(pa.array, parts))) for parts in zip(*steps)]
+
+    def _align(self, texts: pa.Array) -> Iterator[Alignment]:
+        spaced = pa.array([f" {text}" if text else "" for text in texts.to_pylist()], pa.large_string())
+        sides = Tokens(*self._a.encode(spaced)), self._pieces(spaced)
+        faithful = sides[0].spell(spaced, self._a_bytes) & sides[1].spell(spaced, self._b_bytes)
+        firsts = np.flatnonzero(np.diff(raw_bytes(spaced)[1][:-1] // _STEP_BYTES, prepend=-1))
+        for first, wanted in zip(firsts, np.split(faithful, firsts[1:])):
+            a, b = (side.of_texts(first, wanted) for side in sides)
+            yield Alignment(a, b, a.byte_incidence(self._a_bytes) @ b.byte_incidence(self._b_bytes).transposed())
+
+    def _pieces(self, texts: pa.Array) -> Tokens:
+        """The B tokens. If no piece reaches from a word into the space after it, equal words are encoded once."""
+        data, text_cuts = raw_bytes(texts)
+        is_space = (data == ord(" ")) & self._is_wordwise
+        is_cut = np.concatenate([[False], is_space[1:] & ~is_space[:-1], [False]])
+        # The model puts a word's first space back itself, but would make nothing of a last space on its own.
+        is_cut[text_cuts - 1] = False
+        is_cut[text_cuts] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binaries_of(data, cuts).dictionary_encode()
+        distinct = self._b.encode([word[1:] for word in words.dictionary.to_numpy(False)], num_threads=1)
+        pieces = pa.array(distinct, pa.large_list(pa.int32())).take(words.indices)
+        return Tokens(pieces.values.to_numpy(), pieces.offsets.to_numpy()[np.searchsorted(cuts, text_cuts)])
 
 
 def _entry_bytes(definition: dict) -> pa.Array:

@@ -104,8 +104,7 @@ def test_overlaps_groups_and_links_of_tricky_texts_equal_brute_force(paths, plai
     @given(st.lists(st.lists(fragments, max_size=12).map("".join), min_size=1, max_size=4))
     @settings(max_examples=200, deadline=None, database=None)
     def compare(texts):
-        aligned = aligner.align(pa.array(texts))
-        columns = [*aligned.summary(aligner.numerals)[-2:], *aligned.details()]
+        columns = aligner.columns(pa.array(texts), details=True)[4:]
         for text, groups, links, a_ids, b_ids, overlaps in zip(texts, *(part.to_pylist() for part in columns)):
             a, b = plain_spans(text)
             pairs = itertools.product(enumerate(a), enumerate(b))
