@@ -10,23 +10,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend
+from shelfmatch.operators.approximate.audit import EXACT, Audit, Audited, score_share
+from shelfmatch.operators.approximate.buckets import Buckets, Clusters, Hashing, draw_for_fitting
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.search.forest import PAIR_SCHEMA, Forest, score_share
 from shelfmatch.operators.search.kernel import rounded
-from shelfmatch.operators.similarity import BEST_FIRST, DIGITS, NEIGHBOR_COLUMNS
+from shelfmatch.operators.similarity import BEST_FIRST, DIGITS, NEIGHBOR_COLUMNS, as_targets
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.operators.vectors import unit_vectors
-from shelfmatch.session import parallelism
+from shelfmatch.session import concurrently, parallelism
 
 TILE_ROWS = 4096
-BLOCK_ROWS = 128
-FIRST_TREES = 4
 
-_HYPERPLANES = 48
+# The smallest budget that an approximate search tries, in vectors per place of a list.
+LEAST_BUDGET = 32
+
+PAIR_SCHEMA = "query_id bigint, item_id bigint, score double"
+
 _SCORES_PER_STEP = 1 << 20
 
 
@@ -60,43 +62,46 @@ def exact_neighbors(units: Staged, k: int, tile_rows: int = TILE_ROWS) -> DataFr
     return top_k(pairs, ["query_id"], BEST_FIRST, k).select(*NEIGHBOR_COLUMNS)
 
 
-def approximate_neighbors(units: Staged, k: int, target: float) -> DataFrame:
-    """Lists whose scores add up to about the share ``target`` of the exact ones.
+def approximate_neighbors(units: Staged, k: int, target: float) -> Audited:
+    """Full lists with true scores, which add up to at least the share ``target`` of the exact ones.
 
-    Vectors are compared with those that lie on the same sides of a few random hyperplanes.
+    A vector probes the hash buckets nearest to it. The effort is the number of vectors that it meets.
     """
+    least = max(LEAST_BUDGET * k, 4 * math.isqrt(units.rows))
+    found = _probed_neighbors(units, k, least, target) if least < units.rows else None
+    return found or Audited(exact_neighbors(units, k), EXACT)
+
 
-    @F.arrow_udf("bigint")
-    def sides(trees: pa.Array, vals: pa.Array) -> pa.Array:
-        numbers, matrix, keys = trees.to_numpy(), _matrix(vals), np.zeros(len(trees), np.int64)
-        for tree in np.unique(numbers):
-            # Planes are drawn position by position, so they do not depend on the widest vector of a batch.
-            planes = np.random.default_rng(tree).standard_normal((matrix.shape[1], _HYPERPLANES))
-            bits = np.logical_xor.accumulate(matrix[numbers == tree] @ planes > 0, axis=1)
-            # In this Gray-code order, neighbouring keys differ by one plane.
-            keys[numbers == tree] = bits @ (1 << np.arange(_HYPERPLANES)[::-1])
-        return pa.array(keys)
+def _probed_neighbors(units: Staged, k: int, least: int, target: float) -> Audited | None:
+    def build() -> Buckets:
+        width = units.df.selectExpr("max(size(vals))").first()[0]
+        sample, n_buckets = draw_for_fitting(as_targets(units))
+        clusters = Clusters.fit(_matrix(sample["vals"], width), n_buckets)
+        return Buckets(as_targets(units), Hashing(clusters, lambda vectors: _matrix(vectors["vals"], width)))
 
-    def exact(sample: DataFrame) -> DataFrame:
-        queries = sample.toArrow()
+    def exact(sample: Staged) -> DataFrame:
+        few = sample.df.withColumnRenamed("query_id", "item_id").toArrow()
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 targets = pa.Table.from_batches([batch]).sort_by("item_id")
-                yield from _best(_products(queries, targets), queries, targets, k)
+                yield from _best(_products(few, targets), few, targets, k)
 
         return top_k(units.df.mapInArrow(scan, PAIR_SCHEMA), ["query_id"], BEST_FIRST, k)
 
-    def compare(block: pa.Table) -> Iterator[pa.RecordBatch]:
-        return _best(_products(block, block), block, block, k)
+    def search(asking: Staged, keys: list[str]) -> DataFrame:
+        others = index.probe(asking, keys, str(k + 1), DIGITS).where("query_id <> target_id")
+        ranked = top_k(others.withColumnRenamed("target_id", "item_id"), keys, BEST_FIRST, k)
+        return ranked.select(*keys, *NEIGHBOR_COLUMNS[1:])
 
-    forest = Forest(sides("tree", "vals"), compare, exact, score_share, max(BLOCK_ROWS, k + 1), FIRST_TREES)
-    return forest.neighbors(units, k, target)
+    queries = units.view(units.df.withColumnRenamed("item_id", "query_id"))
+    index, audit = concurrently(units.df.sparkSession, build, lambda: Audit(queries, "query_id", exact, score_share))
+    return audit.cheapest(search, "buckets", least, units.rows, target)
 
 
-def _matrix(vals: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def _matrix(vals: pa.Array | pa.ChunkedArray, width: int = 0) -> np.ndarray:
     lengths = pc.list_value_length(vals).to_numpy()
-    matrix = np.zeros((len(lengths), lengths.max(initial=0)))
+    matrix = np.zeros((len(lengths), lengths.max(initial=width)))
     matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = pc.list_flatten(vals).to_numpy()
     return matrix
 

@@ -39,7 +39,7 @@ def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inne
         return frame(facts).join(F.broadcast(details.df), keys, how)
     if not skewed:
         return frame(facts).join(details.df.hint("merge"), keys, how)
-    return _salted_join(facts, details.df, keys, how)
+    return salted_join(facts, details.df, keys, how)
 
 
 def having_keys(rows: DataFrame, named: Staged, key: str) -> DataFrame:
@@ -71,7 +71,8 @@ def _join_few(facts: Staged, details: Rows, keys: list[str], how: str) -> DataFr
     return (F.broadcast(facts.df) if how == "inner" else facts.df).join(details, keys, how)
 
 
-def _salted_join(facts: Rows, details: DataFrame, keys: list[str], how: str) -> DataFrame:
+def salted_join(facts: Rows, details: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """The plan of ``lookup`` for large details. Call it directly where they grow with the facts."""
     key_hash = f"xxhash64({', '.join(map(column, keys))})"
     hashes = frame(facts).selectExpr(f"{key_hash} AS _key")
     # A retried task must deal its rows alike. Staged rows always come in the same order, and others are sorted.

@@ -1,7 +1,7 @@
 """Scoring items against profiles: the sum of value times weight over the features they share.
 
-Rated items are excluded by an anti-join. The search returns as many extra candidates as the user
-has rated, so no history is ever gathered in one row and the work stays linear in the ratings.
+Rated items reach the search as one set per user and cell of the catalog, and are masked before the cell
+picks its best. So a history of any length is never gathered in one row, and never lengthens a list.
 """
 
 from collections.abc import Sequence
@@ -45,39 +45,36 @@ def recommend_for_user(
     return top_k(unrated, USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
 
 
-def recommend(
-    profiles: DataFrame, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, probes: int | None = None
-) -> DataFrame:
+def recommend(profiles: DataFrame, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER) -> DataFrame:
     """The ``k`` best items for each profile among those that its ``user_id`` has not rated.
 
     If ``request_item`` is among the keys, that item counts as rated too.
     """
-    packed, wide = _split_by_width(profiles, keys)
-    lists = best_unrated(packed, vectors, history, k, keys, probes)
-    if wide is None:
-        return lists
-    scores = _unrated(_scores_by_join(wide, frame(as_targets(vectors)), keys), history)
-    ranked = top_k(scores.withColumnRenamed("target_id", "item_id"), keys, BEST_FIRST, k)
-    return lists.unionByName(ranked.select(*keys, *LIST_COLUMNS))
+    packed, wide = split_by_width(profiles, keys)
+    lists = best_unrated(packed, vectors, history, k, keys)
+    return lists if wide is None else lists.unionByName(best_by_join(wide, frame(vectors), history, k, keys))
 
 
-def recommend_to_all(
-    history: Staged, vectors: Staged, k: int, common: Sequence[str] = (), probes: int | None = None
-) -> DataFrame:
+def recommend_to_all(history: Staged, vectors: Staged, k: int, common: Sequence[str] = ()) -> DataFrame:
     """The lists of all users in ``history``, by their product profiles."""
-    return recommend(user_profiles(history, vectors, common=common), vectors, history, k, probes=probes)
+    return recommend(user_profiles(history, vectors, common=common), vectors, history, k)
 
 
-def best_unrated(
-    tastes: Rows, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER, probes: int | None = None
-) -> DataFrame:
+def best_unrated(tastes: Rows, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER) -> DataFrame:
     """Like ``recommend``, for profiles that are given as vectors."""
-    queries = _with_barred(tastes, history, "user_id", extra=int("request_item" in keys))
-    criteria = Criteria(DIGITS, k, probes=probes)
-    lists = find_matches(queries, as_targets(vectors), keys, criteria, lambda pairs: _unrated(pairs, history))
+    lists = _unrated_matches(tastes, vectors, history, keys, Criteria(DIGITS, k))
     return lists.withColumnRenamed("target_id", "item_id").select(*keys, *LIST_COLUMNS)
 
 
+def best_by_join(profiles: DataFrame, vectors: DataFrame, history: Staged, k: int, keys: Sequence[str]) -> DataFrame:
+    """Like ``recommend``, by a join on the feature, which takes profiles of any width."""
+    scores = _scores_by_join(profiles, vectors, keys)
+    if "request_item" in keys:
+        scores = scores.where("item_id IS DISTINCT FROM request_item")
+    unrated = lookup(scores, history.view(history.df.select(*PAIR)), PAIR, "left_anti", skewed=False)
+    return top_k(unrated, keys, BEST_FIRST, k).select(*keys, *LIST_COLUMNS)
+
+
 def request_profiles(
     requests: Staged, vectors: Rows, history: Staged, combine: str = "product", also_before: bool = False
 ) -> DataFrame:
@@ -98,17 +95,12 @@ def request_profiles(
 def audiences(items: DataFrame, profiles: DataFrame, ratings: DataFrame, k: int) -> DataFrame:
     """For each item vector, the ``k`` users who score it highest and have not rated it."""
     items = stage(items)
-    raters = history_of(ratings, items, "item_id")
-    seen = _seen_pairs(raters, "user_id")
-
-    def not_raters(pairs: DataFrame) -> DataFrame:
-        return lookup(pairs, seen, ["item_id", "target_id"], "left_anti", skewed=False)
-
-    packed, wide = _split_by_width(profiles, USER)
-    queries = _with_barred(items, raters, "item_id")
-    lists = find_matches(queries, as_targets(packed, "user_id"), ["item_id"], Criteria(DIGITS, k), not_raters)
+    raters = seen_pairs(history_of(ratings, items, "item_id"), "user_id")
+    packed, wide = split_by_width(profiles, USER)
+    lists = find_matches(items, as_targets(packed, "user_id"), ["item_id"], Criteria(DIGITS, k), barred=raters)
     if wide is not None:
-        scores = not_raters(_scores_by_join(wide, items.df, USER).withColumnRenamed("user_id", "target_id"))
+        scores = _scores_by_join(wide, items.df, USER).withColumnRenamed("user_id", "target_id")
+        scores = lookup(scores, raters, ["item_id", "target_id"], "left_anti", skewed=False)
         lists = top_k(lists.drop("rank").unionByName(scores), ["item_id"], "score DESC, target_id", k)
     return lists.selectExpr("item_id", "rank", "target_id AS user_id", "score")
 
@@ -122,7 +114,7 @@ def contributions(pairs: Rows, profiles: DataFrame, vectors: Rows, keys: Sequenc
 
 def score_pairs(pairs: DataFrame, profiles: DataFrame, vectors: Rows) -> DataFrame:
     """Add ``overlap`` and ``score`` to distinct rows with a user and an item that share a feature."""
-    (packed, wide), pairs = _split_by_width(profiles, USER), stage(pairs)
+    (packed, wide), pairs = split_by_width(profiles, USER), stage(pairs)
     items = frame(vectors).selectExpr("item_id", "names AS item_names", "vals AS item_vals")
     items = vectors.view(items) if isinstance(vectors, Staged) else items
     scores = lookup(lookup(pairs, items, "item_id"), packed, "user_id").selectExpr(
@@ -144,10 +136,8 @@ def strongest_reasons(lists: DataFrame, profiles: DataFrame, vectors: Rows, keys
 
 def similar_unrated(requests: Staged, units: Rows, history: Staged, k: int) -> DataFrame:
     """For each request, the ``k`` items most like its item that its user has not rated."""
-    queries = lookup(requests, units, "item_id")
-    queries = _with_barred(queries.withColumnRenamed("item_id", "request_item"), history, "user_id", extra=1)
-    criteria = Criteria(similarity.DIGITS, k)
-    lists = find_matches(queries, as_targets(units), REQUEST, criteria, lambda pairs: _unrated(pairs, history))
+    queries = lookup(requests, units, "item_id").withColumnRenamed("item_id", "request_item")
+    lists = _unrated_matches(queries, units, history, REQUEST, Criteria(similarity.DIGITS, k))
     return lists.selectExpr(
         "request_id", "user_id", "request_item AS query_id", "rank", "target_id AS item_id", "score"
     )
@@ -177,7 +167,7 @@ def _scores_by_join(profiles: DataFrame, vectors: DataFrame, keys: Sequence[str]
     return extend(pairs, score=f"round(dot, {DIGITS})").drop("dot", "overlap")
 
 
-def _split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[Staged, DataFrame | None]:
+def split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[Staged, DataFrame | None]:
     """Pack ordinary profiles into vectors. Return the others as they are, or None if there are none."""
     limit = int(profiles.sparkSession.conf.get(PACKED_FEATURES_SETTING, str(DEFAULT_PACKED_FEATURES)))
     # Every feature of a wide profile forms a group of its own.
@@ -189,16 +179,18 @@ def _split_by_width(profiles: DataFrame, keys: Sequence[str]) -> tuple[Staged, D
     return packed.view(packed.df.where("apart IS NULL").drop("apart")), wide if packed.figures["n_apart"] else None
 
 
-def _unrated(pairs: DataFrame, history: Staged) -> DataFrame:
-    pairs = pairs.where("target_id IS DISTINCT FROM request_item") if "request_item" in pairs.columns else pairs
-    return lookup(pairs, _seen_pairs(history, "item_id"), ["user_id", "target_id"], "left_anti", skewed=False)
-
-
-def _seen_pairs(history: Staged, target: str) -> Staged:
+def seen_pairs(history: Staged, target: str = "item_id") -> Staged:
+    """The rated pairs as the search bars them, with one of their ids as ``target_id``."""
     return history.view(history.df.select(*PAIR).withColumnRenamed(target, "target_id"))
 
 
-def _with_barred(queries: Rows, history: Staged, key: str, extra: int = 0) -> Rows:
-    counts = summarize(history.df, [key], n_barred="count(*)")
-    barred = extend(lookup(queries, history.part(counts), key, "left"), n_barred=f"coalesce(n_barred, 0) + {extra}")
-    return queries.part(barred) if isinstance(queries, Staged) else barred
+def _unrated_matches(queries: Rows, vectors: Rows, history: Staged, keys: Sequence[str], rule: Criteria) -> DataFrame:
+    queries, has_own_item = stage(queries), "request_item" in keys
+    return find_matches(
+        queries.view(extend(queries.df, n_barred=str(int(has_own_item)))),
+        as_targets(vectors),
+        keys,
+        rule,
+        lambda pairs: pairs.where("target_id IS DISTINCT FROM request_item") if has_own_item else pairs,
+        seen_pairs(history),
+    )

@@ -8,21 +8,21 @@ speed and never the result. Cuts and extents are tables, so there may be any num
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.search import geometry
 from shelfmatch.operators.search.geometry import Boxes, Outlook, Splits, points
 from shelfmatch.operators.search.kernel import Criteria
+from shelfmatch.operators.search.lanes import MIN_LANE_ROWS, Lanes, Meeting, as_lists, layout_of, with_columns
 from shelfmatch.operators.search.leaves import match_by_leaf
-from shelfmatch.operators.staging import Staged, bounded_sample, stage
-from shelfmatch.session import parallelism
+from shelfmatch.operators.staging import Rows, Staged, bounded_sample, frame, stage
 
 CELL_ROWS_SETTING = "spark.shelfmatch.search.cellRows"
 LEAF_ROWS_SETTING = "spark.shelfmatch.search.leafRows"
@@ -33,20 +33,6 @@ DEFAULT_LEAF_ROWS = 256
 FAN_OUT = 256
 SAMPLE_ROWS_PER_CELL = 64
 
-# An approximate search spends half of its probes in its first cell, and the rest in this many others.
-BRANCH_PROBES = 3
-
-# A query that must get past many barred targets visits further cells, with this many targets for each.
-_TARGETS_PER_DEPTH = 2
-
-# The rows that go to one cell are dealt into lanes, so that a hot cell is worked on by many tasks.
-MIN_LANE_ROWS = 1024
-MAX_LANE_ROWS = 16_384
-
-_GROUPS_PER_TASK = 4
-
-Meeting = Callable[[pa.Table, pa.Table], Iterator[pa.RecordBatch]]
-
 
 def result_schema(queries: DataFrame, keys: list[str], criteria: Criteria) -> T.StructType:
     kinds = {key: queries.schema[key].dataType for key in keys} | {"target_id": T.LongType(), "score": T.DoubleType()}
@@ -55,121 +41,106 @@ def result_schema(queries: DataFrame, keys: list[str], criteria: Criteria) -> T.
     return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
 
 
-class Cells:
-    """Targets (``target_id``, ``names``, ``vals``, ``scope``), each with the path of its ``cell`` in the tree."""
+def barred_sets(pairs: Rows, placed: Rows) -> DataFrame:
+    """Fold pairs of an owner and a ``target_id`` into one row per owner and ``cell``, with the ids as ``barred``.
+
+    No set outgrows its cell, however many pairs its owner has.
+    """
+    (owner,), homes = frame(pairs).drop("target_id").columns, frame(placed).select("target_id", "cell")
+    located = lookup(pairs, placed.view(homes) if isinstance(placed, Staged) else homes, "target_id")
+    return summarize(located, [owner, "cell"], barred="collect_set(target_id)")
+
 
-    def __init__(self, targets: Staged, criteria: Criteria):
-        settings = targets.df.sparkSession.conf
-        self.criteria, self.levels, self.axes = criteria, [], []
-        self.leaf_rows = int(settings.get(LEAF_ROWS_SETTING, str(DEFAULT_LEAF_ROWS)))
-        self.targets = targets.view(extend(targets.df, cell="''"))
-        self.cell_rows = int(settings.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
-        sized, largest, previous = extend(self.targets.df, size=f"{targets.rows}L"), targets.rows, math.inf
+def with_barred(visits: Staged, sets: Rows) -> DataFrame:
+    return lookup(visits, sets, frame(sets).drop("barred").columns, "left", skewed=False)
+
+
+class Cells(NamedTuple):
+    """The tree of cells, as the table of extents of each level, and what a search finds in its cells.
+
+    ``members`` and ``barred`` take the visits of a search. They return at least the visited cells' targets
+    (``target_id``, ``names``, ``vals``, ``scope``, ``cell``) and the visitors' ``barred_sets``.
+    """
+
+    axes: list[str]
+    levels: list[DataFrame]
+    members: Callable[[Staged], DataFrame]
+    barred: Callable[[Staged], Rows] | None = None
+
+    @classmethod
+    def build(cls, targets: Staged, by_scope: bool = True) -> tuple["Cells", Staged]:
+        """Partition the targets. Also return them, each with the path of its ``cell`` in the tree."""
+        cell_rows = int(targets.df.sparkSession.conf.get(CELL_ROWS_SETTING, str(DEFAULT_CELL_ROWS)))
+        axes, levels, targets = [], [], targets.view(extend(targets.df, cell="''"))
+        sized, largest, previous = extend(targets.df, size=f"{targets.rows}L"), targets.rows, math.inf
         # Equal vectors whose ids are equal as doubles cannot be cut apart, so a cell may stop shrinking.
-        while 2 * self.cell_rows < largest < previous:
-            if not self.levels:
-                self.axes = geometry.common_features(bounded_sample(targets, "target_id", MAX_LANE_ROWS))
-            placed = stage(self._place(self._cuts(sized)))
+        while 2 * cell_rows < largest < previous:
+            if not levels:
+                axes = geometry.common_features(bounded_sample(targets, "target_id", DEFAULT_CELL_ROWS))
+            placed = stage(_place(targets, _cuts(sized, axes, cell_rows, by_scope), axes, at_root=not levels))
             extents = stage(_extents(placed.df), largest="max(n)")
-            self.levels.append(extents.df)
-            self.targets = placed.view(placed.df.drop("cell", "axes", "coordinates").withColumnRenamed("child", "cell"))
+            levels.append(extents.df)
+            targets = placed.view(placed.df.drop("cell", "axes", "coordinates").withColumnRenamed("child", "cell"))
             sizes = extents.df.where(f"axis = {geometry.ONE}").selectExpr("child AS cell", "n AS size")
-            sized = lookup(self.targets, extents.part(sizes), "cell")
+            sized = lookup(targets, extents.part(sizes), "cell")
             previous, largest = largest, extents.figures["largest"]
+        return cls(axes, levels, lambda visits: targets.df), targets
 
-    def scout(self, queries: Staged, keys: list[str]) -> DataFrame:
+    def scout(self, queries: Staged, keys: list[str], criteria: Criteria) -> DataFrame:
         """Match every query against its most promising cell, which the result names as ``cell``."""
-        return self._match(self._route(queries, keys, scouting=True), keys, share=1 / 2)
+        return self._match(self._route(queries, keys, criteria, scouting=True), keys, criteria)
 
-    def search(self, queries: Staged, keys: list[str]) -> DataFrame:
+    def search(self, queries: Staged, keys: list[str], criteria: Criteria) -> DataFrame:
         """Match every query against the cells that can reach its floor, except one that it has ``scouted``."""
-        share = 1 / 2 / BRANCH_PROBES if "scouted" in queries.df.columns else 1
-        return self._match(self._route(queries, keys, scouting=False), keys, share).drop("cell")
-
-    def _cuts(self, sized: DataFrame) -> DataFrame:
-        """For every cell, the k-d tree that divides it, fitted on a bounded sample."""
-        axes, across_scopes = self.axes, self.criteria.across_scopes
-
-        def fit(sample: pa.Table) -> pa.Table:
-            located = points(sample.sort_by("target_id"), axes)
-            splits = Splits.fit(located, sample["parts"][0].as_py(), by_scope=not across_scopes)
-            return pa.table({"cell": sample["cell"][:1]} | {name: [part] for name, part in splits._asdict().items()})
-
-        parted = extend(sized, parts=f"least(ceil(size / {self.cell_rows}), {FAN_OUT})")
-        sample = parted.where(f"pmod(xxhash64(cell, target_id), size) < parts * {SAMPLE_ROWS_PER_CELL}")
-        schema = "cell string, axis array<bigint>, cut array<double>, child array<bigint>"
-        return sample.groupBy("cell").applyInArrow(fit, schema)
-
-    def _place(self, cuts: DataFrame) -> DataFrame:
-        """Add each target's ``child`` cell and the non-zero coordinates of its point."""
-        axes = self.axes
-
-        def place(targets: pa.Table, cut: pa.Table) -> Iterator[pa.RecordBatch]:
-            located = points(targets, axes)
-            nodes = Splits(*(cut[name].to_numpy()[0] for name in Splits._fields)).cells(located)
-            filled, parent = located != 0, cut["cell"][0].as_py()
-            added = {
-                "child": [f"{parent}/{node}" for node in nodes.tolist()],
-                "axes": _lists(filled, np.nonzero(filled)[1]),
-                "coordinates": _lists(filled, located[filled]),
-            }
-            yield from _with_columns(targets, added)
-
-        schema = _layout(self.targets.df) + ", child string, axes array<bigint>, coordinates array<double>"
-        return _meet(self.targets, ["target_id"], cuts, place, schema, at_root=not self.levels)
-
-    def _route(self, queries: Staged, keys: list[str], scouting: bool) -> Staged:
+        return self._match(self._route(queries, keys, criteria, scouting=False), keys, criteria).drop("cell")
+
+    def _route(self, queries: Staged, keys: list[str], criteria: Criteria, scouting: bool) -> Staged:
         """One row per query and ``cell`` that it is to visit."""
-        further = f"depth * {_TARGETS_PER_DEPTH} DIV {self.cell_rows}" if self.criteria.k else "0L"
-        visits = queries.view(extend(queries.df, cell="''", promise="0D", branches=f"{BRANCH_PROBES} + {further}"))
-        descend = _descent(self.axes, self.criteria, scouting)
+        visits, descend = queries.view(extend(queries.df, cell="''")), _descent(self.axes, criteria, scouting)
         for depth, extents in enumerate(self.levels):
-            children = _meet(visits, keys, extents, descend, _layout(visits.df), at_root=not depth)
-            if depth and self.criteria.probes and self.criteria.k and not scouting:
-                place = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY promise DESC, cell)"
-                children = extend(children, place=place).where("place <= branches").drop("place")
-            visits = stage(children)
+            visits = stage(Lanes(visits, keys, not depth).meet(visits.df, extents, descend, layout_of(visits.df)))
         return visits
 
-    def _match(self, visits: Staged, keys: list[str], share: float) -> DataFrame:
-        """Score the visits, each with the given ``share`` of an approximate search's probes."""
-        probes = self.criteria.probes and max(1, round(self.criteria.probes * share))
-        criteria, leaf_rows = self.criteria._replace(probes=probes), self.leaf_rows
+    def _match(self, visits: Staged, keys: list[str], criteria: Criteria) -> DataFrame:
+        leaf_rows = int(visits.df.sparkSession.conf.get(LEAF_ROWS_SETTING, str(DEFAULT_LEAF_ROWS)))
 
         def match(queries: pa.Table, targets: pa.Table) -> Iterator[pa.RecordBatch]:
             return match_by_leaf(queries, targets, [*keys, "cell"], criteria, leaf_rows)
 
         schema = result_schema(visits.df, [*keys, "cell"], criteria).toDDL()
-        return _meet(visits, keys, self.targets.df, match, schema, at_root=not self.levels)
-
-
-def _meet(many: Staged, keys: list[str], few: DataFrame, work: Meeting, schema: str, at_root: bool) -> DataFrame:
-    """Call ``work`` with each lane of a cell's ``many`` rows and with all of that cell's ``few`` rows."""
-    slots = parallelism(few.sparkSession)
-    lane_rows = min(max(math.ceil(many.rows / slots), MIN_LANE_ROWS), MAX_LANE_ROWS)
-    if at_root:
-        n_groups = max(1, math.ceil(many.rows / lane_rows))
-        dealt, copied = (extend(side, n_lanes=f"{n_groups}L") for side in (many.df, few))
-    else:
-        counts = summarize(many.df, ["cell"], n_lanes=f"ceil(count(*) / {lane_rows})")
-        lanes = stage(counts, total="coalesce(sum(n_lanes), 1)")
-        n_groups = lanes.figures["total"]
-        dealt, copied = lookup(many, lanes, "cell"), lookup(few, lanes, "cell", skewed=False)
-    dealt = extend(dealt, lane=f"pmod(xxhash64({', '.join(keys)}), n_lanes)", is_dealt="true")
-    copied = extend(copied, lane="explode(sequence(0L, n_lanes - 1))")
-    left, right, layout = many.df.columns, few.columns, to_arrow_schema(T.DataType.fromDDL(schema))
-
-    def work_on_group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group = pa.Table.from_batches(batches)
-        marks = group["is_dealt"]
-        if marks.null_count < len(marks):
-            for batch in work(group.select(left).filter(marks), group.select(right).filter(marks.is_null())):
-                yield batch.cast(layout)
-
-    # The lanes of a cell go to consecutive tasks, which spreads a hot cell better than a hash.
-    n_tasks = min(n_groups, slots) if at_root else max(2 * slots, n_groups // _GROUPS_PER_TASK)
-    both = extend(dealt.unionByName(copied, allowMissingColumns=True), task=f"int(pmod(hash(cell) + lane, {n_tasks}))")
-    return both.repartitionById(n_tasks, "task").groupBy("task", "cell", "lane").applyInArrow(work_on_group, schema)
+        visitors = with_barred(visits, self.barred(visits)) if self.barred else visits.df
+        return Lanes(visits, keys, not self.levels).meet(visitors, self.members(visits), match, schema)
+
+
+def _cuts(sized: DataFrame, axes: list[str], cell_rows: int, by_scope: bool) -> DataFrame:
+    """For every cell, the k-d tree that divides it, fitted on a bounded sample."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        splits = Splits.fit(points(sample.sort_by("target_id"), axes), sample["parts"][0].as_py(), by_scope)
+        return pa.table({"cell": sample["cell"][:1]} | {name: [part] for name, part in splits._asdict().items()})
+
+    parted = extend(sized, parts=f"least(ceil(size / {cell_rows}), {FAN_OUT})")
+    sample = parted.where(f"pmod(xxhash64(cell, target_id), size) < parts * {SAMPLE_ROWS_PER_CELL}")
+    schema = "cell string, axis array<bigint>, cut array<double>, child array<bigint>"
+    return sample.groupBy("cell").applyInArrow(fit, schema)
+
+
+def _place(targets: Staged, cuts: DataFrame, axes: list[str], at_root: bool) -> DataFrame:
+    """Add each target's ``child`` cell and the non-zero coordinates of its point."""
+
+    def place(members: pa.Table, cut: pa.Table) -> Iterator[pa.RecordBatch]:
+        located = points(members, axes)
+        nodes = Splits(*(cut[name].to_numpy()[0] for name in Splits._fields)).cells(located)
+        filled, parent = located != 0, cut["cell"][0].as_py()
+        added = {
+            "child": [f"{parent}/{node}" for node in nodes.tolist()],
+            "axes": as_lists(filled.sum(axis=1), np.nonzero(filled)[1]),
+            "coordinates": as_lists(filled.sum(axis=1), located[filled]),
+        }
+        yield from with_columns(members, added)
+
+    schema = layout_of(targets.df) + ", child string, axes array<bigint>, coordinates array<double>"
+    return Lanes(targets, ["target_id"], at_root).meet(targets.df, cuts, place, schema)
 
 
 def _descent(axes: list[str], criteria: Criteria, scouting: bool) -> Meeting:
@@ -183,14 +154,8 @@ def _descent(axes: list[str], criteria: Criteria, scouting: bool) -> Meeting:
             chosen = outlook.reachable(some["floor"].to_numpy(), some["floor_id"].to_numpy())
             if "scouted" in some.column_names:
                 chosen &= some["scouted"].to_numpy()[:, None] != boxes.cell
-            if scouting:
-                chosen = outlook.foremost(chosen, boxes=1)
-            elif criteria.probes:
-                branches = some["branches"].to_numpy()[:, None]
-                chosen = outlook.foremost(chosen, boxes=branches) | outlook.rich(chosen, criteria)
-            rows, children = np.nonzero(chosen)
-            arrived = {"cell": pa.array(boxes.cell[children], pa.string()), "promise": outlook.promise[chosen]}
-            yield from _with_columns(some.take(rows), arrived)
+            rows, children = np.nonzero(outlook.foremost(chosen, targets=1) if scouting else chosen)
+            yield from with_columns(some.take(rows), {"cell": pa.array(boxes.cell[children], pa.string())})
 
     return descend
 
@@ -210,16 +175,3 @@ def _boxes(extents: pa.Table) -> Boxes:
     # Zeros were not listed, so an axis with fewer entries than points also reaches 0.
     low, high = np.where(n < size, np.minimum(low, 0), low), np.where(n < size, np.maximum(high, 0), high)
     return Boxes(children, size[:, 0], low, high, total / size).by_first_id()
-
-
-def _with_columns(rows: pa.Table, columns: dict) -> list[pa.RecordBatch]:
-    return pa.table(dict(zip(rows.column_names, rows.columns)) | columns).to_batches()
-
-
-def _layout(rows: DataFrame) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
-
-
-def _lists(mask: np.ndarray, values: np.ndarray) -> pa.ListArray:
-    """One list per row of ``mask``, taking one of ``values`` for each marked place."""
-    return pa.ListArray.from_arrays(np.append(0, np.cumsum(mask.sum(axis=1))).astype(np.int32), values)

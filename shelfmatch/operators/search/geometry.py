@@ -134,25 +134,21 @@ class Outlook(NamedTuple):
         sketches = sketch(queries, axes)
         ceilings = boxes.ceilings(sketches, queries["scope"].to_numpy(), criteria.across_scopes)
         promise = OPTIMISM * ceilings + (1 - OPTIMISM) * (sketches @ boxes.mean[:, :WIDTH].T)
-        return cls(boxes, rounded(ceilings, criteria.digits), promise.astype(np.float32))
+        best = rounded(ceilings - queries["slack"].to_numpy()[:, None], criteria.digits)
+        return cls(boxes, best, promise.astype(np.float32))
 
     def reachable(self, floor: np.ndarray, floor_id: np.ndarray) -> np.ndarray:
         """Mark every cell that may hold a target ranking as high as (``floor``, ``floor_id``)."""
         wins_tie = (self.best == floor[:, None]) & (self.boxes.low[:, ID] <= floor_id.astype(float)[:, None])
         return (self.best > -np.inf) & ((self.best > floor[:, None]) | wins_tie)
 
-    def foremost(self, marked: np.ndarray, boxes: ArrayLike = np.inf, targets: ArrayLike = np.inf) -> np.ndarray:
-        """Keep each query's most promising marks, until there are so many or they hold so many targets."""
+    def foremost(self, marked: np.ndarray, targets: ArrayLike) -> np.ndarray:
+        """Keep each query's most promising marks, until they hold so many targets."""
         order = np.argsort(np.where(marked, -self.promise, np.nan), axis=1, kind="stable")
         sizes, chosen = self.boxes.size[order], np.zeros_like(marked)
-        wanted = (np.arange(order.shape[1]) < boxes) & (np.cumsum(sizes, axis=1) - sizes < targets)
-        np.put_along_axis(chosen, order, wanted, axis=1)
+        np.put_along_axis(chosen, order, np.cumsum(sizes, axis=1) - sizes < targets, axis=1)
         return chosen & marked
 
-    def rich(self, marked: np.ndarray, criteria: Criteria) -> np.ndarray:
-        """In a search for all matches above a score, keep the marks that are likely to yield many."""
-        return marked & (self.promise >= (np.inf if criteria.k else criteria.min_score))
-
 
 def _divided(rows: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return rows / np.where(lengths > 0, lengths, 1)[:, None]

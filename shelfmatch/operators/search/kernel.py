@@ -27,7 +27,6 @@ class Criteria(NamedTuple):
         k: Keep only each query's best matches, ties going to the smaller target id.
         min_score: The lowest score of a match.
         min_overlap: The fewest features that a match shares with its query.
-        probes: Make the search approximate: a query scores only about this many leaves.
         across_scopes: Match targets of any other scope instead of the query's own.
         with_overlap: Also return the number of shared features.
     """
@@ -36,7 +35,6 @@ class Criteria(NamedTuple):
     k: int | None = None
     min_score: float = -math.inf
     min_overlap: int = 1
-    probes: int | None = None
     across_scopes: bool = False
     with_overlap: bool = False
 
@@ -66,16 +64,35 @@ def rounded(values: np.ndarray, digits: int) -> np.ndarray:
     return np.trunc(values * 10.0**digits + np.copysign(0.5, values)) / 10.0**digits + 0.0
 
 
-def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria: Criteria) -> Iterator[pa.RecordBatch]:
+def barred_bitmaps(queries: pa.Table, ids: np.ndarray, parts: list[np.ndarray]) -> list[np.ndarray | None]:
+    """For each part of the ascending ``ids``, one row of bits per query, set where it has ``barred`` the id."""
+    if "barred" not in queries.column_names:
+        return [None] * len(parts)
+    starts, slots = np.cumsum([0, *(-(-len(part) // 8) for part in parts)]), np.zeros(len(ids), int)
+    for start, part in zip(starts, parts):
+        slots[part] = 8 * start + np.arange(len(part))
+    listed = pc.list_flatten(queries["barred"]).to_numpy()
+    rows = np.repeat(np.arange(len(queries)), pc.list_value_length(queries["barred"]).fill_null(0).to_numpy())
+    places = np.searchsorted(ids, listed).clip(max=len(ids) - 1)
+    rows, slots = rows[ids[places] == listed], slots[places[ids[places] == listed]]
+    bits = np.zeros((len(queries), starts[-1]), np.uint8)
+    np.bitwise_or.at(bits, (rows, slots >> 3), (128 >> (slots & 7)).astype(np.uint8))
+    return np.split(bits, starts[1:-1], axis=1)
+
+
+def match_block(
+    queries: pa.Table, targets: pa.Table, keys: list[str], criteria: Criteria, barred: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
     """Yield each query's ``keys`` with the ``target_id`` and ``score`` of its matches.
 
-    A query gets the best ``depth`` targets that rank no lower than the pair (``floor``, ``floor_id``).
+    A query gets the best ``depth`` targets that rank no lower than the pair (``floor``, ``floor_id``),
+    except those that its row of ``barred`` marks. The bits are in the order of the ids.
     """
     if not len(queries) or not len(targets):
         return
     # Wide queries and those without a positive floor cost more per step, so they share their steps.
-    widths = pc.list_value_length(queries["names"]).to_numpy()
-    queries = queries.take(np.lexsort((widths, queries["floor"].to_numpy() > 0)))
+    order = np.lexsort((pc.list_value_length(queries["names"]).to_numpy(), queries["floor"].to_numpy() > 0))
+    queries = queries.take(order)
     targets = targets.sort_by("target_id")
     vocabulary = pc.unique(pc.list_flatten(targets["names"]))
     left, right = Entries.of(queries, vocabulary), Entries.of(targets, vocabulary)
@@ -96,6 +113,8 @@ def match_block(queries: pa.Table, targets: pa.Table, keys: list[str], criteria:
             dots[overlaps.matrix(some) < criteria.min_overlap] = -np.inf
         if is_scoped:
             dots[(scope[some, None] == target_scopes) == criteria.across_scopes] = -np.inf
+        if barred is not None:
+            dots[np.unpackbits(barred[order[some]], axis=1, count=len(ids)).view(bool)] = -np.inf
 
         rows, columns = _contenders(dots, depth[some], floor[some], margin[some])
         query = rows + first
@@ -157,7 +176,7 @@ class _Products:
         used = dense.any(axis=0)
         dots = dense[:, used] @ self.right_matrix[used]
         rare = np.flatnonzero(~self.is_dense[left.codes])
-        which, posting = _spans(self.posting_starts, left.codes[rare])
+        which, posting = spans(self.posting_starts, left.codes[rare])
         mine, theirs = rare[which], self.postings[posting]
         cells = left.rows[mine] * self.right.n_rows + self.right.rows[theirs]
         np.add.at(dots.reshape(-1), cells, left.vals[mine] * self.right.vals[theirs])
@@ -173,7 +192,7 @@ class _Products:
 
     def exact(self, left_rows: np.ndarray, right_rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Product and overlap of given pairs, summed in feature order and so equal in every block."""
-        pair, entry = _spans(self.right_starts, right_rows)
+        pair, entry = spans(self.right_starts, right_rows)
         wanted = left_rows[pair] * self.n_features + self.right.codes[entry]
         left_keys = self.left.rows * self.n_features + self.left.codes
         order = np.argsort(left_keys, kind="stable")
@@ -189,7 +208,7 @@ class _Products:
         return matrix
 
 
-def _spans(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def spans(starts: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Unroll ``starts[c]:starts[c + 1]`` for every chosen c into (index in chosen, position)."""
     lengths = starts[chosen + 1] - starts[chosen]
     which = np.repeat(np.arange(len(chosen)), lengths)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from shelfmatch.operators.search.geometry import Boxes, Outlook, Splits, common_features, points
-from shelfmatch.operators.search.kernel import Criteria, leaders, match_block
+from shelfmatch.operators.search.kernel import Criteria, barred_bitmaps, leaders, match_block
 
 # A query learns the score to beat from this many leaves before it chooses the others.
 SCOUTED_LEAVES = 3
@@ -21,6 +21,8 @@ def match_by_leaf(
     queries: pa.Table, targets: pa.Table, keys: list[str], criteria: Criteria, leaf_rows: int
 ) -> Iterator[pa.RecordBatch]:
     """Like ``match_block``, but skip the leaves that cannot hold a match. No pair is scored twice."""
+    if not len(targets):
+        return
     targets = targets.sort_by("target_id").combine_chunks()
     axes = common_features(targets)
     located = points(targets, axes)
@@ -29,7 +31,8 @@ def match_by_leaf(
     boxes = Boxes.around(located, leaf_of)
     vocabulary = pc.unique(pc.list_flatten(targets["names"]))
     coded = _coded(targets.select(["target_id", "names", "vals", "scope"]), vocabulary)
-    leaves = [coded.take(np.flatnonzero(leaf_of == leaf)) for leaf in boxes.cell]
+    parts = [np.flatnonzero(leaf_of == leaf) for leaf in boxes.cell]
+    members = [coded.take(part) for part in parts]
 
     # Matches are held until their query is finished, so a step takes fewer queries the deeper they are.
     held = np.clip(queries["depth"].to_numpy() if criteria.k else np.zeros(len(queries)), 0, len(targets))
@@ -37,6 +40,7 @@ def match_by_leaf(
     for step in np.unique(steps):
         some = queries.filter(steps == step).combine_chunks()
         outlook = Outlook.of(some, axes, boxes, criteria)
+        leaves = list(zip(members, barred_bitmaps(some, targets["target_id"].to_numpy(), parts)))
         for found in _search(_coded(some, vocabulary), leaves, outlook, criteria, leaf_rows):
             named = some.select(keys).take(found["row"])
             yield from pa.table([*named.columns, *found.columns[1:]], [*keys, *found.column_names[1:]]).to_batches()
@@ -50,25 +54,22 @@ def _coded(vectors: pa.Table, vocabulary: pa.Array) -> pa.Table:
 
 
 def _search(
-    queries: pa.Table, leaves: list[pa.Table], outlook: Outlook, criteria: Criteria, leaf_rows: int
+    queries: pa.Table, leaves: list[tuple], outlook: Outlook, criteria: Criteria, leaf_rows: int
 ) -> Iterator[pa.RecordBatch]:
-    """Yield matches, with the ``row`` of their query."""
+    """Yield matches, with the ``row`` of their query. A leaf is its targets and the queries' bitmaps of them."""
     depth, floor, floor_id = (queries[name].to_numpy().copy() for name in ("depth", "floor", "floor_id"))
 
     def visit(chosen: np.ndarray) -> Iterator[pa.RecordBatch]:
         limits = {"row": np.arange(len(queries)), "depth": depth, "floor": floor, "floor_id": floor_id}
         asking = pa.table({name: queries[name] for name in ("names", "vals", "scope")} | limits)
         for leaf in np.flatnonzero(chosen.any(axis=0)):
-            yield from match_block(asking.take(np.flatnonzero(chosen[:, leaf])), leaves[leaf], ["row"], criteria)
-
-    def worthwhile(needed: np.ndarray, probes_used: int) -> np.ndarray:
-        if not criteria.probes:
-            return needed
-        return outlook.foremost(needed, boxes=criteria.probes - probes_used) | outlook.rich(needed, criteria)
+            rows, (members, barred) = np.flatnonzero(chosen[:, leaf]), leaves[leaf]
+            barred = None if barred is None else barred[rows]
+            yield from match_block(asking.take(rows), members, ["row"], criteria, barred)
 
     needed = outlook.reachable(floor, floor_id)
     if not criteria.k:
-        yield from visit(worthwhile(needed, 0))
+        yield from visit(needed)
         return
     scouted = outlook.foremost(needed, targets=(SCOUTED_LEAVES - 1) * leaf_rows + 2 * depth[:, None])
     found = _best(list(visit(scouted)), depth)
@@ -77,8 +78,7 @@ def _search(
         rows, ends, counts = np.unique(batch["row"].to_numpy(), return_index=True, return_counts=True)
         rows, last = rows[counts == depth[rows]], (ends + counts - 1)[counts == depth[rows]]
         floor[rows], floor_id[rows] = batch["score"].to_numpy()[last], batch["target_id"].to_numpy()[last]
-    remaining = worthwhile(outlook.reachable(floor, floor_id) & ~scouted, SCOUTED_LEAVES)
-    yield from _best([*found, *visit(remaining)], depth)
+    yield from _best([*found, *visit(outlook.reachable(floor, floor_id) & ~scouted)], depth)
 
 
 def _best(batches: list[pa.RecordBatch], depth: np.ndarray) -> list[pa.RecordBatch]:

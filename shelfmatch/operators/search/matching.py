@@ -2,14 +2,16 @@
 
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions.sql import extend, summarize
-from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.search.cells import Cells, result_schema
-from shelfmatch.operators.search.kernel import Criteria, match_block
+from shelfmatch.operators.search.cells import Cells, barred_sets, result_schema
+from shelfmatch.operators.search.kernel import Criteria, barred_bitmaps, match_block
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
 
 SCAN_QUERIES_SETTING = "spark.shelfmatch.search.maxScanQueries"
@@ -32,38 +34,70 @@ def dot_products(queries: DataFrame, targets: DataFrame) -> DataFrame:
 
 
 def find_matches(
-    queries: Rows, targets: Rows, keys: Sequence[str], criteria: Criteria, allowed: Filter = lambda pairs: pairs
+    queries: Rows,
+    targets: Rows,
+    keys: Sequence[str],
+    criteria: Criteria,
+    allowed: Filter = lambda pairs: pairs,
+    barred: Staged | None = None,
 ) -> DataFrame:
     """Return ``keys``, ``target_id``, ``score`` and, if ``criteria.k`` is set, ``rank``.
 
     Queries are identified by ``keys`` and targets by ``target_id``; both have ``names`` and ``vals``.
-    Both may have a numeric ``scope`` (see ``Criteria``). ``allowed`` may remove pairs before
-    they are ranked, provided that the queries' column ``n_barred`` says how many at most.
+    Both may have a numeric ``scope`` (see ``Criteria``). A query with a ``slack`` skips the cells that can
+    beat its floor by less than that, and may so miss the matches just above it.
+
+    ``barred`` pairs one of the keys with any number of ``target_id`` that its queries must not get. They
+    are masked before a task picks its best. ``allowed`` may remove a few more pairs afterwards, provided
+    that the queries' column ``n_barred`` says how many at most.
     """
-    keys, queries = list(keys), stage(queries)
-    barred = "n_barred" if "n_barred" in queries.df.columns else "0"
-    scope = "double(scope) AS scope" if "scope" in queries.df.columns else "0D AS scope"
-    depth = f"bigint({criteria.k} + {barred})" if criteria.k else _NO_LIMIT
-    limits = [f"{depth} AS depth", f"double('{criteria.min_score}') AS floor", f"{_NO_LIMIT} AS floor_id"]
-    asked = queries.df.selectExpr(*(key for key in keys if key != "scope"), "names", "vals", scope, *limits)
-    offered = frame(targets).selectExpr("bigint(target_id) AS target_id", "names", "vals", scope)
+    keys, queries, offered = list(keys), stage(queries), as_offered(frame(targets))
+    few = int(offered.sparkSession.conf.get(SCAN_QUERIES_SETTING, str(DEFAULT_SCAN_QUERIES)))
+    if queries.rows == 0 or (queries.rows <= few and queries.is_small and "slack" not in queries.df.columns):
+        if barred:
+            barred = stage(barred.part(having_keys(barred.df, queries, *barred.df.drop("target_id").columns)))
+        if not barred or barred.is_small:
+            scanned = _scan(_as_asked(queries.df, keys, criteria), offered, keys, criteria, barred)
+            return _ranked(allowed(scanned), keys, criteria)
+    targets = targets.view(offered) if isinstance(targets, Staged) else stage(offered)
+    cells, placed = Cells.build(targets, by_scope=not criteria.across_scopes)
+    if barred:
+        sets = stage(barred_sets(barred, placed))
+        cells = cells._replace(barred=lambda visits: sets)
+    return match_in_cells(queries, cells, keys, criteria, allowed)
 
-    def ranked(pairs: DataFrame) -> DataFrame:
-        pairs = allowed(pairs.where(f"score >= double('{criteria.min_score}')"))
-        return pairs if criteria.k is None else top_k(pairs, keys, BEST_FIRST, criteria.k)
 
-    few = int(asked.sparkSession.conf.get(SCAN_QUERIES_SETTING, str(DEFAULT_SCAN_QUERIES)))
-    if queries.rows == 0 or (queries.rows <= few and queries.is_small):
-        return ranked(_scan(asked, offered, keys, criteria))
-    targets = targets.view(offered) if isinstance(targets, Staged) else stage(offered)
-    if targets.rows == 0:
-        return ranked(asked.sparkSession.createDataFrame([], result_schema(asked, keys, criteria)))
-    cells = Cells(targets, criteria)
+def match_in_cells(
+    queries: Staged, cells: Cells, keys: list[str], criteria: Criteria, allowed: Filter = lambda pairs: pairs
+) -> DataFrame:
+    """Like ``find_matches``, for targets that are already partitioned."""
+    asked = queries.view(_as_asked(queries.df, keys, criteria))
     if not (criteria.k and cells.levels):
-        return ranked(cells.search(queries.view(asked), keys))
-    first = stage(ranked(cells.scout(queries.view(asked), keys))).df
-    others = allowed(cells.search(stage(_with_floors(asked, first, keys, criteria.k)), keys))
-    return top_k(first.drop("cell", "rank").unionByName(others), keys, BEST_FIRST, criteria.k)
+        return _ranked(allowed(cells.search(asked, keys, criteria)), keys, criteria)
+    first = stage(_ranked(allowed(cells.scout(asked, keys, criteria)), keys, criteria)).df
+    others = allowed(cells.search(stage(_with_floors(asked.df, first, keys, criteria.k)), keys, criteria))
+    return _ranked(first.drop("cell", "rank").unionByName(others), keys, criteria)
+
+
+def as_offered(targets: DataFrame) -> DataFrame:
+    """Targets with just the columns that ``Cells`` needs."""
+    return targets.selectExpr("bigint(target_id) AS target_id", "names", "vals", _optional(targets, "scope"))
+
+
+def _as_asked(queries: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
+    spare = "n_barred" if "n_barred" in queries.columns else "0"
+    depth = f"bigint({criteria.k} + {spare})" if criteria.k else _NO_LIMIT
+    limits = [f"{depth} AS depth", f"double('{criteria.min_score}') AS floor", f"{_NO_LIMIT} AS floor_id"]
+    options = {name: _optional(queries, name) for name in ("scope", "slack")}
+    return queries.selectExpr(*(key for key in keys if key not in options), "names", "vals", *options.values(), *limits)
+
+
+def _optional(rows: DataFrame, name: str) -> str:
+    return f"double({name if name in rows.columns else 0}) AS {name}"
+
+
+def _ranked(pairs: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
+    return pairs if criteria.k is None else top_k(pairs, keys, BEST_FIRST, criteria.k)
 
 
 def _with_floors(queries: DataFrame, matches: DataFrame, keys: list[str], k: int) -> DataFrame:
@@ -77,12 +111,22 @@ def _with_floors(queries: DataFrame, matches: DataFrame, keys: list[str], k: int
     return raised.select(*queries.columns, "scouted")
 
 
-def _scan(queries: DataFrame, targets: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
+def _scan(
+    queries: DataFrame, targets: DataFrame, keys: list[str], criteria: Criteria, barred: Staged | None
+) -> DataFrame:
     """Match a few queries against the targets where they lie, without a shuffle."""
-    few = queries.toArrow()
+    few, sets, set_of = queries.toArrow(), pa.table({}), None
+    if barred:
+        (owner,) = barred.df.drop("target_id").columns
+        # An owner may have many queries, so its set is held once. The last set is empty, for owners without one.
+        grouped = barred.df.toArrow().group_by(owner, use_threads=False).aggregate([("target_id", "list")])
+        sets = pa.table({"barred": grouped["target_id_list"].take(pa.array([*range(len(grouped)), None], pa.int64()))})
+        set_of = pc.index_in(few[owner], grouped[owner].combine_chunks(), skip_nulls=True).fill_null(-1).to_numpy()
 
     def match_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from match_block(few, pa.Table.from_batches([batch]), keys, criteria)
+            (bits,) = barred_bitmaps(sets, np.sort(batch["target_id"].to_numpy()), [np.arange(len(batch))])
+            bits = None if bits is None else bits[set_of]
+            yield from match_block(few, pa.Table.from_batches([batch]), keys, criteria, bits)
 
     return targets.mapInArrow(match_partition, result_schema(queries, keys, criteria))

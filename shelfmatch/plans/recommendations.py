@@ -5,13 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import summarize
 from shelfmatch.operators import profiles, recommender, vectors
+from shelfmatch.operators.approximate.quantized import approximate_recommendations
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import ranked_ids
 from shelfmatch.operators.popularity import popular_unrated
 from shelfmatch.operators.ratings import PAIR, append_rating, item_summary, unsound_ratings
 from shelfmatch.operators.recommender import REQUEST
 from shelfmatch.operators.staging import stage
-from shelfmatch.plans.shop import EXAMPLE_ITEM, EXAMPLE_STARS, EXAMPLE_USER, LIST_LENGTH, Shop
+from shelfmatch.plans.shop import (
+    EXAMPLE_ITEM,
+    EXAMPLE_STARS,
+    EXAMPLE_USER,
+    LIST_LENGTH,
+    RECALL,
+    Shop,
+    with_quality_report,
+)
 from shelfmatch.sources.files import Paths
 from shelfmatch.sources.ratings import read_ratings
 from shelfmatch.sources.replay import replay_vector_lines
@@ -182,15 +191,17 @@ def recommend_all_users(
 
 
 def approx_recommend_all_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 24
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, recall: float = RECALL
 ) -> DataFrame:
-    """Publish nearly exact lists with true scores, at a cost per user that does not grow with the catalog.
+    """Publish nearly exact lists with true scores, without scoring all users against all items.
 
-    A user scores their ``probes`` most promising leaves of about 256 items. Users with long histories
-    get enough further leaves to get past their rated items.
+    A user shortlists items by their 16-byte codes, and reads as many codes as it takes to assure ``recall``
+    on a sample. What was measured is stored as ``search_quality``.
     """
-    lists = recommender.recommend_to_all(*Shop(spark, data_dir).history_and_catalog(), k, CORE_FEATURES, probes)
-    return Outputs(spark, out_dir).publish("approx_recommendations", lists)
+    outputs, (history, catalog) = Outputs(spark, out_dir), Shop(spark, data_dir).history_and_catalog()
+    weights = profiles.user_profiles(history, catalog, common=CORE_FEATURES)
+    lists = with_quality_report(approximate_recommendations(weights, catalog, history, k, recall), outputs)
+    return outputs.publish("approx_recommendations", lists)
 
 
 def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:

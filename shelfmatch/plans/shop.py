@@ -5,11 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.operators import vectors
+from shelfmatch.operators.approximate.audit import Audited
 from shelfmatch.operators.catalog import drop_incomplete, kept_columns
 from shelfmatch.operators.ratings import histories, rating_rows, sound_ratings
 from shelfmatch.operators.recommender import history_of
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.session import concurrently
+from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CATALOG_COLUMNS, DISCARDED_COLUMNS, read_table
 from shelfmatch.sources.vector_lines import parse_lines
 
@@ -18,6 +20,9 @@ ENCODED_COLUMNS = kept_columns(CATALOG_COLUMNS, DISCARDED_COLUMNS)
 LIST_LENGTH = 10
 SHORT_LIST_LENGTH = 5
 
+# The share of the exact lists' places that approximate lists must fill as well.
+RECALL = 0.9
+
 # The request that single-answer jobs serve when the caller names none.
 EXAMPLE_USER = 50
 EXAMPLE_ITEM = 23832
@@ -72,3 +77,9 @@ class Shop:
         """The sound recommendation requests, and the history of the users who sent them."""
         requests = stage(sound_ratings(self.table("rec_requests")).drop("requested_at"))
         return requests, history_of(self.table("ratings"), requests)
+
+
+def with_quality_report(search: Audited, outputs: Outputs) -> DataFrame:
+    """Store how an approximate search ran and what it measured, and return its rows."""
+    outputs.table("search_quality").replace(search.quality.as_row(outputs.spark))
+    return search.rows

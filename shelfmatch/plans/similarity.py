@@ -5,13 +5,23 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend, text
 from shelfmatch.operators import descriptions, embeddings, similarity, variants, vectors
+from shelfmatch.operators.approximate import descent, postings
 from shelfmatch.operators.diversity import diversify
 from shelfmatch.operators.encoding import assign_item_ids
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import ranked_ids
 from shelfmatch.operators.similarity import NEIGHBOR_COLUMNS, SMALLEST_POSITIVE, neighbors
 from shelfmatch.operators.staging import stage
-from shelfmatch.plans.shop import ENCODED_COLUMNS, EXAMPLE_ITEM, EXAMPLE_PRODUCT, LIST_LENGTH, SHORT_LIST_LENGTH, Shop
+from shelfmatch.plans.shop import (
+    ENCODED_COLUMNS,
+    EXAMPLE_ITEM,
+    EXAMPLE_PRODUCT,
+    LIST_LENGTH,
+    RECALL,
+    SHORT_LIST_LENGTH,
+    Shop,
+    with_quality_report,
+)
 from shelfmatch.sources.files import Paths, fingerprint
 from shelfmatch.sources.replay import replay_vector_lines
 from shelfmatch.sources.store import Outputs
@@ -172,14 +182,16 @@ def all_item_neighbors(
 
 
 def approx_item_neighbors(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, probes: int = 18
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, recall: float = RECALL
 ) -> DataFrame:
-    """Publish nearly exact neighbour lists, at a cost per item that does not grow with the catalog.
+    """Publish nearly exact neighbour lists with true scores, without comparing all pairs.
 
-    Scores are true. An item is compared with its ``probes`` most promising leaves of about 256 items.
+    The lists are refined through the neighbours of neighbours until a sample assures ``recall``.
+    What was measured is stored as ``search_quality``.
     """
-    lists = neighbors(Shop(spark, data_dir).unit_vectors(), k, probes=probes)
-    return Outputs(spark, out_dir).publish("approx_item_neighbors", lists.select(*NEIGHBOR_COLUMNS))
+    outputs, units = Outputs(spark, out_dir), stage(Shop(spark, data_dir).unit_vectors())
+    lists = with_quality_report(descent.approximate_neighbors(units, k, recall), outputs)
+    return outputs.publish("approx_item_neighbors", lists)
 
 
 def similar_within_type(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -195,35 +207,49 @@ def similar_embeddings(spark: SparkSession, data_dir: str, k: int = SHORT_LIST_L
 
 
 def approx_similar_embeddings(
-    spark: SparkSession, data_dir: str, k: int = SHORT_LIST_LENGTH, score_share: float = 0.92
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = SHORT_LIST_LENGTH, score_share: float = 0.9
 ) -> DataFrame:
-    """Find close neighbours of every dense embedding without comparing all pairs.
+    """Find close neighbours of every dense embedding by probing hash buckets.
 
-    The search goes on until a sample's scores add up to ``score_share`` of its exact ones.
+    As many are probed as it takes to assure ``score_share`` of the exact lists' scores on a sample.
+    What was measured is stored as ``search_quality``.
     """
     units = embeddings.unit_embeddings(Shop(spark, data_dir).table("embeddings"))
-    return embeddings.approximate_neighbors(units, k, score_share)
+    return with_quality_report(embeddings.approximate_neighbors(units, k, score_share), Outputs(spark, out_dir))
 
 
-def similar_by_description(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.93) -> DataFrame:
+def similar_by_description(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, k: int = LIST_LENGTH, recall: float = RECALL
+) -> DataFrame:
     """Give every product about its ``k`` nearest by the words of its name, details and shelves.
 
-    Scores are true TF-IDF cosines. The search goes on until a sample's lists reach ``recall``.
+    Scores are true TF-IDF cosines. A product reads as much of an inverted index as it takes to assure
+    ``recall`` on a sample. What was measured is stored as ``search_quality``.
     """
     units = stage(descriptions.term_vectors(Shop(spark, data_dir).table("products"), "row_no", DESCRIPTION_COLUMNS))
-    return descriptions.similar_descriptions(units, k, recall).toDF("query_row_no", "rank", "row_no", "score")
+    lists = with_quality_report(postings.similar_sparse_vectors(units, k, recall), Outputs(spark, out_dir))
+    return lists.toDF("query_row_no", "rank", "row_no", "score")
 
 
 def similar_item_pairs(spark: SparkSession, data_dir: str, min_score: float = NEAR_IDENTICAL) -> DataFrame:
     """Find every pair of near-identical items in the catalog."""
-    return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score)
+    return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score).rows
 
 
 def approx_similar_item_pairs(
-    spark: SparkSession, data_dir: str, min_score: float = VERY_SIMILAR, probes: int = 4
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    min_score: float = VERY_SIMILAR,
+    recall: float = 0.95,
 ) -> DataFrame:
-    """Find nearly all pairs of very similar items. Beyond ``probes`` leaves, only those rich in pairs are scored."""
-    return variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, probes).drop("overlap")
+    """Find nearly all pairs of very similar items, and all pairs of copies.
+
+    Only borderline pairs are missed, and only as many as still assure ``recall`` on a sample.
+    What was measured is stored as ``search_quality``.
+    """
+    pairs = variants.similar_pairs(Shop(spark, data_dir).vectors(), min_score, recall)
+    return with_quality_report(pairs, Outputs(spark, out_dir)).drop("overlap")
 
 
 def item_families(spark: SparkSession, data_dir: str, min_score: float = NEAR_IDENTICAL) -> DataFrame:

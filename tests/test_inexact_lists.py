@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 import regex
 
-from shelfmatch.operators import descriptions, embeddings
-from shelfmatch.operators.search import cells
+from shelfmatch.operators import embeddings
+from shelfmatch.operators.approximate import buckets, descent, postings, quantized
 from shelfmatch.plans import similarity
 from shelfmatch.plans.recommendations import approx_recommend_all_users
 from shelfmatch.plans.similarity import approx_item_neighbors, approx_similar_item_pairs, diversify_similar_items
@@ -31,15 +31,21 @@ def recall(found, exact):
     return sum(score >= last[owner] for owner, _, _, score in found) / len(exact)
 
 
-def test_approximate_neighbours_have_true_scores_and_high_recall(spark, toy_dir, directed, many_cells):
+@pytest.fixture
+def small_budgets(monkeypatch):
+    """Keep even a small catalog from being searched whole."""
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 16)
+    monkeypatch.setattr(descent, "FIRST_BUDGET", 2)
+    monkeypatch.setattr(quantized, "LEAST_BUDGET", 6)
+
+
+def test_approximate_neighbours_have_true_scores_and_high_recall(spark, toy_dir, directed, small_budgets, as_if_huge):
     found = rows_of(approx_item_neighbors(spark, toy_dir))
     assert recall(found, rows_of(stated("all_item_neighbors", toy_dir))) >= 0.9
     assert all(abs(score - cosine(directed[query], directed[item])) < 1e-9 for query, _, item, score in found)
 
 
-@pytest.mark.parametrize("fan_out", [cells.FAN_OUT, 3])
-def test_approximate_recommendations_are_unrated_and_have_high_recall(spark, toy_dir, many_cells, monkeypatch, fan_out):
-    monkeypatch.setattr(cells, "FAN_OUT", fan_out)
+def test_approximate_recommendations_are_unrated_and_have_high_recall(spark, toy_dir, small_budgets, as_if_huge):
     found = rows_of(approx_recommend_all_users(spark, toy_dir))
     assert recall(found, rows_of(stated("recommend_all_users", toy_dir))) >= 0.9
     assert sum(user == 1 for user, *_ in found) == 10
@@ -57,7 +63,8 @@ def test_many_tiles_of_embeddings_of_different_lengths_give_the_exact_lists(spar
     assert_same_rows(found.toArrow(), stated("similar_embeddings", shop_dir))
 
 
-def test_approximate_embedding_lists_are_full_true_and_close_to_the_best(spark, shop_dir):
+def test_approximate_embedding_lists_are_full_true_and_close_to_the_best(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(embeddings, "LEAST_BUDGET", 4)
     found = rows_of(similarity.approx_similar_embeddings(spark, shop_dir))
     exact = stated("similar_embeddings", shop_dir)
     vectors = {row["vec_id"]: dict(enumerate(row["embedding"] or [])) for row in shops.read(shop_dir, "embeddings")}
@@ -68,7 +75,8 @@ def test_approximate_embedding_lists_are_full_true_and_close_to_the_best(spark,
 
 
 def test_similar_descriptions_have_true_scores_and_high_recall(spark, shop_dir, monkeypatch):
-    monkeypatch.setattr(descriptions, "BLOCK_ROWS", 24)
+    monkeypatch.setattr(postings, "FREQUENT_POSTINGS", 20)
+    monkeypatch.setattr(postings, "LEAST_BUDGET", 2)
     counts = {}
     for row in shops.read(shop_dir, "products"):
         described = " ".join(row[name] or "" for name in ("product_name", "article_attributes", "display_categories"))

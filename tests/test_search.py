@@ -10,7 +10,7 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from shelfmatch.functions.sql import extend
-from shelfmatch.operators.search import Criteria, cells, find_matches, geometry, kernel, leaves
+from shelfmatch.operators.search import Criteria, cells, find_matches, geometry, kernel, lanes, leaves
 from shelfmatch.operators.staging import stage
 from shelfmatch.operators.vectors import unit_vectors
 from tests.shops import HUGE_ID
@@ -62,12 +62,33 @@ def test_matches_are_exact(spark, request, settings, plan, criteria):
 
 def test_lists_stay_full_when_most_targets_are_barred_and_cells_are_salted(spark, many_cells, monkeypatch):
     monkeypatch.setattr(cells, "FAN_OUT", 2)
-    monkeypatch.setattr(cells, "MAX_LANE_ROWS", 16)
+    monkeypatch.setattr(lanes, "MAX_LANE_ROWS", 16)
     queries, targets, criteria = random_vectors(40, 3), random_vectors(200, 4), Criteria(6, 4)
     found = search(spark, queries, targets, criteria, {"n_barred": "200"}, "pmod(target_id, 10) = pmod(item_id, 10)")
     assert found == brute_force(queries, targets, criteria, lambda query, target: target % 10 == query % 10)
 
 
+@pytest.mark.parametrize("plan", ["scan", "cells"])
+def test_barred_targets_are_masked_before_any_task_picks_its_best(spark, request, plan):
+    if plan == "cells":
+        request.getfixturevalue("many_cells")
+    queries, targets, criteria, emitted = random_vectors(30, 7), random_vectors(300, 8), Criteria(6, 4), []
+    # Query 0 bars nearly everything, and some targets that do not exist. Query 2 bars nothing.
+    pairs = {(0, target) for target in [*targets, 777] if target % 19}
+    pairs |= {(query, target) for query in queries for target in targets if query != 2 and (query + target) % 3 == 0}
+
+    def noted(found):
+        emitted.append(stage(found).df)
+        return emitted[-1]
+
+    right = vector_frame(spark, targets).withColumnRenamed("item_id", "target_id").coalesce(1)
+    barred = stage(spark.createDataFrame(sorted(pairs), "item_id bigint, target_id bigint"))
+    found = find_matches(vector_frame(spark, queries), right, ["item_id"], criteria, noted, barred)
+    expected = brute_force(queries, targets, criteria, lambda *pair: pair not in pairs)
+    assert sorted(rows_of(found.drop("rank"))) == [row[:3] for row in expected]
+    assert emitted[0].where("item_id = 0").count() <= criteria.k
+
+
 @pytest.mark.parametrize("across", [False, True])
 def test_scopes(spark, many_cells, across):
     queries, targets, criteria = random_vectors(60, 5), random_vectors(300, 6), Criteria(6, 3, across_scopes=across)
