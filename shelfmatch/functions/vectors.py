@@ -29,9 +29,9 @@ def entries(names: str = "names", vals: str = "vals") -> str:
     return f"zip_with({names}, {vals}, (n, x) -> named_struct('feature', n, 'feature_value', x))"
 
 
-def value_of(name: str) -> str:
-    """The value of the feature with the given name, or null where the vector lacks it."""
-    return f"get(vals, int(array_position(names, {name})) - 1)"
+def value_of(name: str, of: str = "") -> str:
+    """The value of the named feature, or null where the vector lacks it. ``of`` prefixes the vector's columns."""
+    return f"get({of}vals, int(array_position({of}names, {name})) - 1)"
 
 
 def is_constant(vals: str = "vals") -> str:
@@ -67,9 +67,9 @@ def unit(vals: str = "vals") -> str:
     return _each(vals, "/", f"nullif({norm(vals)}, 0)")
 
 
-def dot(names: str, vals: str) -> str:
-    """The dot product of the row's own vector with a second one, over their shared features."""
-    products = f"zip_with({names}, {vals}, (n, x) -> x * coalesce({value_of('n')}, 0))"
+def dot(names: str, vals: str, of: str = "") -> str:
+    """The dot product of the given vector with the row's own, or the one prefixed ``of``, over shared features."""
+    products = f"zip_with({names}, {vals}, (n, x) -> x * coalesce({value_of('n', of)}, 0))"
     return f"aggregate({products}, 0D, (s, x) -> s + x)"
 
 

@@ -50,7 +50,17 @@ def assign_item_ids(products: DataFrame, order: str, first: int = 1) -> DataFram
     return number_rows(products, [order], "item_id", first).df.selectExpr("item_id", *map(column, products.columns))
 
 
-def _labels(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
+def coded_labels(labels: DataFrame) -> DataFrame:
+    """Add the ``code`` to rows like those of ``label_rows``, whose attributes need not be known beforehand."""
+    labels = stage(labels)
+    filled = {"number_label": "coalesce(number_label, 0)", "text_label": "coalesce(text_label, '')"}
+    dictionary = _with_codes(labels.df.select(_LABEL).distinct())
+    return lookup(labels.view(extend(labels.df, **filled)), extend(dictionary, **filled), _LABEL)
+
+
+def label_rows(products: DataFrame, attributes: Sequence[str], *keys: str) -> DataFrame:
+    """One row per product and present value: the ``keys``, ``attribute``, ``number_label`` and ``text_label``."""
+
     def entry(name: str) -> str:
         is_number = isinstance(products.schema[name].dataType, T.NumericType)
         number = f"nanvl(double({column(name)}), NULL)" if is_number else "double(NULL)"
@@ -58,9 +68,13 @@ def _labels(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
         return f"{text(name)}, {number}, {spelled}"
 
     labels = products.selectExpr(
-        f"stack({len(attributes)}, {', '.join(map(entry, attributes))}) AS ({', '.join(_LABEL)})"
+        *keys, f"stack({len(attributes)}, {', '.join(map(entry, attributes))}) AS ({', '.join(_LABEL)})"
     )
-    return labels.where("number_label IS NOT NULL OR text_label IS NOT NULL").distinct()
+    return labels.where("number_label IS NOT NULL OR text_label IS NOT NULL")
+
+
+def _labels(products: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    return label_rows(products, attributes).distinct()
 
 
 def _exact_label(products: DataFrame, name: str) -> str:
@@ -70,8 +84,8 @@ def _exact_label(products: DataFrame, name: str) -> str:
 
 
 def _with_codes(labels: DataFrame) -> DataFrame:
-    numbered = number_rows(labels, _LABEL, "position").df
-    starts = summarize(numbered, ["attribute"], start="min(position)")
-    return numbered.join(F.broadcast(starts), "attribute").selectExpr(
+    numbered = number_rows(labels, _LABEL, "position")
+    starts = numbered.part(summarize(numbered.df, ["attribute"], start="min(position)"))
+    return lookup(numbered.df, starts, "attribute").selectExpr(
         "attribute", "int(position - start) AS code", "text_label", "number_label"
     )

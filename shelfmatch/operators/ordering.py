@@ -1,6 +1,6 @@
 """Ranks, gapless numbers and running totals that never gather a table or a group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,19 +54,33 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, first: int = 1
 
 
 def total_before(rows: DataFrame, by: Sequence[str], order: str, amount: str, name: str) -> DataFrame:
-    """Add the sum of ``amount`` over the earlier rows of each group. ``order`` is unique per group.
+    """Add the sum of ``amount`` over the earlier rows of each group. ``order`` is unique per group."""
+    return running_before(rows, by, order, {name: amount})
 
-    A large group is cut into ranges that sum on their own and then add what came before them.
+
+def running_before(
+    rows: DataFrame, by: Sequence[str], order: str, sums: Mapping[str, str], highest: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like ``total_before`` for several named ``sums``, and for ``highest`` values, which are null in a first row.
+
+    A large group is cut into ranges that run on their own and then take in what came before them.
     """
+    measures = {name: ("sum", value) for name, value in sums.items()}
+    measures |= {name: ("max", value) for name, value in (highest or {}).items()}
     ranged = stage(extend(_ranges(rows, [*by, order]), _range="spark_partition_id()")).df
-    group = ", ".join(by)
-    pieces = summarize(ranged, [*by, "_range"], _amount=f"sum({amount})")
+    group, earlier = ", ".join(by), "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    pieces = summarize(ranged, [*by, "_range"], **{name: f"{how}({value})" for name, (how, value) in measures.items()})
+    across = f"OVER (PARTITION BY {group} ORDER BY _range {earlier})"
+    carries = (f"{how}({name}) {across} AS {name}" for name, (how, _) in measures.items())
     # Only a group that crosses a range boundary carries anything: at most one row per range.
-    carried = extend(pieces, _carry=f"sum(_amount) OVER (PARTITION BY {group} ORDER BY _range) - _amount")
-    carried = carried.where("_carry <> 0").drop("_amount")
-    inside = f"sum({amount}) OVER (PARTITION BY {group}, _range ORDER BY {order}) - {amount}"
+    carried = pieces.selectExpr(*by, "_range", *carries, f"count(*) {across} AS _n").where("_n > 0").drop("_n")
+
+    def combined(name: str, how: str, value: str) -> str:
+        inside = f"{how}({value}) OVER (PARTITION BY {group}, _range ORDER BY {order} {earlier})"
+        return f"coalesce({name}, 0) + coalesce({inside}, 0)" if how == "sum" else f"greatest({name}, {inside})"
+
     joined = ranged.join(F.broadcast(carried), [*by, "_range"], "left")
-    return extend(joined, **{name: f"coalesce(_carry, 0) + {inside}"}).drop("_range", "_carry")
+    return extend(joined, **{name: combined(name, *measure) for name, measure in measures.items()}).drop("_range")
 
 
 def _ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:

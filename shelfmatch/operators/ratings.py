@@ -5,11 +5,14 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize, text
 from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.staging import stage
 
 PAIR = ["user_id", "item_id"]
 
 VERDICTS = ("missing_id", "bad_rating", "unknown_user", "unknown_item", "unusable_vector", "repeated_pair", "ok")
 
+_LATEST = "max(struct(given_at, event_id, rating))"
+
 
 def sound_ratings(ratings: DataFrame) -> DataFrame:
     """Rows with both ids and a rating on the star scale. Also applies to events and requests."""
@@ -105,20 +108,24 @@ def current_ratings(history: DataFrame) -> DataFrame:
     )
 
 
-def merge_latest(current: DataFrame, events: DataFrame) -> DataFrame:
-    """Let the latest event of each pair replace its rating.
+def newer_ratings(versions: DataFrame, events: DataFrame) -> DataFrame:
+    """The rows to add to a table of ``versions``: the latest event of each pair, if nothing there is as new.
 
     The table remembers when each rating was given, so neither the order of merges nor a repeated
-    merge changes the outcome.
+    merge changes the outcome. Only the pairs of the events are shuffled.
     """
-    arriving = sound_ratings(events).selectExpr(
-        *PAIR, "rating", "event_id", f"{R.EVENT_TIME} AS given_at", "'inserted' AS action"
-    )
-    merged = summarize(
-        current.unionByName(arriving),
-        PAIR,
-        latest="max(struct(given_at, event_id, rating))",
-        was_stored="bool_or(action <> 'inserted')",
-    )
-    action = "CASE WHEN latest.event_id IS NULL THEN 'kept' WHEN was_stored THEN 'updated' ELSE 'inserted' END"
-    return merged.selectExpr(*PAIR, "latest.rating", "latest.event_id", "latest.given_at", f"{action} AS action")
+    timed = extend(sound_ratings(events), given_at=R.EVENT_TIME)
+    arriving = stage(summarize(timed, PAIR, latest=_LATEST))
+    touched = lookup(versions, arriving.view(arriving.df.select(PAIR)), PAIR, "left_semi", skewed=False)
+    held = summarize(touched, PAIR, held=_LATEST, was_stored="bool_or(action <> 'inserted')")
+    newer = arriving.df.join(held, PAIR, "left").where("held IS NULL OR latest > held")
+    action = "if(was_stored, 'updated', 'inserted') AS action"
+    return newer.selectExpr(*PAIR, "latest.rating", "latest.event_id", "latest.given_at", action)
+
+
+def latest_ratings(versions: DataFrame) -> DataFrame:
+    """The newest version of each pair's rating. The stored ratings that no event has replaced stay in place."""
+    replaced = stage(summarize(versions.where("event_id IS NOT NULL"), PAIR, latest=_LATEST, action="max(action)"))
+    pairs = replaced.view(replaced.df.select(PAIR))
+    kept = lookup(versions.where("event_id IS NULL"), pairs, PAIR, "left_anti", skewed=False)
+    return kept.unionByName(replaced.df.select(*PAIR, "latest.*", "action"))

@@ -15,7 +15,7 @@ from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.profiles import RAW_WEIGHTS, USER, add_terms, profile_terms, user_profiles, with_weights
 from shelfmatch.operators.ratings import PAIR, histories, rating_rows
-from shelfmatch.operators.search import Criteria, dot_products, find_matches
+from shelfmatch.operators.search import Criteria, dot_products, find_matches, products_with_one
 from shelfmatch.operators.similarity import BEST_FIRST, as_targets
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
 from shelfmatch.operators.vectors import explode_features, pack_features
@@ -41,7 +41,9 @@ def recommend_for_user(
     history = stage(histories(ratings.where(f"user_id = {int(user_id)}")))
     terms = profile_terms(history, vectors, combine)
     profile = with_weights(terms, combine) if scaled else extend(terms, weight=RAW_WEIGHTS[combine])
-    unrated = lookup(_scores_by_join(profile, vectors, USER), history, PAIR, "left_anti", skewed=False)
+    products = products_with_one(profile.selectExpr(*USER, "feature", "weight AS value"), vectors)
+    scores = products.selectExpr(*PAIR, f"round(dot, {DIGITS}) AS score")
+    unrated = lookup(scores, history.view(history.df.select("item_id")), "item_id", "left_anti", skewed=False)
     return top_k(unrated, USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
 
 
@@ -66,6 +68,20 @@ def best_unrated(tastes: Rows, vectors: Rows, history: Staged, k: int, keys: Seq
     return lists.withColumnRenamed("target_id", "item_id").select(*keys, *LIST_COLUMNS)
 
 
+def recommend_across_families(profiles: DataFrame, vectors: Staged, history: Staged, k: int) -> DataFrame:
+    """Like ``recommend``, with only the best unrated item of each ``family_id`` of the vectors.
+
+    Every task keeps one item per family, so the lists are exact however large a family is.
+    """
+    (packed, wide), rule = split_by_width(profiles, USER), Criteria(DIGITS, k, one_per_family=True)
+    found = find_matches(packed, as_targets(vectors), USER, rule, barred=seen_pairs(history))
+    lists = found.withColumnRenamed("target_id", "item_id")
+    if wide is not None:
+        unrated = lookup(_scores_by_join(wide, vectors.df, USER), history, PAIR, "left_anti", skewed=False)
+        lists = lists.unionByName(top_k(top_k(unrated, [*USER, "family_id"], BEST_FIRST, 1), USER, BEST_FIRST, k))
+    return lists.select(*USER, "rank", "item_id", "family_id", "score")
+
+
 def best_by_join(profiles: DataFrame, vectors: DataFrame, history: Staged, k: int, keys: Sequence[str]) -> DataFrame:
     """Like ``recommend``, by a join on the feature, which takes profiles of any width."""
     scores = _scores_by_join(profiles, vectors, keys)

@@ -1,15 +1,16 @@
 """Exact search for the largest dot products between two tables of sparse vectors.
 
 Cosine similarity and profile scores are both dot products, so one operator serves both. It never
-joins all queries to all targets, and has three plans:
+joins all queries to all targets, and has four plans:
 
-* ``dot_products`` joins on the feature name. It suits one query, or vectors too wide for one row.
+* ``products_with_one`` scores a single query within the rows of the targets, without Python.
+* ``dot_products`` joins on the feature name. It suits vectors too wide for one row.
 * A measured, small batch of queries is sent to every task and the targets are scanned in place.
 * Any other number of queries is routed to the cells of the target space that can still hold a
   match (see ``cells``), and within each to the leaves that can (see ``leaves``).
 """
 
 from shelfmatch.operators.search.kernel import Criteria
-from shelfmatch.operators.search.matching import dot_products, find_matches
+from shelfmatch.operators.search.matching import dot_products, find_matches, products_with_one
 
-__all__ = ["Criteria", "dot_products", "find_matches"]
+__all__ = ["Criteria", "dot_products", "find_matches", "products_with_one"]

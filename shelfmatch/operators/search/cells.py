@@ -36,6 +36,8 @@ SAMPLE_ROWS_PER_CELL = 64
 
 def result_schema(queries: DataFrame, keys: list[str], criteria: Criteria) -> T.StructType:
     kinds = {key: queries.schema[key].dataType for key in keys} | {"target_id": T.LongType(), "score": T.DoubleType()}
+    if criteria.one_per_family:
+        kinds["family_id"] = T.LongType()
     if criteria.with_overlap:
         kinds["overlap"] = T.LongType()
     return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])

@@ -29,6 +29,7 @@ class Criteria(NamedTuple):
         min_overlap: The fewest features that a match shares with its query.
         across_scopes: Match targets of any other scope instead of the query's own.
         with_overlap: Also return the number of shared features.
+        one_per_family: Match only the best target of each ``family_id``, and return that too.
     """
 
     digits: int
@@ -37,6 +38,7 @@ class Criteria(NamedTuple):
     min_overlap: int = 1
     across_scopes: bool = False
     with_overlap: bool = False
+    one_per_family: bool = False
 
 
 class Entries(NamedTuple):
@@ -102,6 +104,9 @@ def match_block(
     is_scoped = criteria.across_scopes or len(np.union1d(scope, target_scopes)) > 1
     margin = 10.0**-criteria.digits + 2 * products.noise
     key_columns = {key: queries[key].combine_chunks() for key in keys}
+    family = targets["family_id"].to_numpy() if criteria.one_per_family else None
+    # The best families are among a query's best targets, given room for every relative.
+    room = depth if family is None else depth + len(family) - len(np.unique(family))
 
     step = max(1, _SCORES_PER_STEP // len(targets))
     for first in range(0, len(queries), step):
@@ -116,13 +121,16 @@ def match_block(
         if barred is not None:
             dots[np.unpackbits(barred[order[some]], axis=1, count=len(ids)).view(bool)] = -np.inf
 
-        rows, columns = _contenders(dots, depth[some], floor[some], margin[some])
+        rows, columns = _contenders(dots, room[some], floor[some], margin[some])
         query = rows + first
         score = products.settled(dots[rows, columns], query, columns, criteria.digits)
         wins_tie = (score == floor[query]) & (ids[columns] <= floor_id[query])
-        kept = leaders(np.flatnonzero((score > floor[query]) | wins_tie), query, score, depth)
+        relatives = None if family is None else family[columns]
+        kept = leaders(np.flatnonzero((score > floor[query]) | wins_tie), query, score, depth, relatives)
         found = {key: values.take(query[kept]) for key, values in key_columns.items()}
         found |= {"target_id": ids[columns[kept]], "score": score[kept]}
+        if criteria.one_per_family:
+            found["family_id"] = relatives[kept]
         if criteria.with_overlap:
             _, found["overlap"] = products.exact(query[kept], columns[kept])
         if len(kept):
@@ -144,9 +152,14 @@ def _contenders(dots: np.ndarray, depth: np.ndarray, floor: np.ndarray, margin:
     return [hopeful[places], columns]
 
 
-def leaders(pairs: np.ndarray, query: np.ndarray, score: np.ndarray, depth: np.ndarray) -> np.ndarray:
-    """Each query's ``depth`` best among the given pairs. The sort is stable, so ties stay in id order."""
+def leaders(
+    pairs: np.ndarray, query: np.ndarray, score: np.ndarray, depth: np.ndarray, family: np.ndarray | None = None
+) -> np.ndarray:
+    """Each query's ``depth`` best among the given pairs, one per family if given. Ties stay in id order."""
     ordered = pairs[np.lexsort((-score[pairs], query[pairs]))]
+    if family is not None:
+        numbers = np.unique(family[ordered], return_inverse=True)[1]
+        ordered = ordered[np.sort(np.unique(query[ordered] * len(ordered) + numbers, return_index=True)[1])]
     owners = query[ordered]
     return ordered[np.arange(len(owners)) - np.searchsorted(owners, owners) < depth[owners]]
 

@@ -30,7 +30,7 @@ def match_by_leaf(
     leaf_of = Splits.fit(sample, max(1, len(targets) // leaf_rows), not criteria.across_scopes).cells(located)
     boxes = Boxes.around(located, leaf_of)
     vocabulary = pc.unique(pc.list_flatten(targets["names"]))
-    coded = _coded(targets.select(["target_id", "names", "vals", "scope"]), vocabulary)
+    coded = _coded(targets.drop_columns("cell"), vocabulary)
     parts = [np.flatnonzero(leaf_of == leaf) for leaf in boxes.cell]
     members = [coded.take(part) for part in parts]
 
@@ -87,4 +87,5 @@ def _best(batches: list[pa.RecordBatch], depth: np.ndarray) -> list[pa.RecordBat
         return []
     found = pa.concat_batches(batches)
     by_id = np.argsort(found["target_id"].to_numpy())
-    return [found.take(leaders(by_id, found["row"].to_numpy(), found["score"].to_numpy(), depth))]
+    family = found["family_id"].to_numpy() if "family_id" in found.column_names else None
+    return [found.take(leaders(by_id, found["row"].to_numpy(), found["score"].to_numpy(), depth, family))]

@@ -7,16 +7,21 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search.cells import Cells, barred_sets, result_schema
 from shelfmatch.operators.search.kernel import Criteria, barred_bitmaps, match_block
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
+from shelfmatch.operators.vectors import explode_features, pack_features
 
 SCAN_QUERIES_SETTING = "spark.shelfmatch.search.maxScanQueries"
 DEFAULT_SCAN_QUERIES = 400
 
+# Beyond this many features of a single query, a hash join beats looking for them in every row.
+MAX_INLINE_FEATURES = 256
+
 BEST_FIRST = "score DESC, target_id"
 _NO_LIMIT = f"{2**63 - 1}L"
 
@@ -33,6 +38,20 @@ def dot_products(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return summarize(terms, keys, dot="sum(value * _weight)", overlap="count(*)")
 
 
+def products_with_one(query: DataFrame, targets: DataFrame) -> DataFrame:
+    """Like ``dot_products`` for one query in long form and whole target vectors, which are scored where they lie."""
+    entries, keys = stage(query), query.drop("feature", "value").columns
+    if entries.rows > MAX_INLINE_FEATURES:
+        return dot_products(entries.df, explode_features(targets))
+    met = targets.withColumn("_query", pack_features(entries.df.coalesce(1), keys).selectExpr("struct(*)").scalar())
+    return met.where("arrays_overlap(names, _query.names)").selectExpr(
+        *targets.drop("names", "vals").columns,
+        *(f"_query.{key}" for key in keys),
+        f"{V.dot('names', 'vals', of='_query.')} AS dot",
+        "bigint(size(array_intersect(names, _query.names))) AS overlap",
+    )
+
+
 def find_matches(
     queries: Rows,
     targets: Rows,
@@ -81,7 +100,8 @@ def match_in_cells(
 
 def as_offered(targets: DataFrame) -> DataFrame:
     """Targets with just the columns that ``Cells`` needs."""
-    return targets.selectExpr("bigint(target_id) AS target_id", "names", "vals", _optional(targets, "scope"))
+    family = {"family_id"}.intersection(targets.columns)
+    return targets.selectExpr("bigint(target_id) AS target_id", "names", "vals", _optional(targets, "scope"), *family)
 
 
 def _as_asked(queries: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
@@ -97,6 +117,8 @@ def _optional(rows: DataFrame, name: str) -> str:
 
 
 def _ranked(pairs: DataFrame, keys: list[str], criteria: Criteria) -> DataFrame:
+    if criteria.one_per_family:
+        pairs = top_k(pairs, [*keys, "family_id"], BEST_FIRST, 1).drop("rank")
     return pairs if criteria.k is None else top_k(pairs, keys, BEST_FIRST, criteria.k)
 
 

@@ -10,7 +10,7 @@ from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import column, extend, summarize, text
 from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
-from shelfmatch.operators.search import Criteria, dot_products, find_matches
+from shelfmatch.operators.search import Criteria, dot_products, find_matches, products_with_one
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
 from shelfmatch.operators.vectors import comparable, explode_features
 
@@ -28,9 +28,9 @@ def pair_stats(vectors: DataFrame, query_id: int | str, center: bool = True) ->
     wanted = f"try_cast({text(str(query_id))} AS {dict(vectors.dtypes)['item_id']})"
     query = comparable(vectors.where(f"item_id = {wanted}"), center)
     others = comparable(vectors.where(f"item_id <> {wanted}"), center)
-    pairs = dot_products(
+    pairs = products_with_one(
         explode_features(query.selectExpr("item_id AS query_id", f"{V.norm()} AS query_norm", "names", "vals")),
-        explode_features(others.selectExpr("item_id", f"{V.norm()} AS item_norm", "names", "vals")),
+        others.selectExpr("item_id", f"{V.norm()} AS item_norm", "names", "vals"),
     )
     return extend(pairs, score=f"round(dot / query_norm / item_norm, {DIGITS})")
 

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions.sql import column, extend, text
 from shelfmatch.operators import catalog, encoding, spelling
+from shelfmatch.operators.one_hot import one_hot
 from shelfmatch.operators.staging import stage
-from shelfmatch.operators.vectors import from_columns
+from shelfmatch.operators.vectors import explode_features, from_columns
 from shelfmatch.plans.shop import ENCODED_COLUMNS, Shop
 from shelfmatch.session import concurrently
 from shelfmatch.sources.catalog_csv import IS_MALFORMED, RECORD_NO, parse_records, read_records, rejected_records
@@ -15,7 +16,7 @@ from shelfmatch.sources.files import Paths
 from shelfmatch.sources.replay import replay_catalog
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CATALOG_COLUMNS, CATEGORICAL_COLUMNS, DISCARDED_COLUMNS
-from shelfmatch.sources.vector_lines import ID_KEY, columns_as_lines
+from shelfmatch.sources.vector_lines import ID_KEY, columns_as_lines, parse_lines, vectors_as_lines
 
 
 def prepare_catalog_files(
@@ -149,6 +150,18 @@ def label_encode_with_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_columns(encoding.label_encode(products, ENCODED_COLUMNS), ENCODED_COLUMNS)
 
 
+def one_hot_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export item vectors in which every label, JSON detail and shelf is a feature of its own.
+
+    The recommenders can read the JSON lines in ``one_hot_vectors``. Their entries are returned as read back.
+    """
+    items = encoding.assign_item_ids(Shop(spark, data_dir).complete_products(), "row_no")
+    export = Outputs(spark, out_dir).export("one_hot_vectors", "text")
+    export.replace(vectors_as_lines(one_hot(items, ENCODED_COLUMNS, ["display_categories"], ["article_attributes"])))
+    written = parse_lines(export.read().toDF("json_text")).select("item_id", "names", "vals")
+    return explode_features(written).withColumnRenamed("value", "feature_value")
+
+
 def unify_catalog_labels(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, attributes: Sequence[str] = CATEGORICAL_COLUMNS
 ) -> DataFrame:

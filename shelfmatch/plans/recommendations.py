@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import summarize
-from shelfmatch.operators import profiles, recommender, vectors
+from shelfmatch.operators import profiles, recommender, variants, vectors
 from shelfmatch.operators.approximate.quantized import approximate_recommendations
 from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import ranked_ids
@@ -17,10 +17,12 @@ from shelfmatch.plans.shop import (
     EXAMPLE_STARS,
     EXAMPLE_USER,
     LIST_LENGTH,
+    NEAR_IDENTICAL,
     RECALL,
     Shop,
     with_quality_report,
 )
+from shelfmatch.session import concurrently
 from shelfmatch.sources.files import Paths
 from shelfmatch.sources.ratings import read_ratings
 from shelfmatch.sources.replay import replay_vector_lines
@@ -50,7 +52,8 @@ def recommend_from_files(
     ``item_id`` and ``rating`` add one rating for this call only. ``normalize`` is 'center' or 'ratio',
     and ``combine`` is 'product' or 'sum'. In a product profile the stars scale all weights alike if
     the rated items have the same features, so there only the sum lets them change the order.
-    Without ``scaled`` the weights keep their true size, which a long history can overflow.
+    Without ``scaled`` the weights keep their true size, which a long history can overflow. Calls with the
+    same ``out_dir`` share a parsed snapshot of the vectors.
     """
     if normalize not in ("center", "ratio"):
         raise ValueError(f"Vectors are normalized by 'center' or 'ratio', not {normalize!r}.")
@@ -61,7 +64,6 @@ def recommend_from_files(
         ratings = append_rating(ratings, user_id, item_id, rating)
     catalog = read_vectors(spark, vectors_path, outputs, strict)
     if normalize == "ratio":
-        catalog = stage(catalog).df
         outputs.set_aside("zero_mean_vectors", catalog.where(f"{V.mean()} = 0"), strict)
     normalized = vectors.mean_ratio(catalog) if normalize == "ratio" else vectors.mean_center(catalog)
     found = recommender.recommend_for_user(normalized, ratings, user_id, k, combine, scaled)
@@ -204,6 +206,19 @@ def approx_recommend_all_users(
     return outputs.publish("approx_recommendations", lists)
 
 
+def diversify_recommendations(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, min_score: float = NEAR_IDENTICAL
+) -> DataFrame:
+    """Give every user their exact ``k`` best unrated items of which no two are variants of one product."""
+    shop = Shop(spark, data_dir)
+    (history, catalog), families = concurrently(
+        spark, shop.history_and_catalog, lambda: variants.families(shop.vectors(), min_score).drop("family_size")
+    )
+    weights = profiles.user_profiles(history, catalog, common=CORE_FEATURES)
+    labelled = stage(lookup(catalog, families, "item_id", skewed=False))
+    return recommender.recommend_across_families(weights, labelled, history, k)
+
+
 def recommendation_coverage(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """Count the lists that hold each item, to show which items dominate and which are never offered."""
     history, catalog = Shop(spark, data_dir).history_and_catalog()

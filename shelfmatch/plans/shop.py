@@ -20,9 +20,15 @@ ENCODED_COLUMNS = kept_columns(CATALOG_COLUMNS, DISCARDED_COLUMNS)
 LIST_LENGTH = 10
 SHORT_LIST_LENGTH = 5
 
+# The centred cosine from which two items are variants of one product.
+NEAR_IDENTICAL = 0.9999
+
 # The share of the exact lists' places that approximate lists must fill as well.
 RECALL = 0.9
 
+# A table that grows by changes is written anew as one folder once it has more than this many.
+MAX_FOLDERS = 16
+
 # The request that single-answer jobs serve when the caller names none.
 EXAMPLE_USER = 50
 EXAMPLE_ITEM = 23832

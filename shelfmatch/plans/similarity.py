@@ -17,6 +17,7 @@ from shelfmatch.plans.shop import (
     EXAMPLE_ITEM,
     EXAMPLE_PRODUCT,
     LIST_LENGTH,
+    NEAR_IDENTICAL,
     RECALL,
     SHORT_LIST_LENGTH,
     Shop,
@@ -28,7 +29,6 @@ from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import table_path
 from shelfmatch.sources.vector_lines import latest_vectors, read_vectors
 
-NEAR_IDENTICAL = 0.9999
 VERY_SIMILAR = 0.999
 
 DESCRIPTION_COLUMNS = ("product_name", "article_attributes", "display_categories")
@@ -48,7 +48,7 @@ def similar_items_from_files(
     """Return the ``k`` items in JSON-lines files that are most like one of them, by cosine.
 
     With ``center`` each vector is first centred on its own mean. With ``text_ids`` ids are returned,
-    and ties broken, as text.
+    and ties broken, as text. Calls with the same ``out_dir`` share a parsed snapshot of the vectors.
     """
     catalog = read_vectors(spark, vectors_path, Outputs(spark, out_dir), strict)
     found = similarity.similar_to_item(vectors.string_ids(catalog) if text_ids else catalog, item_id, k, center)

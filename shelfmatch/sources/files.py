@@ -7,11 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 Paths = str | Sequence[str]
 
+ROW_GROUP_BYTES = 8 << 20
+
 # Where a row of a file scan comes from. These values sort in file order.
 POSITION = """named_struct(
     'file', _metadata.file_path, 'split', _metadata.file_block_start, 'row', monotonically_increasing_id())"""
 
 
+def point_lookups(key: str, row_group_bytes: int = ROW_GROUP_BYTES) -> dict[str, str]:
+    """Parquet options for files that are each sorted by ``key``, so that one value is found in one row group.
+
+    The groups' bounds leave one candidate per file, and its Bloom filter rules out all but the right one.
+    """
+    return {
+        "parquet.block.size": str(row_group_bytes),
+        f"parquet.bloom.filter.enabled#{key}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+    }
+
+
 def as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 

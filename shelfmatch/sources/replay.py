@@ -61,7 +61,9 @@ def replay_vector_lines(spark: SparkSession, data_dir: str, outputs: Outputs) ->
     # JSON treats a tab as it does a line break: as white space, or as an error inside a string.
     one_line = r"replace(replace(coalesce(json_text, ''), '\n', '\t'), '\r', '\t') AS value"
     table = outputs.table("delivered_vectors", "text")
-    table.replace(ordered.sortWithinPartitions("line_no").selectExpr(one_line))
+    load = files.fingerprint(spark, table_path(data_dir, "vector_lines"))
+    if not table.holds(load):
+        table.replace(ordered.sortWithinPartitions("line_no").selectExpr(one_line), load)
     return table.folders()
 
 

@@ -54,7 +54,10 @@ class Table:
 
     def holds(self, load: str) -> bool:
         """Whether the current rows include a write of the named load."""
-        return any(write.load == load for write in self._current())
+        return load in self.loads()
+
+    def loads(self) -> list[str]:
+        return [write.load for write in self._current()]
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this class."""
@@ -109,7 +112,7 @@ class Export(Table):
         parent, name = self.path.rsplit("/", 1)
         attempt = f"{name}-{uuid.uuid4().hex[:8]}"
         pending = f"{parent}/_pending/{attempt}"
-        rows.write.options(**self._options).save(pending, self._format)
+        rows.write.save(pending, self._format, **self._options)
         files.touch(self.spark, f"{pending}/{MARKER}-{load}")
         if self.exists():
             files.rename(self.spark, self.path, f"{parent}/_superseded/{attempt}")

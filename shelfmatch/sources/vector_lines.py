@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfmatch.functions import json_objects
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import column, extend, extend_once, summarize, text
 from shelfmatch.operators.joins import lookup
@@ -14,20 +15,14 @@ from shelfmatch.sources.store import Outputs, data_paths
 
 ID_KEY = "ItemID"
 
-# from_json cannot tell "1" from 1 and ignores text after the first value. So every string gets a
-# leading ~, and the line is parsed inside an array that must end with the only unmarked key.
-_MARKED = r"""regexp_replace(json_text, r'"((?:[^"\\]++|\\.)*+)"', '"~$1"')"""
-_WRAPPED = f"""from_json(concat('[', {_MARKED}, ',{{"end":0}}]'), 'array<map<string,string>>',
-    map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false'))"""
-_MEMBERS = "if(array_size(_wrapped) = 2 AND map_contains_key(get(_wrapped, 1), 'end'), get(_wrapped, 0), NULL)"
-_MARKED_ID = text(f"~{ID_KEY}")
+_MARKED_ID = text(json_objects.MARK + ID_KEY)
 _ITEM_ID = rf"try_cast(regexp_extract(_members[{_MARKED_ID}], r'\A~?(-?[0-9]+)\z') AS bigint)"
 _FEATURES = f"""sort_array(transform(
     filter(map_entries(_members), e -> e.key <> {_MARKED_ID}),
     e -> named_struct('feature', substr(e.key, 2), 'feature_value', try_cast(e.value AS double))))"""
 _REASON = f"""CASE
     WHEN _members IS NULL THEN 'malformed'
-    WHEN size(array_distinct(map_keys(_members))) < size(_members) THEN 'repeated_key'
+    WHEN {json_objects.repeats_a_key("_members")} THEN 'repeated_key'
     WHEN item_id IS NULL THEN 'bad_id'
     WHEN size(_features) = 0 THEN 'no_features'
     WHEN NOT {V.all_finite("_features.feature_value")} THEN 'bad_value'
@@ -41,7 +36,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     integer id (quoted or not) and at least one feature, all finite numbers. Only invalid lines
     keep their text. Other columns pass through.
     """
-    parsed = extend(extend_once(lines, _wrapped=_WRAPPED), _members=_MEMBERS)
+    parsed = extend_once(lines, _wrapped=json_objects.wrapped("json_text"))
+    parsed = extend(parsed, _members=json_objects.members("_wrapped"))
     parsed = extend(extend_once(parsed, item_id=_ITEM_ID, _features=_FEATURES), reason=_REASON)
     return extend(
         parsed,
@@ -75,10 +71,19 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
 
 
 def read_vectors(spark: SparkSession, paths: files.Paths, outputs: Outputs, strict: bool = False) -> DataFrame:
-    """Read JSON-lines files as vectors. Invalid lines are set aside, or fail the job if ``strict``."""
-    parsed = stage(parse_lines(files.read_lines(spark, data_paths(spark, paths), "json_text"))).df
-    outputs.set_aside("invalid_lines", invalid_lines(parsed), strict)
-    return latest_vectors(parsed, "position")
+    """Read JSON-lines files as vectors. Invalid lines are set aside, or fail the job if ``strict``.
+
+    The vectors are kept in ``vector_snapshot``, clustered by id. Until the files change, later calls with the
+    same outputs parse and shuffle nothing, and a filter on the id skips nearly all of the snapshot.
+    """
+    paths, layout = data_paths(spark, paths), "item_id bigint, names array<string>, vals array<double>"
+    snapshot = outputs.table("vector_snapshot", schema=layout, **files.point_lookups("item_id"))
+    load = files.fingerprint(spark, paths, strict)
+    if not snapshot.holds(load):
+        parsed = stage(parse_lines(files.read_lines(spark, paths, "json_text"))).df
+        outputs.set_aside("invalid_lines", invalid_lines(parsed), strict)
+        snapshot.replace(latest_vectors(parsed, "position").sortWithinPartitions("item_id"), load)
+    return snapshot.read()
 
 
 def vectors_as_lines(vectors: DataFrame) -> DataFrame:

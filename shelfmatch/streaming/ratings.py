@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize
-from shelfmatch.operators import profiles, recommender
-from shelfmatch.operators.joins import having_keys
+from shelfmatch.operators import profiles
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.ratings import (
     PAIR,
@@ -23,16 +22,8 @@ from shelfmatch.operators.staging import Rows, Staged, stage
 from shelfmatch.plans.shop import LIST_LENGTH, Shop
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CORE_FEATURES, RATINGS_SCHEMA
-from shelfmatch.streaming.runner import (
-    ChangeTable,
-    Feed,
-    KeyedTable,
-    Stream,
-    append_once,
-    batch_load,
-    latest_by,
-    started,
-)
+from shelfmatch.streaming.runner import ChangeTable, Feed, Stream, append_once, batch_load, latest_by, started
+from shelfmatch.streaming.serving import ServingIndex
 
 
 def ingest_ratings(events: DataFrame, stream: Stream) -> DataFrame:
@@ -72,8 +63,8 @@ def live_profiles(outputs: Outputs) -> DataFrame:
     return profiles.with_weights(_terms_table(outputs).read()).select("user_id", "feature", "n_factors", "weight")
 
 
-def _terms_table(outputs: Outputs, name: str = "live_profiles") -> ChangeTable:
-    return ChangeTable(outputs.table(name), lambda parts: profiles.add_terms(parts.drop("batch")))
+def _terms_table(outputs: Outputs) -> ChangeTable:
+    return ChangeTable(outputs.table("live_profiles"), lambda parts: profiles.add_terms(parts.drop("batch")))
 
 
 def serve_recommendations(
@@ -81,37 +72,28 @@ def serve_recommendations(
 ) -> DataFrame:
     """Remember each request's rating, and replace the lists of the users in each batch.
 
-    The first run reduces the stored ratings to profile terms and rated items, kept by user. A batch adds
-    its own terms and reads only those of its users, so it never goes back to the ratings.
+    Batches are answered from a ``ServingIndex``, so none goes back to the ratings or scans the catalog. A
+    start with other vectors builds a new index, from the stored ratings and all requests answered so far.
     """
-    vectors, outputs = stage(vectors), stream.outputs
-    remembered, invalid = outputs.table("request_ratings"), outputs.table("quarantined_requests")
-    layout = "user_id bigint, items array<struct<rank int, item_id bigint, score double>>, batch bigint"
-    lists, later_terms = _lists_table(outputs), _terms_table(outputs, "request_terms")
-    later_seen = ChangeTable(outputs.table("request_items"), lambda parts: parts.drop("batch").distinct())
-    started(lists.table, layout)
-
-    def first_terms() -> DataFrame:
-        return profiles.profile_terms(rating_rows(ratings), vectors, common=CORE_FEATURES)
+    vectors, outputs, index = stage(vectors), stream.outputs, None
+    remembered = outputs.table("request_ratings", schema=f"{RATINGS_SCHEMA}, batch bigint")
+    lists, invalid = _lists_table(outputs), outputs.table("quarantined_requests")
+    started(lists.table, "user_id bigint, items array<struct<rank int, item_id bigint, score double>>, batch bigint")
 
-    stored_terms = KeyedTable(outputs, "stored_terms", "user_id", first_terms)
-    stored_seen = KeyedTable(outputs, "stored_items", "user_id", sound_ratings(ratings).select(*PAIR).distinct)
+    def ratings_before(number: int) -> DataFrame:
+        answered = remembered.read().where(f"batch IS DISTINCT FROM {number}").drop("batch")
+        return answered.unionByName(ratings.select(*PAIR, "rating"))
 
     def answer(batch: Staged, number: int) -> None:
+        nonlocal index
         if lists.holds(number):
             return
-        accepted = batch.view(sound_ratings(batch.df))
+        accepted = batch.view(sound_ratings(batch.df).select(*PAIR, "rating"))
         append_once(invalid, unsound_ratings(batch.df), number)
-        append_once(remembered, accepted.df.select(*PAIR, "rating"), number)
-        later_seen.update(accepted.df.select(*PAIR), number)
-        later_terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
-
-        def of_users(stored: KeyedTable, later: ChangeTable) -> DataFrame:
-            changes = having_keys(later.table.read().drop("batch"), accepted, "user_id")
-            return stored.rows_of(accepted).unionByName(changes)
-
-        weights = profiles.with_weights(profiles.add_terms(of_users(stored_terms, later_terms)))
-        ranked = recommender.recommend(weights, vectors, stage(of_users(stored_seen, later_seen).distinct()), k)
+        append_once(remembered, extend(accepted.df, batch=f"{number}L"), number)
+        index = index or ServingIndex(outputs, vectors, lambda: ratings_before(number))
+        index.add(accepted, number)
+        ranked = index.recommend(accepted, k)
         packed = summarize(ranked, profiles.USER, items="sort_array(collect_list(struct(rank, item_id, score)))")
         # A user with nothing left to recommend still needs a row, to replace their earlier list.
         lists.update(accepted.df.select("user_id").distinct().join(packed, "user_id", "left"), number)

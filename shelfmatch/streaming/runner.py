@@ -170,9 +170,9 @@ class ChangeTable:
 class KeyedTable:
     """A table that is written once, in folders by a hash of ``key``, so that a batch opens only those of its keys."""
 
-    def __init__(self, outputs: Outputs, name: str, key: str, rows: Callable[[], DataFrame]):
+    def __init__(self, outputs: Outputs, name: str, key: str, rows: Callable[[], DataFrame] | None = None):
         self.key, layout = key, outputs.table(f"{name}_layout")
-        if not layout.exists():
+        if rows and not layout.exists():
             staged, folder = stage(rows()), f"{outputs.path}/{name}/{uuid.uuid4().hex}"
             buckets = max(1, math.ceil(staged.nbytes / BUCKET_BYTES))
             dealt = extend(staged.df, bucket=f"pmod(xxhash64({key}), {buckets})")

@@ -116,7 +116,7 @@ def staged_tables(monkeypatch):
 
 
 def test_a_factor_fit_stages_its_ratings_once_and_releases_old_sweeps(spark, toy_dir, as_if_huge, staged_tables):
-    model = FactorModel.fit(Shop(spark, toy_dir).history(), sweeps=2)
+    model = FactorModel.fit(Shop(spark, toy_dir).history(), tolerance=10)
     (ratings,) = (table for table in staged_tables if {"user_id", "item_id"} <= set(table.df.columns))
     assert len(ratings.hot_keys) == sum("_key" in table.df.columns for table in staged_tables) == 2
     folders = [table._folder for table in staged_tables if table._folder]
