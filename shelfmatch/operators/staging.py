@@ -118,9 +118,13 @@ def bounded_sample(rows: Staged, key: str, size: int) -> pa.Table:
     return drawn.toArrow().sort_by(key)
 
 
+def row_bytes(rows: DataFrame) -> str:
+    """An expression for the memory that one of the rows takes, uncompressed."""
+    return " + ".join([f"{_ROW_OVERHEAD}L", *(_bytes(column(item.name), item.dataType) for item in rows.schema)])
+
+
 def _size_measures(rows: DataFrame) -> dict[str, str]:
-    width = " + ".join(_bytes(column(item.name), item.dataType) for item in rows.schema)
-    return {"_rows": "count(*)", "_bytes": f"coalesce(sum({_ROW_OVERHEAD}L + {width}), 0)"}
+    return {"_rows": "count(*)", "_bytes": f"coalesce(sum({row_bytes(rows)}), 0)"}
 
 
 def _measured(rows: DataFrame, figures: dict[str, str]) -> tuple[DataFrame, Observation]:
