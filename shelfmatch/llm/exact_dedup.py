@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from shelfmatch.functions.sql import column, extend, summarize, text
 from shelfmatch.llm.rows import keep_winners, row_key, text_of
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.staging import stage, stage_as_files
+from shelfmatch.operators.staging import Staged, stage, stage_as_files
 from shelfmatch.session import parallelism
 from shelfmatch.sources import files
 
 _FOLDER_PREFIX = "buckets-"
+_BEST_ROW = "min(struct(-length AS shortness, row, serial))"
 
 
 def text_digest(text_col: str) -> Column:
@@ -59,7 +60,10 @@ class DigestIndex:
         identical rows is kept. Null, empty and blank texts are copies of each other.
 
         Ingesting a delivery again under the same name gives the same verdicts and adds only what is
-        missing, so a job that stopped midway can simply be repeated.
+        missing, so a job that stopped midway can simply be repeated. If the delivery has changed meanwhile,
+        each of its texts still keeps one row: the one kept before, or else the best that is left.
+
+        Long texts are digested whole. No other column is read, and an empty delivery gives no rows.
         """
         verdicts = self._take_in(docs, delivery, id_col, text_col)
         return verdicts.selectExpr(f"row.id AS {column(id_col)}", "keep_id", "group_size", "kept", "digest")
@@ -85,16 +89,27 @@ class DigestIndex:
                 F.monotonically_increasing_id().alias("serial"),
             )
         )
-        preference = "struct(-length AS shortness, row, serial)"
-        groups = stage_as_files(summarize(digests.df, ["digest"], best=f"min({preference})", group_size="count(*)"))
+        groups = stage_as_files(summarize(digests.df, ["digest"], best=_BEST_ROW, group_size="count(*)"))
         self._append(self.unseen(groups.df.select("digest", "best.row.id", F.lit(delivery))))
 
         indexed = groups.df.repartition(self.buckets, "digest").join(self.read().hint("merge"), "digest")
-        verdicts = stage_as_files(indexed.withColumn("is_new", F.col("delivery") == delivery).drop("delivery"))
+        verdicts = stage_as_files(indexed.withColumn("is_new", F.col("delivery") == delivery).drop("delivery")).df
         # A text that occurs once needs no way back to its rows.
-        single = verdicts.df.where("group_size = 1").select("*", "best.row", "best.serial")
-        copied = lookup(digests.view(digests.df.drop("length")), stage(verdicts.df.where("group_size > 1")), "digest")
-        return extend(single.unionByName(copied), kept="is_new AND serial = best.serial AND row.id <=> keep_id")
+        single = verdicts.where("group_size = 1").select("*", "best.row", "best.serial")
+        copied = lookup(digests, _favour_keepers(verdicts.where("group_size > 1"), digests), "digest").drop("length")
+        judged = {"kept": "is_new AND serial = best.serial", "keep_id": "if(is_new, best.row.id, keep_id)"}
+        return extend(single.unionByName(copied), **judged)
 
     def _append(self, entries: DataFrame) -> None:
         entries.write.insertInto(self._table)
+
+
+def _favour_keepers(groups: DataFrame, digests: Staged) -> Staged:
+    """Where a delivery has grown by a better copy, make the row that it kept before the ``best`` again."""
+    overtaken = "is_new AND NOT best.row.id <=> keep_id"
+    staged = stage(groups, overtaken=f"count_if({overtaken})")
+    if not staged.figures["overtaken"]:
+        return staged
+    keepers = lookup(digests, staged.df.where(overtaken), "digest").where("row.id <=> keep_id")
+    earlier = staged.df.join(summarize(keepers, ["digest"], keeper=_BEST_ROW), "digest", "left")
+    return stage(extend(earlier, best="coalesce(keeper, best)").drop("keeper"))

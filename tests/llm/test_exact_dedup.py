@@ -39,6 +39,15 @@ def test_later_deliveries_meet_the_stored_index_and_can_be_repeated(spark, tmp_p
         DigestIndex(spark, str(tmp_path), buckets=4)
 
 
+def test_a_delivery_that_changes_under_one_name_keeps_one_row_of_each_text(spark, tmp_path):
+    index, first = DigestIndex(spark, str(tmp_path)), [(1, "ab"), (3, "zz")]
+    verdicts(index, spark, first, "inbox")
+    grown = [*first, (2, "a b")]
+    assert verdicts(index, spark, grown, "inbox") == [(1, 1, 2, True), (2, 1, 2, False), (3, 3, 1, True)]
+    replaced = documents(spark, [(2, "a b"), (4, "a  b"), (5, "z z")])
+    assert unordered(index.drop_copies(replaced, "inbox").select("doc_id")) == [(4,), (5,)]
+
+
 def test_the_index_is_sorted_in_buckets_and_never_shuffled(spark, tmp_path):
     index = DigestIndex(spark, str(tmp_path / "index"), buckets=3)
     for delivery in range(2):
