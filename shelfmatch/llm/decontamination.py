@@ -74,7 +74,8 @@ def find_contamination(
     Return its id, ``n_words``, the positions ``hit_words`` of the words inside any occurrence of a window,
     the sorted ``item_ids`` of those windows, and whether it is ``contaminated``. Null and empty texts
     have no words, in documents and in items. Items that share an id are one item. An item without an id
-    contaminates but is not listed.
+    contaminates but is not listed. Long texts are scanned whole, and no other column is read. Without
+    documents there are no rows, and without items nothing is contaminated.
     """
     scanned, hits = _scan_and_match(docs, benchmark, matching, id_col, text_col)
     return lookup(scanned.df.select("row", "n_words"), hits, "row", "left", skewed=False).selectExpr(
@@ -102,12 +103,27 @@ def drop_contaminated(
 def containment_join(spans: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
     """Pair each distinct ``phrase`` of ``spans`` with every ``phrase`` of ``windows`` that it contains.
 
-    Phrases are space-joined words. The result has the columns ``span`` and ``window``. Where even the
-    rarest shingle is frequent, as in tables of digits, the spans that share it are dealt over many tasks.
+    Phrases are space-joined words. The result has the columns ``span`` and ``window``.
+    """
+    last = "max(greatest(span_rank, window_rank))"
+    met = prefix_candidates(spans, windows, matching)
+    pairs = summarize(met, ["span", "window", "needed"], shared="count(*)", last=last)
+    # The positional bound: only shingles after the last shared one can add to the overlap.
+    plausible = pairs.where("shared + size(window.bag) - 1 - last >= needed")
+    contained = plausible.where("size(array_intersect(span.bag, window.bag)) >= needed")
+    return contained.selectExpr("span.phrase AS span", "window.phrase AS window")
+
+
+def prefix_candidates(spans: DataFrame, windows: DataFrame, matching: Matching) -> DataFrame:
+    """One row for each ``span`` and ``window`` and each signature that their prefixes share.
+
+    A signature is one shingle of the prefix. Where full containment is wanted, matching bags are equal and so
+    are their prefixes of any length. A signature then takes further shingles until no other phrase is expected
+    to have them all, so that even tables of digits, which have no rare shingle, meet few windows each.
     """
     sides = spans.selectExpr("phrase", "true AS is_span").union(windows.selectExpr("phrase", "false"))
     phrases = summarize(sides, ["phrase"], is_span="any(is_span)", is_window="any(NOT is_span)")
-    tokens = stage(_shingles(phrases, matching))
+    tokens = stage(_shingles(phrases, matching), phrases="count_if(offset = 0)")
     rarity = summarize(tokens.df, ["shingle"], frequency="count(*)")
     ordered = summarize(
         lookup(tokens, rarity, "shingle"),
@@ -115,23 +131,21 @@ def containment_join(spans: DataFrame, windows: DataFrame, matching: Matching) -
         bag="sort_array(collect_list(struct(frequency, shingle, offset)))",
     )
     needed = pick(map(matching.needed, range(matching.window_words + 1)), "size")
-    prefix = "posexplode(slice(bag, 1, size(bag) - needed + 1)) AS (rank, token)"
-    prefixes = stage(extend(ordered, needed=f"int({needed})").selectExpr("*", prefix))
+    share = f"token.frequency / {max(tokens.figures['phrases'], 1)}"
+    holders = f"aggregate(slice(bag, 2, i), double(bag[0].frequency), (n, token) -> n * {share})"
+    width = f"1 + size(filter(bag, (_, i) -> {holders} > 1))" if matching.containment == 1 else "1"
+    # A shingle's place in the phrase is part of the signature, if the order of words counts.
+    hashed = f"transform(bag, token -> xxhash64(token.shingle{', token.offset' * matching.verbatim}))"
+    ranked = extend(extend(ordered, needed=f"int({needed})"), rank="explode(sequence(0, size(bag) - needed))")
+    prefixes = stage(extend(ranked, signature=f"xxhash64(slice({hashed}, rank + 1, {width}))", bag="bag.shingle"))
 
     def side(name: str) -> DataFrame:
-        own = f"struct(phrase, bag.shingle AS bag) AS {name}", f"rank AS {name}_rank"
-        return prefixes.df.where(f"is_{name}").selectExpr("token.shingle", "token.offset", "size", "needed", *own)
+        own = f"struct(phrase, bag) AS {name}", f"rank AS {name}_rank"
+        return prefixes.df.where(f"is_{name}").selectExpr("signature", "size", "needed", *own)
 
-    # The length bound is part of the key. So is the shingle's place in the phrase, if the order of words counts.
-    keys = ["shingle", "size", "needed", *["offset"] * matching.verbatim]
-    met = lookup(prefixes.view(side("span")), prefixes.part(side("window")), keys)
-    last = "max(greatest(span_rank, window_rank))"
-    pairs = summarize(met, ["span", "window", "needed"], shared="count(*)", last=last)
-    # The positional bound: only shingles after the last shared one can add to the overlap.
-    plausible = pairs.where("shared + size(window.bag) - 1 - last >= needed")
-    contained = plausible.where("size(array_intersect(span.bag, window.bag)) >= needed")
-    matches = contained.selectExpr("span.phrase AS span", "window.phrase AS window")
-    return matches.where("span = window") if matching.verbatim else matches
+    # The length bound is part of the key.
+    met = lookup(prefixes.view(side("span")), prefixes.part(side("window")), ["signature", "size", "needed"])
+    return met.where("span.phrase = window.phrase") if matching.verbatim else met
 
 
 def _scan_and_match(
