@@ -13,12 +13,13 @@ from collections.abc import Iterator, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.sql import column
+from shelfmatch.functions.sql import column, extend, summarize
 from shelfmatch.llm.rows import scratch_name
-from shelfmatch.operators.staging import stage
-from shelfmatch.session import parallelism
+from shelfmatch.operators.staging import row_bytes, stage
+from shelfmatch.sources.store import Export
 
 DEFAULT_SLOTS = 65_537
+FILE_BYTES = 128 << 20
 
 # The table is broadcast, so its size is bounded here. It never depends on the data.
 MAX_SLOTS = 1 << 21
@@ -59,6 +60,8 @@ def assign_shards(
     """Add the ``slot`` and ``shard`` of each row's key, without a shuffle.
 
     Keys are hashed as text, so their type does not matter. Equal keys share a shard, and so do null keys.
+    Texts are not read, whatever their length. The two columns replace any of their names, and an empty table
+    stays empty.
     """
     slot = F.pmod(F.xxhash64(F.col(column(key_col)).cast("string")), F.lit(slots)).cast("int")
     slotted = docs.withColumn("slot", slot).drop("shard")
@@ -66,18 +69,25 @@ def assign_shards(
     return slotted.join(F.broadcast(table), slotted["slot"] == table["slot"]).drop(table["slot"])
 
 
-def write_shards(placed: DataFrame, path: str) -> DataFrame:
-    """Write placed rows to new Parquet folders ``<path>/shard=<name>``, and return them as read back.
+def write_shards(placed: DataFrame, path: str, file_bytes: int = FILE_BYTES) -> DataFrame:
+    """Write placed rows to the Parquet folders ``<path>/shard=<name>``, and return them as read back.
 
-    The shards are counted first, from the keys alone. One that holds more than a task's share of the rows,
-    say through a hot key, is written in several pieces, so there are about as many files as shards and tasks.
+    The shards are measured first. Each is dealt, by a hash of the whole row, into files of about ``file_bytes``
+    before compression, and one task writes each file. So neither a hot key nor a larger corpus makes a task
+    larger. The folder appears at once when it is complete: a stopped run can be repeated, and a later one
+    supersedes it. An empty table gives a folder without shards.
     """
-    tasks, pieces, piece = parallelism(placed.sparkSession), scratch_name(), scratch_name()
-    sizes = stage(placed.groupBy("shard").count(), total="coalesce(sum(count), 1)")
-    shares = sizes.df.selectExpr("shard", f"ceil(count * {tasks} / {sizes.figures['total']}) AS {pieces}")
-    salted = placed.join(F.broadcast(shares), "shard").withColumn(piece, F.spark_partition_id() % F.col(pieces))
-    salted.repartition(tasks, "shard", piece).drop(pieces, piece).write.partitionBy("shard").parquet(path)
-    return placed.sparkSession.read.schema(placed.schema).parquet(path)
+    first, pieces, task = scratch_name(), scratch_name(), scratch_name()
+    sizes = summarize(placed, ["shard"], **{pieces: f"ceil(sum({row_bytes(placed)}) / {file_bytes})"})
+    # The running total is over one row per shard.
+    numbered = extend(sizes, **{first: f"sum({pieces}) OVER (ORDER BY shard) - {pieces}"})
+    plan = stage(numbered, files=f"coalesce(sum({pieces}), 1)")
+    content = F.xxhash64(*(column(name) for name, kind in placed.dtypes if "map<" not in kind))
+    dealt = placed.join(F.broadcast(plan.df), "shard")
+    dealt = dealt.withColumn(task, (F.col(first) + F.pmod(content, F.col(pieces))).cast("int"))
+    shards = Export(placed.sparkSession, path.rstrip("/"), schema=placed.schema, partitionBy="shard")
+    shards.replace(dealt.repartitionById(plan.figures["files"], task).drop(first, pieces, task))
+    return shards.read()
 
 
 def _preferences(shard: str, slots: int) -> Iterator[int]:

@@ -1,3 +1,4 @@
+import hashlib
 import re
 from collections import Counter
 
@@ -8,6 +9,19 @@ from shelfmatch.llm.sharding import assign_shards, fill_slots, shard_names, writ
 from tests.llm.corpora import plan_of, unordered
 
 
+def plain_table(shards, slots):
+    """Fill the table from fully listed preferences."""
+    wishes, owners = {}, {}
+    for shard in sorted(shards):
+        digest = hashlib.sha256(shard.encode()).hexdigest()
+        offset, stride = int(digest[:16], 16), int(digest[16:32], 16) % (slots - 1) + 1
+        wishes[shard] = [(offset + step * stride) % slots for step in range(slots)]
+    for turn in range(slots):
+        shard = sorted(shards)[turn % len(shards)]
+        owners[[slot for slot in wishes[shard] if slot not in owners][0]] = shard
+    return [owners[slot] for slot in range(slots)]
+
+
 def test_shards_own_equal_shares_whatever_their_order():
     names = shard_names(37)
     shares = Counter(fill_slots(names))
@@ -28,7 +42,7 @@ def test_unusable_layouts_are_refused(shards, slots):
 
 
 def test_rows_go_to_the_owner_of_their_slot_without_a_shuffle_or_python(spark):
-    names, table = shard_names(5), fill_slots(shard_names(5), 503)
+    names, table = shard_names(5), plain_table(shard_names(5), 503)
     placed = assign_shards(spark.range(2000), names, "id", 503)
     for key, slot, shard in placed.collect():
         signed = int.from_bytes(xxhash.xxh64_digest(str(key), 42), signed=True)
@@ -46,9 +60,18 @@ def test_odd_rows_are_written_and_read_back_whole(odd_docs, odd_rows, tmp_path):
     assert {path.name for path in (tmp_path / "shards").glob("shard=*")} == {"shard=007", "shard=b"}
 
 
-def test_a_hot_shard_is_written_by_several_tasks(spark, tmp_path):
-    rows = spark.range(40_000, numPartitions=8).selectExpr("id", "if(id % 10 = 0, 'cold', 'hot') AS source")
-    assert len(write_shards(assign_shards(rows, shard_names(4), "source", 101), str(tmp_path / "out")).inputFiles()) > 2
+def test_a_hot_shard_from_one_partition_is_cut_into_files_of_the_wanted_size(spark, tmp_path):
+    rows = spark.range(40_000, numPartitions=1).selectExpr("id", "if(id % 10 = 0, string(id), 'hot') AS source")
+    stored = write_shards(assign_shards(rows, shard_names(4), "source", 101), str(tmp_path / "out"), 500_000)
+    sizes = [row["count"] for row in stored.groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 40_000 and len(sizes) > 8 and max(sizes) < 6000
+
+
+def test_a_stopped_or_finished_write_can_be_repeated(spark, tmp_path, stopped_at):
+    placed, path = assign_shards(spark.range(50), ["a", "b"], "id", 11), str(tmp_path / "out")
+    with stopped_at(tmp_path / "_pending"):
+        write_shards(placed, path)
+    assert [write_shards(placed, path).count() for _ in range(2)] == [50, 50]
 
 
 def test_an_empty_table_gives_empty_shards(no_docs, tmp_path):
