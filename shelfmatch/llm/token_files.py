@@ -3,14 +3,15 @@
 ``<path>/tokens`` holds one file per range of ids, with one row per document. ORC keeps the token ids
 as a run-length encoded integer stream and cuts each file into stripes that tasks read independently.
 Row indexes and Bloom filters on ``doc_id`` let a reader skip the stripes and row groups that hold no
-wanted document. ``<path>/manifest`` has one row per file and is written last, so a store without it
-is incomplete.
+wanted document. ``<path>/manifest`` has one row per file and is written last, so a store is
+incomplete until it belongs to the same write as the tokens.
 """
 
 import codecs
 import itertools
 import json
 import string
+import uuid
 from array import array
 from collections.abc import Iterator
 
@@ -26,6 +27,7 @@ from shelfmatch.llm.rows import text_of
 from shelfmatch.llm.vocabularies import byte_alphabet, read_vocabulary
 from shelfmatch.llm.words import ASCII_SPACE
 from shelfmatch.operators.joins import lookup
+from shelfmatch.sources.store import Outputs
 
 CACHED_PIECES = 1 << 20
 _CACHED_PIECE_BYTES = 64
@@ -105,13 +107,17 @@ def write_token_files(
     files: int | None = None,
     stripe_bytes: int = 32 << 20,
     index_stride: int = 1000,
+    load: str | None = None,
 ) -> None:
-    """Encode every text, append ``end_id`` if one is given, and write the ids to a new store at ``path``.
+    """Encode every text, append ``end_id`` if one is given, and write the ids to the store at ``path``.
 
     A null or empty text has only the end id. Rows without an id come first, and rows that share an id
     are all written, in the order of their texts. The spelling of a special token inside a text becomes
     that token unless ``special_tokens_as_text`` is set. There are about ``files`` files, by default one
-    per shuffle partition, with an index entry every ``index_stride`` documents. An existing store is an error.
+    per shuffle partition, with an index entry every ``index_stride`` documents.
+
+    Long texts are encoded whole, no other column is read, and an empty table gives an empty store. A write
+    supersedes the one before it. If both name the same ``load``, it only finishes what that one left undone.
     """
     spark = docs.sparkSession
     vocabulary = read_vocabulary(tokenizer_path)
@@ -140,10 +146,15 @@ def write_token_files(
         "orc.rows.between.memory.checks": min(index_stride, 5000),
         "orc.bloom.filter.columns": "doc_id",
     }
-    extend(tokens, file_no="spark_partition_id()").write.options(**layout).orc(f"{path}/tokens")
+    outputs, load = Outputs(spark, path), load or uuid.uuid4().hex
+    stored, listed = outputs.export("tokens", "orc", **layout), outputs.export("manifest", "orc")
+    if not stored.holds(load):
+        stored.replace(extend(tokens, file_no="spark_partition_id()"), load)
+    elif listed.holds(load):
+        return
 
     manifest = summarize(
-        spark.read.orc(f"{path}/tokens"),
+        stored.read(),
         ["file_no"],
         first_id="min(doc_id)",
         last_id="max(doc_id)",
@@ -151,7 +162,7 @@ def write_token_files(
         n_tokens="sum(n_tokens)",
     )
     # The running total is over one row per file, not per document.
-    extend(manifest, start="sum(n_tokens) OVER (ORDER BY file_no) - n_tokens").write.orc(f"{path}/manifest")
+    listed.replace(extend(manifest, start="sum(n_tokens) OVER (ORDER BY file_no) - n_tokens"), load)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
@@ -159,8 +170,10 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 
     Filters on ``doc_id`` reach the files' statistics and Bloom filters.
     """
-    bases = spark.read.orc(f"{path}/manifest").selectExpr("file_no", "start AS base")
-    placed = lookup(spark.read.orc(f"{path}/tokens"), bases, "file_no", skewed=False)
+    stored, listed = (Outputs(spark, path).export(name, "orc") for name in ("tokens", "manifest"))
+    if stored.loads() != listed.loads():
+        raise FileNotFoundError(f"The token store at {path} is incomplete. Repeat its last write.")
+    placed = lookup(stored.read(), listed.read().selectExpr("file_no", "start AS base"), "file_no", skewed=False)
     return placed.selectExpr("doc_id", "base + offset AS start", "n_tokens", "token_ids")
 
 

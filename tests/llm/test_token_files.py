@@ -5,7 +5,6 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyarrow import orc
-from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from shelfmatch.llm.token_files import PieceEncoder, read_token_files, write_token_files
@@ -51,8 +50,20 @@ def test_odd_rows_come_back_in_id_order_with_their_offsets(spark, odd_docs, odd_
         expected.append((doc_id, start, len(ids), ids))
         start += len(ids)
     assert list(map(tuple, read_token_files(spark, str(tmp_path)).orderBy("start").collect())) == expected
-    with pytest.raises(AnalysisException, match="already exists"):
-        write_token_files(odd_docs, str(tmp_path), tokenizer_path)
+
+
+def test_a_write_that_stopped_before_its_manifest_is_never_read_and_is_finished_later(
+    spark, tokenizer_path, tmp_path, stopped_at
+):
+    docs, path = documents(spark, [(1, "one"), (2, "two")]), str(tmp_path)
+    write_token_files(docs.limit(1), path, tokenizer_path)
+    with stopped_at(tmp_path / "_pending/manifest"):
+        write_token_files(docs, path, tokenizer_path, load="second")
+    with pytest.raises(FileNotFoundError, match="incomplete"):
+        read_token_files(spark, path)
+    written = set((tmp_path / "tokens").iterdir())
+    write_token_files(docs, path, tokenizer_path, load="second")
+    assert read_token_files(spark, path).count() == 2 and set((tmp_path / "tokens").iterdir()) == written
 
 
 def test_files_are_sorted_striped_and_indexed(spark, tokenizer_path, tmp_path):
