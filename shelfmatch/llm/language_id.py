@@ -7,19 +7,22 @@ than labelled texts of its size do.
 """
 
 import sys
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfmatch.functions.sql import column, summarize
+from shelfmatch.functions.sql import column, extend, summarize
 from shelfmatch.llm.batches import annotate, map_batches, per_worker
-from shelfmatch.llm.rows import text_of
+from shelfmatch.llm.rows import scratch_name, text_of
 from shelfmatch.operators.ordering import top_k
+from shelfmatch.operators.staging import stage_as_files
 from shelfmatch.sources.store import Outputs
 
 UNDETERMINED = "und"
@@ -29,15 +32,14 @@ FEATURES = 1 << FEATURE_BITS
 
 # A centroid takes 64 KB, so a broadcast model stays within 128 MB.
 MAX_CENTROIDS = 2048
-MIN_TEXTS_PER_CENTROID = 25
 CLUSTER_TOLERANCE = 1e-5
 
 # Short texts lie far from every centroid, so distances are judged within bands of 1, 2, 4, ... distinct n-grams.
 BANDS = FEATURE_BITS + 1
-MIN_TEXTS_PER_BAND = 10
 
 _CHARS_PER_STEP = 1 << 18
 _MULTIPLIER = np.uint32(0x9E3779B1)
+_VERDICT = "lang_pred string, score double, rejected boolean"
 _MODEL_TABLES = ("idf", "centroids")
 
 
@@ -50,6 +52,28 @@ class LanguageModel(NamedTuple):
     floors: np.ndarray
 
 
+@dataclass(frozen=True)
+class Training:
+    """How a model is learned. Only the centroids use a sample; all else comes from all labelled rows.
+
+    Attributes:
+        centroids_per_language: The most centroids of one language.
+        sample_per_language: They are fitted on so many of its distinct texts, those with the smallest hashes.
+        texts_per_centroid: A language gets one centroid for so many of its sampled texts, and at least one.
+        deviations, margin: A floor lies below the mean cosine of its language and band by so many standard
+            deviations, or by this share of that mean, whichever is more.
+        texts_per_band: A band with fewer texts takes its language's floor for shorter texts, or else that of
+            all languages together. Below the shortest band that even they fill, the floor halves with each band.
+    """
+
+    centroids_per_language: int = 4
+    sample_per_language: int = 1000
+    texts_per_centroid: int = 25
+    deviations: float = 4.0
+    margin: float = 0.3
+    texts_per_band: int = 10
+
+
 class Vectorizer:
     """Turns texts into sparse unit vectors. Letters are lower-cased, and anything else is a blank."""
 
@@ -79,34 +103,36 @@ class Vectorizer:
         return features.astype(np.int32), weights / np.sqrt(weights @ weights)
 
 
-def train_language_model(
-    docs: DataFrame,
-    label_col: str = "lang",
-    text_col: str = "text",
-    centroids_per_language: int = 4,
-    sample_per_language: int = 1000,
-    deviations: float = 4.0,
-    margin: float = 0.3,
-) -> LanguageModel:
+def train_language_model(docs: DataFrame, label_col: str = "lang", text_col: str = "text", **training) -> LanguageModel:
     """Learn from the rows that have a label and a letter. Without any, the model knows no language.
 
-    The centroids are fitted on at most ``sample_per_language`` distinct texts of each language, chosen
-    by a hash of the text. Document frequencies and rejection thresholds come from all labelled rows. A
-    threshold lies below the mean cosine of its language and band by ``deviations`` standard deviations
-    or by the share ``margin`` of that mean, whichever is more.
+    Keywords are the fields of ``Training``.
     """
-    label = F.col(column(label_col)).cast("string")
+    labelled = docs.select(column(label_col), column(text_col)).where(F.col(column(label_col)).isNotNull())
+    return learn_and_identify(labelled, label_col, text_col, keep_text=False, **training)[0]
+
+
+def learn_and_identify(
+    docs: DataFrame, label_col: str = "lang", text_col: str = "text", keep_text: bool = True, **training
+) -> tuple[LanguageModel, DataFrame]:
+    """Do ``train_language_model`` and ``identify_language`` on the same rows, scoring each text only once.
+
+    The scored rows are staged, and the floors come from their scores. That is cheaper without ``keep_text``.
+    """
+    settings, label, band = Training(**training), F.col(column(label_col)).cast("string"), scratch_name()
     labelled = docs.select(label.alias("label"), text_of(text_col).alias("text")).where("label IS NOT NULL")
-    counts = summarize(labelled, ["label"], n_rows="count(*)", n_texts="approx_count_distinct(text)")
-    counts = counts.limit(MAX_CENTROIDS + 1).collect()
-    if len(counts) * centroids_per_language > MAX_CENTROIDS:
-        raise ValueError(f"The labels in {label_col} need more than {MAX_CENTROIDS} centroids.")
-    idf = _inverse_frequencies(labelled, {row.label: row.n_rows for row in counts})
-    # Copies are drawn together or not at all, so a rate by rows could leave a much-copied language without a sample.
-    sizes = {row.label: row.n_texts for row in counts}
-    languages, centroids = _fit_centroids(labelled, sizes, idf, centroids_per_language, sample_per_language)
-    model = LanguageModel(idf, languages, centroids, np.zeros((len(languages), BANDS)))
-    return model._replace(floors=_floors(labelled, model, deviations, margin))
+    model = _fit(extend(labelled, draw="xxhash64(text)"), settings)
+    classify, schema = _classifier(docs.sparkSession, model), f"{_VERDICT}, {band} int"
+    scored = annotate(docs, classify, schema, text_of(text_col))
+    scored = stage_as_files(scored if keep_text else scored.drop(text_col)).df
+    own = scored.where((F.col("lang_pred") == label) & (F.col(band) >= 0))
+    floors = _floors(own.selectExpr("lang_pred AS label", f"{band} AS band", "score"), model.languages, settings)
+    model = model._replace(floors=np.array([floors[name] for name in model.languages]).reshape(-1, BANDS))
+    if floors:
+        by_language = F.map_from_arrays(F.lit(list(floors)), F.lit([row.tolist() for row in floors.values()]))
+        floor = F.get(by_language[F.col("lang_pred")], band)
+        scored = scored.withColumn("rejected", F.coalesce(F.col("score") <= floor, "rejected"))
+    return model, scored.drop(band)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
@@ -114,11 +140,11 @@ def identify_language(docs: DataFrame, model: LanguageModel, text_col: str = "te
 
     Ties go to the language that sorts first. A text without a letter, such as a null or empty one, is
     ``und`` with score 0 and is rejected. A model without languages calls every text ``und``, and
-    rejects only those without a letter. Rows are independent of each other, so nothing is shuffled.
+    rejects only those without a letter. Rows are independent of each other, so nothing is shuffled and an
+    empty table stays empty. A long text counts whole. The new columns replace any of the same names.
     """
     classify = _classifier(docs.sparkSession, model)
-    schema = "lang_pred string, score double, rejected boolean"
-    return annotate(docs, lambda texts: classify(texts)[:3], schema, text_of(text_col))
+    return annotate(docs, lambda texts: classify(texts)[:3], _VERDICT, text_of(text_col))
 
 
 def save_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
@@ -167,31 +193,65 @@ def _classifier(spark: SparkSession, model: LanguageModel) -> Callable[[pa.Array
     return lambda texts: list(zip(*map(classify, texts.to_pylist())))
 
 
-def _inverse_frequencies(labelled: DataFrame, sizes: dict[str, int]) -> np.ndarray:
-    """The IDF of each feature. Languages count alike, or else the commonest would lose every mixed text."""
+def _fit(labelled: DataFrame, settings: Training) -> LanguageModel:
+    """A model without floors. One scan surveys all texts, and a second fetches just the sample."""
+    survey = stage_as_files(_survey(labelled, settings.sample_per_language))
+    sizes = dict(summarize(survey.df, ["label"], n="sum(n_texts)").limit(MAX_CENTROIDS + 1).collect())
+    if len(sizes) * settings.centroids_per_language > MAX_CENTROIDS:
+        raise ValueError(f"The labels need more than {MAX_CENTROIDS} centroids.")
+    idf, languages, centroids = np.ones(FEATURES, np.float32), [], np.zeros((FEATURES, 0), np.float32)
+    if sizes:
+        draws = survey.df.selectExpr("label", "explode(draws) AS draw").distinct()
+        lasts = summarize(top_k(draws, ["label"], "draw", settings.sample_per_language), ["label"], last="max(draw)")
+        sample = labelled.where(F.col("draw") <= _by_label(dict(lasts.collect())))
+        idf = _inverse_frequencies(survey.df, sizes)
+        languages, centroids = _fit_centroids(sample, idf, settings)
+    survey.release()
+    return LanguageModel(idf, languages, centroids, np.zeros((len(languages), BANDS)))
+
+
+def _survey(labelled: DataFrame, sample: int) -> DataFrame:
+    """Per task and label: its texts with a letter, how many hold each feature, and their smallest ``draws``."""
     vectorizer = per_worker(labelled.sparkSession, np.ones(FEATURES, np.float32), Vectorizer)
-    # Whole weights add up to the same total in any order.
-    weights = {label: 16 * max(sizes.values()) // size for label, size in sizes.items()}
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(FEATURES, np.int64)
+    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_texts, draws, holders = Counter(), defaultdict(set), defaultdict(lambda: np.zeros(FEATURES, np.int64))
         for batch in batches:
-            for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
-                holders[np.flatnonzero(vectorizer().counts(text) > 0)] += weights[label]
-        yield pa.record_batch({"feature": np.flatnonzero(holders), "n": holders[holders > 0]})
+            for label, text, draw in zip(*(values.to_pylist() for values in batch.columns)):
+                if len(features := np.flatnonzero(vectorizer().counts(text) > 0)):
+                    n_texts[label] += 1
+                    holders[label][features] += 1
+                    draws[label].add(draw)
+                    if len(draws[label]) > 2 * sample:
+                        draws[label] = set(sorted(draws[label])[:sample])
+            # So many labels are refused anyway.
+            if len(n_texts) > MAX_CENTROIDS:
+                break
+        for label, counts in holders.items():
+            row = label, n_texts[label], np.flatnonzero(counts), counts[counts > 0], sorted(draws[label])[:sample]
+            yield pa.record_batch([[part] for part in row], ["label", "n_texts", "features", "holders", "draws"])
+
+    lists = ", ".join(f"{name} array<bigint>" for name in ("features", "holders", "draws"))
+    return map_batches(labelled, survey, f"label string, n_texts bigint, {lists}")
+
+
+def _by_label(values: dict[str, int]) -> Column:
+    return F.map_from_arrays(F.lit(list(values)), F.lit(list(values.values())))[F.col("label")]
 
-    totals = summarize(map_batches(labelled, count, "feature bigint, n bigint"), ["feature"], n="sum(n)").toArrow()
+
+def _inverse_frequencies(survey: DataFrame, sizes: dict[str, int]) -> np.ndarray:
+    """The IDF of each feature. Languages count alike, or else the commonest would lose every mixed text."""
+    # Whole weights add up to the same total in any order.
+    weights = {label: 16 * max(sizes.values()) // size for label, size in sizes.items()}
+    counts = survey.select(_by_label(weights).alias("weight"), F.inline(F.arrays_zip("features", "holders")))
+    totals = summarize(counts, ["features"], n="sum(weight * holders)").toArrow()
     texts, weight = sum(sizes.values()), sum(weights[label] * size for label, size in sizes.items())
-    shares = np.bincount(totals["feature"].to_numpy(), totals["n"].to_numpy(), FEATURES) / max(weight, 1)
+    shares = np.bincount(totals["features"].to_numpy(), totals["n"].to_numpy(), FEATURES) / weight
     return (1 + np.log((1 + texts) / (1 + texts * shares))).astype(np.float32)
 
 
-def _fit_centroids(
-    labelled: DataFrame, sizes: dict[str, int], idf: np.ndarray, clusters: int, sample: int
-) -> tuple[list[str], np.ndarray]:
-    if not sizes:
-        return [], np.zeros((FEATURES, 0), np.float32)
-    vectorizer = per_worker(labelled.sparkSession, idf, Vectorizer)
+def _fit_centroids(sample: DataFrame, idf: np.ndarray, settings: Training) -> tuple[list[str], np.ndarray]:
+    vectorizer = per_worker(sample.sparkSession, idf, Vectorizer)
 
     def vectors(texts: pa.Array) -> list:
         return list(zip(*map(vectorizer().vector, texts.to_pylist())))
@@ -201,14 +261,12 @@ def _fit_centroids(
         matrix = np.zeros((len(group), FEATURES), np.float32)
         for row, features, weights in zip(matrix, group["features"].to_numpy(), group["weights"].to_numpy()):
             row[features] = weights
-        centres = _spherical_k_means(matrix, min(clusters, max(1, len(group) // MIN_TEXTS_PER_CENTROID)))
+        clusters = min(settings.centroids_per_language, max(1, len(group) // settings.texts_per_centroid))
+        centres = _spherical_k_means(matrix, clusters)
         return pa.table({"label": group["label"][: len(centres)], "centroid": [row.tobytes() for row in centres]})
 
-    # About twice the sample passes this filter, so that only those texts are vectorized and ranked.
-    strides = F.create_map(*(F.lit(part) for name, size in sizes.items() for part in (name, size // (2 * sample) or 1)))
-    drawn = labelled.withColumn("draw", F.xxhash64("text")).where(F.col("draw") % strides[F.col("label")] == 0)
-    drawn = annotate(drawn, vectors, "features array<int>, weights array<float>", "text").drop("text")
-    chosen = top_k(drawn.where("size(features) > 0").dropDuplicates(["label", "draw"]), ["label"], "draw", sample)
+    drawn = annotate(sample, vectors, "features array<int>, weights array<float>", "text").drop("text")
+    chosen = drawn.where("size(features) > 0").dropDuplicates(["label", "draw"])
     found = sorted(chosen.groupBy("label").applyInArrow(cluster, "label string, centroid binary").collect())
     centroids = np.frombuffer(b"".join(centroid for _, centroid in found), np.float32).reshape(-1, FEATURES)
     return [label for label, _ in found], centroids.T.copy()
@@ -227,13 +285,25 @@ def _spherical_k_means(vectors: np.ndarray, clusters: int) -> np.ndarray:
         centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
 
 
-def _floors(labelled: DataFrame, model: LanguageModel, deviations: float, margin: float) -> np.ndarray:
-    """The cosine at or below which a text is rejected. A band with too few texts takes that of the band below."""
-    schema = "lang_pred string, score double, rejected boolean, band int"
-    scored = annotate(labelled, _classifier(labelled.sparkSession, model), schema, "text")
-    own = scored.where("lang_pred = label AND band >= 0")
-    bands = summarize(own, ["band", "label"], n="count(*)", mean="avg(score)", spread="stddev_pop(score)")
-    floors = np.zeros_like(model.floors)
-    for band, label, _, mean, spread in sorted(bands.where(f"n >= {MIN_TEXTS_PER_BAND}").collect()):
-        floors[np.array(model.languages) == label, band:] = max(0, mean - max(deviations * spread, margin * mean))
-    return floors
+def _floors(scores: DataFrame, languages: list[str], settings: Training) -> dict[str, np.ndarray]:
+    """For each language and band, the cosine at or below which a text is rejected."""
+    moments = {language: np.zeros((BANDS, 3)) for language in languages}
+    sums = summarize(scores, ["label", "band"], n="count(*)", total="sum(score)", squares="sum(score * score)")
+    for label, band, *figures in sums.collect():
+        moments[label][band] = figures
+
+    def floor(n: float, total: float, squares: float) -> float:
+        mean, spread = total / n, max(squares / n - (total / n) ** 2, 0) ** 0.5
+        return max(0, mean - max(settings.deviations * spread, settings.margin * mean))
+
+    def filled_in(bands: np.ndarray, fallback: np.ndarray) -> np.ndarray:
+        floors = fallback.copy()
+        for band in np.flatnonzero(bands[:, 0] >= settings.texts_per_band):
+            floors[band:] = floor(*bands[band])
+        return floors
+
+    pooled, extrapolated = sum(moments.values(), np.zeros((BANDS, 3))), np.zeros(BANDS)
+    if (most := pooled[:, 0].max()) > 0:
+        known = np.argmax(pooled[:, 0] >= min(settings.texts_per_band, most))
+        extrapolated = floor(*pooled[known]) * 0.5 ** np.maximum(known - np.arange(BANDS), 0)
+    return {language: filled_in(bands, filled_in(pooled, extrapolated)) for language, bands in moments.items()}

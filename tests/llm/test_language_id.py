@@ -1,7 +1,9 @@
+import math
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shelfmatch.llm import jobs, language_id
 from shelfmatch.llm.language_id import identify_language, load_language_model, save_language_model, train_language_model
@@ -52,6 +54,52 @@ def test_the_score_is_the_best_cosine_of_the_whole_text(spark, model):
     assert row.score == pytest.approx((weights @ model.centroids).max() / np.linalg.norm(weights), abs=1e-5)
 
 
+def plain_counts(text):
+    letters, counts = [ord(char.lower()[0]) if char.isalpha() else 0 for char in f" {text}  "], Counter()
+    for start in range(len(letters) - 2):
+        for gram in (letters[start : start + 2], letters[start : start + 3]):
+            hashed = (gram[0] * 0x9E3779B1 + gram[1]) * 0x9E3779B1
+            hashed = (hashed + gram[2]) * 0x9E3779B1 if gram[2:] else hashed
+            counts[hashed % 2**32 >> 18] += 1
+    del counts[0]
+    return counts
+
+
+def plain_unit(weights):
+    length = math.hypot(*weights.values())
+    return Counter({feature: weight / length for feature, weight in weights.items()})
+
+
+def test_scores_equal_those_of_a_model_learned_by_brute_force(spark):
+    rows, asked = labelled(range(60)), [(100 + n, prose(n, 20, lang), None) for n, lang in enumerate(LANGUAGES)]
+    holders = Counter(feature for _, text, _ in rows for feature in plain_counts(text))
+
+    def vector(text):
+        rarity = {feature: 1 + math.log((1 + len(rows)) / (1 + holders[feature])) for feature in plain_counts(text)}
+        return plain_unit({feature: (1 + math.log(n)) * rarity[feature] for feature, n in plain_counts(text).items()})
+
+    centroids = {lang: plain_unit(sum((vector(r[1]) for r in rows if r[2] == lang), Counter())) for lang in LANGUAGES}
+    _, found = language_id.learn_and_identify(documents(spark, rows + asked), centroids_per_language=1)
+    for row in found.collect():
+        cosines = {lang: sum(w * centroids[lang][f] for f, w in vector(row.text).items()) for lang in LANGUAGES}
+        assert (row.lang_pred, row.score) == (max(cosines, key=cosines.get), pytest.approx(max(cosines.values()), 1e-5))
+
+
+@pytest.mark.parametrize("others", [0, 200])
+def test_a_language_with_five_labels_still_rejects_foreign_text(spark, others):
+    rows = [(n, prose(n, 60, "bb"), "bb") for n in range(5)] + [(n, prose(n, 60), "aa") for n in range(others)]
+    asked = [(-1, prose(9, 60, "bb")), (-2, f"{prose(1, 60, 'zz')} schung"), (-3, prose(2, 40, "zz"))]
+    scans = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda text: scans.add(text == rows[0][1]) or text)
+    model, found = language_id.learn_and_identify(
+        documents(spark, rows + asked).withColumn("text", F.explode(F.array(counted("text")))), keep_text=False
+    )
+    verdicts = [(-3, True), (-2, True), (-1, False)]
+    assert sorted(found.where("doc_id < 0").select("doc_id", "rejected").collect()) == verdicts
+    assert sorted(identify_language(documents(spark, asked), model).select("doc_id", "rejected").collect()) == verdicts
+    assert scans.value == 3
+
+
 def test_counting_in_steps_loses_no_n_gram(model, monkeypatch):
     vectorizer, text = language_id.Vectorizer(model.idf), long_text()[:500]
     whole = vectorizer.counts(text)
