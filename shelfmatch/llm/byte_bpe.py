@@ -90,7 +90,8 @@ def encode(
 
     There are no special tokens: their spellings are ordinary text. A null or empty text has no ids.
     Long texts are encoded in chunks of about ``chunk_chars``, which never changes the ids. Rows are
-    independent of each other, so nothing is shuffled.
+    independent of each other, so nothing is shuffled and an empty table stays empty. The two columns
+    replace any of the same names.
     """
     codec = shared_codec(docs.sparkSession, ranks_path, chunk_chars)
 

@@ -47,7 +47,8 @@ def drop_repeated_lines(
     Rows that share an id are one document, and so are all rows without an id, which never keep a repeated
     line. A null or empty text is one empty line and comes back unchanged. A text that loses every line
     becomes empty. At most ``filter_bytes`` are broadcast; a filter that is too small for the corpus
-    suspects more lines but gives the same result.
+    suspects more lines but gives the same result. Long texts count whole, the two counts replace columns of
+    their names, and an empty table stays empty.
     """
     if keep not in _KEEPERS or min_docs < 2:
         raise ValueError("keep must be 'first' or 'last', and min_docs at least 2.")

@@ -67,6 +67,8 @@ def scan_secrets(
 
     Null owners and repositories are unknown and not counted, so they never make a secret look harmless.
     Neither do repeated rows, each of which gets its own result. A null text has no findings.
+
+    Long texts are scanned whole, only the named columns are read, and an empty table gives no rows.
     """
     if not detectors:
         raise ValueError("Give at least one detector.")

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from shelfmatch.functions.sql import column, extend, summarize
 from shelfmatch.llm.batches import annotate, map_batches, runs
@@ -126,6 +125,7 @@ def group_near_duplicates(
 
     The component id is the smallest id that can be reached over links of at most ``radius`` differing
     bits. It is null only if no row of the group has an id. Texts without words are linked like any other.
+    Long texts count whole, no other column is read, and an empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, radius, id_col, text_col)
     return grouped.selectExpr(f"row.id AS {column(id_col)}", "fingerprint", "coalesce(leader, row).id AS component_id")

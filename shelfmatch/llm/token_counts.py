@@ -15,7 +15,8 @@ Every operator adds ``n_tokens`` for the document, ``n_unassigned`` for the toke
 and ``parts``, a list of (``name``, ``start``, ``end``, ``n_tokens``, ``n_crossing``) in text order.
 Offsets count code points and the end is exclusive. ``n_crossing`` counts the tokens that a part shares
 with another. The parts' tokens and the unassigned ones add up to the document's. The join happens
-within the row, so nothing is shuffled.
+within the row, so nothing is shuffled and an empty table stays empty. A long text counts whole, and the
+three columns replace any of the same names.
 """
 
 import re
