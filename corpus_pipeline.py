@@ -3,6 +3,9 @@ benchmark passages, and encode what is left.
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder. Its
 result is written as Parquet and read again, so that neither a later stage nor a restart repeats its work.
+
+Every stage judges texts whole, however long, and turns an empty table into an empty one. It reads only
+``DOCUMENT_COLUMNS``, so further columns are left out and cannot clash with its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfmatch.llm.decontamination import Matching, drop_contaminated
 from shelfmatch.llm.jobs import read_benchmark, read_documents, with_token_ids
-from shelfmatch.llm.language_id import identify_language, train_language_model
+from shelfmatch.llm.language_id import learn_and_identify
 from shelfmatch.llm.line_dedup import drop_repeated_lines
 from shelfmatch.llm.simhash import drop_near_duplicates
 from shelfmatch.operators.staging import scratch_space
@@ -25,10 +28,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, drop the rejected ones, and set ``lang`` to the prediction.
 
     Texts without a letter, such as null and empty ones, are rejected. If no document has a label, all
-    other texts stay, as ``und``. Here and in later stages, columns beyond the document's own are left out.
+    other texts stay, as ``und``. Repeated rows are judged alike.
     """
-    accepted = identify_language(docs, train_language_model(docs)).where("NOT rejected")
-    return accepted.withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
+    _, identified = learn_and_identify(docs.select(DOCUMENT_COLUMNS))
+    return identified.where("NOT rejected").withColumn("lang", F.col("lang_pred")).select(DOCUMENT_COLUMNS)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
