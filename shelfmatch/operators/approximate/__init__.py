@@ -1,7 +1,7 @@
 """Searches that trade a measured share of their matches for a bounded amount of work per query.
 
 * ``buckets`` hashes vectors to centroids, and lets a query probe the most promising ones.
-* ``quantized`` estimates the largest products from 16-byte codes in those buckets.
+* ``quantized`` estimates the largest products from short codes in those buckets.
 * ``descent`` improves neighbour lists through the neighbours of neighbours.
 * ``postings`` finds similar sparse vectors in an inverted index.
 

@@ -1,7 +1,7 @@
 """Recommend to all users from product-quantised items (Jégou, Douze and Schmid, TPAMI 2011).
 
-An item is stored as its bucket and a few bytes. Each byte names the codeword nearest to what the bucket's
-centroid leaves of some of its axes. Users probe the buckets that promise them high scores and shortlist
+An item is stored as its bucket and at most 40 bytes. Each names the codeword nearest to what the bucket's
+centroid leaves of two of its axes. Users probe the buckets that promise them high scores and shortlist
 the best unrated items by their codes. Only the shortlists meet real vectors, and get true scores.
 Unlike the bounds of the exact search, this still saves work when many features matter alike.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions.sql import summarize
 from shelfmatch.operators import recommender
 from shelfmatch.operators.approximate.audit import EXACT, Audit, Audited
-from shelfmatch.operators.approximate.buckets import Buckets, Clusters, Hashing, draw_for_fitting, nearest, sketcher
+from shelfmatch.operators.approximate.buckets import Buckets, Hashing, draw_for_fitting, k_means, nearest, sketcher
 from shelfmatch.operators.approximate.rescoring import rescore, with_hashed_names
 from shelfmatch.operators.profiles import USER
 from shelfmatch.operators.recommender import DIGITS, LIST_COLUMNS, best_unrated
@@ -25,9 +25,8 @@ from shelfmatch.operators.similarity import as_targets
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.session import concurrently
 
-CODE_BYTES = 16
 CODEWORDS = 256
-SAMPLE_ROWS_PER_CODEWORD = 16
+SAMPLE_ROWS_PER_CODEWORD = 256
 
 # The smallest budget that is tried, in items per place of a list.
 LEAST_BUDGET = 50
@@ -49,25 +48,34 @@ def product_quantizer(sample: pa.Table, n_buckets: int) -> Hashing:
     """Fit buckets and codewords to a sample of vectors with hashed names."""
     locate = sketcher(sample)
     points = locate(sample)
-    clusters = Clusters.fit(points, n_buckets)
+    centroids = k_means(points, n_buckets)
     few = points[:: math.ceil(len(points) / CODEWORDS / SAMPLE_ROWS_PER_CODEWORD)]
-    rests = few - clusters.centroids[nearest(few, clusters.centroids)]
-    # The axes are dealt in the order of their variance, so that all bytes have about as much to tell.
+    rests = few - centroids[nearest(few, centroids)]
+    # The widest axis shares its byte with the narrowest, and so on, so that no byte has too much to tell.
     by_variance = np.argsort(-rests.var(axis=0), kind="stable")
-    parts = [by_variance[byte::CODE_BYTES] for byte in range(CODE_BYTES)]
-    codebooks = [Clusters.fit(rests[:, axes], CODEWORDS).centroids for axes in parts]
+    parts = [np.unique(by_variance[[place, -1 - place]]) for place in range(math.ceil(len(by_variance) / 2))]
+    codebooks = [_farthest_first(rests[:, axes]) for axes in parts]
 
     def encode(located: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        left = located - clusters.centroids[buckets]
+        left = located - centroids[buckets]
         return np.array([nearest(left[:, axes], words) for axes, words in zip(parts, codebooks)], np.uint8).T
 
     def decode(codes: np.ndarray, buckets: np.ndarray) -> np.ndarray:
-        decoded = clusters.centroids[buckets]
+        decoded = centroids[buckets]
         for axes, words, chosen in zip(parts, codebooks, codes.T):
             decoded[:, axes] += words[chosen]
         return decoded
 
-    return Hashing(clusters, locate, Clusters.optimistic_products, encode, decode)
+    return Hashing(centroids, locate, True, encode, decode)
+
+
+def _farthest_first(rests: np.ndarray) -> np.ndarray:
+    """Codewords that keep the largest error small (Gonzalez, 1985). k-means would blur the outliers, which win."""
+    axes, words, errors = rests.T.copy(), [np.zeros(rests.shape[1])], np.inf
+    while len(words) < CODEWORDS and np.max(errors) > 0:
+        errors = np.minimum(errors, sum((axis - value) ** 2 for axis, value in zip(axes, words[-1])))
+        words.append(rests[errors.argmax()])
+    return np.array(words)
 
 
 def _shortlisted(tastes: Staged, vectors: Staged, history: Staged, k: int, recall: float) -> Audited | None:

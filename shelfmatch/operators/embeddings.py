@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import extend
 from shelfmatch.operators.approximate.audit import EXACT, Audit, Audited, score_share
-from shelfmatch.operators.approximate.buckets import Buckets, Clusters, Hashing, draw_for_fitting
+from shelfmatch.operators.approximate.buckets import Buckets, Hashing, draw_for_fitting, k_means
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search.kernel import rounded
 from shelfmatch.operators.similarity import BEST_FIRST, DIGITS, NEIGHBOR_COLUMNS, as_targets
@@ -76,8 +76,8 @@ def _probed_neighbors(units: Staged, k: int, least: int, target: float) -> Audit
     def build() -> Buckets:
         width = units.df.selectExpr("max(size(vals))").first()[0]
         sample, n_buckets = draw_for_fitting(as_targets(units))
-        clusters = Clusters.fit(_matrix(sample["vals"], width), n_buckets)
-        return Buckets(as_targets(units), Hashing(clusters, lambda vectors: _matrix(vectors["vals"], width)))
+        centroids = k_means(_matrix(sample["vals"], width), n_buckets)
+        return Buckets(as_targets(units), Hashing(centroids, lambda vectors: _matrix(vectors["vals"], width)))
 
     def exact(sample: Staged) -> DataFrame:
         few = sample.df.withColumnRenamed("query_id", "item_id").toArrow()

@@ -197,7 +197,7 @@ def approx_recommend_all_users(
 ) -> DataFrame:
     """Publish nearly exact lists with true scores, without scoring all users against all items.
 
-    A user shortlists items by their 16-byte codes, and reads as many codes as it takes to assure ``recall``
+    A user shortlists items by their short codes, and reads as many codes as it takes to assure ``recall``
     on a sample. What was measured is stored as ``search_quality``.
     """
     outputs, (history, catalog) = Outputs(spark, out_dir), Shop(spark, data_dir).history_and_catalog()
