@@ -34,21 +34,17 @@ def scratch_name() -> str:
 
 
 def attach(docs: DataFrame, verdicts: Rows, id_col: str, text_col: str) -> tuple[DataFrame, str]:
-    """Add the ``verdict`` on each ``row`` key to ``docs``, null where there is none. Also return its column."""
-    return attach_by(docs, verdicts, row_key(id_col, text_col))
+    """Add the ``verdict`` on each ``row`` key to ``docs``, null where there is none. Also return its column.
 
-
-def attach_by(rows: DataFrame, verdicts: Rows, row: Column) -> tuple[DataFrame, str]:
-    """Like ``attach``, for rows with any key.
-
-    Verdicts are broadcast if their measured size allows. Otherwise a Bloom filter of their keys is, and
-    only the rows that it suspects of having a verdict are shuffled. The others stay where they lie.
+    Verdicts are broadcast if their measured size allows. Otherwise only the rows that ``screen``
+    suspects of having one are shuffled, and the others stay where they lie.
     """
     key, name, verdicts = scratch_name(), scratch_name(), stage(verdicts)
-    keyed, renamed = rows.withColumn(key, row), verdicts.df.selectExpr(f"row AS {key}", f"verdict AS {name}")
+    keyed = docs.withColumn(key, row_key(id_col, text_col))
+    renamed = verdicts.df.selectExpr(f"row AS {key}", f"verdict AS {name}")
     if verdicts.is_small:
         return keyed.join(F.broadcast(renamed), key, "left").drop(key), name
-    suspects, cleared = _screen(keyed, key, verdicts)
+    suspects, cleared = screen(keyed, key, verdicts)
     judged = suspects.join(renamed.hint("merge"), key, "left").drop(key)
     return judged.union(cleared.drop(key).withColumn(name, F.lit(None))), name
 
@@ -64,8 +60,8 @@ def keep_winners(docs: DataFrame, contestants: DataFrame, id_col: str, text_col:
     return kept.drop(verdict)
 
 
-def _screen(rows: DataFrame, key: str, verdicts: Staged) -> tuple[DataFrame, DataFrame]:
-    """The rows whose ``key`` may have a verdict, and those whose key has none."""
+def screen(rows: DataFrame, key: str, verdicts: Staged) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may have a verdict and those whose key has none, by a Bloom filter and no shuffle."""
     blocks, block, bits = bloom.blocks_for(verdicts.rows, KEY_FILTER_BYTES), scratch_name(), scratch_name()
     own_block, own_bits = bloom.probe_sql("xxhash64(row)", blocks)
     known = verdicts.df.groupBy(F.expr(own_block).alias(block)).agg(F.bit_or(F.expr(own_bits)).alias(bits))

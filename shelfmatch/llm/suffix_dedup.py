@@ -26,8 +26,8 @@ from pyspark.sql.types import DataType
 from shelfmatch.functions.sql import column, extend, extend_once, summarize
 from shelfmatch.llm import bloom
 from shelfmatch.llm.batches import eight_bytes, map_batches, offsets_of, raw_bytes, runs
-from shelfmatch.llm.rows import attach, attach_by, row_key, scratch_name, text_of
-from shelfmatch.operators.joins import lookup
+from shelfmatch.llm.rows import attach, row_key, scratch_name, screen, text_of
+from shelfmatch.operators.joins import lookup, salted_join
 from shelfmatch.operators.staging import stage_as_files
 from shelfmatch.session import parallelism
 
@@ -111,9 +111,8 @@ def _repeated_ranges(texts: DataFrame, window: int, anchor_bytes: int) -> DataFr
     found = stage_as_files(_runs(texts, window, anchor_bytes))
     anchors = summarize(found.df, ["anchor"], n_runs="count(*)", is_shared="count(*) > 1 OR any(recurs)")
     shared = anchors.where("is_shared").selectExpr("anchor", f"n_runs > {MAX_ANCHOR_RUNS} AS is_crowded")
-    unfinished = stage_as_files(
-        lookup(found, shared, "anchor").drop("recurs"), suffixes="coalesce(sum(size), 0)", crowded="any(is_crowded)"
-    )
+    tied = salted_join(found, shared, ["anchor"]).drop("recurs")
+    unfinished = stage_as_files(tied, suffixes="coalesce(sum(size), 0)", crowded="any(is_crowded)")
     found.release()
     sorts = max(parallelism(texts.sparkSession), math.ceil(unfinished.figures["suffixes"] / SUFFIXES_PER_SORT))
     ranges = _sort_runs(_cut_out(texts, unfinished.df.where("NOT is_crowded"), window), window, sorts)
@@ -180,14 +179,12 @@ def _widened(values: np.ndarray, width: int, wanted: int, combine: Callable[...,
 
 def _cut_out(texts: DataFrame, wanted: DataFrame, window: int) -> DataFrame:
     """Give the wanted runs the ``data`` that their windows cover."""
-    listed = summarize(wanted, ["row"], runs="collect_set(struct(anchor, offset, size))")
-    lists = listed.selectExpr("row", "struct(runs.anchor, runs.offset, runs.size) AS verdict")
-    judged, own = attach_by(texts, stage_as_files(lists), F.col("row"))
+    lists = stage_as_files(summarize(wanted, ["row"], runs="collect_set(struct(anchor, offset, size))"))
+    met = screen(texts, "row", lists)[0].join(lists.df.hint("merge"), "row")
+    piece = f"struct(run.anchor, run.offset, substring(whole, run.offset + 1, run.size + {window - 1}))"
     # Every reading of a binary column copies it. The one-element array reads it once for all runs.
-    cut = f"zip_with({own}.offset, {own}.size, (offset, size) -> substring(whole, offset + 1, size + {window - 1}))"
-    pieces = f"transform(array(data), whole -> {cut})[0]"
-    each = f"inline(arrays_zip({own}.anchor, {own}.offset, {pieces})) AS (anchor, offset, data)"
-    return judged.where(f"{own} IS NOT NULL").selectExpr("row", "copies", each)
+    pieces = f"transform(array(data), whole -> transform(runs, run -> {piece}))[0]"
+    return met.selectExpr("row", "copies", f"inline({pieces}) AS (anchor, offset, data)")
 
 
 def _sort_runs(pieces: DataFrame, window: int, sorts: int) -> DataFrame:
