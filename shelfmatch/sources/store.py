@@ -112,7 +112,7 @@ class Export(Table):
         parent, name = self.path.rsplit("/", 1)
         attempt = f"{name}-{uuid.uuid4().hex[:8]}"
         pending = f"{parent}/_pending/{attempt}"
-        rows.write.save(pending, self._format, **self._options)
+        rows.write.options(**self._options).save(pending, self._format, partitionBy=self._options.get("partitionBy"))
         files.touch(self.spark, f"{pending}/{MARKER}-{load}")
         if self.exists():
             files.rename(self.spark, self.path, f"{parent}/_superseded/{attempt}")
