@@ -11,7 +11,7 @@ from shelfmatch.functions.sql import extend
 from shelfmatch.operators import popularity
 from shelfmatch.operators.components import connected_components
 from shelfmatch.operators.joins import lookup
-from shelfmatch.operators.ordering import number_rows, total_before
+from shelfmatch.operators.ordering import number_rows, top_k, total_before
 from shelfmatch.operators.staging import scratch_space, stage, stage_as_files
 from shelfmatch.operators.variants import families
 from shelfmatch.session import shared_folder
@@ -116,3 +116,8 @@ def test_a_scratch_space_removes_its_own_tables_and_no_others(spark):
         after = staged_file()
         assert before.exists() and after.exists() and not inside.exists()
     assert staged_file().exists() and not before.exists() and not after.exists()
+
+
+def test_a_long_list_is_chosen_from_slices_of_its_group(spark):
+    rows = spark.range(9000).selectExpr("id % 2 AS key", "id")
+    assert rows_of(top_k(rows, ["key"], "id", 1500)) == rows_of(rows.where("id < 3000").selectExpr("*", "id DIV 2 + 1"))
