@@ -16,6 +16,7 @@ from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.profiles import RAW_WEIGHTS, USER, add_terms, profile_terms, user_profiles, with_weights
 from shelfmatch.operators.ratings import PAIR, histories, rating_rows
 from shelfmatch.operators.search import Criteria, dot_products, find_matches, products_with_one
+from shelfmatch.operators.search.skipping import StoredCells
 from shelfmatch.operators.similarity import BEST_FIRST, as_targets
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
 from shelfmatch.operators.vectors import explode_features, pack_features
@@ -35,16 +36,29 @@ def history_of(ratings: DataFrame, named: Staged, key: str = "user_id") -> Stage
 
 
 def recommend_for_user(
-    vectors: DataFrame, ratings: DataFrame, user_id: int, k: int, combine: str = "product", scaled: bool = True
+    vectors: DataFrame,
+    ratings: DataFrame,
+    user_id: int,
+    k: int,
+    combine: str = "product",
+    scaled: bool = True,
+    cells: StoredCells | None = None,
 ) -> DataFrame:
-    """One user's ``k`` best unrated items, from normalized vectors. Runs without Python workers."""
+    """One user's ``k`` best unrated items, from normalized vectors. Runs without Python workers.
+
+    Given the ``cells`` of the same vectors, it scores only those that can hold one of the best.
+    """
     history = stage(histories(ratings.where(f"user_id = {int(user_id)}")))
     terms = profile_terms(history, vectors, combine)
     profile = with_weights(terms, combine) if scaled else extend(terms, weight=RAW_WEIGHTS[combine])
-    products = products_with_one(profile.selectExpr(*USER, "feature", "weight AS value"), vectors)
-    scores = products.selectExpr(*PAIR, f"round(dot, {DIGITS}) AS score")
-    unrated = lookup(scores, history.view(history.df.select("item_id")), "item_id", "left_anti", skewed=False)
-    return top_k(unrated, USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
+    weights = stage(profile.selectExpr(*USER, "feature", "weight AS value"))
+
+    def best_of(items: DataFrame) -> DataFrame:
+        scores = products_with_one(weights, items).selectExpr(*PAIR, f"round(dot, {DIGITS}) AS score")
+        unrated = lookup(scores, history.view(history.df.select("item_id")), "item_id", "left_anti", skewed=False)
+        return top_k(unrated, USER, BEST_FIRST, k).select(*USER, *LIST_COLUMNS)
+
+    return best_of(vectors) if cells is None else cells.search(weights, best_of, k, DIGITS)
 
 
 def recommend(profiles: DataFrame, vectors: Rows, history: Staged, k: int, keys: Sequence[str] = USER) -> DataFrame:

@@ -3,7 +3,8 @@
 Cosine similarity and profile scores are both dot products, so one operator serves both. It never
 joins all queries to all targets, and has four plans:
 
-* ``products_with_one`` scores a single query within the rows of the targets, without Python.
+* ``products_with_one`` scores a single query within the rows of the targets, without Python. Where the
+  targets are stored by cell, most of them need not be read (see ``skipping``).
 * ``dot_products`` joins on the feature name. It suits vectors too wide for one row.
 * A measured, small batch of queries is sent to every task and the targets are scanned in place.
 * Any other number of queries is routed to the cells of the target space that can still hold a

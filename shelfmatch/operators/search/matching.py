@@ -38,9 +38,9 @@ def dot_products(queries: DataFrame, targets: DataFrame) -> DataFrame:
     return summarize(terms, keys, dot="sum(value * _weight)", overlap="count(*)")
 
 
-def products_with_one(query: DataFrame, targets: DataFrame) -> DataFrame:
+def products_with_one(query: Rows, targets: DataFrame) -> DataFrame:
     """Like ``dot_products`` for one query in long form and whole target vectors, which are scored where they lie."""
-    entries, keys = stage(query), query.drop("feature", "value").columns
+    entries, keys = stage(query), frame(query).drop("feature", "value").columns
     if entries.rows > MAX_INLINE_FEATURES:
         return dot_products(entries.df, explode_features(targets))
     met = targets.withColumn("_query", pack_features(entries.df.coalesce(1), keys).selectExpr("struct(*)").scalar())

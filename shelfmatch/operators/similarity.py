@@ -11,6 +11,7 @@ from shelfmatch.functions.sql import column, extend, summarize, text
 from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.search import Criteria, dot_products, find_matches, products_with_one
+from shelfmatch.operators.search.skipping import StoredCells
 from shelfmatch.operators.staging import Rows, Staged, frame, stage
 from shelfmatch.operators.vectors import comparable, explode_features
 
@@ -25,19 +26,42 @@ CROWD_SIZE = 128
 
 def pair_stats(vectors: DataFrame, query_id: int | str, center: bool = True) -> DataFrame:
     """Compare one item with all others: overlap, dot product, both norms and the cosine as ``score``."""
-    wanted = f"try_cast({text(str(query_id))} AS {dict(vectors.dtypes)['item_id']})"
-    query = comparable(vectors.where(f"item_id = {wanted}"), center)
-    others = comparable(vectors.where(f"item_id <> {wanted}"), center)
-    pairs = products_with_one(
-        explode_features(query.selectExpr("item_id AS query_id", f"{V.norm()} AS query_norm", "names", "vals")),
-        others.selectExpr("item_id", f"{V.norm()} AS item_norm", "names", "vals"),
-    )
+    return _compared(_query_features(vectors, query_id, center), vectors, query_id, center)
+
+
+def similar_to_item(
+    vectors: DataFrame, query_id: int | str, k: int, center: bool = True, cells: StoredCells | None = None
+) -> DataFrame:
+    """The ``k`` items most like one item. Ids may be numbers or text.
+
+    Given the catalog's ``cells``, it scores only those that can hold one of the best, and ``vectors`` need
+    hold no more than the item itself.
+    """
+    query, id_type = _query_features(vectors, query_id, center), dict(vectors.dtypes)["item_id"]
+
+    def best_of(items: DataFrame) -> DataFrame:
+        pairs = _compared(query, extend(items, item_id=f"cast(item_id AS {id_type})"), query_id, center)
+        return top_k(pairs, ["query_id"], BEST_FIRST, k).select(*NEIGHBOR_COLUMNS)
+
+    if cells is None:
+        return best_of(vectors)
+    return cells.search(query.view(extend(query.df, value="value / query_norm")), best_of, k, DIGITS)
+
+
+def _query_features(vectors: DataFrame, query_id: int | str, center: bool) -> Staged:
+    query = comparable(vectors.where(f"item_id = {_id_literal(vectors, query_id)}"), center)
+    measured = query.selectExpr("item_id AS query_id", f"{V.norm()} AS query_norm", "names", "vals")
+    return stage(explode_features(measured))
+
+
+def _compared(query: Staged, vectors: DataFrame, query_id: int | str, center: bool) -> DataFrame:
+    others = comparable(vectors.where(f"item_id <> {_id_literal(vectors, query_id)}"), center)
+    pairs = products_with_one(query, others.selectExpr("item_id", f"{V.norm()} AS item_norm", "names", "vals"))
     return extend(pairs, score=f"round(dot / query_norm / item_norm, {DIGITS})")
 
 
-def similar_to_item(vectors: DataFrame, query_id: int | str, k: int, center: bool = True) -> DataFrame:
-    """The ``k`` items most like one item. Ids may be numbers or text."""
-    return top_k(pair_stats(vectors, query_id, center), ["query_id"], BEST_FIRST, k).select(*NEIGHBOR_COLUMNS)
+def _id_literal(vectors: DataFrame, item_id: int | str) -> str:
+    return f"try_cast({text(str(item_id))} AS {dict(vectors.dtypes)['item_id']})"
 
 
 def neighbors(units: Rows, k: int | None, of: DataFrame | None = None, **criteria) -> DataFrame:

@@ -28,7 +28,8 @@ from shelfmatch.sources.ratings import read_ratings
 from shelfmatch.sources.replay import replay_vector_lines
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CORE_FEATURES, table_path
-from shelfmatch.sources.vector_lines import latest_vectors, read_vectors
+from shelfmatch.sources.vector_cells import stored_cells
+from shelfmatch.sources.vector_lines import latest_vectors, read_vectors, vector_snapshot
 
 
 def recommend_from_files(
@@ -53,7 +54,8 @@ def recommend_from_files(
     and ``combine`` is 'product' or 'sum'. In a product profile the stars scale all weights alike if
     the rated items have the same features, so there only the sum lets them change the order.
     Without ``scaled`` the weights keep their true size, which a long history can overflow. Calls with the
-    same ``out_dir`` share a parsed snapshot of the vectors.
+    same ``out_dir`` share a parsed snapshot of the vectors. The first also cuts a large catalog into cells,
+    most of which a request then skips.
     """
     if normalize not in ("center", "ratio"):
         raise ValueError(f"Vectors are normalized by 'center' or 'ratio', not {normalize!r}.")
@@ -64,9 +66,11 @@ def recommend_from_files(
         ratings = append_rating(ratings, user_id, item_id, rating)
     catalog = read_vectors(spark, vectors_path, outputs, strict)
     if normalize == "ratio":
-        outputs.set_aside("zero_mean_vectors", catalog.where(f"{V.mean()} = 0"), strict)
+        zero_mean = catalog.where(f"{V.mean()} = 0")
+        outputs.set_aside("zero_mean_vectors", zero_mean, strict, vector_snapshot(outputs).version())
     normalized = vectors.mean_ratio(catalog) if normalize == "ratio" else vectors.mean_center(catalog)
-    found = recommender.recommend_for_user(normalized, ratings, user_id, k, combine, scaled)
+    cells = stored_cells(outputs, normalize, normalized) if out_dir else None
+    found = recommender.recommend_for_user(normalized, ratings, user_id, k, combine, scaled, cells)
     return ranked_ids(found) if ids_only else found
 
 
@@ -82,10 +86,9 @@ def recommend(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Take one new rating, without saving it, and return the user's best unrated items of the export."""
-    outputs = Outputs(spark, out_dir)
-    inputs = replay_vector_lines(spark, data_dir, outputs), table_path(data_dir, "ratings")
+    inputs = replay_vector_lines(spark, data_dir, Outputs(spark, out_dir)), table_path(data_dir, "ratings")
     return recommend_from_files(
-        spark, *inputs, user_id, item_id, rating, k, ids_only=ids_only, strict=strict, out_dir=outputs.path
+        spark, *inputs, user_id, item_id, rating, k, ids_only=ids_only, strict=strict, out_dir=out_dir
     )
 
 
@@ -98,9 +101,8 @@ def recommend_ratio(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Recommend from a user's stored ratings alone, with each vector divided by its own mean."""
-    outputs = Outputs(spark, out_dir)
-    inputs = replay_vector_lines(spark, data_dir, outputs), table_path(data_dir, "ratings")
-    return recommend_from_files(spark, *inputs, user_id, k=k, normalize="ratio", strict=strict, out_dir=outputs.path)
+    inputs = replay_vector_lines(spark, data_dir, Outputs(spark, out_dir)), table_path(data_dir, "ratings")
+    return recommend_from_files(spark, *inputs, user_id, k=k, normalize="ratio", strict=strict, out_dir=out_dir)
 
 
 def user_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

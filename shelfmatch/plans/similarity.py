@@ -1,5 +1,7 @@
 """Jobs that find similar items: for one item, for a batch of requests, or for the whole catalog."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfmatch.functions import vectors as V
@@ -27,6 +29,7 @@ from shelfmatch.sources.files import Paths, fingerprint
 from shelfmatch.sources.replay import replay_vector_lines
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import table_path
+from shelfmatch.sources.vector_cells import stored_cells
 from shelfmatch.sources.vector_lines import latest_vectors, read_vectors
 
 VERY_SIMILAR = 0.999
@@ -48,10 +51,18 @@ def similar_items_from_files(
     """Return the ``k`` items in JSON-lines files that are most like one of them, by cosine.
 
     With ``center`` each vector is first centred on its own mean. With ``text_ids`` ids are returned,
-    and ties broken, as text. Calls with the same ``out_dir`` share a parsed snapshot of the vectors.
+    and ties broken, as text. Calls with the same ``out_dir`` share a parsed snapshot of the vectors. The first
+    also cuts a large catalog into cells, most of which a request then skips.
     """
-    catalog = read_vectors(spark, vectors_path, Outputs(spark, out_dir), strict)
-    found = similarity.similar_to_item(vectors.string_ids(catalog) if text_ids else catalog, item_id, k, center)
+    outputs, cells = Outputs(spark, out_dir), None
+    catalog = read_vectors(spark, vectors_path, outputs, strict)
+    if out_dir:
+        to_unit = partial(vectors.unit_vectors, center=center)
+        cells = stored_cells(outputs, "centered_cosine" if center else "cosine", catalog, to_unit)
+    if cells is not None:
+        # Only a filter on the number reaches the scan; one on its text would read every row.
+        catalog = catalog.where(f"item_id = try_cast({text(str(item_id))} AS bigint)")
+    found = similarity.similar_to_item(vectors.string_ids(catalog) if text_ids else catalog, item_id, k, center, cells)
     return ranked_ids(found) if ids_only else found
 
 
@@ -65,9 +76,8 @@ def similar_items(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Return the items of the export that are most like one item, by mean-centred cosine."""
-    outputs = Outputs(spark, out_dir)
-    export = replay_vector_lines(spark, data_dir, outputs)
-    return similar_items_from_files(spark, export, item_id, k, ids_only=ids_only, strict=strict, out_dir=outputs.path)
+    export = replay_vector_lines(spark, data_dir, Outputs(spark, out_dir))
+    return similar_items_from_files(spark, export, item_id, k, ids_only=ids_only, strict=strict, out_dir=out_dir)
 
 
 def similar_items_raw(
@@ -79,10 +89,9 @@ def similar_items_raw(
     out_dir: str | None = None,
 ) -> DataFrame:
     """Return the items of the export that are most like one item, by plain cosine and with text ids."""
-    outputs = Outputs(spark, out_dir)
-    export = replay_vector_lines(spark, data_dir, outputs)
+    export = replay_vector_lines(spark, data_dir, Outputs(spark, out_dir))
     return similar_items_from_files(
-        spark, export, item_id, k, center=False, text_ids=True, strict=strict, out_dir=outputs.path
+        spark, export, item_id, k, center=False, text_ids=True, strict=strict, out_dir=out_dir
     )
 
 

@@ -59,6 +59,10 @@ class Table:
     def loads(self) -> list[str]:
         return [write.load for write in self._current()]
 
+    def version(self) -> str:
+        """A token of the last write. A table derived from this one can use it as its load."""
+        return self.folders()[-1].rpartition("-")[2]
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers outside this class."""
         folders = [write.folder for write in self._current()]
@@ -150,11 +154,17 @@ class Outputs:
         log.info("Published %s", table.path)
         return table.read()
 
-    def set_aside(self, name: str, rejected: DataFrame, strict: bool = False) -> int:
-        """Store rejected rows for inspection and count them. In strict mode, fail if there are any."""
+    def set_aside(self, name: str, rejected: DataFrame, strict: bool = False, load: str | None = None) -> int:
+        """Store rejected rows for inspection and count them. In strict mode, fail if there are any.
+
+        The rows of a named ``load`` are computed only once.
+        """
         table, observation = self.table(name), Observation()
-        table.replace(rejected.observe(observation, F.expr("count(*) AS n")))
-        count = observation.get["n"]
+        if load and table.holds(load):
+            count = table.read().count()
+        else:
+            table.replace(rejected.observe(observation, F.expr("count(*) AS n")), load or "run")
+            count = observation.get["n"]
         log.info("Set aside %d rows in %s", count, table.path)
         if strict and count:
             example = table.read().orderBy(rejected.columns[0]).first().asDict(recursive=True)

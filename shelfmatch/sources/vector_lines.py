@@ -11,7 +11,7 @@ from shelfmatch.operators.joins import lookup
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.staging import stage
 from shelfmatch.sources import files
-from shelfmatch.sources.store import Outputs, data_paths
+from shelfmatch.sources.store import Outputs, Table, data_paths
 
 ID_KEY = "ItemID"
 
@@ -70,14 +70,18 @@ def line_verdicts(parsed: DataFrame) -> DataFrame:
     )
 
 
+def vector_snapshot(outputs: Outputs) -> Table:
+    layout = "item_id bigint, names array<string>, vals array<double>"
+    return outputs.table("vector_snapshot", schema=layout, **files.point_lookups("item_id"))
+
+
 def read_vectors(spark: SparkSession, paths: files.Paths, outputs: Outputs, strict: bool = False) -> DataFrame:
     """Read JSON-lines files as vectors. Invalid lines are set aside, or fail the job if ``strict``.
 
     The vectors are kept in ``vector_snapshot``, clustered by id. Until the files change, later calls with the
     same outputs parse and shuffle nothing, and a filter on the id skips nearly all of the snapshot.
     """
-    paths, layout = data_paths(spark, paths), "item_id bigint, names array<string>, vals array<double>"
-    snapshot = outputs.table("vector_snapshot", schema=layout, **files.point_lookups("item_id"))
+    paths, snapshot = data_paths(spark, paths), vector_snapshot(outputs)
     load = files.fingerprint(spark, paths, strict)
     if not snapshot.holds(load):
         parsed = stage(parse_lines(files.read_lines(spark, paths, "json_text"))).df
