@@ -39,7 +39,7 @@ def prepare_catalog_files(
     if schema is not None:
         catalog.kept_columns(schema, drop)
     outputs = Outputs(spark, out_dir)
-    products, attributes = _complete_records(read_records(spark, csv_path, schema, line_sep, multi_line), drop, outputs)
+    products, attributes = _complete_records(read_records(spark, csv_path, schema, line_sep, multi_line, drop), outputs)
     items, vectors = outputs.table("items"), outputs.export("item_vectors", "text")
     _, dictionary = concurrently(
         spark,
@@ -81,7 +81,7 @@ def load_catalog_files(
     ``multi_line``, a quoted field may hold line breaks, and each file is read by one task.
     """
     outputs = Outputs(spark, out_dir)
-    records = stage(read_records(spark, csv_path, schema, line_sep, multi_line)).df
+    records = read_records(spark, csv_path, schema, line_sep, multi_line)
     outputs.set_aside("malformed_records", rejected_records(records, IS_MALFORMED))
     outputs.table("products").replace(records.where(f"NOT {IS_MALFORMED}").drop("csv_text"))
     return records.drop("csv_text")
@@ -117,8 +117,8 @@ def extend_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     # A delivery is known by its content, so that a second copy of it adds nothing either.
     load = shop.table("catalog_csv").selectExpr("hex(coalesce(bit_xor(xxhash64(record_no, csv_text)), 0))").first()[0]
     if not items.holds(load):
-        records = parse_records(shop.table("catalog_csv"), CATALOG_COLUMNS)
-        delivered, _ = _complete_records(records, DISCARDED_COLUMNS, outputs)
+        records = parse_records(shop.table("catalog_csv"), CATALOG_COLUMNS, DISCARDED_COLUMNS)
+        delivered, _ = _complete_records(stage(records).df, outputs)
         if not dictionary.holds(load):
             dictionary.append(encoding.new_labels(dictionary.read(), delivered, ENCODED_COLUMNS), load)
         items.append(encoded(delivered, RECORD_NO, items.read().count() + 1, is_new=True), load)
@@ -197,9 +197,8 @@ def approx_attribute_cardinality(spark: SparkSession, data_dir: str) -> DataFram
     return catalog.estimate_cardinality(Shop(spark, data_dir).complete_products(), list(CATALOG_COLUMNS))
 
 
-def _complete_records(records: DataFrame, drop: Sequence[str], outputs: Outputs) -> tuple[DataFrame, list[str]]:
-    """Set aside all other records and return the complete ones, with the attributes that stay."""
-    attributes = catalog.kept_columns(records.drop(RECORD_NO, "csv_text", "status").columns, drop)
-    judged = stage(records.drop(*drop)).df
+def _complete_records(judged: DataFrame, outputs: Outputs) -> tuple[DataFrame, list[str]]:
+    """Return the complete ones of staged records, and the names of their attributes. All others are set aside."""
+    attributes = judged.drop(RECORD_NO, "csv_text", "status").columns
     outputs.set_aside("discarded_records", rejected_records(judged, "status <> 'complete'"))
     return judged.where("status = 'complete'").drop("csv_text", "status"), attributes

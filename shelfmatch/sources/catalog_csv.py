@@ -6,11 +6,14 @@ an unquoted field is ordinary text.
 """
 
 import csv
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfmatch.functions.sql import column, extend, is_finite, summarize, text
+from shelfmatch.functions.sql import column, extend, is_finite, text
+from shelfmatch.operators.catalog import kept_columns
+from shelfmatch.operators.staging import stage
 from shelfmatch.sources import files
 
 # The spellings of a missing value that pandas recognizes by default.
@@ -39,6 +42,7 @@ MISSING_TOKENS = (
 RECORD_NO = "record_no"
 IS_MALFORMED = "status IN ('bad_shape', 'bad_number')"
 
+_LIKE_HEADER = "_like_header"
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",][^,]*+|)'
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _DECIMAL = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
@@ -51,6 +55,7 @@ def read_records(
     schema: Mapping[str, str] | None = None,
     line_sep: str | None = None,
     multi_line: bool = False,
+    drop: Sequence[str] = (),
 ) -> DataFrame:
     """Read CSV files into ``record_no``, ``csv_text``, ``status`` and one typed column per field.
 
@@ -58,11 +63,17 @@ def read_records(
     inferred in an extra pass. If the header starts with ``record_no``, that field orders the
     records; otherwise their position in the files takes its place.
 
+    The files are scanned once and the result is staged. Columns in ``drop`` count toward the status but
+    are not kept.
+
     With ``multi_line``, a quoted field may hold line breaks. A file is then read by one task, so a large
     delivery should come in many files, and an unclosed quote swallows the records after it.
     """
     lines = files.read_lines(spark, paths, "csv_text", line_sep)
-    header = _shared_header(lines) or ",".join([RECORD_NO, *(schema or ())])
+    headers = Counter(files.first_lines(spark, lines.inputFiles(), line_sep))
+    if len(headers) > 1:
+        raise ValueError(f"The CSV files have different headers, such as {min(headers)!r} and {max(headers)!r}.")
+    header = next(iter(headers), None) or ",".join([RECORD_NO, *(schema or ())])
     fields = next(csv.reader([header]))
     numbered = fields[0] == RECORD_NO
     names = fields[1:] if numbered else fields
@@ -71,30 +82,31 @@ def read_records(
         if numbered:
             split = extend(split, record_no="bigint(_fields[0])", _fields=f"slice(_fields, 2, {len(names)})")
     else:
-        split = _split((_numbered_records if numbered else _line_records)(lines, header), len(names))
+        split = _split((_numbered_records if numbered else _all_lines)(lines, header), len(names))
     if schema is None:
         schema = _infer_types(split, names)
     if sorted(names) != sorted(schema):
         raise ValueError(f"The CSV header names {names}, but the schema names {list(schema)}.")
-    return _judge(split, {name: schema[name] for name in names})
+    judged = _judge(split, {name: schema[name] for name in names}, drop)
+    return stage(judged).df if multi_line or numbered else _without_headers(judged, headers.total())
 
 
-def parse_records(records: DataFrame, schema: Mapping[str, str]) -> DataFrame:
+def parse_records(records: DataFrame, schema: Mapping[str, str], drop: Sequence[str] = ()) -> DataFrame:
     """Split the column ``csv_text`` into typed fields and judge each record.
 
     ``status`` is 'bad_shape' (broken quoting or the wrong number of fields), 'bad_number',
     'incomplete' (a missing value) or 'complete'. The two bad kinds have null in every field, and
     only complete records give up their text.
     """
-    return _judge(_split(records, len(schema)), schema)
+    return _judge(_split(records, len(schema)), schema, drop)
 
 
 def rejected_records(records: DataFrame, condition: str) -> DataFrame:
     return records.where(condition).selectExpr(RECORD_NO, "csv_text", "status AS reason")
 
 
-def _judge(split: DataFrame, schema: Mapping[str, str]) -> DataFrame:
-    raw = [f"_fields[{index}]" for index in range(len(schema))]
+def _judge(split: DataFrame, schema: Mapping[str, str], drop: Sequence[str]) -> DataFrame:
+    raw, kept = [f"_fields[{index}]" for index in range(len(schema))], kept_columns(schema, drop)
     values = {f"_{index}": _typed(raw[index], kind) for index, kind in enumerate(schema.values())}
     unreadable = " OR ".join(f"({field} IS NOT NULL AND {value} IS NULL)" for field, value in zip(raw, values))
     status = f"""CASE
@@ -108,17 +120,25 @@ def _judge(split: DataFrame, schema: Mapping[str, str]) -> DataFrame:
         RECORD_NO,
         "if(status = 'complete', NULL, csv_text) AS csv_text",
         "status",
-        *(f"if({IS_MALFORMED}, NULL, {value}) AS {column(name)}" for name, value in zip(schema, values)),
+        *(f"if({IS_MALFORMED}, NULL, {value}) AS {column(name)}" for name, value in zip(schema, values) if name in kept),
+        *([_LIKE_HEADER] if _LIKE_HEADER in split.columns else []),
     )
 
 
-def _line_records(lines: DataFrame, header: str) -> DataFrame:
-    """All lines but the first of each file. Only lines that look like the header have to be ranked to tell."""
-    records = lines.withColumnRenamed("position", RECORD_NO)
-    may_open_file = f"{RECORD_NO}.split = 0 AND csv_text = {text(header)}"
-    place = f"row_number() OVER (PARTITION BY {RECORD_NO}.file ORDER BY {RECORD_NO}.row)"
-    strays = extend(records.where(may_open_file), _place=place).where("_place > 1").drop("_place")
-    return records.where(f"NOT ({may_open_file})").union(strays)
+def _all_lines(lines: DataFrame, header: str) -> DataFrame:
+    """Every line as a record, with a mark on those that may be the first of their file."""
+    like_header = f"position.split = 0 AND csv_text = {text(header)}"
+    return lines.selectExpr(f"position AS {RECORD_NO}", "csv_text", f"{like_header} AS {_LIKE_HEADER}")
+
+
+def _without_headers(judged: DataFrame, n_files: int) -> DataFrame:
+    """Stage the records and drop the first of each file. Marked lines are ranked only if a file has several."""
+    staged = stage(judged, n_marked=f"count_if({_LIKE_HEADER})")
+    records = staged.df.where(f"NOT {_LIKE_HEADER}")
+    if staged.figures["n_marked"] > n_files:
+        place = f"row_number() OVER (PARTITION BY {RECORD_NO}.file ORDER BY {RECORD_NO}.row)"
+        records = records.union(extend(staged.df.where(_LIKE_HEADER), _place=place).where("_place > 1").drop("_place"))
+    return records.drop(_LIKE_HEADER)
 
 
 def _numbered_records(lines: DataFrame, header: str) -> DataFrame:
@@ -141,15 +161,6 @@ def _multi_line_records(spark: SparkSession, paths: files.Paths, width: int, lin
     )
 
 
-def _shared_header(lines: DataFrame) -> str | None:
-    openings = lines.where("position.split = 0").selectExpr("position.file", "position.row", "csv_text")
-    headers = summarize(openings, ["file"], header="min_by(csv_text, row)")
-    first, last = headers.selectExpr("min(header)", "max(header)").first()
-    if first != last:
-        raise ValueError(f"The CSV files have different headers, such as {first!r} and {last!r}.")
-    return first
-
-
 def _split(records: DataFrame, width: int) -> DataFrame:
     """Add ``_fields``: the unquoted fields with nulls for missing values, or null for a bad shape."""
     shape = text(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")

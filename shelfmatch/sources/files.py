@@ -1,13 +1,19 @@
 """The file operations that DataFrames lack, on any file system Spark can reach."""
 
 import hashlib
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 Paths = str | Sequence[str]
 
 ROW_GROUP_BYTES = 8 << 20
+MAX_HEADER_BYTES = 1 << 20
+
+_OPEN_FILES = 16
 
 # Where a row of a file scan comes from. These values sort in file order.
 POSITION = """named_struct(
@@ -38,6 +44,24 @@ def read_lines(spark: SparkSession, paths: Paths, name: str, line_sep: str | Non
     return spark.read.text(as_list(paths), lineSep=line_sep).selectExpr(f"{POSITION} AS position", f"value AS {name}")
 
 
+def first_lines(spark: SparkSession, uris: Sequence[str], line_sep: str | None = None) -> Iterator[str]:
+    """The opening line of each file that has one, as a text scan would give it. No file is read any further."""
+    streams = getattr(spark._jvm, "org.apache.spark.sql.execution.datasources.CodecStreams")
+    reader, buffer = (getattr(spark._jvm, f"org.apache.hadoop.{name}") for name in ("util.LineReader", "io.Text"))
+
+    def first_line(uri: str) -> str | None:
+        (system, path), line = _locate(spark, unquote(uri)), buffer()
+        with closing(streams.createInputStream(system.getConf(), path)) as stream:
+            lines = reader(stream, line_sep.encode()) if line_sep else reader(stream)
+            consumed = lines.readLine(line, MAX_HEADER_BYTES, MAX_HEADER_BYTES)
+        if consumed >= MAX_HEADER_BYTES:
+            raise ValueError(f"No line ends in the first {MAX_HEADER_BYTES} bytes of {uri}.")
+        return line.toString().removeprefix("\ufeff") if consumed else None
+
+    with ThreadPoolExecutor(_OPEN_FILES) as pool:
+        yield from (line for line in pool.map(first_line, uris) if line is not None)
+
+
 def fingerprint(spark: SparkSession, paths: Paths, *settings: object) -> str:
     """A short token that changes when any of the files or settings does. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(as_list(paths))
