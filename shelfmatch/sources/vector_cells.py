@@ -9,7 +9,7 @@ from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.vector_lines import vector_snapshot
 
 # A catalog of fewer cells is scanned sooner than its cells are chosen.
-MIN_CELLS = 16
+MIN_CELLS = 32
 
 _ROW_GROUP_BYTES = 1 << 20
 
