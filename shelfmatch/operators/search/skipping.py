@@ -74,8 +74,8 @@ class StoredCells(NamedTuple):
 
 def assign_cells(vectors: DataFrame, to_unit: Step | None = None) -> DataFrame:
     """Add a ``cell`` that nearby vectors share, or with ``to_unit`` those of a like direction."""
-    points = _points(extend(vectors, original="vals"), to_unit)
-    _, placed = Cells.build(stage(points.selectExpr("item_id AS target_id", "names", "vals", "original", "0D AS scope")))
+    targets = vectors.selectExpr("item_id AS target_id", "names", "vals", "vals AS original", "0D AS scope")
+    _, placed = Cells.build(stage(_points(targets, to_unit)))
     return placed.df.selectExpr("xxhash64(cell) AS cell", "target_id AS item_id", "names", "original AS vals")
 
 

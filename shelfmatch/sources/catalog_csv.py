@@ -106,7 +106,7 @@ def rejected_records(records: DataFrame, condition: str) -> DataFrame:
 
 
 def _judge(split: DataFrame, schema: Mapping[str, str], drop: Sequence[str]) -> DataFrame:
-    raw, kept = [f"_fields[{index}]" for index in range(len(schema))], kept_columns(schema, drop)
+    raw = [f"_fields[{index}]" for index in range(len(schema))]
     values = {f"_{index}": _typed(raw[index], kind) for index, kind in enumerate(schema.values())}
     unreadable = " OR ".join(f"({field} IS NOT NULL AND {value} IS NULL)" for field, value in zip(raw, values))
     status = f"""CASE
@@ -115,12 +115,12 @@ def _judge(split: DataFrame, schema: Mapping[str, str], drop: Sequence[str]) ->
         WHEN {" OR ".join(f"{field} IS NULL" for field in raw)} THEN 'incomplete'
         ELSE 'complete'
     END"""
-    judged = extend(extend(split, **values), status=status)
+    judged, typed = extend(extend(split, **values), status=status), dict(zip(schema, values))
     return judged.selectExpr(
         RECORD_NO,
         "if(status = 'complete', NULL, csv_text) AS csv_text",
         "status",
-        *(f"if({IS_MALFORMED}, NULL, {value}) AS {column(name)}" for name, value in zip(schema, values) if name in kept),
+        *(f"if({IS_MALFORMED}, NULL, {typed[name]}) AS {column(name)}" for name in kept_columns(schema, drop)),
         *([_LIKE_HEADER] if _LIKE_HEADER in split.columns else []),
     )
 

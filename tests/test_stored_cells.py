@@ -34,7 +34,7 @@ def catalog():
     """Ragged vectors with both signs, and enough copies of the example items for their ties to span cells."""
     chance, ranges = random.Random(3), {"brand": (0, 900), "price": (-200, 700), "fabric": (1, 40), "fit": (1, 5)}
     items = {
-        item: {name: chance.randrange(*span) for name, span in ranges.items() if name == "fit" or chance.random() > 0.03}
+        item: {name: chance.randrange(*ranges[name]) for name in ranges if name == "fit" or chance.random() > 0.03}
         for item in range(1, 1200)
     }
     items |= dict.fromkeys([*range(60, 140), EXAMPLE_ITEM], items[EXAMPLE_PRODUCT])
