@@ -7,10 +7,11 @@ import pytest
 
 from shelfmatch.functions.sql import extend
 from shelfmatch.operators import embeddings, variants
-from shelfmatch.operators.approximate import audit, descent, postings, quantized, rescoring
+from shelfmatch.operators.approximate import audit, buckets, descent, postings, quantized, rescoring
 from shelfmatch.operators.profiles import user_profiles
 from shelfmatch.operators.ratings import histories
 from shelfmatch.operators.search import Criteria
+from shelfmatch.operators.similarity import as_targets
 from shelfmatch.operators.staging import stage
 from shelfmatch.plans import recommendations, similarity
 from shelfmatch.sources.store import Outputs
@@ -97,6 +98,30 @@ def test_probing_is_repeatable_and_a_crowd_of_copies_costs_only_the_budget(spark
     assert quality.method == "buckets" and quality.effort < len(matrix) / 3
 
 
+def test_a_query_reads_its_own_side_of_a_large_bucket(spark, monkeypatch, settings):
+    monkeypatch.setattr(buckets, "BLOCK_ROWS", 32)
+    monkeypatch.setattr(buckets, "_PARTS_PER_STEP", 5000)
+    settings({"spark.shelfmatch.search.cellRows": 1000})
+    units = unit(np.random.default_rng(4).normal(size=(6000, 6)))
+    targets = rescoring.with_hashed_names(as_targets(staged(spark, units)))
+    sample, _ = buckets.draw_for_fitting(targets)
+    locate = buckets.sketcher(sample)
+    hashing = buckets.Hashing(buckets.k_means(locate(sample), 4), locate)
+
+    def probed(index, budget, n_queries=200):
+        queries = targets.df.selectExpr("target_id AS query_id", "names", "vals", f"{budget}L AS budget")
+        lists = index.probe(stage(queries.where(f"query_id < {n_queries}")), ["query_id"], "10", 9)
+        return stage(lists.select("query_id", "rank", "target_id", "score")).df
+
+    scores, split = units[:200] @ units.T, buckets.Buckets(targets, hashing)
+    lists = probed(split, 250)
+    assert true_recall(lists, scores) > 0.9 and true_recall(probed(split, len(units)), scores) == 1
+    assert rows_of(probed(split, 250, n_queries=7)) == rows_of(lists.where("query_id < 7"))
+    assert true_recall(probed(buckets.Buckets(targets, hashing._replace(by_product=True)), 500), scores) > 0.9
+    monkeypatch.setattr(buckets, "MAX_PARTS", 1)
+    assert true_recall(probed(buckets.Buckets(targets, hashing), 250), scores) < 0.3
+
+
 def test_borderline_pairs_are_missed_only_within_the_recall(spark):
     originals = uniform_catalog(1500)
     nearby = originals + unit(np.random.default_rng(2).normal(size=originals.shape)) * 2.6
@@ -118,6 +143,7 @@ def test_a_query_reads_the_heaviest_postings_up_to_its_budget(spark):
 
 def test_rescoring_all_targets_in_many_tasks_equals_the_exact_search(spark, monkeypatch):
     monkeypatch.setattr(rescoring, "TASK_BYTES", 1 << 20)
+    monkeypatch.setattr(rescoring, "_PAIRS_PER_STEP", 500)
     queries, targets, criteria = random_vectors(40, 1), random_vectors(200, 2), Criteria(6, 5)
     left = stage(vector_frame(spark, queries))
     right = stage(vector_frame(spark, targets).withColumnRenamed("item_id", "target_id"))
