@@ -54,7 +54,8 @@ def barred_sets(pairs: Rows, placed: Rows) -> DataFrame:
 
 
 def with_barred(visits: Staged, sets: Rows) -> DataFrame:
-    return lookup(visits, sets, frame(sets).drop("barred").columns, "left", skewed=False)
+    met = lookup(visits, sets, frame(sets).drop("barred").columns, "left", skewed=False)
+    return extend(met, barred="coalesce(barred, array())")
 
 
 class Cells(NamedTuple):

@@ -65,10 +65,23 @@ def cogroup(left: DataFrame, right: DataFrame, tasks: int, by: Sequence[str], wo
             for batch in work(group.select(sides[0]).filter(marks), group.select(sides[1]).filter(marks.is_null())):
                 yield batch.cast(layout)
 
-    both = extend(extend(left, is_left="true").unionByName(right, allowMissingColumns=True), task="int(task)")
+    both = extend(stacked(extend(left, is_left="true"), right), task="int(task)")
     return both.repartitionById(tasks, "task").groupBy("task", *by).applyInArrow(work_on_group, schema)
 
 
+def stacked(upper: DataFrame, lower: DataFrame) -> DataFrame:
+    """The rows of both tables. A column that one of them lacks is null there, or empty if it holds lists.
+
+    Sending a run of null lists to Python takes time quadratic in its length, as each row revisits the nulls before it.
+    """
+    empty = {name: f"CAST(array() AS {kind})" for name, kind in upper.dtypes + lower.dtypes if kind.startswith("array")}
+
+    def padded(rows: DataFrame) -> DataFrame:
+        return extend(rows, **{name: sql for name, sql in empty.items() if name not in rows.columns})
+
+    return padded(upper).unionByName(padded(lower), allowMissingColumns=True)
+
+
 def layout_of(rows: DataFrame) -> str:
     return ", ".join(f"{name} {kind}" for name, kind in rows.dtypes)
 
