@@ -36,6 +36,9 @@ BLANKS = b" \t"
 SCREENED_SIZES = (2, 3)
 SCREEN_BYTES = 128 << 20
 
+# Every word carries its stretch as the key of its window, so a stretch begins at most this many windows.
+STRETCH_WINDOWS = 16
+
 # An update of a counter travels as 32 bits: its place in its segment, and the amount.
 _AMOUNT_BITS = 12
 _MAX_AMOUNT = (1 << _AMOUNT_BITS) - 1
@@ -89,7 +92,7 @@ def count_phrases(
         raise ValueError("Both max_words and min_count must be at least 1.")
     lang = F.make_valid_utf8(F.coalesce(F.col(column(lang_col)).cast("string"), F.lit(UNKNOWN_LANGUAGE)))
     texts = docs.select(lang.alias("lang"), F.xxhash64(lang).alias("salt"), text_of(text_col).alias("text"))
-    stretches = _count_stretches(texts, _frequent_slots(texts, min_count, screen_bytes))
+    stretches = _count_stretches(texts, _frequent_slots(texts, min_count, screen_bytes), max_words)
     return _prefix_counts(_longest_windows(stretches, max_words)).where(f"occurrences >= {min_count} OR size = 0")
 
 
@@ -196,14 +199,14 @@ def _frequent_slots(texts: DataFrame, min_count: int, screen_bytes: int) -> np.n
     return frequent.ravel()
 
 
-def _count_stretches(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _count_stretches(texts: DataFrame, frequent: np.ndarray, max_words: int) -> DataFrame:
     """Each distinct ``stretch`` of words without a rare phrase, whose first ``starts`` words begin a window."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in merged(batches, _STEP_BYTES):
             tokens = _Tokens.of(batch)
-            begins, starts, ends = _stretches(tokens, shared.value)
+            begins, starts, ends = _shortened(*_stretches(tokens, shared.value), max_words)
             first_bytes = tokens.words.starts[begins]
             lengths = tokens.words.starts[ends] - 1 - first_bytes
             spelled = np.frombuffer(tokens.words.joined, np.uint8)[runs(first_bytes, lengths)]
@@ -230,3 +233,11 @@ def _stretches(tokens: _Tokens, frequent: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = np.minimum.accumulate(limits[::-1])[::-1][tokens.is_word]
     firsts = np.flatnonzero(np.diff(ends, prepend=-1))
     return places[tokens.is_word][firsts], np.diff(firsts, append=len(ends)), ends[firsts]
+
+
+def _shortened(begins: np.ndarray, starts: np.ndarray, ends: np.ndarray, max_words: int) -> tuple[np.ndarray, ...]:
+    """Cut long stretches into short ones, each of which runs on as far as its last window does."""
+    cuts = -(-starts // STRETCH_WINDOWS)
+    skipped = runs(np.zeros_like(cuts), cuts) * STRETCH_WINDOWS
+    begins, starts = np.repeat(begins, cuts) + skipped, np.minimum(np.repeat(starts, cuts) - skipped, STRETCH_WINDOWS)
+    return begins, starts, np.minimum(np.repeat(ends, cuts), begins + starts + max_words - 1)

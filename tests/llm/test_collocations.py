@@ -92,3 +92,11 @@ def test_scores_are_exact_beyond_64_bits(spark):
 def test_tables_without_words_have_no_phrases(spark, no_docs):
     assert mine_collocations(no_docs, top=5).collect() == []
     assert count_phrases(documents(spark, [(1, None), (2, ""), (3, " . ")]), min_count=1).collect() == []
+
+
+def test_a_long_text_of_frequent_words_without_punctuation_counts_whole(spark):
+    words = ["buy", "cheap", "shoes"] * 100_000
+    docs = spark.createDataFrame([("en", " ".join(words))], "lang string, text string")
+    windows = (words[start : start + size] for size in range(1, 6) for start in range(len(words) - size + 1))
+    expected = {"": len(words), **Counter(map(" ".join, windows))}
+    assert {row.phrase: row.occurrences for row in count_phrases(docs).collect()} == expected
