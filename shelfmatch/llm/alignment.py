@@ -13,6 +13,7 @@ with one space in front. For each batch of texts:
 import json
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -55,7 +56,7 @@ def align_tokens(
 
     The spelling of a special token is plain text. A text has no tokens if it is null or empty, or if
     either tokenizer does not reproduce its bytes. Rows are independent, so repeated ones get equal results
-    and an empty table stays empty. A long text is aligned whole, in about 150 times its size in memory.
+    and an empty table stays empty. A long text is encoded whole, and multiplied in segments that split no group.
     The new columns replace any of the same names.
     """
     files = read_vocabulary(tokenizer_path), read_vocabulary(model_path)
@@ -120,8 +121,12 @@ class Tokens(NamedTuple):
     def owners(self) -> np.ndarray:
         return np.repeat(np.arange(len(self.firsts) - 1), np.diff(self.firsts))
 
-    def byte_incidence(self, spellings: pa.Array) -> Csr:
-        return Csr.of_ranges(offsets_of(pc.binary_length(spellings).to_numpy()[self.ids]))
+    def byte_offsets(self, spellings: pa.Array) -> np.ndarray:
+        return offsets_of(pc.binary_length(spellings).to_numpy()[self.ids])
+
+    def segments(self, cuts: np.ndarray) -> Iterator["Tokens"]:
+        """The ids between each two cuts, as a text of their own."""
+        return (Tokens(self.ids[start:end], np.array([0, end - start])) for start, end in pairwise(cuts))
 
 
 class Alignment:
@@ -182,17 +187,36 @@ class Aligner:
 
     def columns(self, texts: pa.Array, details: bool) -> list[pa.Array]:
         """What ``align_tokens`` adds for a batch of texts."""
-        steps = [step.summary(self._numerals) + (step.details() if details else []) for step in self._align(texts)]
-        return [pa.concat_arrays(list(map(pa.array, parts))) for parts in zip(*steps)]
-
-    def _align(self, texts: pa.Array) -> Iterator[Alignment]:
+        steps = [
+            _one_text([self._align(*segment, details) for segment in self._segments(a, b)])
+            if is_long
+            else self._align(a, b, details)
+            for a, b, is_long in self._steps(texts)
+        ]
+        return list(map(pa.concat_arrays, zip(*steps)))
+
+    def _steps(self, texts: pa.Array) -> Iterator[tuple[Tokens, Tokens, bool]]:
+        """The tokens of a few texts at a time, and whether that is a single long one."""
         spaced = pa.array([f" {text}" if text else "" for text in texts.to_pylist()], pa.large_string())
         sides = Tokens(*self._a.encode(spaced)), self._pieces(spaced)
         faithful = sides[0].spell(spaced, self._a_bytes) & sides[1].spell(spaced, self._b_bytes)
-        firsts = np.flatnonzero(np.diff(raw_bytes(spaced)[1][:-1] // _STEP_BYTES, prepend=-1))
+        cuts = raw_bytes(spaced)[1]
+        is_long = np.diff(cuts) > _STEP_BYTES
+        firsts = np.flatnonzero(is_long | (np.diff(cuts[:-1] // _STEP_BYTES, prepend=-1) > 0))
         for first, wanted in zip(firsts, np.split(faithful, firsts[1:])):
-            a, b = (side.of_texts(first, wanted) for side in sides)
-            yield Alignment(a, b, a.byte_incidence(self._a_bytes) @ b.byte_incidence(self._b_bytes).transposed())
+            yield *(side.of_texts(first, wanted) for side in sides), is_long[first] and wanted[0]
+
+    def _segments(self, a: Tokens, b: Tokens) -> Iterator[tuple[Tokens, Tokens]]:
+        """Cut a text about once per step where tokens of both kinds end, so that its product is block-diagonal."""
+        a_offsets, b_offsets = a.byte_offsets(self._a_bytes), b.byte_offsets(self._b_bytes)
+        common = a_offsets[np.isin(a_offsets, b_offsets, kind="table")]
+        cuts = np.unique(common[np.searchsorted(common, [*range(0, common[-1], _STEP_BYTES), common[-1]])])
+        return zip(a.segments(np.searchsorted(a_offsets, cuts)), b.segments(np.searchsorted(b_offsets, cuts)))
+
+    def _align(self, a: Tokens, b: Tokens, details: bool) -> list[pa.Array]:
+        left, right = Csr.of_ranges(a.byte_offsets(self._a_bytes)), Csr.of_ranges(b.byte_offsets(self._b_bytes))
+        aligned = Alignment(a, b, left @ right.transposed())
+        return list(map(pa.array, aligned.summary(self._numerals) + (aligned.details() if details else [])))
 
     def _pieces(self, texts: pa.Array) -> Tokens:
         """The B tokens. If no piece reaches from a word into the space after it, equal words are encoded once."""
@@ -209,6 +233,25 @@ class Aligner:
         return Tokens(pieces.values.to_numpy(), pieces.offsets.to_numpy()[np.searchsorted(cuts, text_cuts)])
 
 
+def _one_text(segments: list[list[pa.Array]]) -> list[pa.Array]:
+    """Join the columns of a text's consecutive segments into one row."""
+    columns = list(map(pa.concat_arrays, zip(*segments)))
+    sizes, (groups, links, *details) = [counts.to_numpy() for counts in columns[:4]], columns[4:]
+    a_id, b_id, n = (lists.flatten().to_numpy() for lists in links.flatten())
+    summed = Csr.of_entries(a_id.astype(np.int64), b_id, n, int(a_id.max()) + 1, int(b_id.max()) + 1)
+    fields = {"a_id": summed.rows().astype(np.int32), "b_id": summed.columns, "n": summed.values}
+    row = [*(pa.array([counts.sum()]) for counts in sizes), pc.binary_join(lists_of(groups, [0, len(groups)]), ";")]
+    row.append(_parallel_lists(fields, [0, len(summed.values)]))
+    if not details:
+        return row
+    *ids, overlaps = details
+    fields = {field.name: lists.flatten().to_numpy() for field, lists in zip(overlaps.type, overlaps.flatten())}
+    segment = overlaps.field("a").value_parent_indices().to_numpy()
+    fields |= {side: fields[side] + offsets_of(counts).astype(np.int32)[segment] for side, counts in zip("ab", sizes)}
+    row += [lists_of(side.flatten(), [0, counts.sum()]) for side, counts in zip(ids, sizes)]
+    return [*row, _parallel_lists(fields, [0, len(segment)])]
+
+
 def _entry_bytes(definition: dict) -> pa.Array:
     if (definition.get("decoder") or {}).get("type") != "ByteLevel":
         raise ValueError("The first tokenizer must be a byte-level one.")

@@ -1,5 +1,6 @@
 import hashlib
 import itertools
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -16,7 +17,7 @@ from shelfmatch.llm import alignment, jobs
 from shelfmatch.llm.alignment import Aligner, align_tokens, count_pairs, score_links
 from shelfmatch.llm.csr import Csr
 from shelfmatch.llm.vocabularies import read_vocabulary, vocabulary_path
-from tests.llm.corpora import documents, unordered, with_clashing_columns
+from tests.llm.corpora import documents, prose, unordered, with_clashing_columns
 from tests.llm.test_token_files import FRAGMENTS
 
 pytestmark = pytest.mark.usefixtures("vocabularies")
@@ -97,7 +98,9 @@ def test_the_sparse_product_equals_the_dense_one(data):
     assert (dense == left @ right.T).all() and len(product.values) == np.count_nonzero(dense)
 
 
-def test_overlaps_groups_and_links_of_tricky_texts_equal_brute_force(paths, plain_spans):
+@pytest.mark.parametrize("step_bytes", [alignment._STEP_BYTES, 7])
+def test_overlaps_groups_and_links_of_tricky_texts_equal_brute_force(paths, plain_spans, monkeypatch, step_bytes):
+    monkeypatch.setattr(alignment, "_STEP_BYTES", step_bytes)
     aligner = Aligner(*map(read_vocabulary, paths))
     fragments = st.sampled_from([*FRAGMENTS, "▁", "<s>", "<0x41>", "aaaaaaa", "     "])
 
@@ -134,6 +137,15 @@ def test_a_huge_group_is_counted_without_listing_its_links(spark, paths, plain_s
     assert unordered(found) == list(enumerate(expected)) and max(expected) > 10**9
 
 
+def test_a_long_text_never_has_all_its_matrices_in_memory(paths, plain_spans):
+    aligner, text = Aligner(*map(read_vocabulary, paths)), prose(5, 2000) * 80
+    tracemalloc.start()
+    groups = aligner.columns(pa.array(["short", text, "short"]), details=False)[4]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert groups[1].as_py() == spelled(plain_groups(*plain_spans(text))) and peak < 50 * len(text)
+
+
 def test_tied_pairs_are_all_best(spark):
     links = "links struct<a_id: array<int>, b_id: array<int>, n: array<bigint>>"
     aligned = spark.createDataFrame([(([1, 1, 1], [5, 6, 7], [1, 9, 1]),), (([1, 1], [5, 7], [1, 1]),)], links)
