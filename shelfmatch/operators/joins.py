@@ -42,7 +42,7 @@ def lookup(facts: Rows, details: Rows, on: str | Sequence[str], how: str = "inne
     return salted_join(facts, details.df, keys, how)
 
 
-def having_keys(rows: DataFrame, named: Staged, key: str) -> DataFrame:
+def having_keys(rows: DataFrame, named: Staged, key: str, skewed: bool = True) -> DataFrame:
     """The rows whose ``key`` occurs in ``named``.
 
     A short list of ids becomes a filter. Unlike a join, that reaches the scan, which can then skip
@@ -50,7 +50,7 @@ def having_keys(rows: DataFrame, named: Staged, key: str) -> DataFrame:
     """
     ids = named.df.select(column(key))
     if not _is_listable(named, [key]):
-        return lookup(rows, named.part(ids.distinct()), key, "left_semi")
+        return lookup(rows, named.part(ids.distinct()), key, "left_semi", skewed)
     listed = ", ".join(f"{number}L" for number in ids.toArrow()[0].drop_null().unique().to_pylist())
     return rows.where(f"{column(key)} IN ({listed or 'NULL'})")
 

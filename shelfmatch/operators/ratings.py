@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize, text
-from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.staging import stage
 
 PAIR = ["user_id", "item_id"]
@@ -32,6 +32,17 @@ def sound_events(events: DataFrame) -> DataFrame:
     return distinct_events(sound_ratings(events))
 
 
+def unseen_events(events: DataFrame, history: DataFrame) -> DataFrame:
+    """The sound events whose ``event_id`` the history lacks, each once.
+
+    Only the history's row groups within the delivered range of ids are read, and only delivered ids leave the scan.
+    """
+    arriving = stage(sound_events(events), low="coalesce(min(event_id), 0)", high="coalesce(max(event_id), 0)")
+    nearby = history.select("event_id").where("event_id BETWEEN {low} AND {high}".format(**arriving.figures))
+    repeated = having_keys(nearby, arriving, "event_id", skewed=False)
+    return lookup(arriving.df, arriving.part(repeated), "event_id", "left_anti", skewed=False)
+
+
 def append_rating(ratings: DataFrame, user_id: int, item_id: int, rating: float) -> DataFrame:
     """Add one rating for the length of a call. An earlier rating of the same item stays."""
     if not R.MIN_STARS <= rating <= R.MAX_STARS:

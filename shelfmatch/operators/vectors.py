@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import column, extend, extend_once, summarize, text
 from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.joins import having_keys, lookup
+from shelfmatch.operators.staging import stage
 
 
 def check_vectors(stored: DataFrame) -> DataFrame:
@@ -132,7 +134,19 @@ def standardize(vectors: DataFrame) -> DataFrame:
 
 
 def merge_vectors(current: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Replace or add whole vectors. ``action`` says what that did to each item."""
+    """Replace or add whole vectors. ``action`` says what that did to each item.
+
+    If the arriving ids are few enough to broadcast, the vectors of all other items are not shuffled.
+    """
+    delivery = stage(arriving)
+    ids = stage(delivery.part(delivery.df.select("item_id")))
+    if not ids.is_small:
+        return _merged(current, delivery.df)
+    kept = lookup(current, ids, "item_id", "left_anti").selectExpr("item_id", "'kept' AS action", "names", "vals")
+    return _merged(having_keys(current, ids, "item_id"), delivery.df).unionByName(kept)
+
+
+def _merged(current: DataFrame, arriving: DataFrame) -> DataFrame:
     old = current.selectExpr("item_id", "names AS old_names", "vals AS old_vals")
     return old.join(arriving, "item_id", "full").selectExpr(
         "item_id",

@@ -5,7 +5,8 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from shelfmatch.operators.ratings import rating_rows
+from shelfmatch.operators.ratings import rating_rows, unseen_events
+from shelfmatch.operators.vectors import merge_vectors
 from shelfmatch.plans import ratings as rating_jobs
 from shelfmatch.plans import refresh
 from shelfmatch.plans.recommendations import recommend
@@ -21,6 +22,57 @@ from tests.support import assert_same_rows, rows_of, stated
 TIMES = shops.NOON, shops.NOON
 
 
+def rows_counted(result, metric, step):
+    """Run a query, and add up a metric over the steps of its plan whose names begin with ``step``."""
+
+    def total(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        own = node.metrics().apply(metric).value() if node.nodeName().startswith(step) else 0
+        return own + sum(total(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return total(result._jdf.queryExecution().executedPlan())
+
+
+def test_a_delivery_is_held_only_against_the_stored_events_near_its_ids(spark, tmp_path):
+    def events(*ids):
+        return spark.range(*ids).selectExpr("id AS event_id", "id % 50 AS user_id", "id AS item_id", "3D AS rating")
+
+    events(0, 200_000, 1, 20).write.parquet(str(tmp_path / "history"))
+    delivery = events(197_000, 200_002)
+    unseen = unseen_events(delivery.union(delivery), spark.read.parquet(str(tmp_path / "history")))
+    assert rows_counted(unseen, "numOutputRows", "Scan parquet") in range(3000, 10_001)
+    assert rows_of(unseen) == rows_of(events(200_000, 200_002))
+
+
+def test_a_small_export_shuffles_no_other_vectors(spark, settings):
+    def catalog(ids, value):
+        return spark.range(*ids).selectExpr("id AS item_id", "array('price') AS names", f"array({value}) AS vals")
+
+    current, arriving = catalog((5000,), "1D"), catalog((4998, 5001), "double(id % 2)")
+    merged = merge_vectors(current, arriving)
+    assert rows_counted(merged, "shuffleRecordsWritten", "Exchange") == 5
+    assert [row[1] for row in sorted(rows_of(merged))] == [*["kept"] * 4998, "updated", "unchanged", "inserted"]
+    settings({"spark.shelfmatch.maxBroadcastBytes": -1})
+    assert rows_of(merge_vectors(current, arriving)) == rows_of(merged)
+
+
+def test_an_export_merged_by_a_stopped_update_still_reaches_the_lists(spark, tmp_path, stopped_at):
+    toy, out_dir = shops.toy_rows(), str(tmp_path / "out")
+    stored = {"item_vectors": toy["item_vectors"], "ratings": toy["ratings"][::10]}
+    changes = {5: {"brand": 900.0, "price": 1.0}, 6: {"brand": 1.0, "price": 900.0}}
+    exports = {item: {"vector_lines": [(1, json.dumps(values | {"ItemID": item}))]} for item, values in changes.items()}
+    with stopped_at(f"{out_dir}/profile_changes"):
+        refresh.refresh_recommendations(spark, shops.write(tmp_path / "first", stored, exports[5]), out_dir)
+    lists = refresh.refresh_recommendations(spark, shops.write(tmp_path / "second", stored, exports[6]), out_dir)
+    vectors = dict(toy["item_vectors"]) | {item: shops.entries(**values) for item, values in changes.items()}
+    afresh = shops.write(tmp_path / "afresh", stored | {"item_vectors": vectors.items()})
+    assert_same_rows(lists.drop("old_rank").toArrow(), stated("recommend_all_users", afresh))
+
+
 def test_one_history_is_read_from_one_row_group(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     ratings = spark.range(400_000).selectExpr("id % 5000 * 2 AS user_id", "xxhash64(id) AS item_id", "3D AS rating")
