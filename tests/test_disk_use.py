@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 
 from shelfmatch.operators import staging
+from shelfmatch.operators.approximate import buckets, rescoring
 from shelfmatch.operators.search import Criteria, cells, find_matches, geometry
 from shelfmatch.operators.staging import stage, stage_as_files
 from tests.support import dot, rows_of, vector_frame
@@ -81,3 +82,17 @@ def test_tiny_weights_travel_only_where_they_can_decide_a_match():
 
     assert kept(Criteria(6, 5), 50.0) == [["a"], ["a", "tiny"]]
     assert kept(Criteria(6, 5), 1e35) == kept(Criteria(6, 5, min_overlap=2), 50.0) == [["a", "tiny"]] * 2
+
+
+def test_probes_store_a_query_once_and_are_ranked_wave_by_wave(spark, many_cells, settings, staged):
+    settings({staging.WAVE_SETTING: 1})
+    queries, targets = whole_vectors(120, 3), whole_vectors(400, 4)
+    left, right = (rescoring.with_hashed_names(stage(vector_frame(spark, side))) for side in (queries, targets))
+    right = right.view(right.df.withColumnRenamed("item_id", "target_id"))
+    sample, _ = buckets.draw_for_fitting(right)
+    locate = buckets.sketcher(sample)
+    index = buckets.Buckets(right, buckets.Hashing(buckets.k_means(locate(sample), 12), locate))
+    found = index.probe(left.view(left.df.selectExpr("*", "400L AS budget")), ["item_id"], "5", 6)
+    assert sorted(rows_of(found.drop("rank"))) == best_pairs(queries, targets, 5)
+    assert max(table.rows for table in staged if "budget" in table.df.columns) == len(queries)
+    assert sum("rank" in table.df.columns for table in staged) > 1
