@@ -2,6 +2,7 @@
 
 import random
 import time
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -96,3 +97,15 @@ def test_probes_store_a_query_once_and_are_ranked_wave_by_wave(spark, many_cells
     assert sorted(rows_of(found.drop("rank"))) == best_pairs(queries, targets, 5)
     assert max(table.rows for table in staged if "budget" in table.df.columns) == len(queries)
     assert sum("rank" in table.df.columns for table in staged) > 1
+
+
+def test_rescoring_sends_large_targets_in_waves(spark, settings, monkeypatch, staged):
+    settings({staging.WAVE_SETTING: 1})
+    queries, targets = whole_vectors(30, 5), whole_vectors(200, 6)
+    left, right = stage(vector_frame(spark, queries)), stage(as_targets(spark, targets))
+    monkeypatch.setattr(rescoring, "TASK_BYTES", right.nbytes - 1)
+    proposals = left.df.selectExpr("item_id", "sequence(item_id, 199L, 3L) AS candidates")
+    found = rescoring.rescore(replace(left, nbytes=5 * right.nbytes), proposals, right, ["item_id"], Criteria(6, 5))
+    expected = best_pairs(queries, targets, 5, lambda query, target: target in range(query, 200, 3))
+    assert sorted(rows_of(found.drop("rank"))) == expected
+    assert sum("rank" in table.df.columns for table in staged) > 2
