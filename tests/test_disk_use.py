@@ -109,3 +109,20 @@ def test_rescoring_sends_large_targets_in_waves(spark, settings, monkeypatch, st
     expected = best_pairs(queries, targets, 5, lambda query, target: target in range(query, 200, 3))
     assert sorted(rows_of(found.drop("rank"))) == expected
     assert sum("rank" in table.df.columns for table in staged) > 2
+
+
+def test_many_scattered_candidates_do_not_each_cost_a_copy_of_their_vector(spark, monkeypatch):
+    queries, targets, copies = whole_vectors(30, 7), whole_vectors(200, 8), []
+
+    def counting(asking, offered, *rest, cogroup=rescoring.cogroup):
+        copies.append(offered.count())
+        return cogroup(asking, offered, *rest)
+
+    left, right = stage(vector_frame(spark, queries)), stage(as_targets(spark, targets))
+    monkeypatch.setattr(rescoring, "TASK_BYTES", right.nbytes // 2 + 1)
+    monkeypatch.setattr(rescoring, "cogroup", counting)
+    proposals = left.df.where("item_id <> 4").selectExpr("item_id", "sequence(item_id, 199L, 2L) AS candidates")
+    found = rescoring.rescore(left, proposals, right, ["item_id"], Criteria(6, 5))
+    expected = best_pairs(queries, targets, 5, lambda query, target: query != 4 and target in range(query, 200, 2))
+    assert sorted(rows_of(found.drop("rank"))) == expected
+    assert sum(copies) <= 2 * len(targets)
