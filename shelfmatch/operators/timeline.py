@@ -1,11 +1,16 @@
 """What was known when each rating arrived, for training tables that do not leak the future.
 
-An event's past is all stored ratings and the events received strictly before it. Everything here is a
-running total over ranges of time, so a guest account or a bestseller is worked on by many tasks.
+An event's past is all stored ratings and the events received strictly before it. Counts, means and the
+profiles of busy users are running totals over ranges of time, so a guest account or a bestseller is worked on
+by many tasks. A short timeline is replayed in one task, which saves shuffling a row per event and feature.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from shelfmatch.functions.sql import extend, summarize
@@ -14,10 +19,16 @@ from shelfmatch.operators.ordering import running_before
 from shelfmatch.operators.profiles import LOG_ABS, SIGN, TERMS, add_terms, profile_terms
 from shelfmatch.operators.ratings import PAIR, rating_rows
 from shelfmatch.operators.recommender import DIGITS
+from shelfmatch.operators.search.kernel import Entries
+from shelfmatch.operators.search.lanes import cogroup
 from shelfmatch.operators.staging import Staged, stage
 from shelfmatch.operators.vectors import explode_features
-from shelfmatch.session import concurrently
+from shelfmatch.session import concurrently, parallelism
 
+# A user with more events than this is busy.
+SHORT_TIMELINE = 128
+
+_TASK_BYTES = 32 << 20
 _MOMENT = ["user_id", "step"]
 
 
@@ -78,8 +89,63 @@ def _past(events: Staged, history: Staged, side: str) -> DataFrame:
 
 
 def _scores(events: Staged, history: Staged, vectors: Staged, common: Sequence[str]) -> DataFrame:
-    ends = stage(summarize(events.df, ["user_id"], last_step="max(step)"))
-    stored = extend(profile_terms(lookup(history, ends, "user_id", "left_semi"), vectors, common=common), step="-1L")
+    events = events.view(events.df.select("event_id", *PAIR, "rating", "step"))
+    ends = stage(summarize(events.df, ["user_id"], last_step="max(step)", n_events="count(*)"))
+    stored = stage(profile_terms(lookup(history, ends, "user_id", "left_semi"), vectors, common=common))
+    busy = stage(ends.df.where(f"n_events > {SHORT_TIMELINE}").drop("n_events"))
+
+    load = stored.nbytes + events.rows * vectors.nbytes / max(vectors.rows, 1)
+    tasks = max(parallelism(events.df.sparkSession), math.ceil(load / _TASK_BYTES))
+    rated, held = (lookup(side, busy, "user_id", "left_anti") for side in (events, stored))
+    sides = lookup(rated, vectors, "item_id"), held
+    sides = (extend(side, task=f"pmod(xxhash64(user_id), {tasks})") for side in sides)
+    dots = cogroup(*sides, tasks, [], _replay, "event_id bigint, dot double")
+    if busy.rows:
+        rated, held = (lookup(side, busy, "user_id", "left_semi") for side in (events, stored))
+        dots = dots.unionByName(_running_dots(stage(rated), extend(held, step="-1L"), busy, vectors))
+    return dots.selectExpr("event_id", f"round(dot, {DIGITS}) AS score")
+
+
+def _replay(events: pa.Table, stored: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The ``dot`` of each event's vector with its user's profile, which starts from the ``stored`` terms.
+
+    Terms are held as the number of factors, that of negative ones, and a logarithm, which a zero makes -inf.
+    """
+    events = events.sort_by([(name, "ascending") for name in (*_MOMENT, "event_id")])
+    stored, vocabulary = stored.sort_by("user_id"), pc.unique(pc.list_flatten(events["names"]))
+    entries, codes = Entries.of(events, vocabulary), pc.index_in(stored["feature"], vocabulary).fill_null(-1).to_numpy()
+    opening = np.column_stack([stored[name].to_numpy() for name in ("n_factors", "n_negative", "log_sum")])
+    opening[stored["n_zero"].to_numpy() > 0, 2] = -np.inf
+    with np.errstate(divide="ignore"):
+        logs = np.log(np.abs(entries.vals)) + np.log(events["rating"].to_numpy())[entries.rows]
+    added = np.column_stack([np.ones_like(logs), entries.vals < 0, logs])
+
+    users, firsts, counts = np.unique(events["user_id"].to_numpy(), return_index=True, return_counts=True)
+    lows, highs = (np.searchsorted(stored["user_id"].to_numpy(), users, side) for side in ("left", "right"))
+    starts, steps = np.searchsorted(entries.rows, np.arange(len(events) + 1)), events["step"].to_numpy()
+    before, peak = np.empty_like(added), np.empty_like(logs)
+    for first, last, held in zip(firsts, firsts + counts, map(slice, lows, highs)):
+        own = slice(starts[first], starts[last])
+        rows, (features, columns) = entries.rows[own] - first, np.unique(entries.codes[own], return_inverse=True)
+        places = np.minimum(np.searchsorted(features, codes[held]), len(features) - 1)
+        touched = features[places] == codes[held]
+        terms = np.zeros((last - first + 1, len(features), 3))
+        terms[0, places[touched]], terms[rows + 1, columns] = opening[held][touched], added[own]
+        # Simultaneous events all see the totals before the first of them.
+        totals, past = terms.cumsum(axis=0), np.searchsorted(steps[first:last], steps[first:last])[rows]
+        # A feature without factors is not in the profile yet, and has no weight.
+        totals[totals[..., 0] == 0, 2] = -np.inf
+        untouched_peak = opening[held][~touched, 2].max(initial=-np.inf)
+        before[own], peak[own] = totals[past, columns], totals[..., 2].max(axis=1, initial=untouched_peak)[past]
+
+    n_factors, n_negative, log_abs = before.T
+    weights = (1 - 2 * (n_negative % 2)) * np.exp(log_abs - np.where(peak == -np.inf, 0, peak))
+    dots, shared = (np.bincount(entries.rows, amounts, len(events)) for amounts in (entries.vals * weights, n_factors))
+    yield pa.record_batch({"event_id": events["event_id"].to_numpy()[shared > 0], "dot": dots[shared > 0]})
+
+
+def _running_dots(events: Staged, stored: DataFrame, ends: Staged, vectors: Staged) -> DataFrame:
+    """Like ``_replay``, for timelines of any length."""
     changes = stage(stored.unionByName(profile_terms(rating_rows(events.df), vectors, keys=_MOMENT)))
     # Every feature also gets a row at its user's last step. Each row then tells the terms since the row before it.
     closing = lookup(changes.df.select("user_id", "feature").distinct(), ends, "user_id", skewed=False)
@@ -95,4 +161,4 @@ def _scores(events: Staged, history: Staged, vectors: Staged, common: Sequence[s
     scaled = lookup(events.view(events.df.select("event_id", "item_id", *_MOMENT)), peaks(spans, moments), _MOMENT)
     shared = lookup(explode_features(lookup(scaled, vectors, "item_id")), states, [*_MOMENT, "feature"])
     weight = f"coalesce(({SIGN}) * exp({LOG_ABS} - peak), 0)"
-    return summarize(shared, ["event_id"], score=f"round(sum(value * {weight}), {DIGITS})")
+    return summarize(shared, ["event_id"], dot=f"sum(value * {weight})")

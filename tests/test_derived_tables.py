@@ -8,12 +8,22 @@ import numpy as np
 import pytest
 
 from shelfmatch.cli import jobs
-from shelfmatch.operators.timeline import peaks
+from shelfmatch.operators.ratings import histories
+from shelfmatch.operators.staging import stage
+from shelfmatch.operators.timeline import peaks, point_in_time_examples
 from shelfmatch.plans.catalog import one_hot_catalog
 from shelfmatch.plans.learning import embed_item_vectors
 from shelfmatch.sources.store import Outputs
 from tests import shops
-from tests.support import assert_job_matches_statement, assert_same_rows, centered_vectors, dot, rows_of, stated
+from tests.support import (
+    assert_job_matches_statement,
+    assert_same_rows,
+    centered_vectors,
+    dot,
+    rows_of,
+    stated,
+    vector_frame,
+)
 
 # Details as JSON, most of them broken on purpose.
 DETAILS = [
@@ -88,6 +98,14 @@ def test_peaks_equal_the_unrolled_spans(spark):
     assert {(user, step): peak for user, step, peak in found.collect()} == expected
 
 
+def test_a_feature_has_no_weight_before_its_first_rating(spark):
+    vectors = vector_frame(spark, {0: {"a": 0.25}, 1: {"a": 2.0, "b": 5.0}, 2: {"b": -3.0, "c": 7.0}, 3: {"d": 1.0}})
+    rated = "id AS event_id", "1L AS user_id", "id AS item_id", "1D AS rating", "timestamp_seconds(id) AS received_at"
+    events, history = spark.range(1, 4).selectExpr(*rated), histories(spark.range(1).selectExpr(*rated))
+    examples = point_in_time_examples(stage(events), stage(history), stage(vectors))
+    assert dict(examples.select("event_id", "score").collect()) == {1: 2.0, 2: -3.0, 3: None}
+
+
 def test_examples_ignore_simultaneous_events_of_a_hot_user(spark, tmp_path, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     toy = shops.toy_rows()

@@ -3,6 +3,7 @@
 import random
 import time
 from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import numpy as np
@@ -13,7 +14,8 @@ from shelfmatch.operators import staging
 from shelfmatch.operators.approximate import buckets, rescoring
 from shelfmatch.operators.search import Criteria, cells, find_matches, geometry
 from shelfmatch.operators.staging import stage, stage_as_files
-from tests.support import dot, rows_of, vector_frame
+from tests import shops
+from tests.support import assert_job_matches_statement, dot, rows_of, vector_frame
 
 
 @pytest.fixture
@@ -126,3 +128,15 @@ def test_many_scattered_candidates_do_not_each_cost_a_copy_of_their_vector(spark
     expected = best_pairs(queries, targets, 5, lambda query, target: query != 4 and target in range(query, 200, 2))
     assert sorted(rows_of(found.drop("rank"))) == expected
     assert sum(copies) <= 2 * len(targets)
+
+
+def test_only_busy_users_have_their_profiles_stored_event_by_event(spark, tmp_path, staged):
+    toy = shops.toy_rows()
+    events = [
+        (number, user if number % 3 else 999, item, stars, None, shops.NOON + timedelta(seconds=number % 5))
+        for number, user, item, stars, *_ in toy["rating_events"][:600]
+    ]
+    data_dir = shops.write(tmp_path, toy | {"rating_events": events}, shops.awkward_rows())
+    assert_job_matches_statement(spark, "point_in_time_examples", data_dir)
+    (states,) = (table.df for table in staged if "changed_at" in table.df.columns)
+    assert rows_of(states.select("user_id").distinct()) == [(999,)]
