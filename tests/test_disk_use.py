@@ -10,8 +10,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shelfmatch.operators import staging
+from shelfmatch.operators import similarity, staging
 from shelfmatch.operators.approximate import buckets, rescoring
+from shelfmatch.operators.ratings import histories
 from shelfmatch.operators.search import Criteria, cells, find_matches, geometry
 from shelfmatch.operators.staging import stage, stage_as_files
 from tests import shops
@@ -140,3 +141,18 @@ def test_only_busy_users_have_their_profiles_stored_event_by_event(spark, tmp_pa
     assert_job_matches_statement(spark, "point_in_time_examples", data_dir)
     (states,) = (table.df for table in staged if "changed_at" in table.df.columns)
     assert rows_of(states.select("user_id").distinct()) == [(999,)]
+
+
+def test_a_user_who_rated_everything_counts_without_pairing_everything(spark, monkeypatch):
+    formed = []
+
+    def counting(*sides, dot_products=similarity.dot_products):
+        formed.append((pairs := dot_products(*sides)).count())
+        return pairs
+
+    monkeypatch.setattr(similarity, "dot_products", counting)
+    guest = spark.range(300).selectExpr("-1L AS user_id", "id AS item_id", "5D AS rating")
+    ratings = guest.union(spark.range(300).selectExpr("id DIV 2", "id", "1D"))
+    found = similarity.co_rated_neighbors(histories(ratings), spark.range(3).toDF("item_id"), 10)
+    assert rows_of(found) == [(0, 1, 1, 1.0, 2), (1, 1, 0, 1.0, 2), (2, 1, 3, 1.0, 2)]
+    assert formed == [6]
