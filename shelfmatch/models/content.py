@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from shelfmatch.functions.ratings import clamp_stars
 from shelfmatch.functions.sql import column, extend, text
 from shelfmatch.models import ridge
-from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.joins import lookup, lookup_by_group
 from shelfmatch.operators.staging import stage
 from shelfmatch.operators.vectors import feature_summary, to_columns
 from shelfmatch.sources.store import Outputs
@@ -43,7 +43,7 @@ class ContentModel:
         scales = feature_summary(vectors).where(f"feature IN ({', '.join(map(text, features))}) AND stddev_value > 0")
         known = {row.feature: (row.mean_value, row.stddev_value) for row in scales.collect()}
         means, deviations = map(list, zip(*(known.get(name, (0.0, 1.0)) for name in features)))
-        examples = lookup(history, _inputs(vectors, features, means, deviations), "item_id")
+        examples = lookup_by_group(history, _inputs(vectors, features, means, deviations), "item_id", "user_id")
         inputs = ridge.elements("inputs", len(features) + 1)
         by_user = stage(ridge.normal_equations(examples, ["user_id"], inputs, "rating_sum", "n_ratings")).df
         shared = ridge.solve_one(ridge.pooled(by_user, len(inputs)), [1e-6] + [TASTE_PENALTY] * len(features))

@@ -4,6 +4,7 @@ import pytest
 
 from shelfmatch.functions.sql import extend
 from shelfmatch.models import ridge
+from shelfmatch.models.content import ContentModel
 from shelfmatch.models.user_weights import fit_user_weights
 from shelfmatch.operators.joins import lookup
 
@@ -37,3 +38,9 @@ def test_user_weights_are_summed_in_one_task_unless_the_user_is_busy(spark, as_i
 def test_a_salted_lookup_sorts_only_for_the_join_itself(spark, as_if_huge, history, capsys):
     lookup(history, spark.range(499).toDF("item_id"), "item_id").explain()
     assert capsys.readouterr().out.count("- Sort [") == 2
+
+
+def test_the_content_model_sums_a_user_in_one_task_unless_the_user_is_busy(spark, as_if_huge, history, tasks_per_user):
+    vectors = spark.range(499).selectExpr("id AS item_id", "array('a') AS names", "array(double(id)) AS vals")
+    ContentModel.fit(history, vectors, ["a"])
+    assert tasks_per_user.pop(0) > 1 and set(tasks_per_user.values()) == {1}
