@@ -15,6 +15,8 @@ from shelfmatch.operators.approximate import buckets, rescoring
 from shelfmatch.operators.ratings import histories
 from shelfmatch.operators.search import Criteria, cells, find_matches, geometry
 from shelfmatch.operators.staging import stage, stage_as_files
+from shelfmatch.session import SHUFFLE_CLEANUP_SETTING
+from shelfmatch.sources.store import Outputs
 from tests import shops
 from tests.support import assert_job_matches_statement, dot, rows_of, vector_frame
 
@@ -49,19 +51,23 @@ def best_pairs(queries, targets, k, allowed=lambda query, target: True):
     return sorted(rows)
 
 
-@pytest.mark.parametrize("keep", [stage, stage_as_files])
+def published(rows):
+    return stage(Outputs(rows.sparkSession).publish("rows", rows))
+
+
+@pytest.mark.parametrize("keep", [stage, stage_as_files, published])
 def test_a_staged_table_leaves_no_shuffle_files_behind(spark, keep):
     folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
 
     def shuffle_files():
         return {file for folder in folders for file in Path(folder.getPath()).glob("*/shuffle_*.data")}
 
-    before, cleanup = shuffle_files(), spark.conf.get(staging._SHUFFLE_CLEANUP_SETTING)
+    before, cleanup = shuffle_files(), spark.conf.get(SHUFFLE_CLEANUP_SETTING)
     table, deadline = keep(spark.range(100).repartition(3, "id")), time.monotonic() + 10
     while shuffle_files() - before and time.monotonic() < deadline:
         time.sleep(0.1)
     assert not shuffle_files() - before
-    assert table.df.count() == 100 and spark.conf.get(staging._SHUFFLE_CLEANUP_SETTING) == cleanup
+    assert table.df.count() == 100 and spark.conf.get(SHUFFLE_CLEANUP_SETTING) == cleanup
 
 
 def test_a_query_is_stored_once_however_many_cells_it_visits(spark, many_cells, settings, staged):
