@@ -71,3 +71,10 @@ def test_one_normalization_is_searched_to_its_end_before_the_other(spark, toy_di
     monkeypatch.setattr(recommender, "recommend_to_all", noting)
     assert_job_matches_statement(spark, "compare_normalizations", toy_dir)
     assert finished == [0, 1]
+
+
+def test_a_large_lookup_gets_tasks_in_proportion_to_its_size(spark, nothing_is_small, skewed):
+    facts = stage(skewed)
+    joined = joins.lookup(facts, spark.range(499).toDF("item_id"), "item_id")
+    assert rows_of(joined.select(skewed.columns)) == rows_of(skewed)
+    assert tasks_of(joined) >= facts.nbytes / staging.SHARE_BYTES > 10
