@@ -78,3 +78,15 @@ def test_a_large_lookup_gets_tasks_in_proportion_to_its_size(spark, nothing_is_s
     joined = joins.lookup(facts, spark.range(499).toDF("item_id"), "item_id")
     assert rows_of(joined.select(skewed.columns)) == rows_of(skewed)
     assert tasks_of(joined) >= facts.nbytes / staging.SHARE_BYTES > 10
+
+
+def test_only_busy_users_are_followed_past_the_first_page_of_the_chart(spark, calls, monkeypatch):
+    monkeypatch.setattr(popularity, "PAGE_PLACES", 8)
+    rated = {0: set(range(30)) - {2, 17}, 1: {0, 1, 2, 3, 4}, 2: {0, 20}, 3: {0, 1, 2, 3, 4, 5, 8}, 4: set(range(6))}
+    history = stage(spark.createDataFrame([(user, item) for user in rated for item in rated[user]], ratings.PAIR))
+    chart, tables = spark.range(40).selectExpr("id AS item_id", "99 - id AS n_raters"), calls(staging, "_with_size")
+    lists = popularity.popular_unrated(stage(spark.range(5).toDF("user_id")), chart, history, 3)
+    expected = {(user, item) for user in rated for item in sorted(set(range(40)) - rated[user])[:3]}
+    assert set(rows_of(lists.select(ratings.PAIR))) == expected
+    (taken,) = (table.df for table in tables if "taken" in table.df.columns)
+    assert rows_of(taken.where("page > 0").select("user_id").distinct()) == [(0,), (3,)]
