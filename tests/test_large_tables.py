@@ -90,3 +90,11 @@ def test_only_busy_users_are_followed_past_the_first_page_of_the_chart(spark, ca
     assert set(rows_of(lists.select(ratings.PAIR))) == expected
     (taken,) = (table.df for table in tables if "taken" in table.df.columns)
     assert rows_of(taken.where("page > 0").select("user_id").distinct()) == [(0,), (3,)]
+
+
+def test_hybrid_lists_store_no_copy_of_the_rated_pairs(spark, toy_dir, calls):
+    tables, shop = calls(staging, "_with_size"), Shop(spark, toy_dir)
+    lists = learning.hybrid_recommendations(spark, toy_dir, tolerance=10)
+    assert not any(table.df.columns == ratings.PAIR for table in tables)
+    for name in ("ratings", "rating_events"):
+        assert lists.count() and lists.join(ratings.sound_ratings(shop.table(name)), ratings.PAIR).isEmpty()
