@@ -98,3 +98,22 @@ def test_hybrid_lists_store_no_copy_of_the_rated_pairs(spark, toy_dir, calls):
     assert not any(table.df.columns == ratings.PAIR for table in tables)
     for name in ("ratings", "rating_events"):
         assert lists.count() and lists.join(ratings.sound_ratings(shop.table(name)), ratings.PAIR).isEmpty()
+
+
+def neighbours_in_one_cell(leaf_rows):
+    """Search 4,000 random directions for the ten nearest to 200 of them, and check the lists by brute force."""
+    vals = np.random.default_rng(0).normal(size=(4000, 6))
+    vals /= np.linalg.norm(vals, axis=1, keepdims=True)
+    rows = [{"target_id": n, "names": list("abcdef"), "vals": row, "scope": 0.0} for n, row in enumerate(vals)]
+    limits = {"slack": 0.0, "depth": 10, "floor": -np.inf, "floor_id": 2**62}
+    queries = pa.Table.from_pylist([row | limits | {"query": row["target_id"]} for row in rows[:200]])
+    targets = pa.Table.from_pylist([row | {"cell": ""} for row in reversed(rows)])
+    found = pa.Table.from_batches(leaves.match_by_leaf(queries, targets, ["query"], Criteria(9, 10), leaf_rows))
+    best = np.argsort(-vals[:200] @ vals.T)[:, :10]
+    assert {row[:2] for row in rows_of(found)} == {(query, target) for query in range(200) for target in best[query]}
+
+
+def test_vectors_are_not_decoded_again_for_every_leaf(calls):
+    decoded = calls(kernel.Entries, "of")
+    neighbours_in_one_cell(leaf_rows=16)
+    assert sum(entries.n_rows for entries in decoded) <= 2 * (4000 + 200)
