@@ -9,7 +9,7 @@ import pytest
 from shelfmatch.functions.sql import extend
 from shelfmatch.models import feature_weights
 from shelfmatch.models.factors import BIAS_PENALTY, FACTOR_PENALTY, FactorModel
-from shelfmatch.operators import joins, popularity, profiles, ratings, recommender, sampling, staging
+from shelfmatch.operators import blocks, joins, popularity, profiles, ratings, recommender, sampling, staging
 from shelfmatch.operators.search import Criteria, cells, find_matches, kernel, leaves
 from shelfmatch.operators.search.matching import as_offered
 from shelfmatch.operators.staging import stage
@@ -42,6 +42,7 @@ def calls(monkeypatch):
 @pytest.fixture
 def nothing_is_small(settings, monkeypatch):
     settings({staging.BROADCAST_SETTING: -1, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 300_000)
     monkeypatch.setattr(staging, "SHARE_BYTES", 50_000)
 
 
@@ -117,3 +118,15 @@ def test_vectors_are_not_decoded_again_for_every_leaf(calls):
     decoded = calls(kernel.Entries, "of")
     neighbours_in_one_cell(leaf_rows=16)
     assert sum(entries.n_rows for entries in decoded) <= 2 * (4000 + 200)
+
+
+@pytest.mark.parametrize("combine", profiles.TERMS)
+def test_terms_by_block_equal_those_by_row(spark, nothing_is_small, skewed, calls, combine):
+    vectors = {item: values | {f"räre{item % 70}": item % 3} for item, values in whole_vectors(450, 1, "abc").items()}
+    history, catalog = ratings.rating_rows(skewed), vector_frame(spark, vectors)
+    dealt = calls(blocks.Blocks, "of")
+    terms = profiles.profile_terms(history, catalog, combine, common=["a", "b"])
+    assert_same_rows(terms.toArrow(), profiles.profile_terms(history, catalog, combine).toArrow())
+    homes = dict(rows_of(dealt[0].facts.select("user_id", "_first").distinct().groupBy("user_id").count()))
+    assert homes.pop(0) > 1 and min(homes.values()) == 1
+    assert profiles.profile_terms(history.limit(0), catalog, combine, common=["a"]).isEmpty()
