@@ -130,3 +130,9 @@ def test_terms_by_block_equal_those_by_row(spark, nothing_is_small, skewed, call
     homes = dict(rows_of(dealt[0].facts.select("user_id", "_first").distinct().groupBy("user_id").count()))
     assert homes.pop(0) > 1 and min(homes.values()) == 1
     assert profiles.profile_terms(history.limit(0), catalog, combine, common=["a"]).isEmpty()
+
+
+def test_pairs_meet_their_vectors_once_however_many_steps_the_fit_takes(spark, toy_dir, calls):
+    joined, steps = calls(blocks.Blocks, "gather"), calls(feature_weights, "_moves")
+    learning.learn_similarity_weights(spark, toy_dir)
+    assert len(steps) > 2 and len(joined) == len(["fitted", "held out"])
