@@ -132,6 +132,21 @@ def test_terms_by_block_equal_those_by_row(spark, nothing_is_small, skewed, call
     assert profiles.profile_terms(history.limit(0), catalog, combine, common=["a"]).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_bytes", [-1, 1 << 20])
+def test_weighted_cosines_are_right_with_few_weights_and_with_many(spark, nothing_is_small, settings, broadcast_bytes):
+    vectors = {item: values | {f"rare{item % 7}": 2} for item, values in whole_vectors(50, 2, "ab").items()}
+    ends = "if(id % 2 = 0, 0, id % 53) AS item_id", "if(id % 3 = 0, 1, id % 51) AS other_id"
+    pairs, weights = spark.range(3000).selectExpr(*ends, "double(id) AS star_gap"), {"a": 4.0, "rare1": 0.25}
+    compared = feature_weights.Compared.of(pairs, vector_frame(spark, vectors))
+    settings({staging.BROADCAST_SETTING: broadcast_bytes})
+    table = stage(spark.createDataFrame(weights.items(), ["feature", "weight"]))
+    survey = feature_weights._with_cosines(compared, table)
+    found = survey(lambda some: pa.record_batch({"a": some.star_gap, "b": some.cosine}), "a double, b double")
+    scaled = {item: {name: x * weights.get(name, 1) ** 0.5 for name, x in v.items()} for item, v in vectors.items()}
+    expected = {gap: cosine(scaled[a], scaled[b]) for a, b, gap in rows_of(pairs) if max(a, b) < 50}
+    assert found.count() == len(expected) and dict(rows_of(found)) == pytest.approx(expected)
+
+
 def test_pairs_meet_their_vectors_once_however_many_steps_the_fit_takes(spark, toy_dir, calls):
     joined, steps = calls(blocks.Blocks, "gather"), calls(feature_weights, "_moves")
     learning.learn_similarity_weights(spark, toy_dir)
