@@ -151,3 +151,17 @@ def test_pairs_meet_their_vectors_once_however_many_steps_the_fit_takes(spark, t
     joined, steps = calls(blocks.Blocks, "gather"), calls(feature_weights, "_moves")
     learning.learn_similarity_weights(spark, toy_dir)
     assert len(steps) > 2 and len(joined) == len(["fitted", "held out"])
+
+
+def test_factors_fitted_by_block_solve_their_ridge_regressions(spark, nothing_is_small, skewed, calls):
+    history = ratings.histories(skewed.toDF("item_id", "user_id", "rating"))
+    tiled = calls(blocks.Blocks, "staged")
+    model = FactorModel.fit(history, tolerance=10)
+    assert len(tiled) == 1 and 1 < tiled[0].facts.count() <= tiled[0].count ** 2
+    users, rated = {user: rest for user, *rest in model.users.df.collect()}, history.collect()
+    for item, bias, factors in model.items.df.collect():
+        rows = [row for row in rated if row.item_id == item]
+        x = np.array([[1, *users[row.user_id][1]] for row in rows])
+        y = [row.rating_sum / row.n_ratings - model.mean - users[row.user_id][0] for row in rows]
+        penalties = np.diag([BIAS_PENALTY] + [FACTOR_PENALTY] * model.rank)
+        assert [bias, *factors] == pytest.approx(np.linalg.solve(x.T @ x + penalties, x.T @ y))
