@@ -165,3 +165,9 @@ def test_factors_fitted_by_block_solve_their_ridge_regressions(spark, nothing_is
         y = [row.rating_sum / row.n_ratings - model.mean - users[row.user_id][0] for row in rows]
         penalties = np.diag([BIAS_PENALTY] + [FACTOR_PENALTY] * model.rank)
         assert [bias, *factors] == pytest.approx(np.linalg.solve(x.T @ x + penalties, x.T @ y))
+
+
+def test_score_order_from_profiles_by_block(spark, toy_dir, nothing_is_small, calls):
+    joined = calls(blocks.Blocks, "gather")
+    assert_job_matches_statement(spark, "evaluate_score_order", toy_dir)
+    assert len(joined) == 1
