@@ -171,3 +171,10 @@ def test_score_order_from_profiles_by_block(spark, toy_dir, nothing_is_small, ca
     joined = calls(blocks.Blocks, "gather")
     assert_job_matches_statement(spark, "evaluate_score_order", toy_dir)
     assert len(joined) == 1
+
+
+def test_wide_targets_get_cells_of_fewer_rows(spark, monkeypatch):
+    targets = stage(as_offered(as_targets(spark, whole_vectors(400, 3, [f"name{n}" for n in range(100)]))))
+    monkeypatch.setattr(cells, "CELL_BYTES", targets.nbytes // 8)
+    _, placed = cells.Cells.build(targets)
+    assert max(size for _, size in rows_of(placed.df.groupBy("cell").count())) <= 2 * 400 // 8
