@@ -178,3 +178,10 @@ def test_wide_targets_get_cells_of_fewer_rows(spark, monkeypatch):
     monkeypatch.setattr(cells, "CELL_BYTES", targets.nbytes // 8)
     _, placed = cells.Cells.build(targets)
     assert max(size for _, size in rows_of(placed.df.groupBy("cell").count())) <= 2 * 400 // 8
+
+
+def test_profiles_by_block_are_scaled_without_a_further_shuffle(spark, toy_dir, nothing_is_small, calls, capsys):
+    weights = calls(profiles, "user_profiles")
+    assert_job_matches_statement(spark, "user_profile", toy_dir)
+    (keys,) = shuffles_in(weights[0], capsys)
+    assert "feature" not in keys
