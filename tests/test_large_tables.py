@@ -185,3 +185,13 @@ def test_profiles_by_block_are_scaled_without_a_further_shuffle(spark, toy_dir,
     assert_job_matches_statement(spark, "user_profile", toy_dir)
     (keys,) = shuffles_in(weights[0], capsys)
     assert "feature" not in keys
+
+
+@pytest.mark.parametrize(("min_score", "scoutings"), [(0.9999, 0), (-0.9, 1)])
+def test_a_high_threshold_saves_the_scouting(spark, many_cells, calls, min_score, scoutings):
+    vectors = {n: {"x": np.cos(n**1.1 / 150), "y": np.sin(n**1.1 / 150)} for n in range(400)}
+    scouted, criteria = calls(cells.Cells, "scout"), Criteria(6, 2, min_score)
+    found = find_matches(vector_frame(spark, vectors), as_targets(spark, vectors), ["item_id"], criteria)
+    expected = [row for row in best_pairs(vectors, vectors, 2) if row[2] >= min_score]
+    assert sorted(rows_of(found.drop("rank"))) == expected
+    assert len(scouted) == scoutings
