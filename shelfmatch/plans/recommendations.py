@@ -153,7 +153,7 @@ def recommend_ratio_batch(spark: SparkSession, data_dir: str, k: int = LIST_LENG
 def explain_recommendations(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, n_reasons: int = 3) -> DataFrame:
     """Name the features that contribute most to each item recommended for a request."""
     shop = Shop(spark, data_dir)
-    (requests, history), catalog = shop.requests_and_history(), shop.centered_vectors()
+    (requests, history), catalog = shop.requests_and_history(), stage(shop.centered_vectors())
     weights = stage(recommender.request_profiles(requests, catalog, history)).df
     lists = recommender.recommend(weights, catalog, history, k, REQUEST)
     reasons = recommender.strongest_reasons(lists, weights, catalog, REQUEST, n_reasons)

@@ -195,3 +195,14 @@ def test_a_high_threshold_saves_the_scouting(spark, many_cells, calls, min_score
     expected = [row for row in best_pairs(vectors, vectors, 2) if row[2] >= min_score]
     assert sorted(rows_of(found.drop("rank"))) == expected
     assert len(scouted) == scoutings
+
+
+def test_a_few_queries_are_scanned_however_many_targets_they_bar(spark, settings, calls):
+    settings({staging.BROADCAST_SETTING: 5000})
+    queries, targets, built = whole_vectors(5, 4), whole_vectors(300, 5), calls(cells.Cells, "build")
+    pairs = {(query, target) for query in (0, 2, 9) for target in range(310) if (query + target) % 7}
+    barred = stage(spark.createDataFrame(sorted(pairs) * 2, ["item_id", "target_id"]))
+    asked, offered = vector_frame(spark, queries), as_targets(spark, targets)
+    found = find_matches(asked, offered, ["item_id"], Criteria(6, 5), barred=barred)
+    assert sorted(rows_of(found.drop("rank"))) == best_pairs(queries, targets, 5, lambda *pair: pair not in pairs)
+    assert not built
