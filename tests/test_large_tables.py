@@ -206,3 +206,11 @@ def test_a_few_queries_are_scanned_however_many_targets_they_bar(spark, settings
     found = find_matches(asked, offered, ["item_id"], Criteria(6, 5), barred=barred)
     assert sorted(rows_of(found.drop("rank"))) == best_pairs(queries, targets, 5, lambda *pair: pair not in pairs)
     assert not built
+
+
+def test_an_audit_counts_pairs_in_tasks_of_bounded_size(spark, nothing_is_small, skewed, calls):
+    tables, items = calls(staging, "_with_size"), spark.range(499).selectExpr("id AS item_id", "string(NULL) AS reason")
+    counts = ratings.audit(skewed, spark.range(1, 40).toDF("user_id"), items)
+    assert ("unknown_user", 5000, 1, 499) in rows_of(counts)
+    (pairs,) = (table.df for table in tables if "defect" in table.df.columns)
+    assert tasks_of(pairs) > 10
