@@ -214,3 +214,15 @@ def test_an_audit_counts_pairs_in_tasks_of_bounded_size(spark, nothing_is_small,
     assert ("unknown_user", 5000, 1, 499) in rows_of(counts)
     (pairs,) = (table.df for table in tables if "defect" in table.df.columns)
     assert tasks_of(pairs) > 10
+
+
+def test_the_score_to_beat_rises_while_the_leaves_are_searched(monkeypatch):
+    scored = []
+
+    def counting(queries, targets, *rest):
+        scored.append(len(queries) * len(targets))
+        return kernel.match_block(queries, targets, *rest)
+
+    monkeypatch.setattr(leaves, "match_block", counting)
+    neighbours_in_one_cell(leaf_rows=8)
+    assert sum(scored) < 200 * 4000 / 16
