@@ -226,3 +226,13 @@ def test_the_score_to_beat_rises_while_the_leaves_are_searched(monkeypatch):
     monkeypatch.setattr(leaves, "match_block", counting)
     neighbours_in_one_cell(leaf_rows=8)
     assert sum(scored) < 200 * 4000 / 16
+
+
+def test_a_requester_with_a_long_history_does_not_cost_an_index(spark, tmp_path, settings, calls):
+    toy = shops.toy_rows(n_users=3)
+    requests = [(number, user, 7, 5.0, shops.NOON) for number, user in enumerate([999, 999, 1, 555])]
+    rows = {"ratings": toy["ratings"] + [(999, item, 2.0) for item in range(20, 250)], "rec_requests": requests}
+    settings({staging.BROADCAST_SETTING: 8000})
+    built = calls(cells.Cells, "build")
+    assert_job_matches_statement(spark, "new_rating_impact", shops.write(tmp_path, toy | rows))
+    assert not built
