@@ -236,3 +236,9 @@ def test_a_requester_with_a_long_history_does_not_cost_an_index(spark, tmp_path,
     built = calls(cells.Cells, "build")
     assert_job_matches_statement(spark, "new_rating_impact", shops.write(tmp_path, toy | rows))
     assert not built
+
+
+def test_pair_scores_from_profiles_by_block(spark, toy_dir, nothing_is_small, calls):
+    joined = calls(blocks.Blocks, "gather")
+    assert_job_matches_statement(spark, "score_user_item_pairs", toy_dir)
+    assert len(joined) == 1
