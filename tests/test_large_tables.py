@@ -242,3 +242,10 @@ def test_pair_scores_from_profiles_by_block(spark, toy_dir, nothing_is_small, ca
     joined = calls(blocks.Blocks, "gather")
     assert_job_matches_statement(spark, "score_user_item_pairs", toy_dir)
     assert len(joined) == 1
+
+
+def test_user_totals_keep_a_users_items_together(spark, nothing_is_small, skewed, capsys):
+    totals = ratings.user_totals(skewed, like=skewed)
+    plain = "SELECT user_id, count(*), count(DISTINCT item_id), sum(rating) FROM {rows} GROUP BY user_id"
+    assert not any("item_id" in keys for keys in shuffles_in(totals, capsys))
+    assert rows_of(totals) == rows_of(spark.sql(plain, rows=skewed))
