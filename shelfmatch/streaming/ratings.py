@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfmatch.functions import ratings as R
 from shelfmatch.functions.sql import extend, summarize
 from shelfmatch.operators import profiles
+from shelfmatch.operators.joins import is_few
 from shelfmatch.operators.ordering import top_k
 from shelfmatch.operators.ratings import (
     PAIR,
@@ -52,7 +53,8 @@ def maintain_profiles(events: DataFrame, ratings: DataFrame, vectors: Rows, stre
         terms.start(profiles.profile_terms(rating_rows(ratings), vectors, common=CORE_FEATURES))
 
     def update(batch: Staged, number: int) -> None:
-        terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors), number)
+        common = () if is_few(batch) else CORE_FEATURES
+        terms.update(profiles.profile_terms(batch.view(rating_rows(batch.df)), vectors, common=common), number)
 
     stream.run("profiles", sound_events(events), update)
     return live_profiles(stream.outputs)
@@ -64,7 +66,11 @@ def live_profiles(outputs: Outputs) -> DataFrame:
 
 
 def _terms_table(outputs: Outputs) -> ChangeTable:
-    return ChangeTable(outputs.table("live_profiles"), lambda parts: profiles.add_terms(parts.drop("batch")))
+    def merge(parts: DataFrame) -> DataFrame:
+        # Dealt by user alone, the terms are added up and scaled after one shuffle.
+        return profiles.add_terms(parts.drop("batch").repartition(*profiles.USER))
+
+    return ChangeTable(outputs.table("live_profiles"), merge)
 
 
 def serve_recommendations(

@@ -249,3 +249,8 @@ def test_user_totals_keep_a_users_items_together(spark, nothing_is_small, skewed
     plain = "SELECT user_id, count(*), count(DISTINCT item_id), sum(rating) FROM {rows} GROUP BY user_id"
     assert not any("item_id" in keys for keys in shuffles_in(totals, capsys))
     assert rows_of(totals) == rows_of(spark.sql(plain, rows=skewed))
+
+
+def test_live_profiles_are_read_with_one_shuffle(spark, toy_dir, tmp_path, nothing_is_small, capsys):
+    assert_job_matches_statement(spark, "stream_user_profiles", toy_dir, out_dir=str(tmp_path))
+    assert len(shuffles_in(live_profiles(Outputs(spark, str(tmp_path))), capsys)) == 1
