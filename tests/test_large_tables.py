@@ -254,3 +254,10 @@ def test_user_totals_keep_a_users_items_together(spark, nothing_is_small, skewed
 def test_live_profiles_are_read_with_one_shuffle(spark, toy_dir, tmp_path, nothing_is_small, capsys):
     assert_job_matches_statement(spark, "stream_user_profiles", toy_dir, out_dir=str(tmp_path))
     assert len(shuffles_in(live_profiles(Outputs(spark, str(tmp_path))), capsys)) == 1
+
+
+def test_the_serving_index_from_profiles_by_block(spark, toy_dir, settings, calls):
+    settings({staging.BROADCAST_SETTING: 60_000})
+    joined = calls(blocks.Blocks, "gather")
+    assert_job_matches_statement(spark, "stream_recommendations", toy_dir)
+    assert len(joined) == 1
