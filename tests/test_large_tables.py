@@ -261,3 +261,9 @@ def test_the_serving_index_from_profiles_by_block(spark, toy_dir, settings, call
     joined = calls(blocks.Blocks, "gather")
     assert_job_matches_statement(spark, "stream_recommendations", toy_dir)
     assert len(joined) == 1
+
+
+def test_profile_sizes_from_profiles_by_block(spark, toy_dir, nothing_is_small, calls):
+    joined = calls(blocks.Blocks, "gather")
+    assert_job_matches_statement(spark, "profile_size", toy_dir)
+    assert len(joined) == 1
