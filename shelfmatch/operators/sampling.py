@@ -1,12 +1,15 @@
 """Seeded sample ratings, to exercise a catalog before real ratings exist."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shelfmatch.functions.draws import distinct_positions, uniform_integer
 from shelfmatch.functions.ratings import MAX_STARS, MIN_STARS
 from shelfmatch.functions.sql import extend
-from shelfmatch.operators.joins import lookup
+from shelfmatch.operators.blocks import Blocks
 from shelfmatch.operators.ordering import number_rows
+from shelfmatch.operators.search.lanes import layout_of
+from shelfmatch.operators.staging import tasks_for
 from shelfmatch.session import parallelism
 
 
@@ -25,15 +28,22 @@ def sample_items_per_user(quotas: DataFrame, items: DataFrame, seed: int) -> Dat
     """Draw each user's quota without replacement from ``items``, whose ids are unique.
 
     Users draw positions in the sorted catalog, so the work grows with the sample alone.
+    All rows of a user end up in one partition.
     """
     catalog = number_rows(items.select("item_id"), ["item_id"], "position")
-    largest = quotas.selectExpr("coalesce(max(quota), 0)").first()[0]
+    largest, total = quotas.selectExpr("coalesce(max(quota), 0)", "coalesce(sum(quota), 0)").first()
     if largest > catalog.rows:
         raise ValueError(f"Cannot draw {largest} different items for a user from a catalog of {catalog.rows}.")
     positions = distinct_positions("quota", catalog.rows, seed, "user_id")
-    spread = quotas.where("quota > 0").repartition(parallelism(quotas.sparkSession), "user_id")
+    nbytes = max(total, catalog.rows) * catalog.bytes_per_row
+    tasks = tasks_for(quotas, nbytes) or parallelism(quotas.sparkSession)
+    spread = quotas.where("quota > 0").repartition(tasks, "user_id")
     drawn = spread.selectExpr("user_id", f"explode({positions}) AS position")
-    return lookup(drawn, catalog, "position", skewed=False).select("user_id", "item_id")
+    if catalog.is_small:
+        return drawn.join(F.broadcast(catalog.df), "position").select("user_id", "item_id")
+    layout = f"{layout_of(quotas.select('user_id'))}, {layout_of(items.select('item_id'))}"
+    blocks = Blocks.of(drawn, ["user_id", "position"], nbytes, skewed=False)
+    return blocks.gather(catalog.df, "position", lambda pairs: pairs.to_batches(), layout)
 
 
 def assign_ratings(pairs: DataFrame, seed: int) -> DataFrame:

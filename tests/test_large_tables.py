@@ -267,3 +267,12 @@ def test_profile_sizes_from_profiles_by_block(spark, toy_dir, nothing_is_small,
     joined = calls(blocks.Blocks, "gather")
     assert_job_matches_statement(spark, "profile_size", toy_dir)
     assert len(joined) == 1
+
+
+def test_a_sample_lies_by_user_whether_or_not_the_catalog_is_broadcast(spark, request):
+    users, items = spark.range(60).toDF("user_id"), spark.range(900).selectExpr("id * 7 AS item_id")
+    expected = rows_of(sampling.sample_ratings(users, items, 100, 200, 42))
+    request.getfixturevalue("nothing_is_small")
+    drawn = sampling.sample_ratings(users, items, 100, 200, 42)
+    assert rows_of(drawn) == expected and tasks_of(drawn) > 1
+    assert extend(drawn, task="spark_partition_id()").select("user_id", "task").distinct().count() == 60
