@@ -9,16 +9,27 @@ import pytest
 from shelfmatch.functions.sql import extend
 from shelfmatch.models import feature_weights
 from shelfmatch.models.factors import BIAS_PENALTY, FACTOR_PENALTY, FactorModel
-from shelfmatch.operators import blocks, joins, popularity, profiles, ratings, recommender, sampling, staging
+from shelfmatch.operators import (
+    blocks,
+    evaluation,
+    joins,
+    popularity,
+    profiles,
+    ratings,
+    recommender,
+    sampling,
+    staging,
+)
 from shelfmatch.operators.search import Criteria, cells, find_matches, kernel, leaves
 from shelfmatch.operators.search.matching import as_offered
 from shelfmatch.operators.staging import stage
-from shelfmatch.plans import learning
+from shelfmatch.plans import learning, recommendations
 from shelfmatch.plans.shop import Shop
 from shelfmatch.sources.store import Outputs
 from shelfmatch.streaming.ratings import live_profiles
+from shelfmatch.streaming.serving import ServingIndex
 from tests import shops
-from tests.support import assert_job_matches_statement, assert_same_rows, cosine, rows_of, vector_frame
+from tests.support import assert_job_matches_statement, assert_same_rows, cosine, dot, rows_of, stated, vector_frame
 from tests.test_disk_use import as_targets, best_pairs, whole_vectors
 
 
@@ -276,3 +287,20 @@ def test_a_sample_lies_by_user_whether_or_not_the_catalog_is_broadcast(spark, re
     drawn = sampling.sample_ratings(users, items, 100, 200, 42)
     assert rows_of(drawn) == expected and tasks_of(drawn) > 1
     assert extend(drawn, task="spark_partition_id()").select("user_id", "task").distinct().count() == 60
+
+
+def test_histories_and_their_chains_get_tasks_in_proportion_to_their_size(spark, request, skewed, tmp_path):
+    shop = Shop(spark, shops.write(tmp_path, {"ratings": rows_of(skewed)}))
+    units = stage(vector_frame(spark, whole_vectors(450, 1)))
+    expected = rows_of(feature_weights.rating_pairs(stage(ratings.histories(skewed)), units))
+    request.getfixturevalue("nothing_is_small")
+    pairs = feature_weights.rating_pairs(stage(shop.history()), units)
+    assert rows_of(pairs) == expected
+    assert tasks_of(shop.history()) > 10 and tasks_of(pairs) > 5
+
+
+def test_a_bundle_lists_only_the_features_of_its_own_pairs():
+    names = pa.DictionaryArray.from_arrays(pa.array([0, 7], pa.int32()), [f"name{n}" for n in range(100)])
+    own = pa.table({"star_gap": [1.0], "names": pa.ListArray.from_arrays([0, 2], names), "vals": [[0.6, 0.8]]})
+    bundle = feature_weights._side_by_side(own, own)
+    assert blocks.flattened(bundle["names"]).dictionary.to_pylist() == ["name0", "name7"]
