@@ -304,3 +304,34 @@ def test_a_bundle_lists_only_the_features_of_its_own_pairs():
     own = pa.table({"star_gap": [1.0], "names": pa.ListArray.from_arrays([0, 2], names), "vals": [[0.6, 0.8]]})
     bundle = feature_weights._side_by_side(own, own)
     assert blocks.flattened(bundle["names"]).dictionary.to_pylist() == ["name0", "name7"]
+
+
+def test_only_busy_users_have_their_concordance_counted_in_ranges(spark, nothing_is_small, calls):
+    columns = "if(id % 2 = 0, 0, id % 40) AS user_id", "1 + id % 9 / 2 AS rating", "id * id % 17 / 4 AS score"
+    scored, ranged = spark.range(1200).selectExpr(*columns), calls(evaluation, "total_before")
+    expected = []
+    for user in (0, *range(1, 40, 2)):
+        ids = np.arange(user, 1200, 40 if user else 2)
+        gaps = np.subtract.outer(ids * ids % 17, ids * ids % 17)[np.greater.outer(ids % 9, ids % 9)]
+        expected.append((user, len(ids), len(gaps), (gaps > 0).sum(), (gaps == 0).sum()))
+    assert sorted(rows_of(evaluation.concordance(scored).drop("concordance"))) == expected
+    assert rows_of(ranged[0].select("user_id").distinct()) == [(0,)]
+    assert sorted(rows_of(evaluation.concordance(scored.where("user_id > 0")).drop("concordance"))) == expected[1:]
+    assert evaluation.concordance(scored.limit(0)).isEmpty()
+
+
+def test_pairs_are_joined_by_feature_only_for_wide_profiles(spark, nothing_is_small, settings, skewed, calls):
+    settings({recommender.PACKED_FEATURES_SETTING: 3})
+    vectors = whole_vectors(450, 1, "abcd") | {450: {"other": 1}}
+    tastes = {0: {"a": 0.5, "c": 0.0}, 1: dict.fromkeys("abcde", -0.25), 3: {"b": 1.0, "e": 1.0}, 5: {"e": 1.0}}
+    rows = [(user, name, weight, len(taste)) for user, taste in tastes.items() for name, weight in taste.items()]
+    weights, pairs = spark.createDataFrame(rows, ["user_id", "feature", "weight", "n_features"]), skewed.distinct()
+    exploded, catalog = calls(recommender, "explode_features"), vector_frame(spark, vectors)
+    expected = [
+        (user, item, stars, overlap, dot(tastes[user], vectors[item]))
+        for user, item, stars in rows_of(pairs)
+        if (overlap := len(tastes.get(user, {}).keys() & vectors.get(item, {}).keys()))
+    ]
+    assert sorted(rows_of(recommender.score_pairs(pairs, weights, catalog))) == sorted(expected)
+    assert rows_of(exploded[0].select("user_id").distinct()) == [(1,)]
+    assert recommender.score_pairs(pairs.where("user_id = 5"), weights.where("user_id = 5"), catalog).isEmpty()
