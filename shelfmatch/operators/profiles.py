@@ -17,7 +17,7 @@ from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import array_of, extend, summarize, text
 from shelfmatch.operators.blocks import Blocks, flattened
 from shelfmatch.operators.joins import is_few, lookup
-from shelfmatch.operators.staging import Rows, Staged, frame, stage
+from shelfmatch.operators.staging import Rows, Staged, frame, least_row_bytes, stage
 from shelfmatch.operators.vectors import explode_features, without_features
 
 USER = ("user_id",)
@@ -104,7 +104,8 @@ def _terms_by_block(history: Rows, vectors: Staged, combine: str) -> DataFrame:
     sums = ", ".join(f"{name} {'bigint' if name.startswith('n_') else 'double'}" for name in TERMS[combine])
     blocks = Blocks.of(facts, ["user_id", "item_id"], max(n_facts, vectors.rows) * vectors.bytes_per_row)
     items = vectors.df.selectExpr("bigint(item_id) AS item_id", "names", "vals")
-    parts = blocks.gather(items, "item_id", add_up, f"user_id bigint, feature string, {sums}")
+    apart = n_facts * least_row_bytes(frame(facts)) + vectors.nbytes
+    parts = blocks.gather(items, "item_id", add_up, f"user_id bigint, feature string, {sums}", apart_bytes=apart)
     # Dealt by user alone, the terms need no further shuffle to be scaled, counted or packed.
     return add_terms(parts.repartition(blocks.count, *USER))
 

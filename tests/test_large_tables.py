@@ -335,3 +335,19 @@ def test_pairs_are_joined_by_feature_only_for_wide_profiles(spark, nothing_is_sm
     assert sorted(rows_of(recommender.score_pairs(pairs, weights, catalog))) == sorted(expected)
     assert rows_of(exploded[0].select("user_id").distinct()) == [(1,)]
     assert recommender.score_pairs(pairs.where("user_id = 5"), weights.where("user_id = 5"), catalog).isEmpty()
+
+
+def test_ratings_meet_their_vectors_in_few_shuffled_rows(spark, nothing_is_small, skewed, monkeypatch):
+    shuffled = []
+
+    def noting(facts, *rest, cogroup=blocks.cogroup):
+        shuffled.append(facts)
+        return cogroup(facts, *rest)
+
+    monkeypatch.setattr(blocks, "cogroup", noting)
+    monkeypatch.setattr(blocks, "TASKS_PER_CORE", 1, raising=False)
+    history, catalog = ratings.rating_rows(skewed), vector_frame(spark, whole_vectors(450, 1, "abcdefghijkl"))
+    terms = profiles.profile_terms(history, catalog, common=["a"])
+    assert_same_rows(terms.toArrow(), profiles.profile_terms(history, catalog).toArrow())
+    runs, tiles = shuffled
+    assert runs.count() < 100 and tiles.count() <= tiles.select("task").distinct().count() ** 2 / 2
