@@ -11,7 +11,7 @@ from shelfmatch.operators.ordering import ranked_ids
 from shelfmatch.operators.popularity import popular_unrated
 from shelfmatch.operators.ratings import PAIR, append_rating, item_summary, unsound_ratings
 from shelfmatch.operators.recommender import REQUEST
-from shelfmatch.operators.staging import stage
+from shelfmatch.operators.staging import spread, stage, total_size
 from shelfmatch.plans.shop import (
     EXAMPLE_ITEM,
     EXAMPLE_STARS,
@@ -251,8 +251,10 @@ def audience_for_new_items(spark: SparkSession, data_dir: str, k: int = LIST_LEN
 def score_user_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every user and item pair of the events against the profiles from stored ratings."""
     shop = Shop(spark, data_dir)
-    pairs, catalog = shop.table("rating_events").select(*PAIR).dropna().distinct(), stage(shop.centered_vectors())
+    named, catalog = shop.table("rating_events").select(*PAIR).dropna(), stage(shop.centered_vectors())
+    pairs = stage(spread(named, total_size(named), *PAIR).distinct())
     scores = recommender.score_pairs(
         pairs, profiles.user_profiles(shop.rating_rows(), catalog, common=CORE_FEATURES), catalog
     )
-    return pairs.join(scores, PAIR, "left").fillna(0, ["overlap"])
+    asked, scored = (spread(side, 2 * pairs.nbytes, *PAIR) for side in (pairs.df, scores))
+    return asked.join(scored, PAIR, "left").fillna(0, ["overlap"])

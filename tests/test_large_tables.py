@@ -351,3 +351,11 @@ def test_ratings_meet_their_vectors_in_few_shuffled_rows(spark, nothing_is_small
     assert_same_rows(terms.toArrow(), profiles.profile_terms(history, catalog).toArrow())
     runs, tiles = shuffled
     assert runs.count() < 100 and tiles.count() <= tiles.select("task").distinct().count() ** 2 / 2
+
+
+def test_pairs_find_their_scores_in_tasks_of_bounded_size(spark, toy_dir, nothing_is_small, monkeypatch):
+    pairs = Shop(spark, toy_dir).table("rating_events").select(ratings.PAIR).dropna().distinct()
+    monkeypatch.setattr(staging, "SHARE_BYTES", staging.total_size(pairs) // 5)
+    scores = extend(recommendations.score_user_item_pairs(spark, toy_dir), task="spark_partition_id()").toArrow()
+    assert_same_rows(scores.drop_columns("task"), stated("score_user_item_pairs", toy_dir))
+    assert len(scores["task"].unique()) >= 10
