@@ -17,7 +17,7 @@ from shelfmatch.functions import vectors as V
 from shelfmatch.functions.sql import array_of, extend, summarize, text
 from shelfmatch.operators.blocks import Blocks, flattened
 from shelfmatch.operators.joins import is_few, lookup
-from shelfmatch.operators.staging import Rows, Staged, frame, least_row_bytes, stage
+from shelfmatch.operators.staging import Rows, Staged, by_hash, frame, least_row_bytes, stage
 from shelfmatch.operators.vectors import explode_features, without_features
 
 USER = ("user_id",)
@@ -58,13 +58,20 @@ _FACTORS_PER_STEP = 1 << 17
 
 
 def profile_terms(
-    history: Rows, vectors: Rows, combine: str = "product", keys: Sequence[str] = USER, common: Sequence[str] = ()
+    history: Rows,
+    vectors: Rows,
+    combine: str = "product",
+    keys: Sequence[str] = USER,
+    common: Sequence[str] = (),
+    buckets: int | None = None,
 ) -> DataFrame:
     """The terms of each owner and feature. Ratings of items without a vector contribute nothing.
 
     ``common`` may name features that most items have. They are then summed side by side in one row
     per rating instead of one row each, which changes the cost and not the result. If the vectors are then
     too many to broadcast, they are brought to the users block by block.
+
+    Given a number of ``buckets``, the terms lie ``by_hash`` of the first key, ready to be stored that way.
     """
     if combine not in TERMS:
         raise ValueError(f"A profile is one of {list(TERMS)}, not {combine!r}.")
@@ -75,21 +82,24 @@ def profile_terms(
     def one_by_one(rated: DataFrame) -> DataFrame:
         return summarize(explode_features(rated), [*keys, "feature"], **sums("value", "ln(abs(value))"))
 
+    def bucketed(terms: DataFrame) -> DataFrame:
+        return by_hash(terms, keys[0], buckets).drop("task") if buckets else terms
+
     if not common:
-        return one_by_one(lookup(history, vectors, "item_id"))
+        return bucketed(one_by_one(lookup(history, vectors, "item_id")))
     vectors = stage(vectors)
     if not vectors.is_small and tuple(keys) == USER and not is_few(history):
-        return _terms_by_block(history, vectors, combine)
+        return _terms_by_block(history, vectors, combine, buckets)
     items = extend(vectors.df, xs=f"array({', '.join(V.value_of(text(name)) for name in common)})")
     items = stage(without_features(extend(items, logs="transform(xs, x -> ln(abs(x)))"), common))
     rated = lookup(history, items.view(items.df.drop("names", "vals")), "item_id")
     unusual = lookup(history, items.view(items.df.where("size(names) > 0").drop("xs", "logs")), "item_id")
     records = ({"feature": text(name), **sums(f"xs[{place}]", f"logs[{place}]")} for place, name in enumerate(common))
     side_by_side = summarize(rated, keys, terms=array_of(records)).selectExpr(*keys, "inline_outer(terms)")
-    return side_by_side.where("n_factors > 0").unionByName(one_by_one(unusual))
+    return bucketed(side_by_side.where("n_factors > 0").unionByName(one_by_one(unusual)))
 
 
-def _terms_by_block(history: Rows, vectors: Staged, combine: str) -> DataFrame:
+def _terms_by_block(history: Rows, vectors: Staged, combine: str, buckets: int | None) -> DataFrame:
     """Like ``profile_terms``, with all ratings of a user summed by one task unless the user is a very busy one."""
     amount = "log_rating_sum" if combine == "product" else "rating_sum"
     facts = frame(history).selectExpr("user_id", "bigint(item_id) AS item_id", "n_ratings", f"{amount} AS amount")
@@ -106,6 +116,8 @@ def _terms_by_block(history: Rows, vectors: Staged, combine: str) -> DataFrame:
     items = vectors.df.selectExpr("bigint(item_id) AS item_id", "names", "vals")
     apart = n_facts * least_row_bytes(frame(facts)) + vectors.nbytes
     parts = blocks.gather(items, "item_id", add_up, f"user_id bigint, feature string, {sums}", apart_bytes=apart)
+    if buckets:
+        return add_terms(by_hash(parts, "user_id", buckets), ["task", *USER]).drop("task")
     # Dealt by user alone, the terms need no further shuffle to be scaled, counted or packed.
     return add_terms(parts.repartition(blocks.count, *USER))
 

@@ -11,12 +11,12 @@ from shelfmatch.functions.sql import summarize
 from shelfmatch.operators import profiles, recommender
 from shelfmatch.operators.joins import having_keys, lookup
 from shelfmatch.operators.profiles import USER
-from shelfmatch.operators.ratings import histories, rating_rows
+from shelfmatch.operators.ratings import by_pair, histories, rating_rows
 from shelfmatch.operators.search import Criteria
 from shelfmatch.operators.search.cells import Cells, barred_sets
 from shelfmatch.operators.search.matching import as_offered, match_in_cells
 from shelfmatch.operators.similarity import as_targets
-from shelfmatch.operators.staging import Staged, stage
+from shelfmatch.operators.staging import Staged, stage, stage_as_files, tasks_for
 from shelfmatch.session import concurrently
 from shelfmatch.sources.store import Outputs
 from shelfmatch.sources.tables import CORE_FEATURES
@@ -38,7 +38,9 @@ class ServingIndex:
         content = vectors.df.selectExpr("hex(coalesce(bit_xor(xxhash64(item_id, names, vals)), 0))").first()[0]
         if not current.holds(content):
             home = Outputs(outputs.spark, f"{outputs.path}/serving/{uuid.uuid4().hex}")
-            current.replace(_build(home, vectors, stage(histories(ratings()))), content)
+            history = stage_as_files(histories(by_pair(ratings())))
+            current.replace(_build(home, vectors, history), content)
+            history.release()
         folder, axes, n_levels = current.read().first()
         home = Outputs(outputs.spark, folder)
         self._stored = {name: KeyedTable(home, name, key) for name, key in _KEYS.items()}
@@ -85,13 +87,17 @@ class ServingIndex:
 def _build(home: Outputs, vectors: Staged, history: Staged) -> DataFrame:
     """Write the tables of an index, and return the row that describes it."""
     cells, placed = Cells.build(vectors.view(as_offered(as_targets(vectors.df))))
+    cores = home.spark.sparkContext.defaultParallelism
+    buckets = None if history.is_small else tasks_for(history.df, history.nbytes) or cores
+    terms = partial(profiles.profile_terms, history, vectors, common=CORE_FEATURES, buckets=buckets)
+    # Each table is about as large as the one that it comes from, which is enough to choose its number of folders.
     contents = {
-        "items": lambda: placed.df,
-        "cells": lambda: placed.df,
-        "terms": lambda: profiles.profile_terms(history, vectors, common=CORE_FEATURES),
-        "rated": lambda: barred_sets(recommender.seen_pairs(history), placed),
+        "items": (lambda: placed.df, placed.nbytes),
+        "cells": (lambda: placed.df, placed.nbytes),
+        "terms": (terms, history.nbytes, buckets),
+        "rated": (lambda: barred_sets(recommender.seen_pairs(history), placed, buckets), history.nbytes, buckets),
     }
-    concurrently(home.spark, *(partial(KeyedTable, home, name, key, contents[name]) for name, key in _KEYS.items()))
+    concurrently(home.spark, *(partial(KeyedTable, home, name, key, *contents[name]) for name, key in _KEYS.items()))
     for level, extents in enumerate(cells.levels):
         home.table(f"extents_{level}").replace(extents)
     axes = pa.array([cells.axes], pa.list_(pa.string()))

@@ -359,3 +359,27 @@ def test_pairs_find_their_scores_in_tasks_of_bounded_size(spark, toy_dir, nothin
     scores = extend(recommendations.score_user_item_pairs(spark, toy_dir), task="spark_partition_id()").toArrow()
     assert_same_rows(scores.drop_columns("task"), stated("score_user_item_pairs", toy_dir))
     assert len(scores["task"].unique()) >= 10
+
+
+def test_the_serving_index_is_written_without_a_copy_of_all_terms_and_sets(spark, toy_dir, tmp_path, calls):
+    shop, tables = Shop(spark, toy_dir), calls(staging, "_with_size")
+    index = ServingIndex(Outputs(spark, tmp_path), stage(shop.centered_vectors()), lambda: shop.table("ratings"))
+    assert not any({"log_sum", "barred"} & set(table.df.columns) for table in tables)
+    requests = stage(ratings.sound_ratings(shop.table("rec_requests")).select(*ratings.PAIR, "rating"))
+    index.add(requests, 0)
+    expected = stated("stream_recommendations", toy_dir)
+    assert_same_rows(index.recommend(requests, 10).select(expected.column_names).toArrow(), expected)
+
+
+def test_terms_and_sets_are_made_in_the_buckets_of_their_users(spark, nothing_is_small, skewed):
+    history, catalog = stage(ratings.histories(skewed)), vector_frame(spark, whole_vectors(450, 1))
+    placed = spark.range(450).selectExpr("id AS target_id", "string(id % 20) AS cell")
+    for make in (
+        lambda buckets: profiles.profile_terms(history, catalog, common=["a"], buckets=buckets),
+        lambda buckets: extend(
+            cells.barred_sets(recommender.seen_pairs(history), placed, buckets), barred="sort_array(barred)"
+        ),
+    ):
+        rows = extend(make(3), is_home="spark_partition_id() = pmod(xxhash64(user_id), 3)").toArrow()
+        assert_same_rows(rows.drop_columns("is_home"), make(None).toArrow())
+        assert {row["user_id"] for row in rows.to_pylist() if not row["is_home"]} <= {0}
