@@ -116,7 +116,7 @@ def profile_size(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each shopper's profile features, and those that a zero erased or a long history blew up."""
     shop = Shop(spark, data_dir)
     ratings, catalog = shop.rating_rows(), stage(shop.centered_vectors())
-    usable = lookup(ratings, catalog.part(catalog.df.select("item_id")), "item_id", "left_semi")
+    usable = lookup(ratings.select(*PAIR), catalog.part(catalog.df.select("item_id")), "item_id", "left_semi")
     counts = summarize(usable, ["user_id"], n_ratings="count(*)")
     sizes = counts.join(
         profiles.profile_sizes(profiles.profile_terms(ratings, catalog, common=CORE_FEATURES)), "user_id"

@@ -383,3 +383,9 @@ def test_terms_and_sets_are_made_in_the_buckets_of_their_users(spark, nothing_is
         rows = extend(make(3), is_home="spark_partition_id() = pmod(xxhash64(user_id), 3)").toArrow()
         assert_same_rows(rows.drop_columns("is_home"), make(None).toArrow())
         assert {row["user_id"] for row in rows.to_pylist() if not row["is_home"]} <= {0}
+
+
+def test_a_lookup_of_unmeasured_facts_gets_tasks_in_proportion_to_their_size(spark, nothing_is_small, skewed):
+    joined = joins.lookup(skewed, spark.range(450).toDF("item_id"), "item_id", "left_semi")
+    assert rows_of(joined.select(skewed.columns)) == rows_of(skewed.where("item_id < 450"))
+    assert tasks_of(joined) > 8
